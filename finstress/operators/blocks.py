@@ -1,0 +1,70 @@
+"""Cut very long transaction histories into overlapping blocks, so that row windows can run in parallel.
+
+A window per user would hand a pooled account to a single task. Instead, every 256th sampled row of a user
+starts a new block, and the rows just before that start are copied into the block as a lead-in, so that the
+frames of its first rows are complete. The sample only places the cuts: results never depend on it, and users
+with fewer sampled rows stay in one piece.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from finstress.functions.formulas import derive, named
+
+BLOCK_ROWS = 25_000
+
+# Blocks grow once the table would need more of them than this. It bounds the sample at about five million
+# rows and the broadcast cut marks at about forty thousand, whatever the size of the table.
+_MAX_BLOCKS = 20_000
+_SAMPLES_PER_BLOCK = 256
+
+_DAY = f"coalesce(unix_date(transaction_date), {2**31})"
+_POSITION = f"struct({_DAY} AS day, transaction_id AS id)"
+IN_BLOCK_ORDER = "PARTITION BY user_id, block ORDER BY transaction_date NULLS LAST, transaction_id"
+
+
+def split_histories(transactions: DataFrame, users: DataFrame, lead_in: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The transactions of known users with ``block`` and ``is_lead_in``, ready for ``IN_BLOCK_ORDER`` windows.
+
+    Every block but a user's first begins with at least ``lead_in`` copied rows, which the caller drops after
+    the window. Cuts may fall inside a day, so one crowded day is split as well.
+    """
+    if not 0 < lead_in < _SAMPLES_PER_BLOCK:
+        raise ValueError(f"the lead-in must be from 1 to {_SAMPLES_PER_BLOCK - 1} rows")
+    marks = F.broadcast(_cut_marks(transactions, lead_in, block_rows))
+
+    # Marks alternate between the start of a lead-in and the start of a block.
+    rows = _count_passed_marks(transactions.join(marks, "user_id", "left"))
+    rows = rows.select(*transactions.columns, *named(_home="_passed div 2", _copied="_passed % 2 = 1"))
+    rows = derive(rows, block="explode(if(_copied, array(_home, _home + 1), array(_home)))")
+    rows = derive(rows, is_lead_in="block > _home").drop("_home", "_copied")
+
+    # Joining on the block too keeps a large account spread out and lets the window reuse the join's shuffle.
+    known_blocks = users.join(marks, "user_id", "left").select(
+        "user_id", *named(block="explode(sequence(0, coalesce(array_size(_marks), 0) div 2))")
+    )
+    return rows.join(known_blocks, ["user_id", "block"], "left_semi")
+
+
+def _cut_marks(transactions: DataFrame, lead_in: int, block_rows: int) -> DataFrame:
+    """Sorted cut positions per large account. Sampling goes by hash, so a retried task finds the same cuts."""
+    block_size = transactions.agg(F.expr(f"greatest({block_rows}, count(*) div {_MAX_BLOCKS})")).scalar()
+    is_sampled = F.pmod(F.xxhash64("transaction_id"), block_size) < _SAMPLES_PER_BLOCK
+    sample = transactions.where(is_sampled).select("user_id", *named(_position=_POSITION))
+    return (
+        derive(sample, _place="row_number() OVER (PARTITION BY user_id ORDER BY _position)")
+        .where(f"_place % {_SAMPLES_PER_BLOCK} IN (0, {_SAMPLES_PER_BLOCK - lead_in})")
+        .groupBy("user_id")
+        .agg(*named(_marks="sort_array(collect_list(_position))"))
+    )
+
+
+def _count_passed_marks(rows: DataFrame) -> DataFrame:
+    """Binary search for the number of marks at or before each row, unrolled so that it compiles."""
+    rows = derive(rows, _position=f"if(_marks IS NULL, NULL, {_POSITION})", _passed="0")
+    for bit in reversed(range((2 * _MAX_BLOCKS).bit_length())):
+        stride = 1 << bit
+        rows = derive(rows, _passed=f"_passed + if(get(_marks, _passed + {stride - 1}) <= _position, {stride}, 0)")
+    return rows

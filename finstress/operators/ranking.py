@@ -1,0 +1,56 @@
+"""Ranks that never pass a whole table, or a whole group, through one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from finstress.sources.scratch import checkpoint
+
+
+def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sort by a total order and put each row's place, from 1, in front. Rows come out in that order.
+
+    Spark sorts into ranges and numbers each range on its own; one count per range gives the offsets. The
+    checkpoint pins the ranges, which come from a sample and would differ if they were computed twice.
+    """
+    ranges = checkpoint(
+        frame.orderBy(*order).select(
+            "*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_serial")
+        )
+    )
+    sizes = ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
+    shifts, next_place = [0] * (1 + max((index for index, _, _ in sizes), default=0)), 1
+    for index, first_serial, rows in sorted(sizes):
+        shifts[index] = next_place - first_serial
+        next_place += rows
+    shift_of_range = f"array({', '.join(f'{shift}L' for shift in shifts)})[_range]"
+    return ranges.select(F.expr(f"_serial + {shift_of_range}").alias(name), *frame.columns)
+
+
+def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+    """The first ``count`` rows with their place in front. Each task keeps only its own best rows."""
+    place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return frame.orderBy(*order).limit(max(count, 0)).select(place.alias(name), "*")
+
+
+def top_rows_per_group(
+    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, with their place in the group added.
+
+    For short lists Spark trims every group before the shuffle. It does not for long ones, so those are cut
+    from one sort of the whole table.
+    """
+    if count <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = frame.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        return ranked.where(F.col(name) <= count)
+    numbered = number_rows(frame, [*group, *order], "_place").withColumn("_group", F.struct(*group))
+    starts = numbered.groupBy("_group").agg(F.min("_place").alias("_start"))
+    return (
+        numbered.join(starts, "_group")
+        .where(f"_place - _start < {count}")
+        .select(*frame.columns, F.expr("int(_place - _start + 1)").alias(name))
+    )

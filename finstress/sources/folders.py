@@ -1,0 +1,107 @@
+"""Small bookkeeping files on whatever file system Spark reads and writes: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def _open(self) -> tuple[Any, Any]:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        system, path = self._open()
+        return system.exists(path)
+
+    def size(self) -> int:
+        """Bytes in this file, or in all files below this folder."""
+        system, path = self._open()
+        return system.getContentSummary(path).getLength()
+
+    def modified_at(self) -> float:
+        """Seconds since the epoch."""
+        system, path = self._open()
+        return system.getFileStatus(path).getModificationTime() / 1000
+
+    def read_json(self) -> Any:
+        system, path = self._open()
+        stream = system.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, value: Any) -> None:
+        """Write a new file under a hidden name and rename it, so that nobody sees it half written."""
+        folder, name = self.path.rsplit("/", 1)
+        pending = Location(self.spark, f"{folder}/_{name}.pending")
+        pending._write(json.dumps(value).encode(), overwrite=True)
+        pending.move_to(self)
+
+    def claim(self) -> bool:
+        """Create an empty file; false if someone else got there first."""
+        try:
+            self._write(b"", overwrite=False)
+        except Py4JJavaError:
+            if self.exists():
+                return False
+            raise
+        return True
+
+    def touch(self) -> None:
+        """Renew the modification time of an empty file by writing it again, which object stores allow too."""
+        self._write(b"", overwrite=True)
+
+    def _write(self, content: bytes, overwrite: bool) -> None:
+        system, path = self._open()
+        stream = system.create(path, overwrite)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that is not taken."""
+        system, path = self._open()
+        _, destination = target._open()
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(path, destination):
+            raise FileExistsError(f"cannot move {self.path} to {target.path}")
+
+    def make_temporary(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        system, path = self._open()
+        if system.exists(path):
+            raise FileExistsError(self.path)
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+
+    def remove(self) -> None:
+        """Only for a lock file or scratch folder that the calling job made itself."""
+        system, path = self._open()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+    def numbered(self, number: int) -> Location:
+        """An entry of a folder whose entries are numbered from 1."""
+        return self / f"{number:010d}"
+
+    def last_number(self) -> int:
+        """The highest number among this folder's numbered entries, or 0."""
+        system, pattern = (self / "[0-9]*")._open()
+        entries = system.globStatus(pattern)
+        return int(entries[len(entries) - 1].getPath().getName()) if entries else 0

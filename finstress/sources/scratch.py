@@ -1,0 +1,62 @@
+"""Intermediate results that must outlive an executor, kept under ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from finstress.sources.folders import Location
+
+
+def checkpoint_folder(spark: SparkSession) -> Location:
+    """The application's folder on shared storage. Only a single-machine session may go without the setting."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if shared is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+            shared = _new_folder(Location(spark, f"file:{tempfile.gettempdir()}"), "finstress").path
+        context.setCheckpointDir(shared)
+    return Location(spark, context.getCheckpointDir())
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage. Partitions and their row order are kept."""
+    checkpoint_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder on shared storage that lasts as long as the application."""
+    return _new_folder(checkpoint_folder(spark), purpose).path
+
+
+def _new_folder(parent: Location, purpose: str) -> Location:
+    folder = parent / f"{purpose}-{uuid.uuid4().hex}"
+    folder.make_temporary()
+    return folder
+
+
+class Scratch:
+    """Working tables of one job or micro-batch; as a context manager it removes them on leaving.
+
+    Unlike a checkpoint, a written table has a known size, so Spark broadcasts it only while it is small.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = Location(spark, scratch_folder(spark, purpose))
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._folder.remove()
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Write a frame and read it back."""
+        path = (self._folder / uuid.uuid4().hex).path
+        frame.write.parquet(path)
+        return self._folder.spark.read.schema(frame.schema).parquet(path)
