@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from finstress.functions.formulas import derive, named
 from finstress.operators.cashflow import USER_MONTH
 from finstress.operators.marts import COHORT_MONTH
-from finstress.operators.staging import IS_DATED, IS_DEBIT, IS_PAYDAY_LOAN, annotate, attach_users
+from finstress.operators.staging import IS_DATED, IS_DEBIT, IS_PAYDAY_LOAN, annotate, attach_users, stage_transactions
 
 # Quantile estimates are off by at most one part in this many, in rank.
 _RANK_ACCURACY = 1000
@@ -32,7 +32,7 @@ def approx_cohort_percentiles(scores: DataFrame) -> DataFrame:
 
 def approx_amount_quantiles(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Typical and extreme purchase sizes per cohort and category."""
-    purchases = attach_users(transactions.where(f"{IS_DEBIT} AND abs(amount) < double('inf')"), users, "cohort")
+    purchases = stage_transactions(transactions, users).where(f"{IS_DEBIT} AND abs(amount) < double('inf')")
     wanted = {"amount_p50": 0.5, "amount_p90": 0.9, "amount_p99": 0.99}
     return _quantiles(purchases, ("cohort", "category"), "amount", "txn_count", wanted)
 

@@ -15,13 +15,14 @@ from finstress.operators.cashflow import USER_MONTH
 from finstress.operators.scores import IS_AT_RISK, SCORE_POINTS
 from finstress.rules import COMPONENTS
 
-# Weightings travel to every task as one small array; a longer list takes several passes over the scores.
-WEIGHTINGS_PER_PASS = 1000
 
+def weight_scenarios(scores: DataFrame, weightings: DataFrame, per_pass: int = 1000) -> DataFrame:
+    """How the bands would shift under each proposed weighting. Missing weights are 0; none is rescaled.
 
-def weight_scenarios(scores: DataFrame, weightings: DataFrame) -> DataFrame:
-    """How the bands would shift under each proposed weighting. Missing weights are 0; none is rescaled."""
-    passes = max(1, math.ceil(weightings.count() / WEIGHTINGS_PER_PASS))
+    The weightings travel to every task as one array. If there are more than ``per_pass``, they are shared out
+    over several passes, which keeps that array small.
+    """
+    passes = max(1, math.ceil(weightings.count() / per_pass))
     shares = (weightings.where(f"pmod(hash(weight_set_id), {passes}) = {number}") for number in range(passes))
     return reduce(DataFrame.union, (_try_weightings(scores, share) for share in shares))
 

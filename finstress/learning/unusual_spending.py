@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from finstress.functions.formulas import derive, named
+from finstress.operators.skew import look_up
 from finstress.operators.staging import IS_DEBIT, annotate, attach_users
 
 UNUSUAL_DEVIATIONS = 3.0
@@ -51,7 +52,7 @@ def flag_unusual(transactions: DataFrame, habits: DataFrame, deviations: float =
             within_users="coalesce(try_divide(sum(scatter), sum(purchases - 1)), 0)",
         )
     )
-    rows = _purchases(transactions).join(habits.join(norms, "category_key"), ["user_id", "category_key"])
+    rows = look_up(_purchases(transactions), habits.join(norms, "category_key"), ["user_id", "category_key"])
     rows = derive(
         rows,
         expected=f"(mean_size * purchases - size + {_MEAN_PRIOR} * norm_size) / (purchases - 1 + {_MEAN_PRIOR})",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finstress.functions.formulas import derive, named
+from finstress.operators.skew import look_up
 
 # Days are numbered from 1970 and grouped into pages of 64, so that one bigint holds a flag for each day.
 _PAGE_BITS = 6
@@ -47,7 +48,7 @@ def tag_stress_periods(transactions: DataFrame, periods: DataFrame) -> DataFrame
     rows = derive(transactions, _page=f"shiftright(unix_date(transaction_date), {_PAGE_BITS})")
     flagged = f"coalesce(getbit(_covered, unix_date(transaction_date) & {_LAST_SLOT}) = 1, false)"
     pages = _covered_pages(_clip(_usable(periods), transactions))
-    return rows.join(pages, ["user_id", "_page"], "left").select(*transactions.columns, *named(in_period=flagged))
+    return look_up(rows, pages, ["user_id", "_page"], "left").select(*transactions.columns, *named(in_period=flagged))
 
 
 def _clip(periods: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -1,0 +1,116 @@
+"""Spreading a crowded key, such as a pooled account, over many tasks where rows cannot be aggregated first.
+
+Both tools read a small sample of the table to learn which keys are crowded. The sample only decides where rows
+are processed: every row is kept, and no result depends on it. It is drawn by hash, so a task that is retried
+after an executor loss sees the same sample.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from finstress.functions.formulas import derive, named
+
+# A key is cut into blocks of about this many rows.
+BLOCK_ROWS = 25_000
+
+# Blocks grow once a table would need more of them than this. Whatever the table's size, that bounds the sample
+# at about five million rows, and what is broadcast at two short entries per block.
+_MAX_BLOCKS = 20_000
+_SAMPLES_PER_BLOCK = 256
+
+_POSITION = f"struct(coalesce(unix_date(transaction_date), {2**31}) AS day, transaction_id AS id)"
+IN_BLOCK_ORDER = "PARTITION BY user_id, block ORDER BY transaction_date NULLS LAST, transaction_id"
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_id: str = "transaction_id",
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Inner or left join of many rows to a table with one row per key.
+
+    If either side is within Spark's broadcast threshold, this is a plain join. Otherwise the rows of crowded
+    keys are salted by their unique ``row_id``, and only those keys' table rows are copied, once per salt.
+    """
+    keys = list(keys)
+    if _is_small(table) or _is_small(rows):
+        return rows.join(table, keys, how)
+    crowded = F.broadcast(
+        _sample(rows, row_id, block_rows)
+        .groupBy(F.struct(*keys).alias("_key"))
+        .agg(*named(_salts=f"1 + count(*) div {_SAMPLES_PER_BLOCK}"))
+        .where("_salts > 1")
+    )
+
+    # The keys are compared as a struct so that a crowd of null keys, which a left join keeps, is salted too.
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        matched = side.withColumn("_key", F.struct(*keys)).join(crowded, "_key", "left")
+        return matched.select(*side.columns, *named(_salt=salt))
+
+    spread = salted(rows, f"if(_salts IS NULL, 0, pmod(hash({row_id}), _salts))")
+    copies = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def split_histories(transactions: DataFrame, users: DataFrame, lead_in: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The transactions of known users with ``block`` and ``is_lead_in``, ready for ``IN_BLOCK_ORDER`` windows.
+
+    A long history is cut in transaction order, inside a day if need be. Every block but the first begins with
+    copies of at least the ``lead_in`` rows before it, so that the frames of its own rows are complete; the
+    caller drops the copies after the window. Short histories stay in one piece.
+    """
+    if not 0 < lead_in < _SAMPLES_PER_BLOCK:
+        raise ValueError(f"the lead-in must be from 1 to {_SAMPLES_PER_BLOCK - 1} rows")
+    marks = F.broadcast(_cut_marks(transactions, lead_in, block_rows))
+
+    rows = _count_passed_marks(transactions.join(marks, "user_id", "left"))
+    rows = rows.select(*transactions.columns, *named(_home="_passed div 2", _copied="_passed % 2 = 1"))
+    rows = derive(rows, block="explode(if(_copied, array(_home, _home + 1), array(_home)))")
+    rows = derive(rows, is_lead_in="block > _home").drop("_home", "_copied")
+
+    # Joining on the block too keeps a large account spread out and lets the window reuse the join's shuffle.
+    known_blocks = users.join(marks, "user_id", "left").select(
+        "user_id", *named(block="explode(sequence(0, coalesce(array_size(_marks), 0) div 2))")
+    )
+    return rows.join(known_blocks, ["user_id", "block"], "left_semi")
+
+
+def _is_small(frame: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+
+
+def _sample(rows: DataFrame, row_id: str, block_rows: int) -> DataFrame:
+    block_size = rows.agg(F.expr(f"greatest({block_rows}, count(*) div {_MAX_BLOCKS})")).scalar()
+    return rows.where(F.pmod(F.xxhash64(row_id), block_size) < _SAMPLES_PER_BLOCK)
+
+
+def _cut_marks(transactions: DataFrame, lead_in: int, block_rows: int) -> DataFrame:
+    """Per large account, sorted positions that alternate between the start of a lead-in and that of a block.
+
+    A lead-in spans ``lead_in`` sampled rows, and so at least as many real ones.
+    """
+    sample = _sample(transactions, "transaction_id", block_rows).select("user_id", *named(_position=_POSITION))
+    return (
+        derive(sample, _place="row_number() OVER (PARTITION BY user_id ORDER BY _position)")
+        .where(f"_place % {_SAMPLES_PER_BLOCK} IN (0, {_SAMPLES_PER_BLOCK - lead_in})")
+        .groupBy("user_id")
+        .agg(*named(_marks="sort_array(collect_list(_position))"))
+    )
+
+
+def _count_passed_marks(rows: DataFrame) -> DataFrame:
+    """Binary search for the number of marks at or before each row, unrolled so that it compiles."""
+    rows = derive(rows, _position=f"if(_marks IS NULL, NULL, {_POSITION})", _passed="0")
+    for bit in reversed(range((2 * _MAX_BLOCKS).bit_length())):
+        stride = 1 << bit
+        rows = derive(rows, _passed=f"_passed + if(get(_marks, _passed + {stride - 1}) <= _position, {stride}, 0)")
+    return rows

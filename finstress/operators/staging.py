@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from finstress import rules
 from finstress.functions import exact
 from finstress.functions.formulas import derive, one_of
+from finstress.operators.skew import look_up
 
 IS_CREDIT = "transaction_type = 'credit'"
 IS_DEBIT = "transaction_type = 'debit'"
@@ -53,17 +56,20 @@ def annotate(transactions: DataFrame) -> DataFrame:
     )
 
 
-def attach_users(rows: DataFrame, users: DataFrame, *attributes: str) -> DataFrame:
+def attach_users(totals: DataFrame, users: DataFrame, *attributes: str) -> DataFrame:
     """Keep the rows of known users and add the named attributes.
 
-    The user table grows with the data, so there is no broadcast hint: Spark broadcasts it while it is small,
-    and otherwise splits the partition of a very large account at run time. Operators that aggregate do so
-    before this join, which leaves it little to move.
+    This is for rows that were aggregated per user first, so that no account has many. The user table grows
+    with the data, so there is no broadcast hint; Spark broadcasts it only while it is small.
     """
-    owners = users.withColumnRenamed("avg_monthly_income", "declared_income")
-    return rows.join(owners.select("user_id", *attributes), "user_id")
+    return totals.join(_owners(users, attributes), "user_id")
+
+
+def stage_transactions(transactions: DataFrame, users: DataFrame, row_id: str = "transaction_id") -> DataFrame:
+    """One row per transaction of a known user. If another column identifies the rows, it is put in front."""
+    staged = annotate(look_up(transactions, _owners(users, USER_ATTRIBUTES), ["user_id"], row_id=row_id))
+    return staged.select(*dict.fromkeys([row_id, *STAGED_COLUMNS]))
 
 
-def stage_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per transaction of a known user."""
-    return attach_users(annotate(transactions), users, *USER_ATTRIBUTES).select(*STAGED_COLUMNS)
+def _owners(users: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    return users.withColumnRenamed("avg_monthly_income", "declared_income").select("user_id", *attributes)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from finstress.functions import exact
 from finstress.functions.formulas import derive, named
-from finstress.operators.blocks import BLOCK_ROWS, IN_BLOCK_ORDER, split_histories
+from finstress.operators.skew import BLOCK_ROWS, IN_BLOCK_ORDER, look_up, split_histories
 from finstress.operators.staging import IS_CREDIT, IS_DATED, IS_DEBIT, annotate, attach_users
 from finstress.rules import LONG_FRAME, SHORT_FRAME
 
@@ -80,4 +80,4 @@ def spend_velocity_days(transactions: DataFrame, users: DataFrame) -> DataFrame:
         "PARTITION BY user_id ORDER BY unix_date(transaction_date) RANGE", count="sum(txn_count)", nothing_earlier="0"
     )
     trailing = attach_users(days, users).select(*user_day, *named(**measures))
-    return dated.join(trailing, user_day).select("transaction_id", *user_day, *measures)
+    return look_up(dated, trailing, user_day).select("transaction_id", *user_day, *measures)

@@ -93,31 +93,30 @@ def daily_refresh(
     so late rows count. A run that was cut short carries on where it stopped, unless its input has changed.
     """
     identity = {"job": "daily", "input": fingerprint(spark, source, *_REPORT_ITEMS["validate"]), **asdict(minimums)}
-    models = Models.read(spark, source)
+    found: dict[str, Findings] = {}
     with open_run(spark, output, identity, options) as run:
-        warehouse = Warehouse(spark, output)
+        steps = _daily_steps(run, Warehouse(spark, output), Models.read(spark, source), minimums)
+        for step, findings in zip(_REPORT_ITEMS, steps):
+            found[step] = findings
+            if not all(passed for _, passed in findings.values()):
+                break
+    return _report(spark, found)
 
-        def validate() -> Findings:
-            return _findings(quality.source_volume_gate(models.transactions, models.users, minimums), "table_name")
 
-        def store() -> Findings:
-            models.register_views()
-            store_marts(run, warehouse, models)
-            return _sizes({name: warehouse.table(name) for name in MARTS})
+def _daily_steps(run: Run, warehouse: Warehouse, models: Models, minimums: quality.Minimums) -> Iterator[Findings]:
+    """Each step runs only when the caller asks for its findings."""
+    gate = quality.source_volume_gate(models.transactions, models.users, minimums)
+    yield run.step("validate", lambda: _findings(gate, "table_name"))
 
-        def check() -> Findings:
-            stored = warehouse.table("user_risk_profile"), warehouse.table("cohort_health")
-            return _findings(quality.output_quality_checks(*stored, minimums), "check_name")
+    models.register_views()
+    store_marts(run, warehouse, models)
+    stored = {name: warehouse.table(name) for name in MARTS}
+    yield run.step("store", lambda: _sizes(stored))
 
-        def export() -> Findings:
-            return _sizes(export_marts(warehouse))
+    checks = quality.output_quality_checks(stored["user_risk_profile"], stored["cohort_health"], minimums)
+    yield run.step("check", lambda: _findings(checks, "check_name"))
 
-        found: dict[str, Findings] = {}
-        for step, action in zip(_REPORT_ITEMS, (validate, store, check, export)):
-            found[step] = run.step(step, action)
-            if not all(passed for _, passed in found[step].values()):
-                break
-    return _report(spark, found)
+    yield run.step("export", lambda: _sizes(export_marts(warehouse)))
 
 
 def require_success(report: DataFrame) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, St
 
 from finstress.functions.formulas import derive, named
 from finstress.operators.ranking import number_rows
+from finstress.operators.skew import look_up
 
 # A field is wholly quoted with inner quotes doubled, or has no quote at all. Possessive loops never
 # backtrack, so a very long field takes linear time and no stack.
@@ -64,9 +65,9 @@ def enforce_key(parsed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     line in ``kept_line_id``. Only contested keys enter the join, and an aggregate finds them, so one key that
     floods a delivery does not pile up in a task.
     """
-    good = parsed.where("reason IS NULL").withColumn("_key", F.col("record")[key])
-    contested = good.groupBy("_key").agg(*named(kept_line_id="min(line_id)", _claims="count(*)")).where("_claims > 1")
-    judged = good.join(contested, "_key", "left")
+    good = parsed.where("reason IS NULL").withColumn(key, F.col("record")[key])
+    contested = good.groupBy(key).agg(*named(kept_line_id="min(line_id)", _claims="count(*)")).where("_claims > 1")
+    judged = look_up(good, contested, [key], "left", row_id="line_id")
     records = judged.where("kept_line_id IS NULL OR line_id = kept_line_id").select("record.*")
     duplicates = derive(judged.where("line_id > kept_line_id"), reason="'duplicate_key'")
     rejects = parsed.where("reason IS NOT NULL").unionByName(duplicates, allowMissingColumns=True)

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from finstress import rules
 from finstress.functions.formulas import derive, named, one_of
 from finstress.operators.changes import band_changes
-from finstress.operators.staging import STAGED_COLUMNS, USER_ATTRIBUTES, annotate, attach_users
+from finstress.operators.skew import look_up
+from finstress.operators.staging import stage_transactions
 from finstress.plans import incremental
 from finstress.plans.upserts import TRANSACTIONS
 from finstress.sources.scratch import Scratch
@@ -29,39 +30,48 @@ FEED_QUALITY = "feed_quality"
 # What is counted about each distinct message; one message can have several faults.
 _MESSAGE_FAULTS = {
     "missing_key": "transaction_id IS NULL",
-    "unknown_user": "is_known IS NULL",
     "unknown_type": f"NOT {one_of('transaction_type', rules.TRANSACTION_TYPES)}",
     "undated": "transaction_date IS NULL",
     "past_month": "transaction_date < trunc(posted_date, 'month')",
 }
+_FEED_QUALITY_COUNTS = ("deliveries", "messages", "missing_key", "unknown_user", "unknown_type", "undated", "past_month")
 
 
 def start_staging(feed: DataFrame, source: str, sink: WarehouseSink) -> StreamingQuery:
     """Append each message once to ``STAGED``, or to ``UNSTAGED`` if it lacks a key or a known user."""
     users = read_source(feed.sparkSession, source, "raw_users")
+    reason = "CASE WHEN transaction_id IS NULL THEN 'missing_key' WHEN is_known IS NULL THEN 'unknown_user' END"
 
     def write(warehouse: Warehouse, batch: DataFrame, scratch: Scratch) -> None:
         messages = scratch.keep(batch)
-        keyed = messages.where("transaction_id IS NOT NULL")
-        staged = attach_users(annotate(keyed), users, *USER_ATTRIBUTES)
-        warehouse.append(STAGED, staged.select("message_id", *STAGED_COLUMNS))
-        keyless = derive(messages.where("transaction_id IS NULL"), reason="'missing_key'")
-        ownerless = derive(keyed.join(users, "user_id", "left_anti"), reason="'unknown_user'")
-        warehouse.append(UNSTAGED, keyless.unionByName(ownerless))
+        warehouse.append(STAGED, stage_transactions(messages, users, "message_id").where("transaction_id IS NOT NULL"))
+        judged = look_up(messages, _known_users(users), ["user_id"], "left", "message_id")
+        warehouse.append(UNSTAGED, judged.select(*messages.columns, *named(reason=reason)).where("reason IS NOT NULL"))
 
     return sink.start(feed.dropDuplicates(["message_id"]), write)
 
 
 def start_feed_quality(feed: DataFrame, source: str, sink: WarehouseSink) -> StreamingQuery:
-    """Keep ``FEED_QUALITY`` current: deliveries, distinct messages and their faults per posting day."""
+    """Keep ``FEED_QUALITY`` current: deliveries, distinct messages and their faults per posting day.
+
+    A batch is counted per user and day before it meets the user table, and is then added to the stored report.
+    """
+    users = _known_users(read_source(feed.sparkSession, source, "raw_users"))
+    user_day = ["user_id", "posted_date"]
     deliveries = derive(feed, posted_date="date(posted_at)")
-    known_users = read_source(feed.sparkSession, source, "raw_users").select("user_id", *named(is_known="true"))
-    messages = deliveries.dropDuplicates(["message_id"]).join(known_users, "user_id", "left")
-    events = deliveries.select("posted_date", *named(deliveries="true")).unionByName(
-        messages.select("posted_date", *named(messages="true", **_MESSAGE_FAULTS)), allowMissingColumns=True
-    )
-    report = events.groupBy("posted_date").agg(*named(**{name: f"count_if({name})" for name in events.columns[1:]}))
-    return sink.start(report, lambda warehouse, days, _: warehouse.replace(FEED_QUALITY, days), "complete")
+    messages = deliveries.dropDuplicates(["message_id"]).select(*user_day, *named(messages="true", **_MESSAGE_FAULTS))
+    events = deliveries.select(*user_day, *named(deliveries="true")).unionByName(messages, allowMissingColumns=True)
+    counts = {name: f"count_if({name})" for name in events.columns if name not in user_day}
+
+    def write(warehouse: Warehouse, batch: DataFrame, _: Scratch) -> None:
+        rows = batch.groupBy(*user_day).agg(*named(**counts)).join(users, "user_id", "left")
+        rows = derive(rows, unknown_user="if(is_known, 0, messages)")
+        if FEED_QUALITY in warehouse.tables:
+            rows = rows.unionByName(warehouse.table(FEED_QUALITY), allowMissingColumns=True)
+        totals = {name: f"sum({name})" for name in _FEED_QUALITY_COUNTS}
+        warehouse.replace(FEED_QUALITY, rows.groupBy("posted_date").agg(*named(**totals)))
+
+    return sink.start(events, write)
 
 
 def start_upserts(feed: DataFrame, source: str, sink: WarehouseSink) -> StreamingQuery:
@@ -106,3 +116,7 @@ def start_band_alerts(feed: DataFrame, source: str, sink: WarehouseSink) -> Stre
         incremental.log_alerts(warehouse, band_changes(profiles.where("false"), profiles))
         warehouse.publish()
     return sink.start(feed, lambda current, batch, scratch: incremental.apply_messages(current, scratch, batch))
+
+
+def _known_users(users: DataFrame) -> DataFrame:
+    return users.select("user_id", *named(is_known="true"))

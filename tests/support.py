@@ -58,6 +58,11 @@ def table_rows(source: str, table: str) -> Rows:
     return pyarrow.parquet.read_table(f"{source}/{table}.parquet").to_pylist()
 
 
+def data_files(folder: str) -> dict[str, int]:
+    """The data files below a folder with their modification times, to tell whether anything was rewritten."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
 def rows_of(frame: DataFrame) -> Rows:
     return frame.toArrow().to_pylist()
 
