@@ -71,7 +71,8 @@ def smoothed_stress(scores: DataFrame) -> DataFrame:
     in_lap = "OVER (PARTITION BY user_id, _lap ORDER BY txn_month NULLS LAST ROWS UNBOUNDED PRECEDING)"
     months = derive(months, _level=f"sum(behavioral_stress_score * _scale / if(_index = 0, 1, 2)) {in_lap} / _scale")
     lap_end = f"if((_index + 1) % {_SMOOTHING_LAP} = 0, _level, NULL)"
-    earlier = "PARTITION BY user_id ORDER BY _lap, txn_month NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = """PARTITION BY user_id ORDER BY _lap, txn_month NULLS LAST
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     carried = f"coalesce(last({lap_end}, true) OVER ({earlier}), 0) / _scale"
     return months.select(*USER_MONTH, "behavioral_stress_score", *named(smoothed_score=f"_level + {carried}"))
 

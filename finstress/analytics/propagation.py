@@ -1,63 +1,70 @@
 """Stress spread over the graph of users and the merchants that they pay.
 
 A merchant's level is the mean level of its customers. A user's level is half their own lifetime stress plus
-half the mean level of their merchants. Substituting one into the other gives a linear system with condition
-number 2, for which the heavy-ball method gains a factor of 5.8 per pass, against 2 for plain iteration.
+half the mean level of their merchants. Put together, these form a linear system over the users that is symmetric
+when users are weighted by their links and has condition number 2. Conjugate gradients then gain at least a
+factor of 5.8 per pass over the links, against 2 for plain iteration.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Observation
 
 from finstress.functions.formulas import derive, named
 from finstress.operators.staging import IS_DEBIT
 from finstress.sources.scratch import Scratch
 
-_CONTRACTION = (math.sqrt(2) - 1) / (math.sqrt(2) + 1)
-_STEP = (1 + _CONTRACTION) ** 2
-_MOMENTUM = _CONTRACTION**2
 _MAX_PASSES = 100
 
+# What one pass reports: weighted inner products of the residual, the search direction and that direction's
+# image under the system. No level is further from the solution than twice the largest residual.
+_PROGRESS = {
+    "error": "2 * max(abs(residual))",
+    "residual_norm": "sum(link_count * residual * residual)",
+    "curvature": "sum(link_count * direction * image)",
+    "image_norm": "sum(link_count * image * image)",
+}
+
 
-def propagate_stress(transactions: DataFrame, profiles: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+def propagate_stress(transactions: DataFrame, profiles: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """The stress level of every user and merchant with a debit between them, to within ``tolerance``.
 
-    Each pass is two joins with partial aggregation, so a merchant or account with very many links is summed
-    across tasks. Levels are written to shared storage after every pass, which cuts the lineage.
+    A pass is two joins, each followed by a partial aggregate. Both sides of every join are written tables, so
+    the lineage stays short, and Spark can broadcast a small side or else split a node with very many links.
     """
     scratch = Scratch(transactions.sparkSession, "propagation")
     paid = transactions.where(f"{IS_DEBIT} AND merchant_name IS NOT NULL").select("user_id", "merchant_name").distinct()
-    own_stress = scratch.keep(profiles.select("user_id", *named(own="lifetime_avg_stress")))
+    own_stress = scratch.keep(profiles.select("user_id", *named(level="lifetime_avg_stress")))
     links = scratch.keep(paid.join(own_stress, "user_id", "left_semi"))
 
-    levels = derive(own_stress, level="own", previous="own")
+    def with_merchant_mean(users: DataFrame, value: str) -> DataFrame:
+        merchants = scratch.keep(_mean_over_links(links, users, value, "user_id", "merchant_name"))
+        means = _mean_over_links(links, merchants, "mean", "merchant_name", "user_id")
+        return users.drop("link_count").join(means, "user_id")
+
+    users = scratch.keep(derive(with_merchant_mean(own_stress, "level"), residual="(mean - level) / 2").drop("mean"))
+    users = derive(users, direction="residual")
     for _ in range(_MAX_PASSES):
-        neighbours = (
-            links.join(_merchant_levels(links, levels), "merchant_name")
-            .groupBy("user_id")
-            .agg(*named(link_count="count(*)", merchant_mean="avg(level)"))
-        )
-        # No level is further from the solution than twice the largest residual.
-        progress = Observation()
-        users = derive(levels.drop("link_count").join(neighbours, "user_id"), residual="(own + merchant_mean) / 2 - level")
-        users = users.observe(progress, *named(error="2 * max(abs(residual) / greatest(1, abs(own), abs(level)))"))
-        advanced = f"level + {_STEP}D * residual + {_MOMENTUM}D * (level - previous)"
-        levels = scratch.keep(users.select("user_id", "link_count", "own", *named(level=advanced, previous="level")))
-        if (progress.get.get("error") or 0) <= tolerance:
-            break
-    else:
-        raise ArithmeticError(f"stress levels did not settle to within {tolerance}")
-
-    levels = derive(levels, level="previous")
-    return _nodes(levels, "user", "user_id").union(_nodes(_merchant_levels(links, levels), "merchant", "merchant_name"))
-
-
-def _merchant_levels(links: DataFrame, levels: DataFrame) -> DataFrame:
-    customers = links.join(levels.select("user_id", "level"), "user_id")
-    return customers.groupBy("merchant_name").agg(*named(link_count="count(*)", level="avg(level)"))
-
-
-def _nodes(levels: DataFrame, node_type: str, key: str) -> DataFrame:
-    return levels.select(*named(node_type=f"'{node_type}'", node_id=key, link_count="link_count", stress_level="level"))
+        observed = Observation()
+        users = derive(with_merchant_mean(users, "direction"), image="direction - mean / 2").drop("mean")
+        users = scratch.keep(users.observe(observed, *named(**_PROGRESS)))
+        progress = observed.get
+        if progress.get("curvature"):
+            step = progress["residual_norm"] / progress["curvature"]
+            carry = max(step * progress["image_norm"] / progress["curvature"] - 1, 0.0)
+            users = derive(users, level=f"level + {step!r}D * direction", residual=f"residual - {step!r}D * image")
+            users = derive(users, direction=f"residual + {carry!r}D * direction")
+        if (progress.get("error") or 0) <= tolerance:
+            merchants = _mean_over_links(links, users, "level", "user_id", "merchant_name")
+            merchant_nodes = _nodes(merchants, "merchant", "merchant_name", "mean")
+            return _nodes(users, "user", "user_id", "level").union(merchant_nodes)
+    raise ArithmeticError(f"stress levels did not settle to within {tolerance}")
+
+
+def _mean_over_links(links: DataFrame, nodes: DataFrame, value: str, sender: str, receiver: str) -> DataFrame:
+    sent = links.join(nodes.select(sender, value), sender)
+    return sent.groupBy(receiver).agg(*named(link_count="count(*)", mean=f"avg({value})"))
+
+
+def _nodes(levels: DataFrame, node_type: str, key: str, level: str) -> DataFrame:
+    return levels.select(*named(node_type=f"'{node_type}'", node_id=key, link_count="link_count", stress_level=level))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ def approx_amount_quantiles(transactions: DataFrame, users: DataFrame) -> DataFr
     return _quantiles(purchases, ("cohort", "category"), "amount", "txn_count", wanted)
 
 
-def _quantiles(rows: DataFrame, group: tuple[str, ...], value: str, size: str, wanted: Mapping[str, float]) -> DataFrame:
+def _quantiles(rows: DataFrame, group: Sequence[str], value: str, size: str, wanted: Mapping[str, float]) -> DataFrame:
     estimates = F.percentile_approx(value, list(wanted.values()), _RANK_ACCURACY).alias("estimates")
     summaries = rows.groupBy(*group).agg(F.count("*").alias(size), estimates)
     return summaries.select(*group, size, *named(**{name: f"estimates[{place}]" for place, name in enumerate(wanted)}))
@@ -85,7 +85,7 @@ def trailing_active_users(sketches: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitters(transactions: DataFrame, columns: tuple[str, ...] = ("user_id", "merchant_name")) -> DataFrame:
+def heavy_hitters(transactions: DataFrame, columns: Sequence[str] = ("user_id", "merchant_name")) -> DataFrame:
     """The values that fill about 1% of all rows or more, such as pooled accounts and dominant merchants.
 
     Input splits are sketched in groups, and the groups' counts are added up, so that no single task has to

@@ -66,7 +66,8 @@ def category_mix_by_band(transactions: DataFrame, scores: DataFrame) -> DataFram
     )
     mix = _across_users(banded, "stress_band", *outlet)
     band_total = f"sum({exact.wide('cents')}) OVER (PARTITION BY stress_band)"
-    return derive(mix, spend=exact.dollars("cents"), spend_share=f"try_divide(cents, double({band_total}))").drop("cents")
+    spend_share = f"try_divide(cents, double({band_total}))"
+    return derive(mix, spend=exact.dollars("cents"), spend_share=spend_share).drop("cents")
 
 
 def high_risk_merchants(transactions: DataFrame, scores: DataFrame, count: int = 20) -> DataFrame:

@@ -97,10 +97,14 @@ def component_correlations(scores: DataFrame) -> DataFrame:
     moments = scores.agg(
         *named(
             user_months="count(*)",
-            **{name: f"if(min(score_{name}) < max(score_{name}), stddev_pop(score_{name}), NULL)" for name in COMPONENTS},
+            **{name: _deviation_unless_constant(f"score_{name}") for name in COMPONENTS},
             **{f"{a}_with_{b}": f"covar_pop(score_{a}, score_{b})" for a, b in pairs},
         )
     )
     entries = ", ".join(f"'{a}', '{b}', user_months, try_divide({a}_with_{b}, {a} * {b})" for a, b in pairs)
     rows = moments.selectExpr(f"stack({len(pairs)}, {entries}) AS (component_a, component_b, user_months, correlation)")
     return derive(rows, correlation="if(abs(correlation) > 1, signum(correlation), correlation)")
+
+
+def _deviation_unless_constant(column: str) -> str:
+    return f"if(min({column}) < max({column}), stddev_pop({column}), NULL)"

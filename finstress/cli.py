@@ -126,7 +126,7 @@ def _upsert(spark: SparkSession, options: Namespace) -> None:
 
 def _follow_feeds(spark: SparkSession, options: Namespace) -> None:
     """Update stored scores, marts and band alerts with both feeds, rescoring only touched users."""
-    warehouse = incremental.follow_feeds(spark, options.source, options.output, (*incremental.KEEP_MARTS, incremental.ALERTS))
+    warehouse = incremental.follow_feeds(spark, options.source, options.output, incremental.KEEP_ALL)
     refresh.refresh_summary(warehouse).show(vertical=True)
 
 

@@ -1,0 +1,20 @@
+"""Submitting independent Spark jobs at the same time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions together and return their results, so that small jobs do not leave the cluster idle in turn.
+
+    All of them have ended before the first error is raised, so nothing is still writing when the caller reacts.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [job.result() for job in running]

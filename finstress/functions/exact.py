@@ -50,20 +50,20 @@ def quotient(numerator: str, denominator: str, scale: str = "1L") -> str:
     return f"((2 * {scale} * {top} + {half_away}) div if({bottom} = 0, NULL, 2L * {bottom}))"
 
 
-def ratio_in_basis(numerator: str, denominator: str) -> str:
-    """The quotient of two integers in whole basis points. Only very large accounts pay for wide arithmetic."""
+def ratio(numerator: str, denominator: str) -> str:
+    """The quotient of two sums of cents, to four decimals. Only very large accounts pay for wide arithmetic."""
     narrow, widened = (quotient(numerator, denominator, scale) for scale in (f"{BASIS}L", f"{BASIS}BD"))
-    return f"if(abs({numerator}) >= {10**14}, {widened}, {narrow})"
+    return from_basis(f"if(abs({numerator}) >= {10**14}, {widened}, {narrow})")
 
 
-def ratio(numerator: str, denominator: str) -> str:
-    """The quotient of two integers, to four decimals."""
-    return from_basis(ratio_in_basis(numerator, denominator))
+def share(part: str, whole: str) -> str:
+    """One count as a share of another, to four decimals."""
+    return from_basis(quotient(part, whole, f"{BASIS}L"))
 
 
 def percentage(part: str, whole: str) -> str:
     """One count as a percentage of another, to two decimals."""
-    return f"({ratio_in_basis(part, whole)} / 100D)"
+    return f"({quotient(part, whole, f'{BASIS}L')} / 100D)"
 
 
 def mean(total_points: str, count: str) -> str:

@@ -86,7 +86,7 @@ def at_risk(band: str) -> str:
 # What a profile concludes from its current score and lifetime counts; null without an active month. The
 # priority is 50% current score, 30% unrounded persistence and 20% payday loans, which saturate at five.
 PRIORITY_MEASURES = {
-    "stress_persistence_rate": exact.ratio("high_stress_months", "active_months"),
+    "stress_persistence_rate": exact.share("high_stress_months", "active_months"),
     "intervention_priority": exact.mean(
         f"({exact.to_basis('current_stress_score')} + 800 * least(total_payday_loans, 5)) * active_months"
         " + 6000 * high_stress_months",

@@ -76,8 +76,10 @@ def fit_logistic(
             F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}}),
             array_to_vector(F.array(*features)).alias("features"),
         )
-        fitted = LogisticRegression(regParam=penalty, standardization=standardize, tol=tolerance, maxIter=500).fit(vectors)
-        intercepts, coefficients = fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray().tolist()
+        regression = LogisticRegression(regParam=penalty, standardization=standardize, tol=tolerance, maxIter=500)
+        fitted = regression.fit(vectors)
+        intercepts = fitted.interceptVector.toArray().tolist()
+        coefficients = fitted.coefficientMatrix.toArray().tolist()
         if len(classes) == 2:
             intercepts, coefficients = [0.0, *intercepts], [flat, *coefficients]
     return LogisticModel(list(features), list(classes), class_rows, intercepts, coefficients)

@@ -33,7 +33,8 @@ _IDENTITY = (*USER_MONTH, "behavioral_stress_score")
 
 def month_features(scores: DataFrame) -> DataFrame:
     """Each dated score with what was known at the end of that month, and the outcome ``next_at_risk``."""
-    return scores.where(HAS_MONTH).select(*_IDENTITY, *named(next_at_risk=scoring.at_risk(NEXT_MONTH_BAND), **_FEATURES))
+    outcome = scoring.at_risk(NEXT_MONTH_BAND)
+    return scores.where(HAS_MONTH).select(*_IDENTITY, *named(next_at_risk=outcome, **_FEATURES))
 
 
 def train(features: DataFrame, cutoff: date = CUTOFF) -> LogisticModel:

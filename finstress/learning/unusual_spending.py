@@ -58,7 +58,8 @@ def flag_unusual(transactions: DataFrame, habits: DataFrame, deviations: float =
         expected=f"(mean_size * purchases - size + {_MEAN_PRIOR} * norm_size) / (purchases - 1 + {_MEAN_PRIOR})",
         others_scatter="greatest(scatter - pow(size - mean_size, 2) * purchases / greatest(purchases - 1, 1), 0)",
     )
-    own_variance = f"(others_scatter + {_VARIANCE_PRIOR} * within_users) / (greatest(purchases - 2, 0) + {_VARIANCE_PRIOR})"
+    freedom = f"greatest(purchases - 2, 0) + {_VARIANCE_PRIOR}"
+    own_variance = f"(others_scatter + {_VARIANCE_PRIOR} * within_users) / ({freedom})"
     spread = f"greatest(sqrt({own_variance} + between_users / purchases), {_LEAST_DEVIATION}D)"
     return derive(rows, deviation=f"(size - expected) / {spread}").select(
         "transaction_id",

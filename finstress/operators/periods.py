@@ -56,7 +56,10 @@ def _clip(periods: DataFrame, transactions: DataFrame) -> DataFrame:
     span = transactions.agg(F.expr("struct(min(transaction_date) AS first, max(transaction_date) AS last)")).scalar()
     return periods.withColumn("span", span).select(
         "user_id",
-        *named(first_day="unix_date(greatest(start_date, span.first))", last_day="unix_date(least(end_date, span.last))"),
+        *named(
+            first_day="unix_date(greatest(start_date, span.first))",
+            last_day="unix_date(least(end_date, span.last))",
+        ),
     )
 
 

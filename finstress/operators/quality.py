@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finstress import rules
-from finstress.functions.formulas import derive, named, one_of
+from finstress.functions.formulas import named, one_of
 
 
 class QualityError(Exception):

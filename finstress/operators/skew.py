@@ -84,8 +84,8 @@ def split_histories(transactions: DataFrame, users: DataFrame, lead_in: int, blo
 
 def _is_small(frame: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    plan = frame._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def _sample(rows: DataFrame, row_id: str, block_rows: int) -> DataFrame:

@@ -2,31 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from finstress.concurrency import side_by_side
 from finstress.operators import reports
 from finstress.operators.worklists import rank_by_priority
 from finstress.plans.runs import exclusive
 from finstress.sources.tables import count_rows
 from finstress.sources.warehouse import Warehouse
 
+# Each data set with the stored table that it is made from, and how.
+_DATASETS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "kpi_summary": ("kpi_summary", lambda kpis: kpis),
+    "cohort_health": ("cohort_health", lambda health: reports.ordered_report(health, "txn_month", "cohort")),
+    "rank_by_priority": ("user_risk_profile", rank_by_priority),
+    "platform_timeline": ("cohort_health", reports.platform_timeline),
+    "cohort_trend": ("stress_scores", reports.cohort_trend),
+    "cohort_components": ("stress_scores", reports.cohort_components),
+}
+
 
 def write_extracts(marts: Warehouse, output: str) -> DataFrame:
     """Derive all six from one published state of the marts, publish them together, and return their sizes.
 
     The extracts go to a warehouse of their own; its files, taken by name, hold the rows in delivery order.
     """
-    health, scores = marts.table("cohort_health"), marts.table("stress_scores")
-    datasets = {
-        "kpi_summary": marts.table("kpi_summary"),
-        "cohort_health": reports.ordered_report(health, "txn_month", "cohort"),
-        "rank_by_priority": rank_by_priority(marts.table("user_risk_profile")),
-        "platform_timeline": reports.platform_timeline(health),
-        "cohort_trend": reports.cohort_trend(scores),
-        "cohort_components": reports.cohort_components(scores),
-    }
     with exclusive(marts.spark, output):
         extracts = Warehouse(marts.spark, output)
-        delivered = {name: extracts.replace(name, rows) for name, rows in datasets.items()}
+
+        def deliver(name: str) -> DataFrame:
+            table, build = _DATASETS[name]
+            return extracts.replace(name, build(marts.table(table)))
+
+        delivered = side_by_side(marts.spark, *(partial(deliver, name) for name in _DATASETS))
         extracts.publish(marts_version=marts.version)
-    return count_rows(delivered)
+    return count_rows(dict(zip(_DATASETS, delivered)))

@@ -8,10 +8,12 @@ never from its transactions. The cohort and KPI marts are adjusted the same way
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finstress.concurrency import side_by_side
 from finstress.operators import changes, feeds, marts
 from finstress.operators.cashflow import adjust_totals, cashflow_from_totals, monthly_totals
 from finstress.operators.scores import score_cashflow
@@ -33,6 +35,7 @@ KEEP_SCORES = (SCORES,)
 KEEP_PROFILES = (PROFILES,)
 KEEP_ALERTS = (PROFILES, ALERTS)
 KEEP_MARTS = (SCORES, PROFILES, HISTOGRAM)
+KEEP_ALL = (*KEEP_MARTS, ALERTS)
 
 
 def follow_feeds(spark: SparkSession, source: str, output: str, keep: Collection[str] = KEEP_MARTS) -> Warehouse:
@@ -74,24 +77,22 @@ def apply_messages(
     warehouse: Warehouse, scratch: Scratch, transaction_messages: DataFrame, user_messages: DataFrame | None = None
 ) -> None:
     """Bring every kept table up to date with some messages. The caller publishes, so all change or none does."""
-    keeps = warehouse.notes["keeps"]
-    revised = TRANSACTIONS.merge_and_compare(warehouse, transaction_messages, scratch)
-    owners = revised.select("user_id")
+    merges = [partial(TRANSACTIONS.merge_and_compare, warehouse, transaction_messages, scratch)]
     if user_messages is not None:
-        owners = owners.union(USERS.merge_and_compare(warehouse, user_messages, scratch).select("user_id"))
-    touched = scratch.keep(owners.dropna().distinct())
+        merges.append(partial(USERS.merge_and_compare, warehouse, user_messages, scratch))
+    revised = side_by_side(warehouse.spark, *merges)
+    touched = scratch.keep(reduce(DataFrame.union, (rows.select("user_id") for rows in revised)).dropna().distinct())
 
     def stored(name: str) -> DataFrame:
         return warehouse.table(name).join(touched, "user_id", "left_semi")
 
     def swap(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Replace the touched users' rows in a table; returns those rows before and after."""
-        before, after = stored(name), scratch.keep(rows)
-        warehouse.patch(name, ["user_id"], after, scope=touched)
-        return before, after
+        return stored(name), warehouse.patch(name, ["user_id"], rows, scope=touched)
 
-    _, totals = swap(TOTALS, adjust_totals(stored(TOTALS), feeds.added(revised), feeds.replaced(revised)))
+    _, totals = swap(TOTALS, adjust_totals(stored(TOTALS), feeds.added(revised[0]), feeds.replaced(revised[0])))
     scores = _score(totals, stored(USERS.name))
+    keeps = warehouse.notes["keeps"]
     if SCORES in keeps:
         old_scores, scores = swap(SCORES, scores)
     if PROFILES in keeps:
@@ -124,5 +125,9 @@ def _score(totals: DataFrame, users: DataFrame) -> DataFrame:
 
 def _store_summaries(warehouse: Warehouse, histogram: DataFrame) -> None:
     histogram = warehouse.replace(HISTOGRAM, histogram)
-    warehouse.replace("cohort_health", marts.cohort_health_from_histogram(histogram))
-    warehouse.replace("kpi_summary", marts.kpi_summary_from_histogram(histogram, warehouse.table(PROFILES)))
+    profiles = warehouse.table(PROFILES)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace("cohort_health", marts.cohort_health_from_histogram(histogram)),
+        lambda: warehouse.replace("kpi_summary", marts.kpi_summary_from_histogram(histogram, profiles)),
+    )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from finstress.concurrency import side_by_side
 from finstress.operators.marts import MARTS, PROFILE_COMPONENTS, SCORE_INPUTS
 from finstress.plans.models import Models
 from finstress.plans.runs import exclusive
@@ -45,8 +48,8 @@ def build_layers(spark: SparkSession, source: str, output: str, target: str = "d
     with exclusive(spark, folder), Scratch(spark, "layers") as scratch:
         warehouse = Warehouse(spark, folder)
         scores = scratch.keep(models.stress_scores.select(*SCORE_INPUTS))
-        for model in _STORED_MODELS:
-            warehouse.replace(model, published_shape(model, MARTS[model](scores)))
+        tables = {model: published_shape(model, MARTS[model](scores)) for model in _STORED_MODELS}
+        side_by_side(spark, *(partial(warehouse.replace, model, rows) for model, rows in tables.items()))
         warehouse.publish()
     for model in _STORED_MODELS:
         warehouse.table(model).createOrReplaceTempView(f"{target}_marts_{model}")

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finstress.concurrency import side_by_side
 from finstress.operators.marts import MARTS
 from finstress.plans.models import Models
 from finstress.plans.refresh import store_marts
@@ -40,8 +41,11 @@ def load_table(lines: DataFrame, table: str, output: str) -> Load:
     with Scratch(lines.sparkSession, "load") as scratch:
         records, rejects = enforce_key(scratch.keep(parse_lines(lines, schema)), key=schema.names[0])
         rejects = rejects.select(F.lit(DELIVERIES[table]).alias("table_name"), "*")
-        records = write_source(records, output, table)
-        rejects = write_source(rejects, f"{output}/quarantine", DELIVERIES[table])
+        records, rejects = side_by_side(
+            lines.sparkSession,
+            partial(write_source, records, output, table),
+            partial(write_source, rejects, f"{output}/quarantine", DELIVERIES[table]),
+        )
     counts = dict(count_rows({"loaded": records, "rejected": rejects}).collect())
     log.info("%s: %d lines loaded, %d rejected", table, counts["loaded"], counts["rejected"])
     return Load(records, rejects, counts)
@@ -68,8 +72,7 @@ def bootstrap_warehouse(spark: SparkSession, source: str, output: str, options:
 
     identity = {"job": "bootstrap", "input": fingerprint(spark, source, *DELIVERIES.values())}
     with open_run(spark, output, identity, options) as run:
-        for table in DELIVERIES:
-            run.step(f"load-{table}", partial(load, table))
+        run.steps({f"load-{table}": partial(load, table) for table in DELIVERIES})
         warehouse = Warehouse(spark, output)
         store_marts(run, warehouse, Models.read(spark, loaded))
     return warehouse

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict
 from functools import partial
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from finstress.concurrency import side_by_side
 from finstress.operators import quality
 from finstress.operators.marts import MARTS
 from finstress.operators.reports import ordered_report
@@ -39,18 +40,15 @@ def store_marts(run: Run, warehouse: Warehouse, models: Models) -> None:
     Transactions are scanned once, for the scores; the marts read only the score columns that they need.
     """
 
-    def write(name: str, rows: DataFrame) -> dict:
+    def store(name: str) -> dict:
+        rows = MARTS[name](warehouse.table("stress_scores")) if name in MARTS else models.stress_scores
         warehouse.replace(name, rows)
         return warehouse.tables[name]
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        warehouse.tables[name] = run.step(f"store-{name}", partial(write, name, rows))
-        return warehouse.table(name)
-
+    # A step's result is where its table lies, so a resumed run can publish what an earlier attempt wrote.
     warehouse.tables.clear()
-    scores = store("stress_scores", models.stress_scores)
-    for name, build in MARTS.items():
-        store(name, build(scores))
+    warehouse.tables["stress_scores"] = run.step("store-stress_scores", partial(store, "stress_scores"))
+    warehouse.tables.update(zip(MARTS, run.steps({f"store-{name}": partial(store, name) for name in MARTS})))
     run.step("publish", warehouse.publish)
 
 
@@ -77,7 +75,9 @@ def export_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
         "cohort_health": ordered_report(warehouse.table("cohort_health"), "cohort", "txn_month"),
         "user_risk": top_risk_users(warehouse.table("user_risk_profile")).drop("priority_rank"),
     }
-    return {name: export_json(rows, (warehouse.folder / "exports").path, name) for name, rows in exports.items()}
+    folder = (warehouse.folder / "exports").path
+    writers = (partial(export_json, rows, folder, name) for name, rows in exports.items())
+    return dict(zip(exports, side_by_side(warehouse.spark, *writers)))
 
 
 def daily_refresh(

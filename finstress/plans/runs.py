@@ -8,10 +8,12 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from finstress.concurrency import side_by_side
 from finstress.sources.folders import Location
 
 log = logging.getLogger(__name__)
@@ -60,6 +62,13 @@ class Run:
             raise RunStopped(f"stopped after {name}")
         return result
 
+    def steps(self, actions: Mapping[str, Callable[[], Any]]) -> list[Any]:
+        """Do independent steps side by side; one by one if the run is to stop among them."""
+        steps = [partial(self.step, name, action) for name, action in actions.items()]
+        if self._options.stop_after in actions:
+            return [step() for step in steps]
+        return side_by_side(self._journal.spark, *steps)
+
     def _attempt(self, name: str, action: Callable[[], Any]) -> Any:
         for retries_left in range(self._options.retries, -1, -1):
             self._confirm_lock()

@@ -38,7 +38,8 @@ def segment_users(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Cluster the users, store the centres, and return each user's segment."""
     points = checkpoint(segments.behavior_points(Models.read(spark, source).stress_scores))
     members = segments.assign_segments(points)
-    return segments.centre_distances(members, _stored_table(segments.segment_centres(members), output, "segment_centres"))
+    centres = _stored_table(segments.segment_centres(members), output, "segment_centres")
+    return segments.centre_distances(members, centres)
 
 
 def flag_unusual_spending(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finstress.concurrency import side_by_side
 from finstress.operators import feeds
 from finstress.plans.runs import exclusive
 from finstress.sources.schemas import SOURCE_SCHEMAS
@@ -54,10 +55,15 @@ class FedTable:
         return self._merge(warehouse, warehouse.table(self.name), messages, scratch)
 
     def _merge(self, warehouse: Warehouse, stored: DataFrame, messages: DataFrame, scratch: Scratch) -> DataFrame:
-        revised = scratch.keep(feeds.revisions(stored, messages, self.key))
-        warehouse.patch(self.name, [self.key], feeds.added(revised))
-        warehouse.patch(self.quarantine, ["message_id"], messages.where(f"{self.key} IS NULL").distinct())
-        return revised
+        def store() -> DataFrame:
+            revised = scratch.keep(feeds.revisions(stored, messages, self.key))
+            warehouse.patch(self.name, [self.key], feeds.added(revised))
+            return revised
+
+        def set_aside() -> None:
+            warehouse.patch(self.quarantine, ["message_id"], messages.where(f"{self.key} IS NULL").distinct())
+
+        return side_by_side(warehouse.spark, store, set_aside)[0]
 
 
 TRANSACTIONS = FedTable("raw_transactions", "transaction_feed", "transaction_id")

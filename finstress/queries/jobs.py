@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finstress.concurrency import side_by_side
 from finstress.operators.worklists import top_risk_users
 from finstress.plans import dashboard, layers, loading, refresh
 from finstress.plans.models import Models
@@ -73,7 +75,8 @@ def load_users(spark: SparkSession, source: str) -> DataFrame:
 def load_rejects(spark: SparkSession, source: str) -> DataFrame:
     """Load both deliveries, and return every quarantined line with its reason."""
     output = scratch_folder(spark, "load")
-    transactions, users = (loading.load_delivery(spark, source, table, output) for table in loading.DELIVERIES)
+    loads = (partial(loading.load_delivery, spark, source, table, output) for table in loading.DELIVERIES)
+    transactions, users = side_by_side(spark, *loads)
     return transactions.rejects.union(users.rejects)
 
 

@@ -1,7 +1,8 @@
 WITH RECURSIVE
 grid AS (SELECT cohort, unnest(['CRITICAL', 'HIGH', 'MODERATE', 'LOW']) AS band, list(current_stress_band) AS bands
          FROM ${user_risk_profile} GROUP BY cohort),
-seen AS (SELECT cohort, from_band, map(list(to_band), list(probability)) AS chances FROM ${band_transitions} GROUP BY ALL),
+seen AS (SELECT cohort, from_band, map(list(to_band), list(probability)) AS chances
+         FROM ${band_transitions} GROUP BY ALL),
 moves AS (
     SELECT cohort, band, target, if(chances IS NULL, (band = target)::DOUBLE, coalesce(chances[target], 0)) AS chance
     FROM (SELECT grid.cohort, band, chances, unnest(['CRITICAL', 'HIGH', 'MODERATE', 'LOW']) AS target

@@ -11,7 +11,8 @@ WITH cells AS (
     FROM ${scored_points}
     GROUP BY ALL
 ), framed AS (
-    SELECT *, list(total) OVER recent AS totals, list(n) OVER recent AS sizes, (product(n) OVER recent)::HUGEINT AS common
+    SELECT *, list(total) OVER recent AS totals, list(n) OVER recent AS sizes,
+           (product(n) OVER recent)::HUGEINT AS common
     FROM cells
     WINDOW recent AS (PARTITION BY cohort ORDER BY txn_month NULLS LAST ROWS 2 PRECEDING)
 ), quantiles AS (

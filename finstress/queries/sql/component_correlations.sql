@@ -4,7 +4,8 @@ WITH pairs AS (
 ), observed AS (
     SELECT parts, whole, unnest(range(1, 8)) AS i FROM ${component_fractions}
 ), paired AS (
-    SELECT component_a, component_b, parts[i] / whole AS x, parts[j] / whole AS y FROM pairs LEFT JOIN observed USING (i)
+    SELECT component_a, component_b, parts[i] / whole AS x, parts[j] / whole AS y
+    FROM pairs LEFT JOIN observed USING (i)
 )
 SELECT component_a, component_b, count(x) AS user_months,
        if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation

@@ -8,7 +8,8 @@ WITH sizes AS (
     UNION ALL
     SELECT 3, 'check', check_name, observed, passed FROM ${output_quality_checks}
     UNION ALL
-    SELECT 4, 'export', unnest(['kpi_summary', 'cohort_health', 'user_risk']), unnest([1, cells, least(profiles, 500)]), true
+    SELECT 4, 'export', unnest(['kpi_summary', 'cohort_health', 'user_risk']),
+           unnest([1, cells, least(profiles, 500)]), true
     FROM sizes
 ), judged AS (
     SELECT *, place > min(if(passed, 4, place)) OVER () AS skipped FROM items

@@ -22,7 +22,8 @@ SELECT * EXCLUDE (income, spend, incomes, spends, n, total, squares, dropped),
        (spend - spends[-2]) / 100 AS spend_mom_delta,
        incomes[-3] / 100 AS income_2m_ago,
        round(1e4 * spend / nullif(income, 0)) / 1e4 + 0 AS spend_to_income_ratio,
-       round(1e4 * sqrt((n * squares - total * total) * n / nullif(n - 1, 0)) / nullif(total, 0)) / 1e4 + 0 AS income_cv,
+       round(1e4 * sqrt((n * squares - total * total) * n / nullif(n - 1, 0)) / nullif(total, 0)) / 1e4 + 0
+           AS income_cv,
        dropped AS income_drop_flag,
        dropped * lag(dropped, 1, 0) OVER (PARTITION BY user_id ORDER BY txn_month NULLS LAST) AS consecutive_low_income,
        round(1e4 * round(weekend_spend * 100) / nullif(spend, 0)) / 1e4 + 0 AS weekend_spend_share,

@@ -1,16 +1,20 @@
 -- Every data line of both deliveries with its fields, and the reason if it is rejected.
 WITH lines AS (
-    SELECT 'transaction_csv_lines' AS table_name, *, [3] AS dates, [6] AS doubles, []::INTEGER[] AS integers, [8] AS flags
+    SELECT 'transaction_csv_lines' AS table_name, *,
+           [3] AS dates, [6] AS doubles, []::INTEGER[] AS integers, [8] AS flags
     FROM transaction_csv_lines
     WHERE line_text <>
-        'transaction_id,user_id,transaction_date,merchant_name,category,amount,transaction_type,is_stress_period,channel'
+        'transaction_id,user_id,transaction_date,merchant_name,category,amount,transaction_type,'
+        || 'is_stress_period,channel'
     UNION ALL
     SELECT 'user_csv_lines', *, [9], [5, 6, 7, 8], [4], []
     FROM user_csv_lines
     WHERE line_text <>
         'user_id,cohort,state,age,avg_monthly_income,income_stability,stress_score_base,high_risk_cat_prob,created_at'
 ), pieces AS (
-    SELECT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS raw FROM lines WHERE line_text <> ''
+    SELECT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS raw
+    FROM lines
+    WHERE line_text <> ''
 ), split AS (
     SELECT *, [nullif(if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x), '') FOR x IN raw] AS f FROM pieces
 ), checked AS (
@@ -27,8 +31,10 @@ WITH lines AS (
                 WHEN f[1] IS NULL THEN 'missing_key' END AS fault
     FROM split
 ), keyed AS (
-    SELECT *, if(fault IS NULL, nullif(min(line_id) OVER (PARTITION BY table_name, fault, f[1]), line_id), NULL) AS kept_line_id
+    SELECT *, if(fault IS NULL, nullif(min(line_id) OVER (PARTITION BY table_name, fault, f[1]), line_id), NULL)
+                  AS kept_line_id
     FROM checked
 )
-SELECT table_name, line_id, file_name, if(kept_line_id IS NULL, fault, 'duplicate_key') AS reason, kept_line_id, line_text, f
+SELECT table_name, line_id, file_name, if(kept_line_id IS NULL, fault, 'duplicate_key') AS reason,
+       kept_line_id, line_text, f
 FROM keyed

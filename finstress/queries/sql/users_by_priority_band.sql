@@ -1,5 +1,6 @@
 SELECT cohort,
-       ['LOW', 'MODERATE', 'HIGH', 'CRITICAL'][1 + len([1 FOR edge IN [3e-1, 5e-1, 7e-1] IF intervention_priority >= edge])]
+       ['LOW', 'MODERATE', 'HIGH', 'CRITICAL']
+           [1 + len([1 FOR edge IN [0.3, 0.5, 0.7] IF intervention_priority >= edge])]
            AS priority_band,
        count(*) AS user_count,
        count(if(current_stress_band IN ('CRITICAL', 'HIGH'), 1, NULL)) AS at_risk_users,

@@ -9,7 +9,8 @@ WITH weightings AS (
     FROM (SELECT *, unnest((SELECT list(weightings) FROM weightings)) AS weighting FROM ${scored_points})
 )
 SELECT weight_set_id, stress_band,
-       ['LOW', 'MODERATE', 'HIGH', 'CRITICAL'][1 + len([1 FOR edge IN [3000, 5000, 7000] IF trial >= edge])] AS trial_band,
+       ['LOW', 'MODERATE', 'HIGH', 'CRITICAL'][1 + len([1 FOR edge IN [3000, 5000, 7000] IF trial >= edge])]
+           AS trial_band,
        count(*) AS user_months, avg(trial - points) / 1e4 AS avg_score_change
 FROM trials
 GROUP BY 1, 2, 3

@@ -103,8 +103,9 @@ def merge_stress_periods(spark: SparkSession, source: str) -> DataFrame:
 
 def tag_stress_periods(spark: SparkSession, source: str) -> DataFrame:
     """Whether each transaction falls inside one of its owner's noted stress periods."""
-    transactions = read_source(spark, source, "raw_transactions").select("transaction_id", "user_id", "transaction_date")
-    return periods.tag_stress_periods(transactions, read_source(spark, source, "stress_periods"))
+    transactions = read_source(spark, source, "raw_transactions")
+    tagged = periods.tag_stress_periods(transactions, read_source(spark, source, "stress_periods"))
+    return tagged.select("transaction_id", "user_id", "transaction_date", "in_period")
 
 
 def stress_period_spend_lift(spark: SparkSession, source: str) -> DataFrame:
@@ -114,7 +115,8 @@ def stress_period_spend_lift(spark: SparkSession, source: str) -> DataFrame:
 
 def stress_onset_profile(spark: SparkSession, source: str) -> DataFrame:
     """Whether scores rise before a noted spell begins, and how fast they fall afterwards."""
-    return validation.stress_onset_profile(Models.read(spark, source).stress_scores, merge_stress_periods(spark, source))
+    spells = merge_stress_periods(spark, source)
+    return validation.stress_onset_profile(Models.read(spark, source).stress_scores, spells)
 
 
 def weight_scenarios(spark: SparkSession, source: str) -> DataFrame:

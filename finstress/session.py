@@ -11,9 +11,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide skew from the setting above.
+    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide skew from the settings above.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Streaming state has no watermark and grows with the book, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The same scoring stages recur in many jobs and in every micro-batch; these let them be compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

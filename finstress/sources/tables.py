@@ -8,7 +8,6 @@ from typing import Any
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,12 +39,13 @@ def write_source(rows: DataFrame, source: str, table: str) -> DataFrame:
 def fingerprint(spark: SparkSession, source: str, *tables: str) -> str:
     """A value that changes when a file of these tables is added, removed or rewritten. No content is read."""
     files = spark.read.load([source_path(source, table) for table in tables], "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+    count, digest = files.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return f"{count}-{digest}"
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``dataset`` and ``row_count`` of several tables, counted side by side in one query."""
-    counts = (rows.select(F.lit(name).alias("dataset"), F.count("*").alias("row_count")) for name, rows in tables.items())
+    counts = (rows.selectExpr(f"'{name}' AS dataset", "count(*) AS row_count") for name, rows in tables.items())
     return reduce(DataFrame.union, counts)
 
 

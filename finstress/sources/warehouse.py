@@ -13,15 +13,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from finstress.sources.folders import Location
+from finstress.sources.schemas import schema_of
 
 # A table is rewritten whole once its changed rows take up both this many bytes and this share of it.
 FOLD_BYTES = 64 * 1024 * 1024
 FOLD_SHARE = 0.05
 
-_REMOVED = StructField("_removed", BooleanType())
+# A changed row says whether it only marks its key as removed, and whether it came with the latest patch.
+_CHANGE_FLAGS = schema_of(_removed=BooleanType(), _latest=BooleanType())
 
 
 class Warehouse:
@@ -59,7 +61,7 @@ class Warehouse:
             return rows.where(f"part < {entry['parts']}").drop("part")
         if "changes" in entry:
             changes = self._changes(name)
-            return _without(rows, changes.select(*entry["key"])).union(changes.where("NOT _removed").drop("_removed"))
+            return _without(rows, changes.select(*entry["key"])).union(_present(changes))
         return rows
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -78,29 +80,32 @@ class Warehouse:
         rows.write.parquet((self.folder / name / "log" / f"part={part}").path, mode="overwrite")
         self.tables[name] = {"schema": rows.schema.jsonValue(), "rows": "log", "parts": part + 1}
 
-    def patch(self, name: str, key: Sequence[str], rows: DataFrame, scope: DataFrame | None = None) -> None:
-        """Replace the stored rows of some keys, at most once per table between two publications.
+    def patch(self, name: str, key: Sequence[str], rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+        """Replace the stored rows of some keys, and return the new rows as read back.
 
-        Those are the keys of ``rows``, or the larger set ``scope``, whose keys without new rows are removed.
+        The keys are those of ``rows``, or the larger set ``scope``, whose keys without new rows are removed.
         Changed rows are kept beside the table and only they are rewritten, until they are worth folding in.
+        A table takes one patch between two publications.
         """
         if name not in self.tables:
-            self.replace(name, rows)
-            return
+            return self.replace(name, rows)
         entry = self.tables[name]
         changes = rows.select(*StructType.fromJson(entry["schema"]).names, F.lit(False).alias("_removed"))
         keys = rows.select(*key)
         if scope is not None:
             keys = scope.select(*key)
             changes = changes.unionByName(keys.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
+        changes = changes.withColumn("_latest", F.lit(True))
         if "changes" in entry:
-            changes = changes.union(_without(self._changes(name), keys))
+            changes = changes.union(_without(self._changes(name), keys).withColumn("_latest", F.lit(False)))
         directory = self._write_idle(name, "changes", changes)
         self.tables[name] = {**entry, "key": list(key), "changes": directory}
+        written = _present(self._changes(name).where("_latest"))
 
         changed_bytes = (self.folder / name / directory).size()
         if changed_bytes > FOLD_BYTES and changed_bytes > FOLD_SHARE * self._rows_location(name).size():
             self.replace(name, self.table(name))
+        return written
 
     def _write_idle(self, name: str, kind: str, rows: DataFrame) -> str:
         directory = f"{kind}-b" if self._published.get(name, {}).get(kind) == f"{kind}-a" else f"{kind}-a"
@@ -113,10 +118,14 @@ class Warehouse:
 
     def _changes(self, name: str) -> DataFrame:
         entry = self.tables[name]
-        schema = StructType([*StructType.fromJson(entry["schema"]), _REMOVED])
+        schema = StructType([*StructType.fromJson(entry["schema"]), *_CHANGE_FLAGS])
         return self.spark.read.schema(schema).parquet((self.folder / name / entry["changes"]).path)
 
 
+def _present(changes: DataFrame) -> DataFrame:
+    return changes.where("NOT _removed").drop(*_CHANGE_FLAGS.names)
+
+
 def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows whose key is not listed. Null is a key value like any other, as the undated month needs."""
     same_key = F.expr(" AND ".join(f"kept.{name} <=> listed.{name}" for name in keys.columns))

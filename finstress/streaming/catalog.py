@@ -29,7 +29,8 @@ class StreamingJob:
 
     def replay(self, spark: SparkSession, source: str, output: str) -> DataFrame:
         """Run the job over the source folder's own tables, and return the table that it ends with."""
-        inbox.replay(spark, source, self.streams, lambda folder: self.start(spark, folder, source, WarehouseSink(output)))
+        sink = WarehouseSink(output)
+        inbox.replay(spark, source, self.streams, lambda folder: self.start(spark, folder, source, sink))
         return Warehouse(spark, output).table(self.result)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 
 
 def replay(
-    spark: SparkSession, source: str, tables: tuple[str, ...], start: Callable[[str], StreamingQuery], deliveries: int = 3
+    spark: SparkSession, source: str, tables: Sequence[str], start: Callable[[str], StreamingQuery], deliveries: int = 3
 ) -> None:
     """Run a streaming job over stored tables, to build its state or to check it against the batch result.
 

@@ -34,7 +34,7 @@ _MESSAGE_FAULTS = {
     "undated": "transaction_date IS NULL",
     "past_month": "transaction_date < trunc(posted_date, 'month')",
 }
-_FEED_QUALITY_COUNTS = ("deliveries", "messages", "missing_key", "unknown_user", "unknown_type", "undated", "past_month")
+_REPORT_COUNTS = ("deliveries", "messages", "missing_key", "unknown_user", "unknown_type", "undated", "past_month")
 
 
 def start_staging(feed: DataFrame, source: str, sink: WarehouseSink) -> StreamingQuery:
@@ -68,7 +68,7 @@ def start_feed_quality(feed: DataFrame, source: str, sink: WarehouseSink) -> Str
         rows = derive(rows, unknown_user="if(is_known, 0, messages)")
         if FEED_QUALITY in warehouse.tables:
             rows = rows.unionByName(warehouse.table(FEED_QUALITY), allowMissingColumns=True)
-        totals = {name: f"sum({name})" for name in _FEED_QUALITY_COUNTS}
+        totals = {name: f"sum({name})" for name in _REPORT_COUNTS}
         warehouse.replace(FEED_QUALITY, rows.groupBy("posted_date").agg(*named(**totals)))
 
     return sink.start(events, write)

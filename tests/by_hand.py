@@ -153,6 +153,7 @@ def cohort_health(scored: Rows) -> Rows:
         for (month,), rows in grouped(_in_month_order(members), "txn_month").items():
             values, bands = sorted(_known(rows, "behavioral_stress_score")), _known(rows, "stress_band")
             means.append(mean(values))
+            borrowers = sum(row["payday_loan_count"] > 0 for row in rows)
             health.append(
                 {
                     "cohort": cohort,
@@ -166,7 +167,7 @@ def cohort_health(scored: Rows) -> Rows:
                     "pct_at_risk": rounded(_over(100 * (bands.count("CRITICAL") + bands.count("HIGH")), len(rows)), 2),
                     "avg_spend_to_income": rounded(_mean(_known(rows, "spend_to_income_ratio"))),
                     "avg_income_cv": rounded(_mean(_known(rows, "income_cv"))),
-                    "pct_using_payday_loans": rounded(_over(sum(100 for r in rows if r["payday_loan_count"]), len(rows)), 2),
+                    "pct_using_payday_loans": rounded(_over(100 * borrowers, len(rows)), 2),
                     "rolling_3m_avg_stress": rounded(mean(means[-3:])),
                 }
             )

@@ -81,12 +81,13 @@ def odd_tables(seed: int = 7, size: int = 2500) -> dict[str, Rows]:
     corrections += [draw.transaction(f"t{draw.randrange(size - 150, size + 150)}") for _ in range(300)]
     corrections += [txn("to-be-moved", "u2", "2025-01-04"), *(draw.transaction("t0") for _ in range(100))]
     account_changes = [draw.user(draw.choice([None, "stranger", "newcomer", *_USER_IDS[:12]])) for _ in range(30)]
+    periods = [draw.period() for _ in range(150)]
     return {
         "raw_transactions": transactions,
         "raw_users": users,
         "transaction_feed": draw.feed(corrections),
         "user_feed": draw.feed(account_changes),
-        "stress_periods": [draw.period() for _ in range(150)] * 2 + [_period("u3", date(2024, 9, 1), date(9999, 12, 31))],
+        "stress_periods": [*periods, *periods, _period("u3", date(2024, 9, 1), date(9999, 12, 31))],
         "transaction_csv_lines": _lines(_TRANSACTION_LINES),
         "user_csv_lines": _lines(_USER_LINES),
         "segment_filters": [

@@ -12,6 +12,7 @@ import pyarrow
 import pyarrow.parquet
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from finstress.queries.definitions import sql_definition
 from finstress.sources.schemas import SOURCE_SCHEMAS
@@ -44,13 +45,17 @@ def message(message_id: int, posted_at: str, record: dict) -> dict:
     return {"message_id": message_id, "posted_at": datetime.fromisoformat(posted_at), **record}
 
 
+def write_rows(path: Path, schema: StructType, rows: Iterable[Mapping]) -> None:
+    pyarrow.parquet.write_table(pyarrow.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write the given tables into a source folder; tables that it still lacks are written empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SOURCE_SCHEMAS.items():
         path = folder / f"{name}.parquet"
         if name in tables or not path.exists():
-            pyarrow.parquet.write_table(pyarrow.Table.from_pylist(list(tables.get(name, ())), to_arrow_schema(schema)), path)
+            write_rows(path, schema, tables.get(name, ()))
     return str(folder)
 
 

@@ -1,9 +1,5 @@
 """The command line, from CSV files to an intervention list."""
 
-from pathlib import Path
-
-import pyarrow.parquet
-
 from finstress.cli import main
 from tests.by_hand import grouped
 from tests.support import assert_same_rows, sql_rows, table_rows
@@ -15,10 +11,12 @@ def test_from_csv_files_to_candidates(spark, small_book, tmp_path, capsys):
         (tmp_path / table).mkdir()
         in_order = sorted(table_rows(small_book, delivery), key=lambda row: row["line_id"])
         for (name,), rows in grouped(in_order, "file_name").items():
-            (tmp_path / table / name).write_text("".join(f"{row['line_text'] or ''}\n" for row in rows), encoding="utf-8")
+            text = "".join(f"{row['line_text'] or ''}\n" for row in rows)
+            (tmp_path / table / name).write_text(text, encoding="utf-8")
         assert main(["receive", table, "--source", str(tmp_path / table), "--output", lines]) == 0
     assert main(["bootstrap", "--source", lines, "--output", warehouse]) == 0
-    assert_same_rows(table_rows(f"{warehouse}/sources", "raw_transactions"), sql_rows(small_book, "loaded_transactions"))
+    loaded = table_rows(f"{warehouse}/sources", "raw_transactions")
+    assert_same_rows(loaded, sql_rows(small_book, "loaded_transactions"))
 
     capsys.readouterr()
     assert main(["candidates", "--source", warehouse, "--bands", "LOW", "--count", "3"]) == 0
@@ -33,4 +31,4 @@ def test_the_daily_run_fails_once_and_lists_every_failure(spark, worked_book, ou
 
 def test_a_query_result_can_be_written(spark, worked_book, output):
     assert main(["query", "kpi_summary", "--source", worked_book, "--output", output]) == 0
-    assert pyarrow.parquet.read_table(Path(output, "kpi_summary.parquet")).to_pylist() == sql_rows(worked_book, "kpi_summary")
+    assert table_rows(output, "kpi_summary") == sql_rows(worked_book, "kpi_summary")

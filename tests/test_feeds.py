@@ -24,12 +24,13 @@ def test_a_feed_merges_in_any_pieces_and_order(spark, odd_book, tmp_path, output
         merged = upsert(spark, source, output, TRANSACTIONS)
     assert_same_rows(merged, sql_rows(odd_book, "merged_transactions"))
     keyless = sorted({row["message_id"] for row in newest_first if row["transaction_id"] is None})
-    assert keyless == sorted(row.message_id for row in Warehouse(spark, output).table(TRANSACTIONS.quarantine).collect())
+    quarantined = Warehouse(spark, output).table(TRANSACTIONS.quarantine).collect()
+    assert sorted(row.message_id for row in quarantined) == keyless
 
 
 def test_all_kept_tables_follow_the_feeds_and_a_repeat_changes_nothing(spark, odd_book, output):
     for _ in range(2):
-        warehouse = incremental.follow_feeds(spark, odd_book, output, (*incremental.KEEP_MARTS, incremental.ALERTS))
+        warehouse = incremental.follow_feeds(spark, odd_book, output, incremental.KEEP_ALL)
         for name in ("stress_scores", "user_risk_profile", "cohort_health", "kpi_summary"):
             assert_same_rows(warehouse.table(name), sql_rows(odd_book, f"merged_{name}"))
         assert_same_rows(USERS.read(warehouse), sql_rows(odd_book, "merged_users"))
@@ -63,10 +64,12 @@ def test_backfill_rewrites_its_months_alone(spark, tmp_path, output):
     outside = {path: at for path, at in data_files(output).items() if "2024-02" not in path and "2024-03" not in path}
 
     corrections = [txn("jan", "u", days["jan"], amount=9000, kind="credit"), txn("feb", "u", "2024-06-05")]
-    write_tables(tmp_path / "source", transaction_feed=[message(n, "2025-01-01", row) for n, row in enumerate(corrections)])
+    feed = [message(number, "2025-01-01", row) for number, row in enumerate(corrections)]
+    write_tables(tmp_path / "source", transaction_feed=feed)
     for _ in range(2):
         archive = backfill_months(spark, source, output, date(2024, 2, 1), date(2024, 3, 1))
-        assert [tuple(row) for row in archive.select("txn_month", "monthly_income", "behavioral_stress_score").orderBy("txn_month").collect()] == [
+        months = archive.select("txn_month", "monthly_income", "behavioral_stress_score").orderBy("txn_month")
+        assert [tuple(row) for row in months.collect()] == [
             (None, 1000, 0),
             (date(2024, 1, 1), 1000, 0),
             (date(2024, 3, 1), 1000, 0.36),

@@ -58,7 +58,8 @@ def test_stress_periods_beat_the_high_risk_flag(spark, realistic_book):
 def test_next_month_risk_keeps_up_with_the_score(spark, realistic_book):
     scores = pd.DataFrame(sql_rows(realistic_book, "stress_scores")).dropna(subset="txn_month")
     scores["number"] = [month.year * 12 + month.month for month in scores.txn_month]
-    outcomes = scores.assign(number=scores.number - 1, outcome=scores.stress_band.isin(rules.AT_RISK_BANDS).astype(float))
+    at_risk = scores.stress_band.isin(rules.AT_RISK_BANDS).astype(float)
+    outcomes = scores.assign(number=scores.number - 1, outcome=at_risk)
     scores = scores.merge(outcomes[["user_id", "number", "outcome"]], how="left")
     predicted = pd.DataFrame(rows_of(estimates.next_month_risk_model(spark, realistic_book))).merge(scores)
     assert len(predicted) == (scores.txn_month >= CUTOFF).sum()
@@ -68,7 +69,8 @@ def test_next_month_risk_keeps_up_with_the_score(spark, realistic_book):
     held_out = predicted.dropna(subset="outcome")
     labels, probabilities = held_out.outcome, held_out.risk_probability
     assert area_under_curve(labels, probabilities) >= area_under_curve(labels, held_out.behavioral_stress_score) - 0.02
-    assert log_loss(labels, probabilities) < log_loss(labels, scores[scores.txn_month < date(2024, 6, 1)].outcome.mean())
+    training_share = scores[scores.txn_month < date(2024, 6, 1)].outcome.mean()
+    assert log_loss(labels, probabilities) < log_loss(labels, training_share)
 
 
 def test_features_see_neither_labels_nor_the_future(odd_models):
@@ -89,7 +91,9 @@ def test_features_see_neither_labels_nor_the_future(odd_models):
 def test_training_stops_at_the_cutoff(spark, odd_book, output):
     training.classify_stress_periods(spark, odd_book, output)
     labels = Counter(
-        row["is_stress_period"] for row in sql_rows(odd_book, "stage_transactions") if (row["transaction_date"] or CUTOFF) < CUTOFF
+        row["is_stress_period"]
+        for row in sql_rows(odd_book, "stage_transactions")
+        if (row["transaction_date"] or CUTOFF) < CUTOFF
     )
     assert LogisticModel.load(spark, f"{output}/stress_period_model").class_rows == [labels[False], labels[True]]
 
@@ -105,7 +109,8 @@ def test_cohorts_beat_the_commonest_cohort(spark, medium_book):
     assert sorted(predicted.user_id) == sorted(profiled - established)
     assert predicted.predicted_cohort.isin(rules.COHORTS).all() and predicted.confidence.between(0, 1).all()
     held_out = predicted[predicted.cohort.isin(rules.COHORTS)]
-    assert (held_out.predicted_cohort == held_out.cohort).mean() >= held_out.cohort.value_counts(normalize=True).max() + 0.1
+    commonest_share = held_out.cohort.value_counts(normalize=True).max()
+    assert (held_out.predicted_cohort == held_out.cohort).mean() >= commonest_share + 0.1
 
 
 def test_no_cohort_is_predicted_with_nobody_to_learn_from(spark, worked_book):
@@ -142,14 +147,17 @@ def test_learned_weights_reach_the_minimum(spark, book):
     labelled = pd.DataFrame(sql_rows(book, "labelled_scores"))
     expected = ridge_logistic(labelled[COMPONENTS].to_numpy(), labelled.is_stressed.to_numpy(dtype=float), 0.001)
     terms = estimates.learned_score_weights(spark, book).collect()
-    assert [(row.term, row.training_rows) for row in terms] == [(term, len(labelled)) for term in ("intercept", *rules.COMPONENTS)]
+    assert [row.term for row in terms] == ["intercept", *rules.COMPONENTS]
+    assert {row.training_rows for row in terms} == {len(labelled)}
     assert [row.standard_weight for row in terms] == [None, 0.25, 0.2, 0.15, 0.2, 0.1, 0.05, 0.05]
     assert [row.coefficient for row in terms] == pytest.approx(expected, abs=1e-3)
 
 
 def test_no_weights_without_both_labels(spark, tmp_path):
-    source = write_tables(tmp_path, raw_transactions=[txn("t", "u", "2024-01-01", is_stress_period=True)], raw_users=[user("u")])
-    assert [(row.training_rows, row.coefficient) for row in estimates.learned_score_weights(spark, source).collect()] == [(1, None)] * 8
+    stressed = txn("t", "u", "2024-01-01", is_stress_period=True)
+    source = write_tables(tmp_path, raw_transactions=[stressed], raw_users=[user("u")])
+    terms = estimates.learned_score_weights(spark, source).collect()
+    assert [(row.training_rows, row.coefficient) for row in terms] == [(1, None)] * 8
 
 
 def test_calibration_pools_adjacent_violators(spark, book):
@@ -178,7 +186,8 @@ def test_segments_are_tight_and_settled(spark, book, output):
     assert np.array(stored.collect()) == pytest.approx(centres.to_numpy())
 
     distances = np.linalg.norm(points.to_numpy()[:, None] - centres.to_numpy(), axis=2)
-    assert placed.centre_distance.to_numpy() == pytest.approx(distances[np.arange(len(points)), placed.segment], abs=1e-9)
+    to_own_centre = distances[np.arange(len(points)), placed.segment]
+    assert placed.centre_distance.to_numpy() == pytest.approx(to_own_centre, abs=1e-9)
     assert (distances.argmin(axis=1) == placed.segment).mean() >= 0.98
     assert (placed.centre_distance**2).sum() <= ((points - points.mean()) ** 2).to_numpy().sum() / 2
 
@@ -193,7 +202,7 @@ def test_unusual_spending_goes_by_each_users_own_habits(spark, tmp_path):
     ]
     planted = [txn("splurge", "u0", "2024-02-01", amount=400), txn("no category", "u1", None, None, 900)]
     ordinary = [txn("same amount", "u19", "2024-02-01", amount=400), txn("first", "u2", "2024-02-01", "travel", 5000)]
-    unjudged = [txn("refund", "u0", None, amount=-5), txn("pay", "u0", None, kind="credit"), txn("orphan", "nobody", None)]
+    unjudged = [txn("refund", "u0", None, amount=-5), txn("pay", "u0", None, kind="credit"), txn("orphan", "x", None)]
     transactions = purchases + planted + ordinary + unjudged
     source = write_tables(tmp_path, raw_transactions=transactions, raw_users=[user(owner) for owner in usual])
 

@@ -56,10 +56,11 @@ def test_the_export_is_standard_csv(spark, odd_book, output):
 
 def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
-    lines = [(name, f"{name} line {number}") for name, size in (("a.csv", 100), ("b.csv", 700)) for number in range(size)]
+    lines = [(name, f"{name} line {n}") for name, size in (("a.csv", 100), ("b.csv", 700)) for n in range(size)]
     for name in ("b.csv", "a.csv"):
         (tmp_path / name).write_text("".join(f"{text}\n" for file, text in lines if file == name))
-    assert [tuple(row) for row in read_csv_lines(spark, str(tmp_path)).collect()] == [(n, *line) for n, line in enumerate(lines, 1)]
+    numbered = read_csv_lines(spark, str(tmp_path)).collect()
+    assert [tuple(row) for row in numbered] == [(number, *line) for number, line in enumerate(lines, 1)]
 
 
 def test_bootstrap_completes_a_stopped_build_and_then_rests(spark, small_book, output):

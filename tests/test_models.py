@@ -86,7 +86,8 @@ def assert_exact(models, transactions, users):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_odd_rows_score_as_in_exact_fractions(spark, settings, odd_book, ansi):
     settings({"spark.sql.ansi.enabled": ansi})
-    assert_exact(Models.read(spark, odd_book), table_rows(odd_book, "raw_transactions"), table_rows(odd_book, "raw_users"))
+    transactions, users = table_rows(odd_book, "raw_transactions"), table_rows(odd_book, "raw_users")
+    assert_exact(Models.read(spark, odd_book), transactions, users)
 
 
 def test_trillion_dollar_months_stay_exact(models_of):

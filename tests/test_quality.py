@@ -20,7 +20,8 @@ def test_volume_gate_at_its_minimums(spark):
 
 
 def test_source_tests_find_planted_defects(spark, tmp_path):
-    transactions = [txn("twice", "u", None, kind=kind) for kind in ("refund", "refund", None)] + [txn(None, "u", None)] * 2
+    transactions = [txn("repeated", "u", None, kind=kind) for kind in ("refund", "refund", None)]
+    transactions += [txn(None, "u", None)] * 2
     source = write_tables(tmp_path, raw_transactions=transactions, raw_users=[user("u", ""), user("U", "recovering ")])
     assert outcomes(quality.source_tests(*read_history(spark, source))) == {
         ("raw_transactions", "unique"): (1, False),

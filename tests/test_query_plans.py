@@ -51,8 +51,9 @@ def test_scoring_reads_five_columns_and_takes_a_user_filter_to_the_scan(spark, s
 )
 def test_work_per_user_adds_no_shuffle(spark, small_book, settings, query):
     settings(NO_BROADCAST)
-    shuffle_keys = re.findall(r"Exchange (\w+.*?),? \d*\)?, ENSURE", re.sub(r"#\d+", "", plan_of(query(spark, small_book))))
-    assert sorted(shuffle_keys) == ["hashpartitioning(user_id"] * 2 + ["hashpartitioning(user_id, txn_month"]
+    plan = re.sub(r"#\d+", "", plan_of(query(spark, small_book)))
+    shuffles = re.findall(r"Exchange (.*), [A-Z_]+, \[plan_id", plan)
+    assert sorted(shuffles) == ["hashpartitioning(user_id, 8)"] * 2 + ["hashpartitioning(user_id, txn_month, 8)"]
 
 
 def test_velocity_never_gathers_a_whole_account(spark, small_book, settings):

@@ -25,7 +25,9 @@ def test_a_step_gets_two_more_tries(spark, output):
     assert broken.call_count == 3
 
 
-@pytest.mark.parametrize(("identity", "first_result"), [({"input": 1}, "recorded"), ({"input": 2}, "again"), (None, "again")])
+@pytest.mark.parametrize(
+    ("identity", "first_result"), [({"input": 1}, "recorded"), ({"input": 2}, "again"), (None, "again")]
+)
 def test_only_the_same_unfinished_run_is_resumed(spark, output, identity, first_result):
     with pytest.raises(OSError):
         run_steps(spark, output, {"input": 1}, first=lambda: "recorded", second=Mock(side_effect=OSError))

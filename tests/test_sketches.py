@@ -10,6 +10,8 @@ from finstress.queries import estimates
 from tests.by_hand import grouped
 from tests.support import rows_of, sql_rows, table_rows
 
+SPANS_AND_LEAST_LOANS = {"users_1m": (1, 0), "users_3m": (3, 0), "users_12m": (12, 0), "payday_users_12m": (12, 1)}
+
 
 @pytest.fixture(params=["medium_book", "odd_book"])
 def book(request):
@@ -31,7 +33,8 @@ def assert_quantiles(estimated, rows, keys, value, size, quantiles, rank_error):
 def test_cohort_percentiles(spark, book):
     estimated, scores = rows_of(estimates.approx_cohort_percentiles(spark, book)), sql_rows(book, "stress_scores")
     quantiles = {"stress_p50": 0.5, "stress_p90": 0.9}
-    assert_quantiles(estimated, scores, ("cohort", "txn_month"), "behavioral_stress_score", "active_users", quantiles, 0.002)
+    cell = ("cohort", "txn_month")
+    assert_quantiles(estimated, scores, cell, "behavioral_stress_score", "active_users", quantiles, 0.002)
 
 
 def test_amount_quantiles(spark, book):
@@ -48,11 +51,12 @@ def test_amount_quantiles(spark, book):
 def test_active_users(spark, book):
     user_months = [row for row in sql_rows(book, "monthly_cashflow") if row["txn_month"]]
     estimated = rows_of(estimates.approx_active_users(spark, book))
-    assert Counter((row["cohort"], row["txn_month"]) for row in estimated) == Counter(grouped(user_months, "cohort", "txn_month").keys())
+    cells = grouped(user_months, "cohort", "txn_month")
+    assert Counter((row["cohort"], row["txn_month"]) for row in estimated) == Counter(cells.keys())
     cohorts = grouped(user_months, "cohort")
     for row in estimated:
         end = row["txn_month"]
-        for name, months, loans in (("users_1m", 1, 0), ("users_3m", 3, 0), ("users_12m", 12, 0), ("payday_users_12m", 12, 1)):
+        for name, (months, loans) in SPANS_AND_LEAST_LOANS.items():
             users = {
                 other["user_id"]
                 for other in cohorts[row["cohort"],]
@@ -64,7 +68,8 @@ def test_active_users(spark, book):
 
 def assert_heavy_hitters(found, rows):
     reported = {(row.column_name, row.column_value): row.est_count for row in found.collect()}
-    counts = Counter((name, row[name]) for row in rows for name in ("user_id", "merchant_name") if row[name] is not None)
+    columns = ("user_id", "merchant_name")
+    counts = Counter((name, row[name]) for row in rows for name in columns if row[name] is not None)
     assert {value for value, count in counts.items() if count >= 0.01 * len(rows)} <= set(reported)
     for value, estimate in reported.items():
         assert counts[value] >= 0.009 * len(rows)

@@ -3,11 +3,8 @@
 from itertools import count
 from unittest.mock import patch
 
-import pyarrow
-import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from finstress import rules
 from finstress.queries import streams
@@ -17,7 +14,7 @@ from finstress.streaming import messages
 from finstress.streaming.catalog import STREAMING_JOBS
 from finstress.streaming.sink import WarehouseSink
 from tests.by_hand import grouped
-from tests.support import assert_same_rows, message, rows_of, sql_rows, table_rows, txn
+from tests.support import assert_same_rows, message, rows_of, sql_rows, table_rows, txn, write_rows
 
 
 @pytest.fixture
@@ -29,8 +26,7 @@ def deliver(spark, tmp_path, output):
         job = STREAMING_JOBS[name]
         folder = tmp_path / "inbox" / job.streams[0]
         folder.mkdir(parents=True, exist_ok=True)
-        arrived = pyarrow.Table.from_pylist(rows, to_arrow_schema(SOURCE_SCHEMAS[job.streams[0]]))
-        pyarrow.parquet.write_table(arrived, folder / f"{next(numbers)}.parquet")
+        write_rows(folder / f"{next(numbers)}.parquet", SOURCE_SCHEMAS[job.streams[0]], rows)
         job.start(spark, str(folder.parent), source, WarehouseSink(output)).awaitTermination()
         return Warehouse(spark, output).table(job.result)
 
@@ -65,8 +61,10 @@ def test_crashes_before_and_after_publishing(odd_book, deliver, job, definition)
 
 
 def test_a_payday_alert_comes_with_the_second_loan(worked_book, deliver):
-    loans = [txn(f"loan{n}", "u1", on, "payday_loan") for n, on in enumerate(["2024-05-30", "2024-06-01", "2024-05-02", "2024-05-03"])]
-    assert [deliver("payday-alerts", worked_book, batch).count() for batch in (loans[:2], loans[2:3], loans[3:])] == [0, 1, 1]
+    days = ["2024-05-30", "2024-06-01", "2024-05-02", "2024-05-03"]
+    loans = [txn(f"loan{number}", "u1", on, "payday_loan") for number, on in enumerate(days)]
+    batches = (loans[:2], loans[2:3], loans[3:])
+    assert [deliver("payday-alerts", worked_book, batch).count() for batch in batches] == [0, 1, 1]
 
 
 def test_staging_quarantines_each_unusable_message_once(spark, worked_book, deliver, output):
@@ -80,7 +78,8 @@ def test_staging_quarantines_each_unusable_message_once(spark, worked_book, deli
 def test_a_live_alert_is_raised_and_withdrawn(worked_book, deliver):
     def alerts_after(first_number, records):
         feed = [message(number, "2025-01-05", record) for number, record in enumerate(records, first_number)]
-        return [(row.user_id, row.alert_type) for row in deliver("band-alerts", worked_book, feed).orderBy("version").collect()]
+        log = deliver("band-alerts", worked_book, feed).orderBy("version")
+        return [(row.user_id, row.alert_type) for row in log.collect()]
 
     borrowing = [txn(f"loan{n}", "u4", "2025-01-04", "payday_loan", 300) for n in range(2)]
     small_pay, real_pay = (txn("pay", "u4", "2025-01-02", "transfer_in", amount, "credit") for amount in (90, 9000))
@@ -98,4 +97,5 @@ def test_open_alerts_are_the_users_at_risk(spark, odd_book):
             still_open.add(user_id)
     months = sorted(sql_rows(odd_book, "corrected_stress_scores"), key=lambda row: str(row["txn_month"] or ""))
     current_bands = {row["user_id"]: row["stress_band"] for row in months}
-    assert still_open and still_open == {user_id for user_id, band in current_bands.items() if band in rules.AT_RISK_BANDS}
+    at_risk = {user_id for user_id, band in current_bands.items() if band in rules.AT_RISK_BANDS}
+    assert at_risk and still_open == at_risk

@@ -51,7 +51,7 @@ def test_smoothing_over_centuries(models_of):
     draw = random.Random(5)
     categories = ["gambling", "rent", "atm_cash", "payday_loan"]
     history = [txn(f"t{n}", "u", str(first_of(1800 * 12 + n)), draw.choice(categories)) for n in range(2800)]
-    rows = sorted(rows_of(histories.smoothed_stress(models_of(history).stress_scores)), key=lambda row: row["txn_month"])
+    rows = rows_of(histories.smoothed_stress(models_of(history).stress_scores).orderBy("txn_month"))
     assert len(rows) == len(history)
     trend = rows[0]["behavioral_stress_score"]
     for row in rows:
@@ -60,7 +60,8 @@ def test_smoothing_over_centuries(models_of):
 
 
 def test_periods_include_both_ends_and_repeat_no_row(spark, worked_book, tmp_path):
-    spans = [("2024-02-01", "2024-02-03"), ("2024-02-03", "2024-02-05"), ("2024-04-07", "2024-04-01"), ("2024-04-01", None)]
+    spans = [("2024-02-01", "2024-02-03"), ("2024-02-03", "2024-02-05")]
+    spans += [("2024-04-07", "2024-04-01"), ("2024-04-01", None)]
     periods = [{"user_id": "u1", "start_date": day(start), "end_date": day(end)} for start, end in spans]
     periods = read_source(spark, write_tables(tmp_path, stress_periods=periods), "stress_periods")
     tagged = tag_stress_periods(read_source(spark, worked_book, "raw_transactions"), periods).collect()
@@ -107,4 +108,5 @@ def test_propagation_along_a_chain(spark, tmp_path):
         for n in range(40)
         for step in (0, 1)
     ]
-    assert_propagation_solves(spark, write_tables(tmp_path, raw_transactions=chain, raw_users=[user(f"u{n}") for n in range(40)]))
+    source = write_tables(tmp_path, raw_transactions=chain, raw_users=[user(f"u{n}") for n in range(40)])
+    assert_propagation_solves(spark, source)

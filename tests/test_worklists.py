@@ -36,8 +36,10 @@ def test_short_and_long_lists_per_group(spark, count):
 )
 def test_candidates_of_a_segment(profiles, bands, cohorts):
     matches = [
-        row for row in rows_of(profiles) if row["current_stress_band"] in bands and (cohorts is None or row["cohort"] in cohorts)
+        (row["intervention_priority"] is None, -(row["intervention_priority"] or 0), row["user_id"])
+        for row in rows_of(profiles)
+        if row["current_stress_band"] in bands and (cohorts is None or row["cohort"] in cohorts)
     ]
-    matches.sort(key=lambda row: (row["intervention_priority"] is None, -(row["intervention_priority"] or 0), row["user_id"]))
+    expected = [user_id for *_, user_id in sorted(matches)[:5]]
     listed = worklists.intervention_candidates(profiles, bands, cohorts, count=5).collect()
-    assert [(row.priority_rank, row.user_id) for row in listed] == [(n, r["user_id"]) for n, r in enumerate(matches[:5], 1)]
+    assert [(row.priority_rank, row.user_id) for row in listed] == list(enumerate(expected, 1))
