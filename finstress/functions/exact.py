@@ -14,10 +14,18 @@ from functools import reduce
 
 BASIS = 10_000
 
+# No payment is this large, and one such row must not overflow a total and stop a run.
+MAX_AMOUNT = 10**15
 
-def cents(amount: str) -> str:
-    """Dollars as whole cents. NaN and the infinities count as missing."""
-    return f"if(abs({amount}) < double('inf'), bigint({amount} * 100 + signum({amount}) / 2), NULL)"
+
+def amount_in_cents(amount: str) -> str:
+    """A raw amount to the nearest cent. NaN and anything beyond ``MAX_AMOUNT`` count as missing."""
+    return f"if(abs({amount}) <= {MAX_AMOUNT}D, bigint({amount} * 100 + signum({amount}) / 2), NULL)"
+
+
+def cents(total: str) -> str:
+    """A total that was summed in cents, back from dollars."""
+    return f"bigint(rint({total} * 100))"
 
 
 def dollars(whole_cents: str) -> str:

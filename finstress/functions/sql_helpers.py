@@ -7,24 +7,33 @@ from pyspark.sql import SparkSession
 from finstress import rules
 from finstress.functions import exact, scoring
 
-_COMPONENT_PARAMETERS = ", ".join(f"{name} DOUBLE" for name in rules.COMPONENTS)
-_WEIGHTED_SUM = " + ".join(f"{weight} * {name}" for name, weight in rules.STANDARD_WEIGHTS.items())
-
-# Operands are read as the decimals they print as, so 1.005 is a half at two places although its double is not.
-_TOP, _BOTTOM = (f"CAST({name} AS DECIMAL(26, 10)) * 10000000000BD" for name in ("numerator", "denominator"))
-_SCALE = "pow(10, decimals)"
-
-_DEFINITIONS = {
-    "stress_band(score DOUBLE) RETURNS STRING": scoring.stress_band("score"),
-    # Components such as 1/6 arrive as doubles. The inner rounding removes that error before it can decide a half.
-    f"composite_stress_score({_COMPONENT_PARAMETERS}) RETURNS DOUBLE": f"round(round(({_WEIGHTED_SUM}) / 100, 14), 4)",
-    "safe_ratio(numerator DOUBLE, denominator DOUBLE, decimals INT DEFAULT 4) RETURNS DOUBLE": (
-        exact.quotient(exact.wide(_TOP), exact.wide(_BOTTOM), exact.wide(_SCALE)) + f" / {_SCALE}"
-    ),
-}
-
 
 def register_sql_helpers(spark: SparkSession) -> None:
     """Define ``stress_band``, ``composite_stress_score`` and ``safe_ratio`` for this session."""
-    for signature, body in _DEFINITIONS.items():
+    components = ", ".join(f"{name} DOUBLE" for name in rules.COMPONENTS)
+    definitions = {
+        "stress_band(score DOUBLE) RETURNS STRING": scoring.stress_band("score"),
+        f"composite_stress_score({components}) RETURNS DOUBLE": _composite_stress_score(),
+        "safe_ratio(numerator DOUBLE, denominator DOUBLE, decimals INT DEFAULT 4) RETURNS DOUBLE": _safe_ratio(),
+    }
+    for signature, body in definitions.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+
+
+def _composite_stress_score() -> str:
+    """Components such as 1/6 arrive as doubles. The inner rounding removes that error before it can decide a half."""
+    weighted = " + ".join(f"{weight} * {name}" for name, weight in rules.STANDARD_WEIGHTS.items())
+    return f"round(round(({weighted}) / 100, 14), 4)"
+
+
+def _safe_ratio() -> str:
+    """Operands are read as the decimals they print as, so 1.005 is a half at two places although its double is not.
+
+    Those with too many digits for that are divided as doubles.
+    """
+    top, bottom = (f"try_cast({name} AS DECIMAL(26, 10))" for name in ("numerator", "denominator"))
+    scale = "pow(10, decimals)"
+    estimate = f"try_divide(numerator, denominator) * {scale}"
+    fits = f"{top} = numerator AND {bottom} = denominator AND decimals BETWEEN 0 AND 10 AND abs({estimate}) < 1e18"
+    nearest = exact.quotient(*(exact.wide(f"{side} * {10**10}BD") for side in (top, bottom)), exact.wide(scale))
+    return f"if({fits}, {nearest}, round({estimate})) / {scale}"

@@ -29,30 +29,36 @@ def _purchases(transactions: DataFrame) -> DataFrame:
 
 
 def learn_habits(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """The model: count, mean and summed squared deviation of log amounts per known user and category."""
+    """Count, mean and summed squared deviation of log amounts per known user and category."""
     habits = (
         _purchases(transactions)
-        .groupBy("user_id", "category")
+        .groupBy("user_id", "category_key")
         .agg(*named(purchases="count(*)", mean_size="avg(size)", scatter="var_pop(size) * count(*)"))
     )
     return attach_users(habits, users)
 
 
-def flag_unusual(transactions: DataFrame, habits: DataFrame, deviations: float = UNUSUAL_DEVIATIONS) -> DataFrame:
-    """Judge the purchases that ``habits`` was learned from, each against the owner's other purchases.
-
-    Leaving a purchase out of its own baseline keeps a large one from hiding behind the variance that it adds.
-    ``deviation`` is in standard deviations of the log amount; only unusually large purchases are flagged.
-    """
-    habits = derive(habits, category_key="struct(category)").drop("category")
-    norms = habits.groupBy("category_key").agg(
+def learn_norms(habits: DataFrame) -> DataFrame:
+    """Per category, the typical user's mean, and the variance between users and within one."""
+    return habits.groupBy("category_key").agg(
         *named(
             norm_size="avg(mean_size)",
             between_users="var_pop(mean_size)",
-            within_users="coalesce(try_divide(sum(scatter), sum(purchases - 1)), 0)",
+            within_users="coalesce(avg(try_divide(scatter, purchases - 1)), 0)",
         )
     )
-    rows = look_up(_purchases(transactions), habits.join(norms, "category_key"), ["user_id", "category_key"])
+
+
+def flag_unusual(
+    transactions: DataFrame, habits: DataFrame, norms: DataFrame, deviations: float = UNUSUAL_DEVIATIONS
+) -> DataFrame:
+    """Judge the purchases that ``habits`` was learned from, each against the owner's other purchases.
+
+    Leaving a purchase out of its own baseline keeps a large one from hiding behind the variance that it adds.
+    ``deviation`` is in standard deviations of the log amount; only unusually large purchases are flagged.
+    """
+    baselines = look_up(habits, norms, ["category_key"], row_id="user_id")
+    rows = look_up(_purchases(transactions), baselines, ["user_id", "category_key"])
     rows = derive(
         rows,
         expected=f"(mean_size * purchases - size + {_MEAN_PRIOR} * norm_size) / (purchases - 1 + {_MEAN_PRIOR})",

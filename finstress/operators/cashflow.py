@@ -14,6 +14,9 @@ from finstress.operators.staging import IS_CREDIT, IS_DEBIT, IS_HIGH_RISK, IS_PA
 
 USER_MONTH = ("user_id", "txn_month")
 
+# All that scoring reads of a transaction.
+SCORED_COLUMNS = ("user_id", "transaction_date", "category", "amount", "transaction_type")
+
 # Which transactions each measure takes in.
 _MONEY = {
     "monthly_income": IS_CREDIT,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finstress.functions.formulas import derive
+from finstress.operators.membership import without_keys
 from finstress.operators.ranking import top_rows_per_group
 
 # A later posting wins; the message number settles a tie. Rows from the stored history have neither.
@@ -18,15 +19,20 @@ def latest_versions(messages: DataFrame, key: str) -> DataFrame:
     return top_rows_per_group(keyed, [key], [F.desc(name) for name in VERSION_COLUMNS], 1, "_place").drop("_place")
 
 
-def revisions(stored: DataFrame, messages: DataFrame, key: str) -> DataFrame:
+def keys_of(messages: DataFrame, key: str) -> DataFrame:
+    """The distinct keys that some messages are about."""
+    return messages.select(key).dropna().distinct()
+
+
+def revisions(rivals: DataFrame, messages: DataFrame, key: str) -> DataFrame:
     """What the messages really change: rows to store (``is_new``) and the stored rows that they replace.
 
+    ``rivals`` are the stored rows under the messages' keys, with their version and any columns of interest.
     Repeats and versions older than the stored one yield nothing, so a feed can be applied in any pieces, in
     any order and more than once.
     """
-    winners = latest_versions(messages, key)
-    rivals = stored.join(messages.select(key).distinct(), key, "left_semi")
-    both = derive(winners, is_new="true").unionByName(derive(rivals, is_new="false"))
+    winners = derive(latest_versions(messages, key), is_new="true")
+    both = winners.unionByName(derive(rivals, is_new="false"), allowMissingColumns=True)
     newest_first = ", ".join(f"{name} DESC NULLS LAST" for name in VERSION_COLUMNS)
     message_wins = f"first(is_new) OVER (PARTITION BY {key} ORDER BY {newest_first}, is_new ROWS UNBOUNDED PRECEDING)"
     return derive(both, _applies=message_wins).where("_applies").drop("_applies")
@@ -44,5 +50,5 @@ def replaced(revised: DataFrame) -> DataFrame:
 
 def apply_feed(history: DataFrame, messages: DataFrame, key: str) -> DataFrame:
     """A table as it stands after a whole feed, without storing anything."""
-    untouched = history.join(messages.select(key).distinct(), key, "left_anti")
+    untouched = without_keys(history, keys_of(messages, key))
     return untouched.unionByName(latest_versions(messages, key).select(*history.columns))

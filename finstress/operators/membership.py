@@ -1,0 +1,42 @@
+"""Picking or dropping listed keys in a very large table without shuffling all of it.
+
+A feed's keys soon outgrow the broadcast threshold, and a plain semi or anti join would then shuffle the whole
+history to find a sliver of it. So the keys are first hashed into a bitmap of fixed size, which is broadcast. Only
+rows whose bit is set can be listed, and only they go on to the exact join. Null is a key value like any other.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from finstress.functions.formulas import named
+from finstress.operators.skew import is_small
+
+# 2^28 bits are at most four million broadcast words; with a million keys they let 0.4% of other rows through.
+BITMAP_BITS = 2**28
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is listed; the key is all the columns of ``keys``."""
+    suspects = rows if is_small(keys) else _screen(rows, keys, "left_semi")
+    return _join(suspects, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not listed."""
+    if is_small(keys):
+        return _join(rows, keys, "left_anti")
+    return _screen(rows, keys, "left_anti").union(_join(_screen(rows, keys, "left_semi"), keys, "left_anti"))
+
+
+def _join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same_key = " AND ".join(f"{name} <=> _listed_{name}" for name in keys.columns)
+    return rows.join(keys.toDF(*(f"_listed_{name}" for name in keys.columns)), F.expr(same_key), how)
+
+
+def _screen(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    slot = f"pmod(xxhash64({', '.join(keys.columns)}), {BITMAP_BITS})"
+    word, bit = f"{slot} div 64", f"shiftleft(1L, int({slot} % 64))"
+    bitmap = keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND _bits & {bit} <> 0"), how)

@@ -89,4 +89,5 @@ def _exact_spread(values: Sequence[str]) -> str:
 
 def _dropped(incomes: Sequence[str]) -> str:
     """Whether the first income is below the set share of the mean of all of them, itself included."""
-    return f"{incomes[0]} * {_present(incomes)} * 100 < {_total(incomes)} * {rules.INCOME_DROP_PERCENT}"
+    share = rules.INCOME_DROP_SHARE
+    return f"{incomes[0]} * {_present(incomes)} * {share.denominator} < {_total(incomes)} * {share.numerator}"

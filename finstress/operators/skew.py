@@ -26,6 +26,12 @@ _POSITION = f"struct(coalesce(unix_date(transaction_date), {2**31}) AS day, tran
 IN_BLOCK_ORDER = "PARTITION BY user_id, block ORDER BY transaction_date NULLS LAST, transaction_id"
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -40,7 +46,7 @@ def look_up(
     keys are salted by their unique ``row_id``, and only those keys' table rows are copied, once per salt.
     """
     keys = list(keys)
-    if _is_small(table) or _is_small(rows):
+    if is_small(table) or is_small(rows):
         return rows.join(table, keys, how)
     crowded = F.broadcast(
         _sample(rows, row_id, block_rows)
@@ -82,12 +88,6 @@ def split_histories(transactions: DataFrame, users: DataFrame, lead_in: int, blo
     return rows.join(known_blocks, ["user_id", "block"], "left_semi")
 
 
-def _is_small(frame: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def _sample(rows: DataFrame, row_id: str, block_rows: int) -> DataFrame:
     block_size = rows.agg(F.expr(f"greatest({block_rows}, count(*) div {_MAX_BLOCKS})")).scalar()
     return rows.where(F.pmod(F.xxhash64(row_id), block_size) < _SAMPLES_PER_BLOCK)

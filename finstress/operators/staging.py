@@ -52,7 +52,7 @@ def annotate(transactions: DataFrame) -> DataFrame:
         day_of_week="dayofweek(transaction_date) - 1L",
         is_income=f"if({IS_CREDIT}, 1, 0)",
         is_high_risk=f"if({one_of('category', rules.HIGH_RISK_CATEGORIES)}, 1, 0)",
-        cents=exact.cents("amount"),
+        cents=exact.amount_in_cents("amount"),
     )
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from finstress.concurrency import side_by_side
 from finstress.operators import changes, feeds, marts
-from finstress.operators.cashflow import adjust_totals, cashflow_from_totals, monthly_totals
+from finstress.operators.cashflow import SCORED_COLUMNS, adjust_totals, cashflow_from_totals, monthly_totals
+from finstress.operators.membership import having_keys
 from finstress.operators.scores import score_cashflow
 from finstress.operators.staging import attach_users
 from finstress.plans.runs import exclusive
@@ -77,14 +78,14 @@ def apply_messages(
     warehouse: Warehouse, scratch: Scratch, transaction_messages: DataFrame, user_messages: DataFrame | None = None
 ) -> None:
     """Bring every kept table up to date with some messages. The caller publishes, so all change or none does."""
-    merges = [partial(TRANSACTIONS.merge_and_compare, warehouse, transaction_messages, scratch)]
+    merges = [partial(TRANSACTIONS.merge, warehouse, transaction_messages, scratch, SCORED_COLUMNS)]
     if user_messages is not None:
-        merges.append(partial(USERS.merge_and_compare, warehouse, user_messages, scratch))
+        merges.append(partial(USERS.merge, warehouse, user_messages, scratch, ["user_id"]))
     revised = side_by_side(warehouse.spark, *merges)
     touched = scratch.keep(reduce(DataFrame.union, (rows.select("user_id") for rows in revised)).dropna().distinct())
 
     def stored(name: str) -> DataFrame:
-        return warehouse.table(name).join(touched, "user_id", "left_semi")
+        return warehouse.table(name, only=touched)
 
     def swap(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Replace the touched users' rows in a table; returns those rows before and after."""
@@ -111,9 +112,13 @@ def log_alerts(warehouse: Warehouse, alerts: DataFrame) -> None:
 def preview_restatements(history: DataFrame, users: DataFrame, messages: DataFrame) -> DataFrame:
     """The scores, up to the history's last month, that these transaction messages would change."""
     scratch = Scratch(history.sparkSession, "restatements")
-    revised = scratch.keep(feeds.revisions(history, messages, TRANSACTIONS.key))
-    totals = scratch.keep(monthly_totals(history))
-    before = totals.join(revised.select("user_id").distinct(), "user_id", "left_semi")
+    rivals = having_keys(history, feeds.keys_of(messages, TRANSACTIONS.key))
+    revised, totals = side_by_side(
+        history.sparkSession,
+        partial(scratch.keep, feeds.revisions(rivals, messages, TRANSACTIONS.key).select("is_new", *SCORED_COLUMNS)),
+        partial(scratch.keep, monthly_totals(history)),
+    )
+    before = having_keys(totals, feeds.keys_of(revised, "user_id"))
     after = adjust_totals(before, feeds.added(revised), feeds.replaced(revised))
     last_published = attach_users(totals, users).agg(F.max("txn_month")).scalar()
     return changes.restatements(_score(before, users), _score(after, users)).where(F.col("txn_month") <= last_published)

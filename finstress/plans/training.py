@@ -43,10 +43,13 @@ def segment_users(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def flag_unusual_spending(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Store each user's spending habits, and judge every purchase by them."""
+    """Store each user's spending habits and each category's norms, and judge every purchase by them."""
     transactions, users = read_history(spark, source)
-    habits = _stored_table(unusual_spending.learn_habits(transactions, users), output, "spending_habits")
-    return unusual_spending.flag_unusual(transactions, habits)
+    model = Warehouse(spark, output)
+    habits = model.replace("spending_habits", unusual_spending.learn_habits(transactions, users))
+    norms = model.replace("spending_norms", unusual_spending.learn_norms(habits))
+    model.publish()
+    return unusual_spending.flag_unusual(transactions, habits, norms)
 
 
 def sketch_active_users(spark: SparkSession, source: str, output: str) -> DataFrame:

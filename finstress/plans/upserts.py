@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,17 +47,21 @@ class FedTable:
         """The merged table in its own nine columns."""
         return warehouse.table(self.name).drop(*feeds.VERSION_COLUMNS)
 
-    def merge(self, warehouse: Warehouse, messages: DataFrame, scratch: Scratch) -> None:
-        """Merge messages. Only rows from earlier messages can be newer, so Parquet statistics skip the history."""
-        self._merge(warehouse, warehouse.table(self.name).where("message_id IS NOT NULL"), messages, scratch)
+    def merge(
+        self, warehouse: Warehouse, messages: DataFrame, scratch: Scratch, old_columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """Merge messages, quarantine those without a key, and return the changes as in ``feeds.revisions``.
 
-    def merge_and_compare(self, warehouse: Warehouse, messages: DataFrame, scratch: Scratch) -> DataFrame:
-        """Merge messages, and return the new rows with all that they replaced, as in ``feeds.revisions``."""
-        return self._merge(warehouse, warehouse.table(self.name), messages, scratch)
+        Replaced rows come back with ``old_columns``. If none are asked for, only rows from earlier messages are
+        looked up, since no other can be newer, and Parquet statistics then skip the history.
+        """
+        rivals = warehouse.table(self.name, only=feeds.keys_of(messages, self.key))
+        rivals = rivals.select(*dict.fromkeys([self.key, *feeds.VERSION_COLUMNS, *old_columns]))
+        if not old_columns:
+            rivals = rivals.where("message_id IS NOT NULL")
 
-    def _merge(self, warehouse: Warehouse, stored: DataFrame, messages: DataFrame, scratch: Scratch) -> DataFrame:
         def store() -> DataFrame:
-            revised = scratch.keep(feeds.revisions(stored, messages, self.key))
+            revised = scratch.keep(feeds.revisions(rivals, messages, self.key))
             warehouse.patch(self.name, [self.key], feeds.added(revised))
             return revised
 

@@ -1,3 +1,3 @@
 -- Staged transactions with their amount in whole cents.
-SELECT *, CASE WHEN isfinite(amount) THEN round(amount * 100)::BIGINT END AS cents
+SELECT *, CASE WHEN abs(amount) <= 1e15 THEN round(amount * 100)::BIGINT END AS cents
 FROM ${stage_transactions}

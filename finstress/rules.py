@@ -1,5 +1,7 @@
 """The business rules behind the stress score, in one place."""
 
+from fractions import Fraction
+
 # Values that the source systems are expected to send.
 TRANSACTION_TYPES = ("debit", "credit")
 COHORTS = (
@@ -31,8 +33,8 @@ BAND_FLOORS = {"CRITICAL": 0.7, "HIGH": 0.5, "MODERATE": 0.3}
 BANDS = (*BAND_FLOORS, "LOW")
 AT_RISK_BANDS = ("CRITICAL", "HIGH")
 
-# A month's income has dropped when it is below this percentage of the three-month mean.
-INCOME_DROP_PERCENT = 70
+# A month's income has dropped when it is below this share of the three-month mean.
+INCOME_DROP_SHARE = Fraction(7, 10)
 
 # Lengths of the two spend-velocity frames, in transactions or in days.
 SHORT_FRAME = 7

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from finstress.operators.membership import having_keys, without_keys
 from finstress.sources.folders import Location
 from finstress.sources.schemas import schema_of
 
@@ -50,19 +51,22 @@ class Warehouse:
         self.version += 1
         self._published = dict(self.tables)
 
-    def table(self, name: str) -> DataFrame:
-        """Read a table."""
+    def table(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """Read a table, or just its rows that match a row of ``only`` in that frame's columns."""
         if name not in self.tables:
             raise LookupError(f"{self.folder.path} has no table {name}")
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else having_keys(rows, only)
+
         entry = self.tables[name]
-        schema = StructType.fromJson(entry["schema"])
-        rows = self.spark.read.schema(schema).parquet(self._rows_location(name).path)
+        stored = wanted(self.spark.read.schema(self._schema(name)).parquet(self._rows_location(name).path))
         if "parts" in entry:
-            return rows.where(f"part < {entry['parts']}").drop("part")
+            return stored.where(f"part < {entry['parts']}").drop("part")
         if "changes" in entry:
-            changes = self._changes(name)
-            return _without(rows, changes.select(*entry["key"])).union(_present(changes))
-        return rows
+            changes = wanted(self._changes(name))
+            return without_keys(stored, changes.select(*entry["key"])).union(_present(changes))
+        return stored
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table whole, and return it as read back."""
@@ -90,14 +94,14 @@ class Warehouse:
         if name not in self.tables:
             return self.replace(name, rows)
         entry = self.tables[name]
-        changes = rows.select(*StructType.fromJson(entry["schema"]).names, F.lit(False).alias("_removed"))
+        changes = rows.select(*self._schema(name).names, F.lit(False).alias("_removed"))
         keys = rows.select(*key)
         if scope is not None:
             keys = scope.select(*key)
             changes = changes.unionByName(keys.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
         changes = changes.withColumn("_latest", F.lit(True))
         if "changes" in entry:
-            changes = changes.union(_without(self._changes(name), keys).withColumn("_latest", F.lit(False)))
+            changes = changes.union(without_keys(self._changes(name), keys).withColumn("_latest", F.lit(False)))
         directory = self._write_idle(name, "changes", changes)
         self.tables[name] = {**entry, "key": list(key), "changes": directory}
         written = _present(self._changes(name).where("_latest"))
@@ -117,16 +121,12 @@ class Warehouse:
         return Location(self.spark, entry["link"]) if "link" in entry else self.folder / name / entry["rows"]
 
     def _changes(self, name: str) -> DataFrame:
-        entry = self.tables[name]
-        schema = StructType([*StructType.fromJson(entry["schema"]), *_CHANGE_FLAGS])
-        return self.spark.read.schema(schema).parquet((self.folder / name / entry["changes"]).path)
+        schema = StructType([*self._schema(name), *_CHANGE_FLAGS])
+        return self.spark.read.schema(schema).parquet((self.folder / name / self.tables[name]["changes"]).path)
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
 
 
 def _present(changes: DataFrame) -> DataFrame:
     return changes.where("NOT _removed").drop(*_CHANGE_FLAGS.names)
-
-
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows whose key is not listed. Null is a key value like any other, as the undated month needs."""
-    same_key = F.expr(" AND ".join(f"kept.{name} <=> listed.{name}" for name in keys.columns))
-    return rows.alias("kept").join(keys.alias("listed"), same_key, "left_anti")

@@ -48,7 +48,7 @@ def start_staging(feed: DataFrame, source: str, sink: WarehouseSink) -> Streamin
         judged = look_up(messages, _known_users(users), ["user_id"], "left", "message_id")
         warehouse.append(UNSTAGED, judged.select(*messages.columns, *named(reason=reason)).where("reason IS NOT NULL"))
 
-    return sink.start(feed.dropDuplicates(["message_id"]), write)
+    return sink.start(_first_deliveries(feed), write)
 
 
 def start_feed_quality(feed: DataFrame, source: str, sink: WarehouseSink) -> StreamingQuery:
@@ -59,7 +59,8 @@ def start_feed_quality(feed: DataFrame, source: str, sink: WarehouseSink) -> Str
     users = _known_users(read_source(feed.sparkSession, source, "raw_users"))
     user_day = ["user_id", "posted_date"]
     deliveries = derive(feed, posted_date="date(posted_at)")
-    messages = deliveries.dropDuplicates(["message_id"]).select(*user_day, *named(messages="true", **_MESSAGE_FAULTS))
+    messages = deliveries.select("message_id", *user_day, *named(messages="true", **_MESSAGE_FAULTS))
+    messages = _first_deliveries(messages).drop("message_id")
     events = deliveries.select(*user_day, *named(deliveries="true")).unionByName(messages, allowMissingColumns=True)
     counts = {name: f"count_if({name})" for name in events.columns if name not in user_day}
 
@@ -118,5 +119,11 @@ def start_band_alerts(feed: DataFrame, source: str, sink: WarehouseSink) -> Stre
     return sink.start(feed, lambda current, batch, scratch: incremental.apply_messages(current, scratch, batch))
 
 
+def _first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each message once. Repeats are first dropped per input split, so a flood of one message never meets in a task."""
+    thinned = feed.withColumn("_split", F.spark_partition_id()).dropDuplicates(["message_id", "_split"])
+    return thinned.drop("_split").dropDuplicates(["message_id"])
+
+
 def _known_users(users: DataFrame) -> DataFrame:
     return users.select("user_id", *named(is_known="true"))

@@ -6,10 +6,13 @@ reduces a batch before it meets the user table, which keeps a pooled account fro
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from finstress.concurrency import side_by_side
 from finstress.functions import exact
 from finstress.functions.formulas import derive, named
 from finstress.operators.cashflow import USER_MONTH, cashflow_from_totals, monthly_totals
@@ -51,7 +54,7 @@ def start_payday_alerts(transactions: DataFrame, source: str, sink: WarehouseSin
     def write(warehouse: Warehouse, borrowers: DataFrame, scratch: Scratch) -> None:
         due = scratch.keep(borrowers)
         if PAYDAY_ALERTS in warehouse.tables:
-            due = due.join(warehouse.table(PAYDAY_ALERTS), list(USER_MONTH), "left_anti")
+            due = due.join(warehouse.table(PAYDAY_ALERTS, only=due), list(USER_MONTH), "left_anti")
         warehouse.append(PAYDAY_ALERTS, attach_users(due, users, "cohort", "state"))
 
     return sink.start(repeat_borrowers, write, "update")
@@ -99,18 +102,20 @@ def start_spend_velocity(transactions: DataFrame, source: str, sink: WarehouseSi
     terms = annotate(transactions.where(IS_DATED)).select(*identity, *named(**VELOCITY_TERMS))
 
     def write(warehouse: Warehouse, batch: DataFrame, scratch: Scratch) -> None:
-        counts = attach_users(batch.groupBy("user_id").agg(*named(txn_count="count(*)")), users)
-        candidates = batch
+        counts = scratch.keep(attach_users(batch.groupBy("user_id").agg(*named(txn_count="count(*)")), users))
+        touched, candidates = counts.select("user_id"), batch
         if VELOCITY in warehouse.tables:
-            earlier = warehouse.table(VELOCITY).select("user_id", *named(earlier="txn_count"))
-            counts = derive(counts.join(earlier, "user_id", "left"), txn_count="txn_count + coalesce(earlier, 0)")
-        counts = scratch.keep(counts.select("user_id", "txn_count"))
-        if _RECENT in warehouse.tables:
-            candidates = batch.unionByName(warehouse.table(_RECENT).join(counts, "user_id", "left_semi"))
+            earlier = warehouse.table(VELOCITY, only=touched).select(*counts.columns)
+            counts = counts.union(earlier).groupBy("user_id").agg(*named(txn_count="sum(txn_count)"))
+            candidates = batch.unionByName(warehouse.table(_RECENT, only=touched))
 
         recent = top_rows_per_group(candidates, ["user_id"], newest_first, LONG_FRAME, "place").join(counts, "user_id")
         recent = scratch.keep(derive(recent, **measures))
-        warehouse.patch(_RECENT, ["user_id"], recent.select(*batch.columns))
-        warehouse.patch(VELOCITY, ["user_id"], recent.where("place = 1").select(*identity, "txn_count", *measures))
+        current = recent.where("place = 1").select(*identity, "txn_count", *measures)
+        side_by_side(
+            warehouse.spark,
+            partial(warehouse.patch, _RECENT, ["user_id"], recent.select(*batch.columns)),
+            partial(warehouse.patch, VELOCITY, ["user_id"], current),
+        )
 
     return sink.start(terms, write)

@@ -65,7 +65,7 @@ def cashflow(transactions: Rows, users: Rows) -> Rows:
     ]
 
     def total(rows: Rows) -> Fraction | None:
-        amounts = [rounded(Fraction(amount), 2) for amount in _known(rows, "amount") if math.isfinite(amount)]
+        amounts = [rounded(Fraction(amount), 2) for amount in _known(rows, "amount") if abs(amount) <= 1e15]
         return sum(amounts) if amounts else None
 
     months = []

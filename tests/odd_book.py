@@ -20,7 +20,7 @@ _MERCHANTS = ["Corner Shop", " corner shop ", "CAFÉ", "Café", "Café", "食
 
 # Round amounts make ratios and means land exactly on rounding halves.
 _AMOUNTS = [10.0, 20.0, 25.0, 40.0, 80.0, 125.0, 200.0, 400.0, 1000.0, 1600.0, 0.01, 0.05, 19.99, 333.33] * 3
-_AMOUNTS += [0.0, None, -10.0, -200.0, 250_000.0, 1.234, math.nan, math.inf, -math.inf]
+_AMOUNTS += [0.0, None, -10.0, -200.0, 250_000.0, 1.234, 1e300, math.nan, math.inf, -math.inf]
 
 _TRANSACTION_LINES = [
     ",".join(TRANSACTIONS.names),
@@ -72,9 +72,11 @@ def odd_tables(seed: int = 7, size: int = 2500) -> dict[str, Rows]:
     transactions += [
         txn("only-undated", "undated", None, "payday_loan"),
         txn("long-ago", "u1", "1969-12-31", "transfer_in", 500.0, "credit"),
+        txn("first-day", "ancient", "0001-01-01", "payday_loan", 5.0, "credit"),
         txn("to-be-moved", "emptied", "2022-03-05", "gambling"),
     ]
     users = [draw.user(user_id) for user_id in _USER_IDS]
+    users += [user("ancient", created_at=date.min), user("not yet", created_at=date.max)]
     users += [user("undated"), user("idle", "cohort of the idle"), user("emptied", "cohort of one")]
 
     corrections = [draw.transaction(draw.choice([None, f"t{draw.randrange(size + 150)}"])) for _ in range(40)]

@@ -7,9 +7,10 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from finstress.operators import membership
 from finstress.operators.skew import look_up
 from finstress.plans.models import MODEL_NAMES, Models
-from finstress.queries import dashboard, jobs, models, streams, studies
+from finstress.queries import dashboard, feeds, jobs, models, streams, studies
 from tests.support import assert_same_rows, sql_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -74,6 +75,16 @@ def test_a_lookup_spreads_crowded_keys_evenly(spark, settings, how):
     assert max(sizes) < 2 * sum(sizes) / 16
 
 
+@pytest.mark.parametrize("bitmap_bits", [membership.BITMAP_BITS, 512])
+def test_listed_keys_are_found_exactly_even_if_bits_collide(spark, settings, monkeypatch, bitmap_bits):
+    settings(NO_BROADCAST)
+    monkeypatch.setattr(membership, "BITMAP_BITS", bitmap_bits)
+    rows = spark.range(20_000).selectExpr("id", "string(id div 2) AS owner", "nullif(id % 2, 0) AS month")
+    keys = rows.where("id % 77 = 0").drop("id")
+    assert_same_rows(membership.having_keys(rows, keys), rows.where("id % 77 = 0"))
+    assert_same_rows(membership.without_keys(rows, keys), rows.where("id % 77 <> 0"))
+
+
 @pytest.mark.parametrize(
     ("query", "definition"),
     [
@@ -82,6 +93,9 @@ def test_a_lookup_spreads_crowded_keys_evenly(spark, settings, how):
         (models.spend_velocity_days, "spend_velocity_days"),
         (studies.tag_stress_periods, "tag_stress_periods"),
         (jobs.load_rejects, "load_rejects"),
+        (feeds.incremental_stress_scores, "merged_stress_scores"),
+        (feeds.backfill_score_months, "backfilled_scores"),
+        (streams.stream_upsert_transactions, "merged_transactions"),
         (streams.stream_stage_transactions, "staged_messages"),
     ],
 )

@@ -40,8 +40,8 @@ def test_cohort_percentiles(spark, book):
 def test_amount_quantiles(spark, book):
     purchases = [
         row
-        for row in sql_rows(book, "staged_cents")
-        if row["transaction_type"] == "debit" and row["cents"] is not None
+        for row in sql_rows(book, "stage_transactions")
+        if row["transaction_type"] == "debit" and row["amount"] is not None and math.isfinite(row["amount"])
     ]
     estimated = rows_of(estimates.approx_amount_quantiles(spark, book))
     quantiles = {"amount_p50": 0.5, "amount_p90": 0.9, "amount_p99": 0.99}

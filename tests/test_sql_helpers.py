@@ -40,6 +40,9 @@ def test_safe_ratio(spark):
         "1.005, 1, 2": 1.01,
         "0.3, 0.2, 0": 2.0,
         "1e15, 3e14": 3.3333,
+        "1e30, 3e29": 3.3333,
+        "1e-12, 3e-12": 0.3333,
+        "250, 2, -1": 130.0,
     }
     assert evaluate(spark, "safe_ratio", cases) == cases
 
