@@ -38,10 +38,13 @@ _QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 _FED_TABLES = {"transactions": upserts.TRANSACTIONS, "users": upserts.USERS}
-_TRAINING_JOBS = {
+_CLASSIFIERS = {
     "stress-periods": training.classify_stress_periods,
     "next-month": training.predict_next_month,
     "cohorts": training.classify_cohorts,
+}
+_TRAINING_JOBS = {
+    **_CLASSIFIERS,
     "segments": training.segment_users,
     "unusual-spending": training.flag_unusual_spending,
     "active-users": training.sketch_active_users,
@@ -146,6 +149,12 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     write_source(_TRAINING_JOBS[options.model](spark, options.source, options.output), options.output, options.model)
 
 
+def _predict(spark: SparkSession, options: Namespace) -> None:
+    """Apply the classifier last trained into the output folder, and write its results beside it."""
+    predictions = _CLASSIFIERS[options.model](spark, options.source, options.output, retrain=False)
+    write_source(predictions, options.output, options.model)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query; write its result to the output folder, or else show its first rows."""
     _deliver(_QUERIES[options.name](spark, options.source), options.output, options.name)
@@ -219,6 +228,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else stop when caught up")
 
     add("train", _train).add_argument("model", choices=_TRAINING_JOBS)
+    add("predict", _predict).add_argument("model", choices=_CLASSIFIERS)
     add("query", _query, output="optional").add_argument("name", choices=sorted(_QUERIES), metavar="NAME")
     add("sql", _sql, output="optional").add_argument("statement")
     return parser

@@ -48,7 +48,7 @@ def _is_established(cutoff: date) -> Column:
 def train(features: DataFrame, cutoff: date = CUTOFF) -> LogisticModel:
     """Learn from the users with an accepted cohort who opened their account before the cutoff."""
     established = features.where(_is_established(cutoff))
-    return fit_logistic(established, list(_FEATURES), "cohort", rules.COHORTS, penalty=0.002)
+    return fit_logistic(established, list(_FEATURES), "cohort", penalty=0.002, classes=rules.COHORTS)
 
 
 def predict(model: LogisticModel, features: DataFrame, cutoff: date = CUTOFF) -> DataFrame:

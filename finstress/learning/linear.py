@@ -49,16 +49,9 @@ class LogisticModel:
 
 
 def fit_logistic(
-    examples: DataFrame,
-    features: Sequence[str],
-    label: str,
-    classes: Sequence[Label] = (False, True),
-    *,
-    penalty: float,
-    standardize: bool = True,
-    tolerance: float = 1e-5,
+    examples: DataFrame, features: Sequence[str], label: str, penalty: float, classes: Sequence[Label] = (False, True)
 ) -> LogisticModel:
-    """Minimise mean log loss plus half of ``penalty`` times the squared coefficients.
+    """Minimise mean log loss plus half of ``penalty`` times the squared coefficients of the scaled features.
 
     Rows whose label is none of the classes are left out, and features must not be null. With fewer than two
     classes to tell apart, the model predicts the smoothed share of each class. ``examples`` is read twice.
@@ -76,8 +69,7 @@ def fit_logistic(
             F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}}),
             array_to_vector(F.array(*features)).alias("features"),
         )
-        regression = LogisticRegression(regParam=penalty, standardization=standardize, tol=tolerance, maxIter=500)
-        fitted = regression.fit(vectors)
+        fitted = LogisticRegression(regParam=penalty, tol=1e-5).fit(vectors)
         intercepts = fitted.interceptVector.toArray().tolist()
         coefficients = fitted.coefficientMatrix.toArray().tolist()
         if len(classes) == 2:

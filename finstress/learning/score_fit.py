@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from finstress import rules
 from finstress.functions.formulas import derive, named
-from finstress.learning.linear import fit_logistic
 from finstress.operators.scores import SCORE_POINTS
 from finstress.sources.schemas import schema_of
 from finstress.sources.scratch import checkpoint
@@ -17,29 +19,64 @@ from finstress.sources.tables import report_frame
 _WEIGHTS_SCHEMA = schema_of(
     term=StringType(), training_rows=LongType(), standard_weight=DoubleType(), coefficient=DoubleType()
 )
+_TERMS = {"intercept": "1D", **{name: f"score_{name}" for name in rules.COMPONENTS}}
+_FLAT_GRADIENT = 1e-8
+_MAX_PASSES = 200
 
 
 def learned_score_weights(labelled: DataFrame, penalty: float = 0.001) -> DataFrame:
-    """A ridge logistic model of the label on the unscaled components, beside the standard weights.
+    """A logistic model of the label on the unscaled components, beside the standard weights.
 
+    It minimises mean log loss plus half of ``penalty`` times the components' squared coefficients.
     Coefficients are null unless both labels occur.
     """
-    components = [f"score_{name}" for name in rules.COMPONENTS]
-    examples = checkpoint(labelled.select("is_stressed", *components))
-    model = fit_logistic(examples, components, "is_stressed", penalty=penalty, standardize=False, tolerance=1e-10)
-    standard = {"intercept": None, **{name: weight / 100 for name, weight in rules.STANDARD_WEIGHTS.items()}}
+    examples = checkpoint(labelled.select(*named(label="double(is_stressed)", **_TERMS)))
+    size, stressed = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    fitted = _newton(examples, stressed / size, penalty) if 0 < stressed < size else {}
+    standard = {name: weight / 100 for name, weight in rules.STANDARD_WEIGHTS.items()}
     terms = [
-        {
-            "term": term,
-            "training_rows": sum(model.class_rows),
-            "standard_weight": weight,
-            "coefficient": fitted if all(model.class_rows) else None,
-        }
-        for (term, weight), fitted in zip(standard.items(), [model.intercepts[1], *model.coefficients[1]])
+        {"term": term, "training_rows": size, "standard_weight": standard.get(term), "coefficient": fitted.get(term)}
+        for term in _TERMS
     ]
     return report_frame(labelled.sparkSession, terms, _WEIGHTS_SCHEMA)
 
 
+def _newton(examples: DataFrame, stressed_share: float, penalty: float) -> dict[str, float]:
+    """Newton's method with step halving, one aggregate per step.
+
+    Reversals can send a component a million below zero. MLlib's L-BFGS then needs hundreds of passes over the
+    data or stops short of the minimum; with the full curvature it takes about six, and a few dozen at worst.
+    """
+    ridge = np.diag([0.0] + [penalty] * len(rules.COMPONENTS))
+    best, step, best_loss = np.zeros(len(_TERMS)), np.zeros(len(_TERMS)), np.inf
+    best[0] = np.log(stressed_share / (1 - stressed_share))
+    for _ in range(_MAX_PASSES):
+        trial = best - step
+        loss, gradient, curvature = _log_loss(examples, trial)
+        loss, gradient = loss + trial @ ridge @ trial / 2, gradient + ridge @ trial
+        if np.abs(gradient).max() < _FLAT_GRADIENT:
+            return dict(zip(_TERMS, trial.tolist()))
+        if loss <= best_loss * (1 + 1e-12):
+            best, best_loss, step = trial, loss, np.linalg.solve(curvature + ridge, gradient)
+        else:
+            step /= 2
+    raise ArithmeticError("the weights did not settle")
+
+
+def _log_loss(examples: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean log loss with its first and second derivatives."""
+    rows = derive(examples, margin=" + ".join(f"{c!r}D * {term}" for c, term in zip(coefficients.tolist(), _TERMS)))
+    rows = derive(rows, miss="1 / (1 + exp(-margin)) - label", doubt="1 / (2 + exp(margin) + exp(-margin))")
+    loss, *means = rows.selectExpr(
+        "avg(greatest(margin, 0) - label * margin + log1p(exp(-abs(margin))))",
+        *(f"avg(miss * {term})" for term in _TERMS),
+        *(f"sum(doubt * {a} * {b}) / count(*)" for a, b in combinations_with_replacement(_TERMS, 2)),
+    ).collect()[0]
+    upper = np.zeros((len(_TERMS), len(_TERMS)))
+    upper[np.triu_indices(len(_TERMS))] = means[len(_TERMS) :]
+    return loss, np.array(means[: len(_TERMS)]), upper + np.triu(upper, 1).T
+
+
 def score_calibration(labelled: DataFrame) -> DataFrame:
     """For each distinct score, the probability of labelled stress by isotonic regression.
 

@@ -27,9 +27,10 @@ _MONEY = {
 }
 _COUNTS = {"income_events": IS_CREDIT, "payday_loan_count": IS_PAYDAY_LOAN, "txn_count": "true"}
 
-# What one transaction adds to its month. Amounts are counted too, since a total of none is null and not 0.
+# What one transaction adds to its month. Amounts are counted too, so that a total whose last amount is taken
+# back can become null again. Spark prunes those counts wherever totals are not stored.
 _TERMS = {
-    **{f"{name}_cents": f"if({rule}, coalesce(cents, 0), 0)" for name, rule in _MONEY.items()},
+    **{f"{name}_cents": f"if({rule}, cents, NULL)" for name, rule in _MONEY.items()},
     **{f"{name}_amounts": f"if({rule} AND cents IS NOT NULL, 1, 0)" for name, rule in _MONEY.items()},
     **{name: f"if({rule}, 1, 0)" for name, rule in _COUNTS.items()},
 }
@@ -66,16 +67,18 @@ def monthly_totals(transactions: DataFrame, **extra_aggregates: str) -> DataFram
 def adjust_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
     """Monthly totals after some transactions are added and others taken back. Emptied months disappear."""
     reversals = derive(monthly_totals(removed), **{name: f"-{name}" for name in _TERMS})
+    sums = {name: f"sum({name})" for name in _TERMS}
+    sums |= {f"{name}_cents": f"if(sum({name}_amounts) > 0, sum({name}_cents), NULL)" for name in _MONEY}
     return (
         totals.unionByName(monthly_totals(added))
         .unionByName(reversals)
         .groupBy(*USER_MONTH)
-        .agg(*named(**{name: f"sum({name})" for name in _TERMS}))
+        .agg(*named(**sums))
         .where("txn_count > 0")
     )
 
 
 def cashflow_from_totals(totals: DataFrame, users: DataFrame, *extra_columns: str) -> DataFrame:
     """Monthly totals of known users, in dollars."""
-    money = {name: f"if({name}_amounts > 0, {exact.dollars(f'{name}_cents')}, NULL)" for name in _MONEY}
+    money = {name: exact.dollars(f"{name}_cents") for name in _MONEY}
     return attach_users(derive(totals, **money), users, "cohort", "state").select(*CASHFLOW_COLUMNS, *extra_columns)

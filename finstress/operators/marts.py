@@ -68,11 +68,11 @@ def cohort_health(scores: DataFrame) -> DataFrame:
 
 def cohort_health_from_histogram(histogram: DataFrame) -> DataFrame:
     """Cohort health without going back to the score rows."""
-    cell = "PARTITION BY cohort, txn_month"
+    from_lowest = "PARTITION BY cohort, txn_month ORDER BY points ROWS BETWEEN UNBOUNDED PRECEDING AND"
     placed = derive(
         histogram,
-        _through=f"sum(user_months) OVER ({cell} ORDER BY points ROWS UNBOUNDED PRECEDING)",
-        _size=f"sum(user_months) OVER ({cell})",
+        _through=f"sum(user_months) OVER ({from_lowest} CURRENT ROW)",
+        _size=f"sum(user_months) OVER ({from_lowest} UNBOUNDED FOLLOWING)",
     )
     cells = placed.groupBy(*COHORT_MONTH).agg(
         *named(

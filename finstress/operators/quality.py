@@ -27,14 +27,16 @@ class Minimums:
 
 
 @dataclass(frozen=True)
-class _Expectations:
+class Expectations:
+    """A table's primary key, and one column with the values that it may hold besides null."""
+
     key: str
     column: str
     accepted: Sequence[str]
 
 
-_OF_TRANSACTIONS = _Expectations("transaction_id", "transaction_type", rules.TRANSACTION_TYPES)
-_OF_USERS = _Expectations("user_id", "cohort", rules.COHORTS)
+_OF_TRANSACTIONS = Expectations("transaction_id", "transaction_type", rules.TRANSACTION_TYPES)
+_OF_USERS = Expectations("user_id", "cohort", rules.COHORTS)
 
 
 def check_min_rows(table: DataFrame, table_name: str, minimum: int) -> DataFrame:
@@ -42,6 +44,35 @@ def check_min_rows(table: DataFrame, table_name: str, minimum: int) -> DataFrame
     return _judge(table.agg(*named(min_rows="count(*)")), table_name, f"observed >= {minimum}")
 
 
+def check_table(table: DataFrame, table_name: str, expected: Expectations, per: Sequence[str] = ()) -> DataFrame:
+    """The ``unique``, ``not_null`` and ``accepted_values`` tests of a table, or of each of its groups.
+
+    They observe the keys that occur more than once, the rows without a key, and the distinct stray values.
+    """
+    key_faults = (
+        table.groupBy(*per, expected.key)
+        .agg(*named(copies="count(*)"))
+        .groupBy(*per)
+        .agg(
+            *named(
+                unique=f"count_if({expected.key} IS NOT NULL AND copies > 1)",
+                not_null=f"coalesce(sum(if({expected.key} IS NULL, copies, 0)), 0)",
+            )
+        )
+    )
+    stray_values = (
+        table.select(*per, expected.column)
+        .distinct()
+        .groupBy(*per)
+        .agg(*named(accepted_values=f"count_if(NOT {one_of(expected.column, expected.accepted)})"))
+    )
+    results = _judge(key_faults, table_name, "observed = 0", per).unionByName(
+        _judge(stray_values, table_name, "observed = 0", per)
+    )
+    tested = named(column_name=f"if(check_name = 'accepted_values', '{expected.column}', '{expected.key}')")
+    return results.select(*per, "check_name", "table_name", *tested, "observed", "passed")
+
+
 def source_volume_gate(transactions: DataFrame, users: DataFrame, minimums: Minimums = Minimums()) -> DataFrame:
     """Whether both sources are large enough to be complete."""
     return check_min_rows(transactions, "raw_transactions", minimums.transactions).unionByName(
@@ -65,17 +96,17 @@ def output_quality_checks(profiles: DataFrame, health: DataFrame, minimums: Mini
 
 def source_tests(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Whether keys are unique and present, and transaction types and cohorts are among the accepted ones."""
-    return _test_table(transactions, "raw_transactions", _OF_TRANSACTIONS).unionByName(
-        _test_table(users, "raw_users", _OF_USERS)
+    return check_table(transactions, "raw_transactions", _OF_TRANSACTIONS).unionByName(
+        check_table(users, "raw_users", _OF_USERS)
     )
 
 
 def feed_tests(transaction_feed: DataFrame, user_feed: DataFrame) -> DataFrame:
     """The source tests on each posting day's messages. A repeated delivery counts once."""
 
-    def test_feed(feed: DataFrame, table_name: str, expected: _Expectations) -> DataFrame:
+    def test_feed(feed: DataFrame, table_name: str, expected: Expectations) -> DataFrame:
         messages = feed.select("message_id", expected.key, expected.column, *named(posted_date="date(posted_at)"))
-        return _test_table(messages.distinct(), table_name, expected, per=["posted_date"])
+        return check_table(messages.distinct(), table_name, expected, per=["posted_date"])
 
     results = test_feed(transaction_feed, "transaction_feed", _OF_TRANSACTIONS).unionByName(
         test_feed(user_feed, "user_feed", _OF_USERS)
@@ -95,31 +126,6 @@ def require_passed(*checks: DataFrame) -> None:
         raise QualityError("; ".join(f"{row.check_name} on {row.table_name}: found {row.observed}" for row in failed))
 
 
-def _test_table(table: DataFrame, table_name: str, expected: _Expectations, per: Sequence[str] = ()) -> DataFrame:
-    key_faults = (
-        table.groupBy(*per, expected.key)
-        .agg(*named(copies="count(*)"))
-        .groupBy(*per)
-        .agg(
-            *named(
-                unique=f"count_if({expected.key} IS NOT NULL AND copies > 1)",
-                not_null=f"coalesce(sum(if({expected.key} IS NULL, copies, 0)), 0)",
-            )
-        )
-    )
-    stray_values = (
-        table.select(*per, expected.column)
-        .distinct()
-        .groupBy(*per)
-        .agg(*named(accepted_values=f"count_if(NOT {one_of(expected.column, expected.accepted)})"))
-    )
-    results = _judge(key_faults, table_name, "observed = 0", per).unionByName(
-        _judge(stray_values, table_name, "observed = 0", per)
-    )
-    tested = named(column_name=f"if(check_name = 'accepted_values', '{expected.column}', '{expected.key}')")
-    return results.select(*per, "check_name", "table_name", *tested, "observed", "passed")
-
-
 def _judge(measures: DataFrame, table_name: str, rule: str, per: Sequence[str] = ()) -> DataFrame:
     """One result row for each column of ``measures``, which is named for its check."""
     results = measures.unpivot(list(per), None, "check_name", "observed")

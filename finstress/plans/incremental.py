@@ -22,7 +22,7 @@ from finstress.operators.staging import attach_users
 from finstress.plans.runs import exclusive
 from finstress.plans.upserts import TRANSACTIONS, USERS
 from finstress.sources.scratch import Scratch
-from finstress.sources.tables import read_source
+from finstress.sources.tables import fingerprint, read_source
 from finstress.sources.warehouse import Warehouse
 
 TOTALS = "monthly_totals"
@@ -53,14 +53,18 @@ def follow_feeds(spark: SparkSession, source: str, output: str, keep: Collection
 def start_following(warehouse: Warehouse, source: str, keep: Collection[str]) -> None:
     """Publish the starting state of whichever of these tables the warehouse does not keep yet.
 
-    The history is linked, not copied, so its files must stay as they are.
+    The history is linked, not copied. If its files change, the stored totals no longer describe it, and this
+    raises instead of building on them.
     """
+    history = fingerprint(warehouse.spark, source, TRANSACTIONS.name, USERS.name)
     if TOTALS not in warehouse.tables:
         warehouse.tables.clear()
-        warehouse.notes["keeps"] = []
+        warehouse.notes.update(keeps=[], history=history)
         TRANSACTIONS.link(warehouse, source)
         USERS.link(warehouse, source)
         warehouse.replace(TOTALS, monthly_totals(TRANSACTIONS.read(warehouse)))
+    elif history != warehouse.notes["history"]:
+        raise ValueError(f"{warehouse.folder.path} was built on another history than {source} holds; start a new one")
     missing = [name for name in keep if name not in warehouse.notes["keeps"]]
     if not missing:
         return

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from finstress.analytics import sketches
@@ -13,25 +15,22 @@ from finstress.sources.tables import read_history
 from finstress.sources.warehouse import Warehouse
 
 
-def classify_stress_periods(spark: SparkSession, source: str, output: str) -> DataFrame:
+def classify_stress_periods(spark: SparkSession, source: str, output: str, retrain: bool = True) -> DataFrame:
     """Train on labelled transactions before the cutoff, and score those from the cutoff on."""
-    features = checkpoint(stress_periods.transaction_features(*read_history(spark, source)))
-    model = _stored_model(spark, stress_periods.train(features), f"{output}/stress_period_model")
-    return stress_periods.predict(model, features)
+    features = stress_periods.transaction_features(*read_history(spark, source))
+    return _apply(features, f"{output}/stress_period_model", stress_periods.train, stress_periods.predict, retrain)
 
 
-def predict_next_month(spark: SparkSession, source: str, output: str) -> DataFrame:
+def predict_next_month(spark: SparkSession, source: str, output: str, retrain: bool = True) -> DataFrame:
     """Train on outcomes before the cutoff, and score the user-months from the cutoff on."""
-    features = checkpoint(next_month.month_features(Models.read(spark, source).stress_scores))
-    model = _stored_model(spark, next_month.train(features), f"{output}/next_month_model")
-    return next_month.predict(model, features)
+    features = next_month.month_features(Models.read(spark, source).stress_scores)
+    return _apply(features, f"{output}/next_month_model", next_month.train, next_month.predict, retrain)
 
 
-def classify_cohorts(spark: SparkSession, source: str, output: str) -> DataFrame:
+def classify_cohorts(spark: SparkSession, source: str, output: str, retrain: bool = True) -> DataFrame:
     """Train on established users, and label all others."""
-    features = checkpoint(cohorts.user_features(*read_history(spark, source)))
-    model = _stored_model(spark, cohorts.train(features), f"{output}/cohort_model")
-    return cohorts.predict(model, features)
+    features = cohorts.user_features(*read_history(spark, source))
+    return _apply(features, f"{output}/cohort_model", cohorts.train, cohorts.predict, retrain)
 
 
 def segment_users(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -58,9 +57,18 @@ def sketch_active_users(spark: SparkSession, source: str, output: str) -> DataFr
     return sketches.trailing_active_users(monthly)
 
 
-def _stored_model(spark: SparkSession, model: LogisticModel, folder: str) -> LogisticModel:
-    model.save(spark, folder)
-    return LogisticModel.load(spark, folder)
+def _apply(
+    features: DataFrame,
+    folder: str,
+    train: Callable[[DataFrame], LogisticModel],
+    predict: Callable[[LogisticModel, DataFrame], DataFrame],
+    retrain: bool,
+) -> DataFrame:
+    """Predict with the newest model in the folder, after adding a freshly trained one if asked to."""
+    if retrain:
+        features = checkpoint(features)
+        train(features).save(features.sparkSession, folder)
+    return predict(LogisticModel.load(features.sparkSession, folder), features)
 
 
 def _stored_table(rows: DataFrame, output: str, name: str) -> DataFrame:

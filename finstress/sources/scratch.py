@@ -13,14 +13,14 @@ from finstress.sources.folders import Location
 def checkpoint_folder(spark: SparkSession) -> Location:
     """The application's folder on shared storage. Only a single-machine session may go without the setting."""
     context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        shared = _new_folder(Location(spark, f"file:{tempfile.gettempdir()}"), "finstress").path
     if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-            shared = _new_folder(Location(spark, f"file:{tempfile.gettempdir()}"), "finstress").path
         context.setCheckpointDir(shared)
-    return Location(spark, context.getCheckpointDir())
+    return Location(spark, shared)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

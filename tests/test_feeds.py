@@ -55,6 +55,10 @@ def test_only_touched_users_are_rescored(spark, tmp_path, output):
     rewritten = spark.read.parquet(f"{output}/{incremental.PROFILES}/changes-a")
     assert owners(rewritten) == {"former owner", "new owner", "latecomer"}
 
+    write_tables(tmp_path / "source", raw_transactions=[])
+    with pytest.raises(ValueError, match="another history"):
+        incremental.follow_feeds(spark, source, output, incremental.KEEP_PROFILES)
+
 
 def test_backfill_rewrites_its_months_alone(spark, tmp_path, output):
     days = {"jan": "2024-01-05", "feb": "2024-02-05", "mar": "2024-03-05", "apr": "2024-04-05", "undated": None}

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from finstress import rules
-from finstress.learning import cohorts, next_month, stress_periods
+from finstress.learning import cohorts, next_month, score_fit, stress_periods
 from finstress.learning.linear import LogisticModel, fit_logistic
 from finstress.plans import training
 from finstress.plans.models import Models
@@ -98,6 +98,12 @@ def test_training_stops_at_the_cutoff(spark, odd_book, output):
     assert LogisticModel.load(spark, f"{output}/stress_period_model").class_rows == [labels[False], labels[True]]
 
 
+def test_a_stored_model_scores_again_without_training(spark, odd_book, worked_book, output):
+    trained = rows_of(training.classify_cohorts(spark, odd_book, output))
+    assert_same_rows(training.classify_cohorts(spark, odd_book, output, retrain=False), trained)
+    assert all(row.predicted_cohort for row in training.classify_cohorts(spark, worked_book, output, False).collect())
+
+
 def test_cohorts_beat_the_commonest_cohort(spark, medium_book):
     profiled = {row["user_id"] for row in sql_rows(medium_book, "user_risk_profile")}
     established = {
@@ -120,9 +126,9 @@ def test_no_cohort_is_predicted_with_nobody_to_learn_from(spark, worked_book):
 
 def test_classes_that_training_never_saw(spark):
     rows = spark.range(40).selectExpr("double(id) AS x", "if(id < 20, 'a', 'b') AS kind")
-    two_of_four = fit_logistic(rows, ["x"], "kind", ["a", "z", "b", "y"], penalty=0.01)
+    two_of_four = fit_logistic(rows, ["x"], "kind", penalty=0.01, classes=["a", "z", "b", "y"])
     assert [np.argmax(row.probabilities) for row in two_of_four.predict(rows).collect()] == [0] * 20 + [2] * 20
-    one_of_two = fit_logistic(rows, ["x"], "kind", ["z", "b"], penalty=0.01)
+    one_of_two = fit_logistic(rows, ["x"], "kind", penalty=0.01, classes=["z", "b"])
     assert one_of_two.predict(rows).first().probabilities == pytest.approx([1 / 22, 21 / 22])
 
 
@@ -153,6 +159,15 @@ def test_learned_weights_reach_the_minimum(spark, book):
     assert [row.coefficient for row in terms] == pytest.approx(expected, abs=1e-3)
 
 
+@pytest.mark.parametrize("is_stressed", [True, False])
+def test_learned_weights_withstand_an_extreme_reversal(spark, small_book, is_stressed):
+    labelled = pd.DataFrame(sql_rows(small_book, "labelled_scores"))[["is_stressed", *COMPONENTS]]
+    labelled.loc[0, ["is_stressed", "score_spend_pressure"]] = is_stressed, -1e9
+    expected = ridge_logistic(labelled[COMPONENTS].to_numpy(), labelled.is_stressed.to_numpy(dtype=float), 0.001)
+    terms = score_fit.learned_score_weights(spark.createDataFrame(labelled)).collect()
+    assert [row.coefficient for row in terms] == pytest.approx(expected, abs=1e-3)
+
+
 def test_no_weights_without_both_labels(spark, tmp_path):
     stressed = txn("t", "u", "2024-01-01", is_stress_period=True)
     source = write_tables(tmp_path, raw_transactions=[stressed], raw_users=[user("u")])

@@ -18,8 +18,9 @@ from tests.support import assert_same_rows, message, rows_of, sql_rows, table_ro
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, output):
+def deliver(spark, tmp_path, output, settings):
     """Put rows into a job's inbox, let the job catch up, and return its table."""
+    settings({"spark.sql.shuffle.partitions": "2"})
     numbers = count()
 
     def run(name, source, rows):
