@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from finstress import rules
 from finstress.functions import exact, scoring
-from finstress.functions.formulas import derive, months_apart, named
+from finstress.functions.formulas import derive, months_apart, named, project
 from finstress.operators.cashflow import USER_MONTH
 from finstress.operators.scores import (
     HAS_MONTH,
@@ -29,18 +29,17 @@ _SMOOTHING_LAP = 900
 
 def profile_history(scores: DataFrame) -> DataFrame:
     """Each user's risk profile as it stood at the end of every active month."""
-    to_date = scores.where(HAS_MONTH).select(
+    to_date = project(
+        scores.where(HAS_MONTH),
         *USER_MONTH,
         "cohort",
-        *named(
-            current_stress_score="behavioral_stress_score",
-            current_stress_band="stress_band",
-            active_months=f"count(*) {SO_FAR}",
-            lifetime_avg_stress=exact.mean(f"sum({SCORE_POINTS}) {SO_FAR}", f"count(*) {SO_FAR}"),
-            peak_stress_score=f"max(behavioral_stress_score) {SO_FAR}",
-            high_stress_months=f"count_if({IS_AT_RISK}) {SO_FAR}",
-            total_payday_loans=f"sum(payday_loan_count) {SO_FAR}",
-        ),
+        current_stress_score="behavioral_stress_score",
+        current_stress_band="stress_band",
+        active_months=f"count(*) {SO_FAR}",
+        lifetime_avg_stress=exact.mean(f"sum({SCORE_POINTS}) {SO_FAR}", f"count(*) {SO_FAR}"),
+        peak_stress_score=f"max(behavioral_stress_score) {SO_FAR}",
+        high_stress_months=f"count_if({IS_AT_RISK}) {SO_FAR}",
+        total_payday_loans=f"sum(payday_loan_count) {SO_FAR}",
     )
     return derive(to_date, **scoring.PRIORITY_MEASURES)
 
@@ -85,19 +84,15 @@ def largest_contributions(scores: DataFrame, count: int = 3) -> DataFrame:
         for place, (name, weight) in enumerate(rules.STANDARD_WEIGHTS.items())
     )
     largest = f"posexplode(slice(sort_array(array({contributions}), false), 1, {count})) AS (place, part)"
-    return (
-        current.selectExpr(*USER_MONTH, "behavioral_stress_score", largest)
-        .where("part.points > 0")
-        .select(
-            "user_id",
-            *named(
-                driver_rank="place + 1",
-                latest_month="txn_month",
-                current_stress_score="behavioral_stress_score",
-                component="part.component",
-                contribution=exact.from_basis("part.points"),
-            ),
-        )
+    parts = current.selectExpr(*USER_MONTH, "behavioral_stress_score", largest)
+    return project(
+        parts.where("part.points > 0"),
+        "user_id",
+        driver_rank="place + 1",
+        latest_month="txn_month",
+        current_stress_score="behavioral_stress_score",
+        component="part.component",
+        contribution=exact.from_basis("part.points"),
     )
 
 
@@ -109,15 +104,14 @@ def income_shock_recovery(signals: DataFrame) -> DataFrame:
     is_recovery = """later.txn_month > shock.txn_month
                      AND rint(later.monthly_income * 600) >= rint(shock.income_avg_3m * 600)"""
     earning = signals.where(HAS_MONTH).groupBy("user_id", "cohort").agg(*named(months=f"collect_list({month})"))
-    shocks = derive(earning, shock="explode(filter(months, month -> month.starts_shock))").select(
+    shocks = project(
+        derive(earning, shock="explode(filter(months, month -> month.starts_shock))"),
         "user_id",
-        *named(
-            shock_month="shock.txn_month",
-            cohort="cohort",
-            shock_income="shock.monthly_income",
-            baseline_income="shock.income_avg_3m",
-            recovery_month=f"array_min(filter(months, later -> {is_recovery}).txn_month)",
-        ),
+        shock_month="shock.txn_month",
+        cohort="cohort",
+        shock_income="shock.monthly_income",
+        baseline_income="shock.income_avg_3m",
+        recovery_month=f"array_min(filter(months, later -> {is_recovery}).txn_month)",
     )
     return derive(shocks, months_to_recover=months_apart("shock_month", "recovery_month"))
 
@@ -145,16 +139,15 @@ def calendar_filled_scores(scores: DataFrame) -> DataFrame:
     months = derive(scores.where(HAS_MONTH), next_month=NEXT_ACTIVE_MONTH)
     months = derive(months, offset=f"explode(sequence(0, {idle_months}))")
     spending = ("monthly_spend", "high_risk_spend", "weekend_spend", "atm_spend")
-    filled = months.select(
+    filled = project(
+        months,
         "user_id",
-        *named(
-            txn_month="add_months(txn_month, offset)",
-            is_filled="offset > 0",
-            monthly_income="if(offset > 0, 0, coalesce(monthly_income, 0))",
-            payday_loan_count="if(offset > 0, 0, payday_loan_count)",
-            standard_score="if(offset > 0, NULL, behavioral_stress_score)",
-            **{name: f"if(offset > 0, NULL, {name})" for name in spending},
-        ),
+        txn_month="add_months(txn_month, offset)",
+        is_filled="offset > 0",
+        monthly_income="if(offset > 0, 0, coalesce(monthly_income, 0))",
+        payday_loan_count="if(offset > 0, 0, payday_loan_count)",
+        standard_score="if(offset > 0, NULL, behavioral_stress_score)",
+        **{name: f"if(offset > 0, NULL, {name})" for name in spending},
     )
     return score_cashflow(filled).select(
         *USER_MONTH,

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
 
+from finstress.cluster.scratch import Scratch
 from finstress.functions.formulas import derive, named
 from finstress.operators.staging import IS_DEBIT
-from finstress.sources.scratch import Scratch
 
 _MAX_PASSES = 100
 

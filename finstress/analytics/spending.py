@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finstress.cluster.ranking import top_rows_per_group
 from finstress.functions import exact
 from finstress.functions.formulas import derive, named
 from finstress.operators.cashflow import USER_MONTH
 from finstress.operators.periods import tag_stress_periods
-from finstress.operators.ranking import top_rows_per_group
-from finstress.operators.scores import IS_AT_RISK
+from finstress.operators.scores import HAS_MONTH, IS_AT_RISK, score_transactions
 from finstress.operators.staging import (
     IS_CREDIT,
     IS_DATED,
@@ -24,6 +24,7 @@ from finstress.operators.staging import (
     annotate,
     attach_users,
 )
+from finstress.rules import BILL_CATEGORIES
 
 
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:
@@ -100,6 +101,28 @@ def payday_loan_chains(transactions: DataFrame, users: DataFrame, max_gap_days:
     return days.groupBy("user_id", "chain").agg(*named(**chain)).where("loan_count > 1").drop("chain")
 
 
+def missed_bills(transactions: DataFrame, users: DataFrame, habit_months: int = 3) -> DataFrame:
+    """Active months without a bill that the user paid in each of the ``habit_months`` calendar months before.
+
+    Skipping the rent lowers spend and with it the score, so the score can miss this sign of stress. Monthly
+    bill totals ride along in the scan that scoring makes anyway.
+    """
+    paid = {name: f"sum(if({IS_DEBIT} AND category = '{name}', cents, NULL))" for name in BILL_CATEGORIES}
+    before = f"""OVER (PARTITION BY user_id ORDER BY year(txn_month) * 12 + month(txn_month)
+                       RANGE BETWEEN {habit_months} PRECEDING AND 1 PRECEDING)"""
+    usual = {
+        f"usual_{name}": f"if(count_if({name} > 0) {before} = {habit_months}, avg({name}) {before}, NULL)"
+        for name in paid
+    }
+    bills = ", ".join(f"'{name}', {name}, {exact.dollars(f'usual_{name}')}" for name in paid)
+    return (
+        derive(score_transactions(transactions, users, **paid).where(HAS_MONTH), **usual)
+        .selectExpr("*", f"stack({len(paid)}, {bills}) AS (category, paid, usual_amount)")
+        .where("usual_amount IS NOT NULL AND coalesce(paid, 0) <= 0")
+        .select(*USER_MONTH, "category", "usual_amount", "behavioral_stress_score", "stress_band")
+    )
+
+
 def velocity_peaks(velocity: DataFrame, scores: DataFrame) -> DataFrame:
     """Each user-month's sharpest rise in spending, beside that month's score; ties go to the earliest."""
     sharpest_first = [F.desc("spend_acceleration_7d"), "transaction_date", "transaction_id"]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finstress.functions import exact, scoring
-from finstress.functions.formulas import derive, named
+from finstress.functions.formulas import derive, named, project
 from finstress.operators.cashflow import USER_MONTH
 from finstress.operators.scores import IS_AT_RISK, SCORE_POINTS
 from finstress.rules import COMPONENTS
@@ -52,14 +52,13 @@ def score_threshold_curve(labelled: DataFrame) -> DataFrame:
     )
     flagged = "OVER (ORDER BY threshold_pct ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"
     up_to_here = "OVER (ORDER BY threshold_pct ROWS UNBOUNDED PRECEDING)"
-    matrix = tallies.select(
+    matrix = project(
+        tallies,
         "threshold_pct",
-        *named(
-            true_pos=f"sum(stressed) {flagged}",
-            false_pos=f"sum(calm) {flagged}",
-            false_neg=f"sum(stressed) {up_to_here} - stressed",
-            true_neg=f"sum(calm) {up_to_here} - calm",
-        ),
+        true_pos=f"sum(stressed) {flagged}",
+        false_pos=f"sum(calm) {flagged}",
+        false_neg=f"sum(stressed) {up_to_here} - stressed",
+        true_neg=f"sum(calm) {up_to_here} - calm",
     )
     return derive(
         matrix.where("threshold_pct >= 0"),

@@ -161,8 +161,9 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a SQL statement over the seven models; write its result, or else show its first rows."""
-    Models.read(spark, options.source).register_views()
+    """Run SQL over a warehouse's stored tables, or over the seven models of a source folder."""
+    warehouse = Warehouse(spark, options.source)
+    (warehouse if warehouse.tables else Models.read(spark, options.source)).register_views()
     register_sql_helpers(spark)
     _deliver(spark.sql(options.statement), options.output, "result")
 

@@ -23,6 +23,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The full URI, which means the same from any working directory."""
+        system, path = self._open()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._open()
         return system.exists(path)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finstress.cluster.skew import is_small
 from finstress.functions.formulas import named
-from finstress.operators.skew import is_small
 
 # 2^28 bits are at most four million broadcast words; with a million keys they let 0.4% of other rows through.
 BITMAP_BITS = 2**28

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finstress.sources.scratch import checkpoint
+from finstress.cluster.scratch import checkpoint
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

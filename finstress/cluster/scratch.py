@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finstress.sources.folders import Location
+from finstress.cluster.folders import Location
 
 
 def checkpoint_folder(spark: SparkSession) -> Location:

@@ -6,7 +6,7 @@ JVM in one call instead of one call per operator, and the same text can serve as
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 def named(**formulas: str) -> list[Column]:
     """One aliased column per keyword, for ``select`` and ``agg``."""
-    return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]
+    return [F.expr(text) for text in _aliased(formulas)]
+
+
+def project(frame: DataFrame, /, *columns: str, **formulas: str) -> DataFrame:
+    """Keep the listed columns, followed by one new column per keyword."""
+    return frame.selectExpr(*(f"`{name}`" for name in columns), *_aliased(formulas))
 
 
 def derive(frame: DataFrame, /, **formulas: str) -> DataFrame:
@@ -31,3 +36,7 @@ def one_of(column: str, words: Iterable[str]) -> str:
 def months_apart(earlier: str, later: str) -> str:
     """Whole calendar months from one first-of-month date to another."""
     return f"((year({later}) - year({earlier})) * 12 + month({later}) - month({earlier}))"
+
+
+def _aliased(formulas: Mapping[str, str]) -> list[str]:
+    return [f"{formula} AS `{name}`" for name, formula in formulas.items()]

@@ -1,39 +1,51 @@
-"""Scoring helpers for people who query the models in SQL. Spark inlines them, so no Python runs per row."""
+"""Scoring helpers for analysts' own queries.
+
+Each gives expression text for ``F.expr`` or ``selectExpr``, and can be registered as a SQL function. Spark inlines
+those, so no Python runs per row.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 from finstress import rules
-from finstress.functions import exact, scoring
-
+from finstress.functions import exact
+from finstress.functions.scoring import stress_band
 
-def register_sql_helpers(spark: SparkSession) -> None:
-    """Define ``stress_band``, ``composite_stress_score`` and ``safe_ratio`` for this session."""
-    components = ", ".join(f"{name} DOUBLE" for name in rules.COMPONENTS)
-    definitions = {
-        "stress_band(score DOUBLE) RETURNS STRING": scoring.stress_band("score"),
-        f"composite_stress_score({components}) RETURNS DOUBLE": _composite_stress_score(),
-        "safe_ratio(numerator DOUBLE, denominator DOUBLE, decimals INT DEFAULT 4) RETURNS DOUBLE": _safe_ratio(),
-    }
-    for signature, body in definitions.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 
+def composite_stress_score(*components: str) -> str:
+    """The rounded weighted sum of the seven components, given in their standard order.
 
-def _composite_stress_score() -> str:
-    """Components such as 1/6 arrive as doubles. The inner rounding removes that error before it can decide a half."""
-    weighted = " + ".join(f"{weight} * {name}" for name, weight in rules.STANDARD_WEIGHTS.items())
+    Components such as 1/6 arrive as doubles. The inner rounding removes that error before it can decide a half.
+    """
+    terms = zip(rules.STANDARD_WEIGHTS.values(), components, strict=True)
+    weighted = " + ".join(f"{weight} * double({component})" for weight, component in terms)
     return f"round(round(({weighted}) / 100, 14), 4)"
 
 
-def _safe_ratio() -> str:
-    """Operands are read as the decimals they print as, so 1.005 is a half at two places although its double is not.
+def safe_ratio(numerator: str, denominator: str, decimals: int | str = 4) -> str:
+    """A rounded quotient, halves away from zero; null for a null operand or a zero divisor.
 
-    Those with too many digits for that are divided as doubles.
+    Operands are read as the decimals they print as, so 1.005 is a half at two places although its double is
+    not. Those with too many digits for that are divided as doubles.
     """
-    top, bottom = (f"try_cast({name} AS DECIMAL(26, 10))" for name in ("numerator", "denominator"))
-    scale = "pow(10, decimals)"
-    estimate = f"try_divide(numerator, denominator) * {scale}"
-    fits = f"{top} = numerator AND {bottom} = denominator AND decimals BETWEEN 0 AND 10 AND abs({estimate}) < 1e18"
+    sides = f"double({numerator})", f"double({denominator})"
+    top, bottom = (f"try_cast({side} AS DECIMAL(26, 10))" for side in sides)
+    scale = f"pow(10, {decimals})"
+    estimate = f"try_divide({sides[0]}, {sides[1]}) * {scale}"
+    fits = f"{top} = {sides[0]} AND {bottom} = {sides[1]} AND {decimals} BETWEEN 0 AND 10 AND abs({estimate}) < 1e18"
     nearest = exact.quotient(*(exact.wide(f"{side} * {10**10}BD") for side in (top, bottom)), exact.wide(scale))
-    return f"if({fits}, {nearest}, round({estimate})) / {scale}"
+    return f"(if({fits}, {nearest}, round({estimate})) / {scale})"
+
+
+def register_sql_helpers(spark: SparkSession) -> None:
+    """Define ``stress_band``, ``composite_stress_score`` and ``safe_ratio`` for this session."""
+    components = ", ".join(f"{name} DOUBLE" for name in rules.COMPONENTS)
+    operands = "numerator DOUBLE, denominator DOUBLE, decimals INT DEFAULT 4"
+    definitions = {
+        "stress_band(score DOUBLE) RETURNS STRING": stress_band("score"),
+        f"composite_stress_score({components}) RETURNS DOUBLE": composite_stress_score(*rules.COMPONENTS),
+        f"safe_ratio({operands}) RETURNS DOUBLE": safe_ratio("numerator", "denominator", "decimals"),
+    }
+    for signature, body in definitions.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")

@@ -11,8 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finstress.cluster.folders import Location
 from finstress.functions.formulas import derive
-from finstress.sources.folders import Location
 
 Label = bool | str
 

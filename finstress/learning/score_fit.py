@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from finstress import rules
+from finstress.cluster.scratch import checkpoint
 from finstress.functions.formulas import derive, named
 from finstress.operators.scores import SCORE_POINTS
 from finstress.sources.schemas import schema_of
-from finstress.sources.scratch import checkpoint
 from finstress.sources.tables import report_frame
 
 _WEIGHTS_SCHEMA = schema_of(

@@ -37,7 +37,7 @@ def segment_centres(members: DataFrame) -> DataFrame:
 
 
 def centre_distances(members: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each user's segment and distance to its centre."""
+    """Each user's segment and distance to its centre. The broadcast is one row per segment."""
     coordinates = {f"centre_{name}": name for name in COMPONENTS}
     return members.join(F.broadcast(centres.select("segment", *named(**coordinates))), "segment").select(
         "user_id", "cohort", "segment", *named(centre_distance=f"sqrt({_squared_distance(list(coordinates))})")

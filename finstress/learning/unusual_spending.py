@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from finstress.cluster.skew import look_up
 from finstress.functions.formulas import derive, named
-from finstress.operators.skew import look_up
 from finstress.operators.staging import IS_DEBIT, annotate, attach_users
 
 UNUSUAL_DEVIATIONS = 3.0

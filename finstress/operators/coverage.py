@@ -1,14 +1,14 @@
-"""What the models leave out: transactions that reach no total, and users without a current score."""
+"""What the models leave out or count twice: dropped and repeated transactions, and users without a current score."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finstress.cluster.scratch import checkpoint
 from finstress.functions import exact
 from finstress.functions.formulas import derive, months_apart, named
-from finstress.operators.staging import IS_CREDIT, IS_DEBIT, annotate
-from finstress.sources.scratch import checkpoint
+from finstress.operators.staging import IS_CREDIT, IS_DATED, IS_DEBIT, annotate
 
 _OUTCOME_IF_STAGED = f"""
     CASE WHEN NOT coalesce({IS_CREDIT} OR {IS_DEBIT}, false) THEN 'unknown_type'
@@ -33,6 +33,19 @@ def staging_reconciliation(transactions: DataFrame, users: DataFrame) -> DataFra
     )
 
 
+def double_charges(transactions: DataFrame) -> DataFrame:
+    """Sets of dated transactions that are equal in all but their id, and what the extra copies add up to.
+
+    Scoring counts every copy, so one payday loan that was charged twice saturates that component.
+    """
+    content = [name for name in transactions.columns if name != "transaction_id"]
+    # A minimum of text makes Spark aggregate by sorting; with a hash in front, the sort rarely compares whole rows.
+    alike = transactions.where(IS_DATED).groupBy(F.xxhash64(*content), *content)
+    sets = alike.agg(*named(first_id="min(transaction_id)", copies="count(*)"))
+    excess = exact.dollars(f"{exact.amount_in_cents('amount')} * (copies - 1)")
+    return sets.where("copies > 1").select("first_id", *content, "copies", *named(excess_amount=excess))
+
+
 def unscored_users(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Users without a transaction in the newest month: they have no profile, or their current score is old."""
     activity = (

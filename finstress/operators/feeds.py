@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finstress.cluster.membership import without_keys
+from finstress.cluster.ranking import top_rows_per_group
 from finstress.functions.formulas import derive
-from finstress.operators.membership import without_keys
-from finstress.operators.ranking import top_rows_per_group
 
 # A later posting wins; the message number settles a tie. Rows from the stored history have neither.
 VERSION_COLUMNS = ("posted_at", "message_id")

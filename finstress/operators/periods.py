@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finstress.functions.formulas import derive, named
-from finstress.operators.skew import look_up
+from finstress.cluster.skew import look_up
+from finstress.functions.formulas import derive, named, project
 
 # Days are numbered from 1970 and grouped into pages of 64, so that one bigint holds a flag for each day.
 _PAGE_BITS = 6
@@ -54,12 +54,11 @@ def tag_stress_periods(transactions: DataFrame, periods: DataFrame) -> DataFrame
 def _clip(periods: DataFrame, transactions: DataFrame) -> DataFrame:
     """Cut periods down to the days with transactions, so that one left open until 9999 makes only a few pages."""
     span = transactions.agg(F.expr("struct(min(transaction_date) AS first, max(transaction_date) AS last)")).scalar()
-    return periods.withColumn("span", span).select(
+    return project(
+        periods.withColumn("span", span),
         "user_id",
-        *named(
-            first_day="unix_date(greatest(start_date, span.first))",
-            last_day="unix_date(least(end_date, span.last))",
-        ),
+        first_day="unix_date(greatest(start_date, span.first))",
+        last_day="unix_date(least(end_date, span.last))",
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from finstress import rules
 from finstress.functions import exact, scoring
-from finstress.functions.formulas import derive, named
+from finstress.functions.formulas import derive, project
 from finstress.operators.cashflow import monthly_cashflow
 from finstress.operators.signals import BY_MONTH, income_signals
 
@@ -34,17 +34,16 @@ def stress_scores(signals: DataFrame, weights: Mapping[str, int] = rules.STANDAR
     # further down, the filter would inline the whole formula many times over and be too large to compile.
     months = ("_points", "_before", "_two_before")
     rows = derive(rows, **{name: f"lag(_weighted, {back}) OVER ({BY_MONTH})" for back, name in enumerate(months)})
-    return rows.select(
+    return project(
+        rows,
         *signals.columns,
-        *named(
-            **{f"score_{name}": scoring.component_value(name) for name in rules.COMPONENTS},
-            behavioral_stress_score=exact.from_basis("_points"),
-            stress_band=scoring.stress_band(exact.from_basis("_points")),
-            stress_score_delta=exact.from_basis("_points - _before"),
-            rolling_3m_avg_stress=exact.mean(
-                "_points + coalesce(_before, 0) + coalesce(_two_before, 0)",
-                "1 + int(_before IS NOT NULL) + int(_two_before IS NOT NULL)",
-            ),
+        **{f"score_{name}": scoring.component_value(name) for name in rules.COMPONENTS},
+        behavioral_stress_score=exact.from_basis("_points"),
+        stress_band=scoring.stress_band(exact.from_basis("_points")),
+        stress_score_delta=exact.from_basis("_points - _before"),
+        rolling_3m_avg_stress=exact.mean(
+            "_points + coalesce(_before, 0) + coalesce(_two_before, 0)",
+            "1 + int(_before IS NOT NULL) + int(_two_before IS NOT NULL)",
         ),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from finstress import rules
 from finstress.functions import exact
-from finstress.functions.formulas import derive, named
+from finstress.functions.formulas import derive, project
 
 # A user has at most one row per calendar month, so these windows stay small whatever the account's size.
 BY_MONTH = "PARTITION BY user_id ORDER BY txn_month NULLS LAST"
@@ -23,19 +23,13 @@ def income_signals(cashflow: DataFrame) -> DataFrame:
     spend = [f"_spend_{back}" for back in range(3)]
     recent, previous = income[:3], income[1:]
 
-    rows = derive(
-        cashflow,
-        _income_0=exact.cents("monthly_income"),
-        _spend_0=exact.cents("monthly_spend"),
-        _weekend=exact.cents("weekend_spend"),
-        _atm=exact.cents("atm_spend"),
-    )
+    rows = derive(cashflow, _income_0=exact.cents("monthly_income"), _spend_0=exact.cents("monthly_spend"))
     # The ratios come before the window, so that no generated method outgrows what the JVM will compile.
     rows = derive(
         rows,
         _spend_ratio=exact.ratio("_spend_0", "_income_0"),
-        _weekend_share=exact.ratio("_weekend", "_spend_0"),
-        _atm_share=exact.ratio("_atm", "_spend_0"),
+        _weekend_share=exact.ratio(exact.cents("weekend_spend"), "_spend_0"),
+        _atm_share=exact.ratio(exact.cents("atm_spend"), "_spend_0"),
     )
     rows = derive(rows, **_looking_back(income), **_looking_back(spend))
     rows = derive(rows, _total=_total(recent), _months=_present(recent), _deviation=_deviation(recent))
@@ -45,22 +39,21 @@ def income_signals(cashflow: DataFrame) -> DataFrame:
         numerator=[f"_months * {exact.BASIS**2}", _exact_spread(recent)],
         denominator=["(_months - 1) * _total", "_total"],
     )
-    return rows.select(
+    return project(
+        rows,
         *cashflow.columns,
-        *named(
-            income_stddev_3m=exact.dollars("_deviation"),
-            income_avg_3m="try_divide(_total, 100 * _months)",
-            spend_stddev_3m=exact.dollars(_deviation(spend)),
-            income_mom_delta=exact.dollars("_income_0 - _income_1"),
-            spend_mom_delta=exact.dollars("_spend_0 - _spend_1"),
-            income_2m_ago=exact.dollars("_income_2"),
-            spend_to_income_ratio="_spend_ratio",
-            income_cv=exact.from_basis(f"if(_total < 0, -1, 1) * {cv_points}"),
-            income_drop_flag=f"if({_dropped(recent)}, 1, 0)",
-            consecutive_low_income=f"if({_dropped(recent)} AND {_dropped(previous)}, 1, 0)",
-            weekend_spend_share="_weekend_share",
-            atm_cash_ratio="_atm_share",
-        ),
+        income_stddev_3m=exact.dollars("_deviation"),
+        income_avg_3m="try_divide(_total, 100 * _months)",
+        spend_stddev_3m=exact.dollars(_deviation(spend)),
+        income_mom_delta=exact.dollars("_income_0 - _income_1"),
+        spend_mom_delta=exact.dollars("_spend_0 - _spend_1"),
+        income_2m_ago=exact.dollars("_income_2"),
+        spend_to_income_ratio="_spend_ratio",
+        income_cv=exact.from_basis(f"if(_total < 0, -1, 1) * {cv_points}"),
+        income_drop_flag=f"if({_dropped(recent)}, 1, 0)",
+        consecutive_low_income=f"if({_dropped(recent)} AND {_dropped(previous)}, 1, 0)",
+        weekend_spend_share="_weekend_share",
+        atm_cash_ratio="_atm_share",
     )
 
 

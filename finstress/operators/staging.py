@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from finstress import rules
+from finstress.cluster.skew import look_up
 from finstress.functions import exact
 from finstress.functions.formulas import derive, one_of
-from finstress.operators.skew import look_up
 
 IS_CREDIT = "transaction_type = 'credit'"
 IS_DEBIT = "transaction_type = 'debit'"

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from finstress.cluster.skew import BLOCK_ROWS, look_up
 from finstress.functions import exact
 from finstress.functions.formulas import derive, named
-from finstress.operators.skew import BLOCK_ROWS, IN_BLOCK_ORDER, look_up, split_histories
+from finstress.operators.history_blocks import IN_BLOCK_ORDER, split_histories
 from finstress.operators.staging import IS_CREDIT, IS_DATED, IS_DEBIT, annotate, attach_users
 from finstress.rules import LONG_FRAME, SHORT_FRAME
 

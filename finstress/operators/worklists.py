@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finstress import rules
+from finstress.cluster.ranking import number_rows, top_rows, top_rows_per_group
+from finstress.cluster.scratch import checkpoint
 from finstress.functions.formulas import named
-from finstress.operators.ranking import number_rows, top_rows, top_rows_per_group
-from finstress.sources.scratch import checkpoint
 
 LIST_LENGTH = 20
 EXPORTED_USERS = 500

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType
 
+from finstress.cluster.folders import Location
+from finstress.cluster.scratch import Scratch
 from finstress.operators.feeds import apply_feed
 from finstress.operators.scores import score_transactions
 from finstress.plans.runs import exclusive
 from finstress.plans.upserts import TRANSACTIONS
-from finstress.sources.folders import Location
 from finstress.sources.schemas import schema_of
-from finstress.sources.scratch import Scratch
 from finstress.sources.tables import read_history, read_source
 
 _ARCHIVE = "monthly_scores"

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from finstress.concurrency import side_by_side
+from finstress.cluster.concurrency import side_by_side
 from finstress.operators import reports
 from finstress.operators.worklists import rank_by_priority
 from finstress.plans.runs import exclusive

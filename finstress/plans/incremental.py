@@ -13,15 +13,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finstress.concurrency import side_by_side
+from finstress.cluster.concurrency import side_by_side
+from finstress.cluster.membership import having_keys
+from finstress.cluster.scratch import Scratch
 from finstress.operators import changes, feeds, marts
 from finstress.operators.cashflow import SCORED_COLUMNS, adjust_totals, cashflow_from_totals, monthly_totals
-from finstress.operators.membership import having_keys
 from finstress.operators.scores import score_cashflow
 from finstress.operators.staging import attach_users
 from finstress.plans.runs import exclusive
 from finstress.plans.upserts import TRANSACTIONS, USERS
-from finstress.sources.scratch import Scratch
 from finstress.sources.tables import fingerprint, read_source
 from finstress.sources.warehouse import Warehouse
 

@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finstress.concurrency import side_by_side
+from finstress.cluster.concurrency import side_by_side
+from finstress.cluster.scratch import Scratch
 from finstress.operators.marts import MARTS, PROFILE_COMPONENTS, SCORE_INPUTS
 from finstress.plans.models import Models
 from finstress.plans.runs import exclusive
-from finstress.sources.scratch import Scratch
 from finstress.sources.warehouse import Warehouse
 
 TARGETS = ("dev", "prod")

@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finstress.concurrency import side_by_side
+from finstress.cluster.concurrency import side_by_side
+from finstress.cluster.scratch import Scratch
 from finstress.operators.marts import MARTS
 from finstress.plans.models import Models
 from finstress.plans.refresh import store_marts
 from finstress.plans.runs import RunOptions, open_run
 from finstress.sources.csv_lines import enforce_key, parse_lines
 from finstress.sources.schemas import SOURCE_SCHEMAS
-from finstress.sources.scratch import Scratch
 from finstress.sources.tables import count_rows, fingerprint, read_source, write_source
 from finstress.sources.warehouse import Warehouse
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from finstress.concurrency import side_by_side
+from finstress.cluster.concurrency import side_by_side
 from finstress.operators import quality
 from finstress.operators.marts import MARTS
 from finstress.operators.reports import ordered_report

@@ -13,8 +13,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from finstress.concurrency import side_by_side
-from finstress.sources.folders import Location
+from finstress.cluster.concurrency import side_by_side
+from finstress.cluster.folders import Location
 
 log = logging.getLogger(__name__)
 

@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from finstress.analytics import sketches
+from finstress.cluster.scratch import checkpoint
 from finstress.learning import cohorts, next_month, segments, stress_periods, unusual_spending
 from finstress.learning.linear import LogisticModel
 from finstress.plans.models import Models
-from finstress.sources.scratch import checkpoint
 from finstress.sources.tables import read_history
 from finstress.sources.warehouse import Warehouse
 

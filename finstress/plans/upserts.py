@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finstress.concurrency import side_by_side
+from finstress.cluster.concurrency import side_by_side
+from finstress.cluster.scratch import Scratch
 from finstress.operators import feeds
 from finstress.plans.runs import exclusive
 from finstress.sources.schemas import SOURCE_SCHEMAS
-from finstress.sources.scratch import Scratch
 from finstress.sources.tables import read_source, source_path
 from finstress.sources.warehouse import Warehouse
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from finstress.analytics import sketches
+from finstress.cluster.scratch import scratch_folder
 from finstress.learning import score_fit
 from finstress.operators.scores import labelled_scores
 from finstress.plans import training
 from finstress.plans.models import Models
-from finstress.sources.scratch import scratch_folder
 from finstress.sources.tables import read_history, read_source
 
 

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finstress.cluster.scratch import scratch_folder
 from finstress.plans import backfill, incremental, upserts
-from finstress.sources.scratch import scratch_folder
 from finstress.sources.tables import read_source
 
 

@@ -7,13 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finstress.concurrency import side_by_side
+from finstress.cluster.concurrency import side_by_side
+from finstress.cluster.scratch import scratch_folder
 from finstress.operators.worklists import top_risk_users
 from finstress.plans import dashboard, layers, loading, refresh
 from finstress.plans.models import Models
 from finstress.plans.runs import RunOptions, RunStopped
 from finstress.sources.exports import export_csv
-from finstress.sources.scratch import scratch_folder
 from finstress.sources.tables import read_source
 from finstress.sources.warehouse import Warehouse
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finstress.cluster.scratch import Scratch
 from finstress.operators import coverage, marts, quality
 from finstress.plans.models import Models
-from finstress.sources.scratch import Scratch
 from finstress.sources.tables import read_history, read_source
 
 
@@ -42,6 +42,11 @@ def staging_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return coverage.staging_reconciliation(*read_history(spark, source))
 
 
+def double_charges(spark: SparkSession, source: str) -> DataFrame:
+    """Transactions that were booked more than once, and by how much they inflate the totals."""
+    return coverage.double_charges(read_source(spark, source, "raw_transactions"))
+
+
 def unscored_users(spark: SparkSession, source: str) -> DataFrame:
     """Users who have no profile, or whose current score is really an old one."""
     return coverage.unscored_users(*read_history(spark, source))

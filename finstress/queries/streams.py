@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finstress.cluster.scratch import scratch_folder
 from finstress.operators.feeds import VERSION_COLUMNS
-from finstress.sources.scratch import scratch_folder
 from finstress.streaming.catalog import STREAMING_JOBS
 
 

@@ -84,6 +84,11 @@ def payday_loan_chains(spark: SparkSession, source: str) -> DataFrame:
     return spending.payday_loan_chains(*read_history(spark, source))
 
 
+def missed_bills(spark: SparkSession, source: str) -> DataFrame:
+    """Months in which an active user skipped a rent or utility bill that they had paid regularly."""
+    return spending.missed_bills(*read_history(spark, source))
+
+
 def velocity_peaks(spark: SparkSession, source: str) -> DataFrame:
     """Each user-month's sharpest rise in spending beside its score."""
     models = Models.read(spark, source)

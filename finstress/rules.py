@@ -16,6 +16,9 @@ COHORTS = (
 # Spending categories that count as high risk.
 HIGH_RISK_CATEGORIES = ("payday_loan", "atm_cash", "gambling", "alcohol_tobacco")
 
+# Spending categories that fall due every month.
+BILL_CATEGORIES = ("rent", "utilities")
+
 # The seven score components with their standard weights, in percent.
 STANDARD_WEIGHTS = {
     "spend_pressure": 25,

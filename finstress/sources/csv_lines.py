@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, StructField, StructType
 
-from finstress.functions.formulas import derive, named
-from finstress.operators.ranking import number_rows
-from finstress.operators.skew import look_up
+from finstress.cluster.ranking import number_rows
+from finstress.cluster.skew import look_up
+from finstress.functions.formulas import derive, named, project
 
 # A field is wholly quoted with inner quotes doubled, or has no quote at all. Possessive loops never
 # backtrack, so a very long field takes linear time and no stack.
@@ -29,14 +29,13 @@ _VALUE_PATTERNS = {
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Turn a folder of CSV files into a table of lines, numbered by file name and then place in the file."""
-    lines = spark.read.text(path).select(
-        *named(
-            file_name="_metadata.file_name",
-            line_text="value",
-            _path="_metadata.file_path",
-            _split="_metadata.file_block_start",
-            _row="monotonically_increasing_id()",
-        )
+    lines = project(
+        spark.read.text(path),
+        file_name="_metadata.file_name",
+        line_text="value",
+        _path="_metadata.file_path",
+        _split="_metadata.file_block_start",
+        _row="monotonically_increasing_id()",
     )
     return number_rows(lines, ["_path", "_split", "_row"], "line_id").select("line_id", "file_name", "line_text")
 
@@ -55,7 +54,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     reason = f"""CASE WHEN array_size(_fields) IS DISTINCT FROM {len(schema)} THEN 'malformed'
                       WHEN {bad_value} THEN 'bad_value'
                       WHEN {schema.names[0]} IS NULL THEN 'missing_key' END"""
-    return rows.select(*lines.columns, *named(reason=reason, record=f"struct({typed})"))
+    return project(rows, *lines.columns, reason=reason, record=f"struct({typed})")
 
 
 def enforce_key(parsed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

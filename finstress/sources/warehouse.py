@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from finstress.operators.membership import having_keys, without_keys
-from finstress.sources.folders import Location
+from finstress.cluster.folders import Location
+from finstress.cluster.membership import having_keys, without_keys
 from finstress.sources.schemas import schema_of
 
-# A table is rewritten whole once its changed rows take up both this many bytes and this share of it.
+# Changed rows are folded into their table once rewriting them has cost as many bytes as the table holds, and at
+# least this many.
 FOLD_BYTES = 64 * 1024 * 1024
-FOLD_SHARE = 0.05
 
 # A changed row says whether it only marks its key as removed, and whether it came with the latest patch.
 _CHANGE_FLAGS = schema_of(_removed=BooleanType(), _latest=BooleanType())
@@ -68,6 +68,11 @@ class Warehouse:
             return without_keys(stored, changes.select(*entry["key"])).union(_present(changes))
         return stored
 
+    def register_views(self) -> None:
+        """Make each table available to ``spark.sql`` under its name."""
+        for name in self.tables:
+            self.table(name).createOrReplaceTempView(name)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table whole, and return it as read back."""
         directory = self._write_idle(name, "rows", rows)
@@ -76,7 +81,7 @@ class Warehouse:
 
     def link(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from Parquet data that lies elsewhere and will not change, instead of copying it."""
-        self.tables[name] = {"schema": schema.jsonValue(), "link": path}
+        self.tables[name] = {"schema": schema.jsonValue(), "link": Location(self.spark, path).qualified()}
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a log. A part that a failed job left behind is never read, and the next append replaces it."""
@@ -103,14 +108,17 @@ class Warehouse:
         if "changes" in entry:
             changes = changes.union(without_keys(self._changes(name), keys).withColumn("_latest", F.lit(False)))
         directory = self._write_idle(name, "changes", changes)
-        self.tables[name] = {**entry, "key": list(key), "changes": directory}
+        spent = entry.get("patch_bytes", 0) + (self.folder / name / directory).size()
+        self.tables[name] = {**entry, "key": list(key), "changes": directory, "patch_bytes": spent}
         written = _present(self._changes(name).where("_latest"))
-
-        changed_bytes = (self.folder / name / directory).size()
-        if changed_bytes > FOLD_BYTES and changed_bytes > FOLD_SHARE * self._rows_location(name).size():
-            self.replace(name, self.table(name))
+        if spent > FOLD_BYTES and spent > self._rows_location(name).size():
+            self.fold(name)
         return written
 
+    def fold(self, name: str) -> None:
+        """Rewrite a table with its changed rows in place."""
+        self.replace(name, self.table(name))
+
     def _write_idle(self, name: str, kind: str, rows: DataFrame) -> str:
         directory = f"{kind}-b" if self._published.get(name, {}).get(kind) == f"{kind}-a" else f"{kind}-a"
         rows.write.parquet((self.folder / name / directory).path, mode="overwrite")

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from finstress.sources.folders import Location
+from finstress.cluster.folders import Location
+from finstress.cluster.scratch import scratch_folder
 from finstress.sources.schemas import SOURCE_SCHEMAS
-from finstress.sources.scratch import scratch_folder
 from finstress.sources.tables import read_source
 
 # A backlog is worked off in batches of at most this much input.

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from finstress import rules
+from finstress.cluster.scratch import Scratch
+from finstress.cluster.skew import look_up
 from finstress.functions.formulas import derive, named, one_of
 from finstress.operators.changes import band_changes
-from finstress.operators.skew import look_up
 from finstress.operators.staging import stage_transactions
 from finstress.plans import incremental
 from finstress.plans.upserts import TRANSACTIONS
-from finstress.sources.scratch import Scratch
 from finstress.sources.tables import read_source
 from finstress.sources.warehouse import Warehouse
 from finstress.streaming.sink import WarehouseSink

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from finstress.sources.scratch import Scratch
+from finstress.cluster.scratch import Scratch
 from finstress.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[Warehouse, DataFrame, Scratch], object]

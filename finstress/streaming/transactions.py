@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from finstress.concurrency import side_by_side
+from finstress.cluster.concurrency import side_by_side
+from finstress.cluster.ranking import top_rows_per_group
+from finstress.cluster.scratch import Scratch
 from finstress.functions import exact
 from finstress.functions.formulas import derive, named
 from finstress.operators.cashflow import USER_MONTH, cashflow_from_totals, monthly_totals
-from finstress.operators.ranking import top_rows_per_group
 from finstress.operators.staging import IS_DATED, IS_DEBIT, IS_PAYDAY_LOAN, annotate, attach_users
 from finstress.operators.velocity import VELOCITY_TERMS, row_frame_measures
 from finstress.rules import LONG_FRAME, SHORT_FRAME
-from finstress.sources.scratch import Scratch
 from finstress.sources.tables import read_source
 from finstress.sources.warehouse import Warehouse
 from finstress.streaming.sink import WarehouseSink

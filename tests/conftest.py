@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
             # No result may depend on the time zone, so the tests run in one far from UTC.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

@@ -69,6 +69,7 @@ def odd_tables(seed: int = 7, size: int = 2500) -> dict[str, Rows]:
     """Rows for all nine source tables. The pooled account owns a third of the transactions and periods."""
     draw = _Draw(seed)
     transactions = [draw.transaction(f"t{number}") for number in range(size)]
+    transactions += [{**row, "transaction_id": f"copy{number}"} for number, row in enumerate(transactions[:60] * 2)]
     transactions += [
         txn("only-undated", "undated", None, "payday_loan"),
         txn("long-ago", "u1", "1969-12-31", "transfer_in", 500.0, "credit"),

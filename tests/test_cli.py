@@ -21,6 +21,8 @@ def test_from_csv_files_to_candidates(spark, small_book, tmp_path, capsys):
     capsys.readouterr()
     assert main(["candidates", "--source", warehouse, "--bands", "LOW", "--count", "3"]) == 0
     assert capsys.readouterr().out.count("LOW") == 3
+    assert main(["sql", "SELECT * FROM cohort_health", "--source", warehouse, "--output", str(tmp_path)]) == 0
+    assert_same_rows(table_rows(str(tmp_path), "result"), sql_rows(small_book, "loaded_cohort_health"))
 
 
 def test_the_daily_run_fails_once_and_lists_every_failure(spark, worked_book, output, caplog):

@@ -7,24 +7,25 @@ import pytest
 from finstress.plans import incremental
 from finstress.plans.backfill import backfill_months
 from finstress.plans.upserts import TRANSACTIONS, USERS, upsert
-from finstress.sources import warehouse as warehouse_module
 from finstress.sources.warehouse import Warehouse
 from tests.odd_book import odd_tables
 from tests.support import assert_same_rows, data_files, message, sql_rows, txn, user, write_tables
 
 
 @pytest.mark.parametrize("folding", [False, True])
-def test_a_feed_merges_in_any_pieces_and_order(spark, odd_book, tmp_path, output, monkeypatch, folding):
-    if folding:
-        monkeypatch.setattr(warehouse_module, "FOLD_BYTES", 0)
+def test_a_feed_merges_in_any_pieces_and_order(spark, odd_book, tmp_path, output, folding):
     tables = odd_tables()
     newest_first = sorted(tables["transaction_feed"], key=lambda row: row["posted_at"], reverse=True)
     for piece in (newest_first[:250], newest_first[150:]):
         source = write_tables(tmp_path / "source", raw_transactions=tables["raw_transactions"], transaction_feed=piece)
-        merged = upsert(spark, source, output, TRANSACTIONS)
-    assert_same_rows(merged, sql_rows(odd_book, "merged_transactions"))
+        upsert(spark, source, output, TRANSACTIONS)
+        warehouse = Warehouse(spark, output)
+        if folding:
+            warehouse.fold(TRANSACTIONS.name)
+            warehouse.publish()
+    assert_same_rows(TRANSACTIONS.read(warehouse), sql_rows(odd_book, "merged_transactions"))
     keyless = sorted({row["message_id"] for row in newest_first if row["transaction_id"] is None})
-    quarantined = Warehouse(spark, output).table(TRANSACTIONS.quarantine).collect()
+    quarantined = warehouse.table(TRANSACTIONS.quarantine).collect()
     assert sorted(row.message_id for row in quarantined) == keyless
 
 

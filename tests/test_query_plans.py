@@ -7,8 +7,8 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from finstress.operators import membership
-from finstress.operators.skew import look_up
+from finstress.cluster import membership
+from finstress.cluster.skew import look_up
 from finstress.plans.models import MODEL_NAMES, Models
 from finstress.queries import dashboard, feeds, jobs, models, streams, studies
 from tests.support import assert_same_rows, sql_rows

@@ -29,6 +29,7 @@ NAMED_LIKE_THEIR_SQL = [
     quality.output_quality_checks,
     quality.quality_report,
     quality.staging_reconciliation,
+    quality.double_charges,
     quality.unscored_users,
     jobs.load_rejects,
     feeds.band_change_alerts,
@@ -39,6 +40,7 @@ NAMED_LIKE_THEIR_SQL = [
     studies.largest_contributions,
     studies.income_shock_recovery,
     studies.declared_income_gap,
+    studies.calendar_filled_scores,
     studies.band_transitions,
     studies.band_outlook,
     studies.score_drift,
@@ -46,6 +48,7 @@ NAMED_LIKE_THEIR_SQL = [
     studies.category_mix_by_band,
     studies.high_risk_merchants,
     studies.payday_loan_chains,
+    studies.missed_bills,
     studies.velocity_peaks,
     studies.merge_stress_periods,
     studies.tag_stress_periods,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from finstress.operators.skew import split_histories
+from finstress.operators.history_blocks import split_histories
 from finstress.operators.velocity import spend_velocity, spend_velocity_days
 from finstress.sources.tables import read_history
 from tests.odd_book import POOLED_ACCOUNT

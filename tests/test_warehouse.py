@@ -6,8 +6,8 @@ from urllib.parse import urlparse
 
 import pytest
 
+from finstress.cluster.scratch import Scratch, checkpoint_folder
 from finstress.sources import warehouse as warehouse_module
-from finstress.sources.scratch import Scratch, checkpoint_folder
 from finstress.sources.warehouse import Warehouse
 from tests.support import data_files
 
@@ -55,7 +55,9 @@ def test_patches(spark, output, pairs, monkeypatch, folding):
     warehouse.publish()
     assert stored(Warehouse(spark, output)) == ["d", "f", "g", "h", "i"]
     assert stored(warehouse.previous()) == ["d", "e", "f"]
-    assert (original.items() <= data_files(output).items()) != folding
+    assert original.items() <= data_files(output).items()
+    directories = {Path(path).parent.name for path in warehouse.table("t").inputFiles()}
+    assert directories == ({"rows-b"} if folding else {"rows-a", "changes-b"})
 
 
 def test_an_unpublished_append_is_replaced(spark, output, pairs):

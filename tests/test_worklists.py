@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from finstress import rules
+from finstress.cluster.ranking import number_rows, top_rows_per_group
+from finstress.cluster.scratch import checkpoint
 from finstress.operators import worklists
-from finstress.operators.ranking import number_rows, top_rows_per_group
-from finstress.sources.scratch import checkpoint
 from tests.support import assert_same_rows, rows_of
 
 
