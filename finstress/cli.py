@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -230,6 +230,11 @@ def _parser() -> ArgumentParser:
 
     add("train", _train).add_argument("model", choices=_TRAINING_JOBS)
     add("predict", _predict).add_argument("model", choices=_CLASSIFIERS)
-    add("query", _query, output="optional").add_argument("name", choices=sorted(_QUERIES), metavar="NAME")
+
+    query = add("query", _query, output="optional")
+    query.add_argument("name", choices=_QUERIES, metavar="NAME")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:28} {function.__doc__}" for name, function in _QUERIES.items())
+
     add("sql", _sql, output="optional").add_argument("statement")
     return parser

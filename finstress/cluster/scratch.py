@@ -26,7 +26,8 @@ def checkpoint_folder(spark: SparkSession) -> Location:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage. Partitions and their row order are kept."""
     checkpoint_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns new identities; without them Spark cannot join the result to the frame it came from.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finstress.cluster.skew import BLOCK_ROWS, MAX_BLOCKS, SAMPLES_PER_BLOCK, block_sample
-from finstress.functions.formulas import derive, named
+from finstress.functions.formulas import derive, named, project
 
 _POSITION = f"struct(coalesce(unix_date(transaction_date), {2**31}) AS day, transaction_id AS id)"
 IN_BLOCK_ORDER = "PARTITION BY user_id, block ORDER BY transaction_date NULLS LAST, transaction_id"
@@ -28,15 +28,15 @@ def split_histories(transactions: DataFrame, users: DataFrame, lead_in: int, blo
     marks = F.broadcast(_cut_marks(transactions, lead_in, block_rows))
 
     rows = _count_passed_marks(transactions.join(marks, "user_id", "left"))
-    rows = rows.select(*transactions.columns, *named(_home="_passed div 2", _copied="_passed % 2 = 1"))
+    rows = project(rows, *transactions.columns, _home="_passed div 2", _copied="_passed % 2 = 1")
     rows = derive(rows, block="explode(if(_copied, array(_home, _home + 1), array(_home)))")
-    rows = derive(rows, is_lead_in="block > _home").drop("_home", "_copied")
+    rows = project(rows, *transactions.columns, "block", is_lead_in="block > _home")
 
     # Joining on the block too keeps a large account spread out and lets the window reuse the join's shuffle.
-    known_blocks = users.join(marks, "user_id", "left").select(
-        "user_id", *named(block="explode(sequence(0, coalesce(array_size(_marks), 0) div 2))")
-    )
-    return rows.join(known_blocks, ["user_id", "block"], "left_semi")
+    # Asking for that shuffle here keeps the columns that the caller derives out of it.
+    every_block = "explode(sequence(0, coalesce(array_size(_marks), 0) div 2))"
+    known_blocks = project(users.join(marks, "user_id", "left"), "user_id", block=every_block)
+    return rows.join(known_blocks, ["user_id", "block"], "left_semi").repartition("user_id", "block")
 
 
 def _cut_marks(transactions: DataFrame, lead_in: int, block_rows: int) -> DataFrame:

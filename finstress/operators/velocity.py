@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from finstress.cluster.skew import BLOCK_ROWS, look_up
 from finstress.functions import exact
-from finstress.functions.formulas import derive, named
+from finstress.functions.formulas import derive, named, project
 from finstress.operators.history_blocks import IN_BLOCK_ORDER, split_histories
 from finstress.operators.staging import IS_CREDIT, IS_DATED, IS_DEBIT, annotate, attach_users
 from finstress.rules import LONG_FRAME, SHORT_FRAME
@@ -17,27 +19,14 @@ VELOCITY_TERMS = {
     "credit": f"if({IS_CREDIT}, cents, 0)",
     "risky": "is_high_risk * cents",
 }
-
-
-def row_frame_measures(ordering: str) -> dict[str, str]:
-    """The six measures over frames of rows that carry ``VELOCITY_TERMS``."""
-    return _measures(f"{ordering} ROWS", count="count(*)", nothing_earlier="NULL")
-
-
-def _measures(window: str, count: str, nothing_earlier: str) -> dict[str, str]:
-    short = f"OVER ({window} {SHORT_FRAME - 1} PRECEDING)"
-    long = f"OVER ({window} {LONG_FRAME - 1} PRECEDING)"
-    earlier = f"OVER ({window} BETWEEN {2 * SHORT_FRAME - 1} PRECEDING AND {SHORT_FRAME} PRECEDING)"
-    return {
-        "rolling_7d_spend": exact.dollars(f"sum(debit) {short}"),
-        "rolling_30d_spend": exact.dollars(f"sum(debit) {long}"),
-        "rolling_30d_income": exact.dollars(f"sum(credit) {long}"),
-        "rolling_7d_txn_count": f"{count} {short}",
-        "rolling_30d_high_risk_spend": exact.dollars(f"sum(risky) {long}"),
-        "spend_acceleration_7d": exact.dollars(
-            f"sum(debit) {short} - coalesce(sum(debit) {earlier}, {nothing_earlier})"
-        ),
-    }
+VELOCITY_MEASURES = (
+    "rolling_7d_spend",
+    "rolling_30d_spend",
+    "rolling_30d_income",
+    "rolling_7d_txn_count",
+    "rolling_30d_high_risk_spend",
+    "spend_acceleration_7d",
+)
 
 
 def spend_velocity(transactions: DataFrame, users: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -46,26 +35,30 @@ def spend_velocity(transactions: DataFrame, users: DataFrame, block_rows: int =
     Transactions are ordered by date, undated last, then by id. Long histories are processed in blocks of
     about ``block_rows``.
     """
-    facts = transactions.select(
-        "transaction_id", "user_id", "transaction_date", "category", "amount", "transaction_type"
-    )
-    rows = derive(annotate(split_histories(facts, users, LONG_FRAME - 1, block_rows)), **VELOCITY_TERMS)
-    measures = row_frame_measures(IN_BLOCK_ORDER)
-    return (
-        derive(rows, **measures)
-        .where("NOT is_lead_in")
-        .select(
-            "transaction_id",
-            "user_id",
-            "transaction_date",
-            "txn_month",
-            "category",
-            "amount",
-            "transaction_type",
-            "is_high_risk",
-            *measures,
-        )
-    )
+    identity, facts = ("transaction_id", "user_id", "transaction_date"), ("category", "amount", "transaction_type")
+    blocks = split_histories(transactions.select(*identity, *facts), users, LONG_FRAME - 1, block_rows)
+    measured = with_row_frames(derive(annotate(blocks), **VELOCITY_TERMS), IN_BLOCK_ORDER)
+    return measured.where("NOT is_lead_in").select(*identity, "txn_month", *facts, "is_high_risk", *VELOCITY_MEASURES)
+
+
+def with_row_frames(rows: DataFrame, ordering: str) -> DataFrame:
+    """Add the six measures to rows that carry ``VELOCITY_TERMS``, given a window's partition and order.
+
+    Spark adds up a sliding frame anew for every row, so each total is the difference of two running sums instead.
+    """
+    so_far = f"OVER ({ordering} ROWS UNBOUNDED PRECEDING)"
+    sums = {f"_sum_{term}": f"sum(coalesce({term}, 0)) {so_far}" for term in VELOCITY_TERMS}
+    counts = {f"_count_{term}": f"count({term}) {so_far}" for term in VELOCITY_TERMS}
+
+    def total(term: str, length: int, skip: int = 0) -> str:
+        def growth(column: str) -> str:
+            end = f"lag({column}, {skip}, 0) OVER ({ordering})" if skip else column
+            return f"{end} - lag({column}, {skip + length}, 0) OVER ({ordering})"
+
+        return f"if({growth(f'_count_{term}')} > 0, {growth(f'_sum_{term}')}, NULL)"
+
+    summed = derive(rows, **sums, **counts, _place=f"count(*) {so_far}")
+    return project(summed, *rows.columns, **_measures(total, count=f"least(_place, {SHORT_FRAME})"))
 
 
 def spend_velocity_days(transactions: DataFrame, users: DataFrame) -> DataFrame:
@@ -73,12 +66,28 @@ def spend_velocity_days(transactions: DataFrame, users: DataFrame) -> DataFrame:
 
     The windows run over one row per user and day, so their size is bounded by the calendar.
     """
+
+    def total(term: str, length: int, skip: int = 0) -> str:
+        span = f"RANGE BETWEEN {skip + length - 1} PRECEDING AND {skip} PRECEDING"
+        return f"coalesce(sum({term}) OVER (PARTITION BY user_id ORDER BY day {span}), 0)"
+
     user_day = ["user_id", "transaction_date"]
     dated = transactions.where(IS_DATED)
-    totals = {name: f"coalesce(sum({term}), 0)" for name, term in VELOCITY_TERMS.items()}
-    days = annotate(dated).groupBy(*user_day).agg(*named(**totals, txn_count="count(*)"))
-    measures = _measures(
-        "PARTITION BY user_id ORDER BY unix_date(transaction_date) RANGE", count="sum(txn_count)", nothing_earlier="0"
-    )
-    trailing = attach_users(days, users).select(*user_day, *named(**measures))
+    totals = {name: f"sum({term})" for name, term in VELOCITY_TERMS.items()}
+    days = attach_users(annotate(dated).groupBy(*user_day).agg(*named(**totals, txn_count="count(*)")), users)
+    measures = _measures(total, count=total("txn_count", SHORT_FRAME))
+    trailing = project(derive(days, day="unix_date(transaction_date)"), *user_day, **measures)
     return look_up(dated, trailing, user_day).select("transaction_id", *user_day, *measures)
+
+
+def _measures(total: Callable[..., str], count: str) -> dict[str, str]:
+    """The six formulas, given how to total a term over a frame of some length that ends ``skip`` steps back."""
+    formulas = (
+        exact.dollars(total("debit", SHORT_FRAME)),
+        exact.dollars(total("debit", LONG_FRAME)),
+        exact.dollars(total("credit", LONG_FRAME)),
+        count,
+        exact.dollars(total("risky", LONG_FRAME)),
+        exact.dollars(f"{total('debit', SHORT_FRAME)} - {total('debit', SHORT_FRAME, skip=SHORT_FRAME)}"),
+    )
+    return dict(zip(VELOCITY_MEASURES, formulas))

@@ -56,7 +56,7 @@ def refresh_marts(spark: SparkSession, source: str, output: str, options: RunOpt
     """Define the seven models and rebuild the marts, without gate, checks or exports."""
     models = Models.read(spark, source)
     models.register_views()
-    with open_run(spark, output, None, options) as run:
+    with open_run(spark, output, identity=None, options=options) as run:
         warehouse = Warehouse(spark, output)
         store_marts(run, warehouse, models)
     return warehouse

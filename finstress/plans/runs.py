@@ -88,7 +88,7 @@ def open_run(
     """Take the output folder, and resume its last run or begin a new one.
 
     A run is resumed only if it did not finish and has the same ``identity``: job, parameters and input.
-    Without an identity, the run always begins anew.
+    Without an identity, the run always begins anew, and an unfinished one before it is given up.
     """
     with exclusive(spark, output, options.lease_seconds) as confirm_lock:
         runs = Location(spark, output) / "runs"

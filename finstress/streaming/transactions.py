@@ -19,7 +19,7 @@ from finstress.functions import exact
 from finstress.functions.formulas import derive, named
 from finstress.operators.cashflow import USER_MONTH, cashflow_from_totals, monthly_totals
 from finstress.operators.staging import IS_DATED, IS_DEBIT, IS_PAYDAY_LOAN, annotate, attach_users
-from finstress.operators.velocity import VELOCITY_TERMS, row_frame_measures
+from finstress.operators.velocity import VELOCITY_MEASURES, VELOCITY_TERMS, with_row_frames
 from finstress.rules import LONG_FRAME, SHORT_FRAME
 from finstress.sources.tables import read_source
 from finstress.sources.warehouse import Warehouse
@@ -98,7 +98,6 @@ def start_spend_velocity(transactions: DataFrame, source: str, sink: WarehouseSi
     users = read_source(transactions.sparkSession, source, "raw_users")
     newest_first = [F.desc("transaction_date"), F.desc("transaction_id")]
     identity = ["user_id", "transaction_id", "transaction_date"]
-    measures = row_frame_measures("PARTITION BY user_id ORDER BY transaction_date, transaction_id")
     terms = annotate(transactions.where(IS_DATED)).select(*identity, *named(**VELOCITY_TERMS))
 
     def write(warehouse: Warehouse, batch: DataFrame, scratch: Scratch) -> None:
@@ -110,8 +109,8 @@ def start_spend_velocity(transactions: DataFrame, source: str, sink: WarehouseSi
             candidates = batch.unionByName(warehouse.table(_RECENT, only=touched))
 
         recent = top_rows_per_group(candidates, ["user_id"], newest_first, LONG_FRAME, "place").join(counts, "user_id")
-        recent = scratch.keep(derive(recent, **measures))
-        current = recent.where("place = 1").select(*identity, "txn_count", *measures)
+        recent = scratch.keep(with_row_frames(recent, "PARTITION BY user_id ORDER BY transaction_date, transaction_id"))
+        current = recent.where("place = 1").select(*identity, "txn_count", *VELOCITY_MEASURES)
         side_by_side(
             warehouse.spark,
             partial(warehouse.patch, _RECENT, ["user_id"], recent.select(*batch.columns)),

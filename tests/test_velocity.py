@@ -24,6 +24,13 @@ def test_worked_day_frames(spark, worked_book):
     assert column(velocity, "rolling_7d_spend") == [0, 1000, 0, 600, 750, 0, 550, 550, 800]
 
 
+def test_a_total_is_null_only_while_all_its_amounts_are(models_of):
+    amounts = [None, None, 5.0, *[None] * 7, 2.0]
+    book = models_of([txn(f"t{number:02}", "u1", None, amount=amount) for number, amount in enumerate(amounts)])
+    assert column(book.spend_velocity, "rolling_7d_spend") == [None, None, *[5] * 7, None, 2]
+    assert column(book.spend_velocity, "spend_acceleration_7d") == [*[None] * 10, -3]
+
+
 @pytest.mark.parametrize("block_rows", [1, 700])
 def test_blocks_change_no_result(spark, medium_book, block_rows):
     in_blocks = spend_velocity(*read_history(spark, medium_book), block_rows=block_rows)

@@ -7,7 +7,9 @@ from finstress import rules
 from finstress.cluster.ranking import number_rows, top_rows_per_group
 from finstress.cluster.scratch import checkpoint
 from finstress.operators import worklists
-from tests.support import assert_same_rows, rows_of
+from finstress.queries import dashboard
+from tests.odd_book import odd_tables
+from tests.support import assert_same_rows, rows_of, sql_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +45,10 @@ def test_candidates_of_a_segment(profiles, bands, cohorts):
     expected = [user_id for *_, user_id in sorted(matches)[:5]]
     listed = worklists.intervention_candidates(profiles, bands, cohorts, count=5).collect()
     assert [(row.priority_rank, row.user_id) for row in listed] == list(enumerate(expected, 1))
+
+
+def test_a_saved_filter_may_ask_for_everyone(spark, tmp_path):
+    tables = odd_tables()
+    tables["segment_filters"].append({"filter_id": 1, "bands": ["LOW", "HIGH"], "top_n": 2**31 - 1})
+    source = write_tables(tmp_path, **tables)
+    assert_same_rows(dashboard.segment_candidates(spark, source), sql_rows(source, "segment_candidates"))
