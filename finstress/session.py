@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     # The same scoring stages recur in many jobs and in every micro-batch; these let them be compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Housekeeping and overhead.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
