@@ -42,21 +42,27 @@ class Location:
         system, path = self._open()
         return system.getFileStatus(path).getModificationTime() / 1000
 
-    def read_json(self) -> Any:
+    def read_bytes(self) -> bytes:
         system, path = self._open()
         stream = system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_json(self, value: Any) -> None:
+    def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a new file under a hidden name and rename it, so that nobody sees it half written."""
         folder, name = self.path.rsplit("/", 1)
         pending = Location(self.spark, f"{folder}/_{name}.pending")
-        pending._write(json.dumps(value).encode(), overwrite=True)
+        pending._write(content, overwrite=True)
         pending.move_to(self)
 
+    def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value).encode())
+
     def claim(self) -> bool:
         """Create an empty file; false if someone else got there first."""
         try:

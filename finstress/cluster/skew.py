@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finstress.functions.formulas import named
@@ -16,12 +16,23 @@ from finstress.functions.formulas import named
 # A key is cut into blocks of about this many rows.
 BLOCK_ROWS = 25_000
 
-# Blocks grow once a table would need more of them than this. Whatever the table's size, that bounds the sample
-# at about five million rows, and what is broadcast at two short entries per block.
-MAX_BLOCKS = 20_000
 SAMPLES_PER_BLOCK = 256
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def max_blocks(spark: SparkSession) -> int:
+    """Blocks grow once a table would need more of them than this: two for each shuffle partition.
+
+    So no unsplit key adds more than half a partition's rows to a task, while the sample and what is broadcast
+    follow the session's settings and not the size of the table.
+    """
+    return max(2 * shuffle_partitions(spark), 1000)
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -44,12 +55,7 @@ def look_up(
     keys = list(keys)
     if is_small(table) or is_small(rows):
         return rows.join(table, keys, how)
-    crowded = F.broadcast(
-        block_sample(rows, row_id, block_rows)
-        .groupBy(F.struct(*keys).alias("_key"))
-        .agg(*named(_salts=f"1 + count(*) div {SAMPLES_PER_BLOCK}"))
-        .where("_salts > 1")
-    )
+    crowded = F.broadcast(crowded_keys(rows, keys, row_id, block_rows))
 
     # The keys are compared as a struct so that a crowd of null keys, which a left join keeps, is salted too.
     def salted(side: DataFrame, salt: str) -> DataFrame:
@@ -61,7 +67,17 @@ def look_up(
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str], row_id: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The keys that fill a block or more, as a struct ``_key`` with their ``_salts``: at most one per block."""
+    return (
+        block_sample(rows, row_id, block_rows)
+        .groupBy(F.struct(*keys).alias("_key"))
+        .agg(*named(_salts=f"1 + count(*) div {SAMPLES_PER_BLOCK}"))
+        .where("_salts > 1")
+    )
+
+
 def block_sample(rows: DataFrame, row_id: str, block_rows: int) -> DataFrame:
     """About ``SAMPLES_PER_BLOCK`` rows for each block's worth. Drawn by hash, so a retried task draws the same."""
-    block_size = rows.agg(F.expr(f"greatest({block_rows}, count(*) div {MAX_BLOCKS})")).scalar()
+    block_size = rows.agg(F.expr(f"greatest({block_rows}, count(*) div {max_blocks(rows.sparkSession)})")).scalar()
     return rows.where(F.pmod(F.xxhash64(row_id), block_size) < SAMPLES_PER_BLOCK)

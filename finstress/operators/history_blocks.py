@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finstress.cluster.skew import BLOCK_ROWS, MAX_BLOCKS, SAMPLES_PER_BLOCK, block_sample
+from finstress.cluster.skew import BLOCK_ROWS, SAMPLES_PER_BLOCK, block_sample, max_blocks
 from finstress.functions.formulas import derive, named, project
 
 _POSITION = f"struct(coalesce(unix_date(transaction_date), {2**31}) AS day, transaction_id AS id)"
@@ -56,7 +56,7 @@ def _cut_marks(transactions: DataFrame, lead_in: int, block_rows: int) -> DataFr
 def _count_passed_marks(rows: DataFrame) -> DataFrame:
     """Binary search for the number of marks at or before each row, unrolled so that it compiles."""
     rows = derive(rows, _position=f"if(_marks IS NULL, NULL, {_POSITION})", _passed="0")
-    for bit in reversed(range((2 * MAX_BLOCKS).bit_length())):
+    for bit in reversed(range((3 * max_blocks(rows.sparkSession)).bit_length())):
         stride = 1 << bit
         rows = derive(rows, _passed=f"_passed + if(get(_marks, _passed + {stride - 1}) <= _position, {stride}, 0)")
     return rows
