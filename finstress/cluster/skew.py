@@ -80,4 +80,4 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], row_id: str, block_rows:
 def block_sample(rows: DataFrame, row_id: str, block_rows: int) -> DataFrame:
     """About ``SAMPLES_PER_BLOCK`` rows for each block's worth. Drawn by hash, so a retried task draws the same."""
     block_size = rows.agg(F.expr(f"greatest({block_rows}, count(*) div {max_blocks(rows.sparkSession)})")).scalar()
-    return rows.where(F.pmod(F.xxhash64(row_id), block_size) < SAMPLES_PER_BLOCK)
+    return rows.where(F.pmod(F.xxhash64(F.expr(row_id)), block_size) < SAMPLES_PER_BLOCK)
