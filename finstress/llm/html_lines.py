@@ -11,7 +11,7 @@ from typing import NamedTuple
 # HTML elements by their part in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre summary td th".split())
-_CONTAINERS = frozenset("article body div main section".split())
+_CONTAINERS = frozenset("article body div main section td".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _GROUPS = frozenset("address center details dl fieldset figure ol table tr ul".split())
 _BLOCKS = PROSE | _CONTAINERS | _FURNITURE | _GROUPS
