@@ -87,18 +87,19 @@ class Encoder:
 
     def _encode_apart(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and their counts. One call serves many chunks, as an added token keeps each from affecting the next."""
-        found = []
+        ids, counts = [np.zeros(0, TOKEN_ID)], []
         for first in range(0, len(chunks), _CHUNKS_PER_CALL):
             some = chunks[first : first + _CHUNKS_PER_CALL].tolist()
             joined = _SEPARATOR.join(some) + _SEPARATOR
             if self.cuts_words and joined.count(_SEPARATOR) == len(some):
-                found += _ids(self._separating, joined)
+                found = _ids(self._separating, joined)
+                is_separator = found == self._separator_id
+                ids.append(found[~is_separator])
+                counts += (np.diff(np.flatnonzero(is_separator), prepend=-1) - 1).tolist()
             else:
-                for chunk in some:
-                    found += [*_ids(self._plain, chunk), self._separator_id]
-        ids = np.array(found, TOKEN_ID)
-        is_separator = ids == self._separator_id
-        return ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
+                ids += [_ids(self._plain, chunk) for chunk in some]
+                counts += map(len, ids[-len(some) :])
+        return np.concatenate(ids), np.array(counts, np.int64)
 
 
 class _ChunkCache:
@@ -153,8 +154,9 @@ class _ChunkCache:
         return (keys.view(np.uint64) @ self._MULTIPLIERS) >> np.uint64(64 - self._bits)
 
 
-def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
-    return tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+    return np.array(encoding.ids, TOKEN_ID)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
