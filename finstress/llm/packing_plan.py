@@ -28,11 +28,15 @@ class Pattern(NamedTuple):
 def plan_sequences(histogram: np.ndarray) -> tuple[list[Pattern], list[Pattern]]:
     """Patterns that seat every piece exactly once: the fitted ones, which are full, and those for the residual.
 
-    ``histogram[n]`` counts the pieces of length n, and its last index is the capacity.
+    ``histogram[n]`` counts the pieces of length n, and its last index is the capacity. Where short pieces are scarce,
+    triples use up what pieces of more than half a sequence need beside them. So the fit is also tried without the
+    triples that lack such a piece, and with pairs alone, and the plan with the fewest sequences wins.
     """
-    candidates = enumerate_patterns(histogram)
-    fitted, residual = _whole_repeats(candidates, fit_repeats(candidates, histogram), histogram)
-    return fitted, best_fit(residual)
+    patterns, plans = enumerate_patterns(histogram), []
+    for allowed in (patterns, patterns[2 * patterns[:, 0] >= len(histogram) - 1], patterns[patterns[:, 2] == 0]):
+        fitted, residual = _whole_repeats(allowed, fit_repeats(allowed, histogram), histogram)
+        plans.append((fitted, best_fit(residual)))
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan[0] + plan[1]))
 
 
 def enumerate_patterns(histogram: np.ndarray) -> np.ndarray:
