@@ -25,7 +25,7 @@ from finstress.llm import minhash
 from finstress.llm.components import connected_components
 from finstress.llm.minhash import Similarity
 from finstress.llm.ragged import list_array
-from finstress.llm.spreading import salted_join
+from finstress.llm.spreading import broadcast_if_few, salted_join
 from finstress.llm.workers import map_texts
 
 # A block holds about this many shingles. Each document counts for some more, which bounds their number too.
@@ -33,6 +33,7 @@ BLOCK_SHINGLES = 250_000
 _WEIGHT = "size + 100"
 _SKETCH_SLICE_BYTES = 1 << 20
 _IDENTITY = ("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash")
+_TEXT_KEY = ["doc_id", "text_hash"]
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -70,11 +71,8 @@ def _group(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Data
             .select("fingerprint", "first.*")
         )
         circles = work.keep(_circles(distinct, similarity.halves_per_side, work))
-        needed = work.keep(
-            texts.join(circles, ["doc_id", "text_hash"], "left_semi")
-            .dropDuplicates(["doc_id", "text_hash"])
-            .drop("text_hash")
-        )
+        needed = texts.join(broadcast_if_few(circles.select(*_TEXT_KEY)), _TEXT_KEY, "left_semi")
+        needed = work.keep(needed.dropDuplicates(_TEXT_KEY).drop("text_hash"))
         links = _confirmed_links(circles.drop("text_hash"), needed, similarity, block_shingles, work)
         components = connected_components(links, work).withColumnRenamed("node", "doc_id")
         groups = distinct.join(components, "doc_id", "left")

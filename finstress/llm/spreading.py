@@ -12,6 +12,19 @@ from finstress.cluster.skew import look_up, shuffle_partitions
 # Below this many rows a key is not worth splitting, however many partitions there are.
 MIN_BLOCK_ROWS = 256
 
+# A table of this many short numeric entries takes some tens of megabytes on each executor.
+MAX_BROADCAST_ENTRIES = 1_000_000
+
+
+def broadcast_if_few(table: DataFrame, entries_per_row: str = "1") -> DataFrame:
+    """Prepare a stored table of ids or decisions for a join with whole texts.
+
+    Spark's broadcast threshold takes no account of how wide the other side is. So the entries are counted and
+    broadcast while they are few enough; beyond that, the join shuffles both sides once.
+    """
+    entries = table.selectExpr(f"coalesce(sum({entries_per_row}), 0)").first()[0]
+    return F.broadcast(table) if entries <= MAX_BROADCAST_ENTRIES else table
+
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, row_id: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, which ``row_id`` tells apart, to a table with one row per key, spreading crowded keys out."""
