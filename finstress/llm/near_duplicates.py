@@ -99,7 +99,8 @@ def _circles(distinct: DataFrame, halves_per_side: int, work: Scratch) -> DataFr
 
     A half key that only one document has cannot be part of a shared table key, so it is dropped before the halves
     are paired; most documents then have no table keys at all. A bucket's leader is the member whose halves are the
-    most common, which in a crowd of near copies is the one closest to their original.
+    most common, which in a crowd of near copies is the one closest to their original. It hands its buckets on to the
+    best leader that it follows itself, so that such a crowd makes one circle and not a great many overlapping ones.
     """
     halves = distinct.select("doc_id", F.posexplode("halves").alias("number", "half"))
     shared = work.keep(halves.groupBy("half").count().where("count > 1"))
@@ -118,11 +119,15 @@ def _circles(distinct: DataFrame, halves_per_side: int, work: Scratch) -> DataFr
     )
     leaders = (
         keys.groupBy("key")
-        .agg(F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("leader"), F.count("*").alias("members"))
+        .agg(F.max(F.struct("centrality", "doc_id")).alias("elected"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    members = salted_join(keys.drop("centrality"), leaders, "key", ["doc_id", "key"]).select("leader", "doc_id")
-    return members.distinct().join(distinct.select("doc_id", "text_hash", "size"), "doc_id")
+    members = salted_join(keys.drop("centrality"), leaders, "key", ["doc_id", "key"]).select("elected", "doc_id")
+    members = work.keep(members.distinct().withColumn("deputy", F.col("elected.doc_id")))
+    superiors = members.groupBy(F.col("doc_id").alias("deputy")).agg(F.max("elected")["doc_id"].alias("leader"))
+    circles = salted_join(members, superiors, "deputy", ["doc_id", "deputy"])
+    circles = circles.selectExpr("leader", "explode(array(doc_id, leader)) AS doc_id").distinct()
+    return circles.join(distinct.select("doc_id", "text_hash", "size"), "doc_id")
 
 
 def _confirmed_links(
