@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from finstress import rules
 from finstress.functions import exact, scoring
 from finstress.functions.formulas import derive, months_apart, named, project
+from finstress.functions.money import Money
 from finstress.operators.cashflow import USER_MONTH
 from finstress.operators.scores import (
     HAS_MONTH,
@@ -27,12 +28,13 @@ from finstress.operators.staging import attach_users
 _SMOOTHING_LAP = 900
 
 
-def profile_history(scores: DataFrame) -> DataFrame:
+def profile_history(scores: DataFrame, *extra_columns: str) -> DataFrame:
     """Each user's risk profile as it stood at the end of every active month."""
     to_date = project(
         scores.where(HAS_MONTH),
         *USER_MONTH,
         "cohort",
+        *extra_columns,
         current_stress_score="behavioral_stress_score",
         current_stress_band="stress_band",
         active_months=f"count(*) {SO_FAR}",
@@ -121,7 +123,7 @@ def declared_income_gap(cashflow: DataFrame, users: DataFrame) -> DataFrame:
     observed = {
         "active_months": "count(*)",
         "months_without_income": "count_if(coalesce(monthly_income, 0) <= 0)",
-        "observed_income": f"coalesce(sum({exact.cents('monthly_income')}), 0) / (100 * count(*))",
+        "observed_income": f"coalesce({Money.of('monthly_income').total.dollars}, 0) / count(*)",
     }
     per_user = cashflow.where(HAS_MONTH).groupBy("user_id", "cohort").agg(*named(**observed))
     ratio = "if(declared_income > 0 AND declared_income < double('inf'), observed_income / declared_income, NULL)"

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finstress.cluster.ranking import top_rows_per_group
-from finstress.functions import exact
-from finstress.functions.formulas import derive, named
+from finstress.functions.formulas import derive, named, project
+from finstress.functions.money import Money
 from finstress.operators.cashflow import USER_MONTH
 from finstress.operators.periods import tag_stress_periods
 from finstress.operators.scores import HAS_MONTH, IS_AT_RISK, score_transactions
 from finstress.operators.staging import (
+    AMOUNT,
+    HAS_AMOUNT,
     IS_CREDIT,
     IS_DATED,
     IS_DEBIT,
@@ -26,14 +28,16 @@ from finstress.operators.staging import (
 )
 from finstress.rules import BILL_CATEGORIES
 
+_AMOUNT_TOTAL = AMOUNT.total.columns("amount")
+
 
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*named(txn_count="count(*)", cents="sum(cents)"))
+    return rows.groupBy(*keys).agg(*named(txn_count="count(*)", **_AMOUNT_TOTAL))
 
 
 def _across_users(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(
-        *named(txn_count="sum(txn_count)", user_count="count(DISTINCT user_id)", cents="sum(cents)")
+        *named(txn_count="sum(txn_count)", user_count="count(DISTINCT user_id)", **_AMOUNT_TOTAL)
     )
 
 
@@ -44,19 +48,23 @@ def _dated_debits(transactions: DataFrame) -> DataFrame:
 def weekly_cohort_cashflow(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Income, spend and high-risk spend per cohort and week, with the change in spend since the week before."""
     money = {"weekly_income": IS_CREDIT, "weekly_spend": IS_DEBIT, "high_risk_spend": IS_HIGH_RISK}
-    per_user = (
-        annotate(transactions.where(IS_DATED))
-        .groupBy("user_id", "txn_week")
-        .agg(*named(txn_count="count(*)", **{name: f"sum(if({rule}, cents, NULL))" for name, rule in money.items()}))
-    )
+    sums = {"txn_count": "count(*)"}
+    for name, rule in money.items():
+        sums |= AMOUNT.each(f"if({rule}, {{}}, NULL)").total.columns(name)
+    per_user = annotate(transactions.where(IS_DATED)).groupBy("user_id", "txn_week").agg(*named(**sums))
     weeks = (
         attach_users(per_user, users, "cohort")
         .groupBy("cohort", "txn_week")
-        .agg(*named(active_users="count(*)", **{name: f"sum({name})" for name in ("txn_count", *money)}))
+        .agg(*named(active_users="count(*)", **{name: f"sum({name})" for name in sums}))
     )
     week_before = "PARTITION BY cohort ORDER BY unix_date(txn_week) RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
-    weeks = derive(weeks, spend_wow_delta=f"weekly_spend - max(weekly_spend) OVER ({week_before})")
-    return derive(weeks, **{name: exact.dollars(name) for name in (*money, "spend_wow_delta")})
+    spend = Money.named("weekly_spend")
+    return project(
+        weeks,
+        *("cohort", "txn_week", "active_users", "txn_count"),
+        **{name: Money.named(name).dollars for name in money},
+        spend_wow_delta=spend.minus(spend.each(f"max({{}}) OVER ({week_before})")).dollars,
+    )
 
 
 def category_mix_by_band(transactions: DataFrame, scores: DataFrame) -> DataFrame:
@@ -66,9 +74,9 @@ def category_mix_by_band(transactions: DataFrame, scores: DataFrame) -> DataFram
         scores.select(*USER_MONTH, "stress_band"), list(USER_MONTH)
     )
     mix = _across_users(banded, "stress_band", *outlet)
-    band_total = f"sum({exact.wide('cents')}) OVER (PARTITION BY stress_band)"
-    spend_share = f"try_divide(cents, double({band_total}))"
-    return derive(mix, spend=exact.dollars("cents"), spend_share=spend_share).drop("cents")
+    band_total = AMOUNT.each("sum({}) OVER (PARTITION BY stress_band)")
+    spend_share = f"try_divide({AMOUNT.dollars}, {band_total.dollars})"
+    return derive(mix, spend=AMOUNT.dollars, spend_share=spend_share).drop(*AMOUNT)
 
 
 def high_risk_merchants(transactions: DataFrame, scores: DataFrame, count: int = 20) -> DataFrame:
@@ -79,9 +87,9 @@ def high_risk_merchants(transactions: DataFrame, scores: DataFrame, count: int =
     spellings = _totals(_dated_debits(transactions).where(IS_HIGH_RISK), *USER_MONTH, "category", "merchant_name")
     under_stress = spellings.join(scores.where(IS_AT_RISK), list(USER_MONTH), "left_semi")
     named_rows = derive(under_stress.where("trim(merchant_name) <> ''"), merchant="lower(trim(merchant_name))")
-    merchants = _across_users(named_rows, "category", "merchant").fillna(0, ["cents"])
-    return top_rows_per_group(merchants, ["category"], [F.desc("cents"), "merchant"], count, "merchant_rank").select(
-        "category", "merchant_rank", "merchant", *named(spend=exact.dollars("cents")), "txn_count", "user_count"
+    merchants = derive(_across_users(named_rows, "category", "merchant"), spend=f"coalesce({AMOUNT.dollars}, 0)")
+    return top_rows_per_group(merchants, ["category"], [F.desc("spend"), "merchant"], count, "merchant_rank").select(
+        "category", "merchant_rank", "merchant", "spend", "txn_count", "user_count"
     )
 
 
@@ -96,7 +104,7 @@ def payday_loan_chains(transactions: DataFrame, users: DataFrame, max_gap_days:
         "first_date": "min(transaction_date)",
         "last_date": "max(transaction_date)",
         "loan_count": "sum(txn_count)",
-        "total_amount": exact.dollars("sum(cents)"),
+        "total_amount": AMOUNT.total.dollars,
     }
     return days.groupBy("user_id", "chain").agg(*named(**chain)).where("loan_count > 1").drop("chain")
 
@@ -107,14 +115,17 @@ def missed_bills(transactions: DataFrame, users: DataFrame, habit_months: int =
     Skipping the rent lowers spend and with it the score, so the score can miss this sign of stress. Monthly
     bill totals ride along in the scan that scoring makes anyway.
     """
-    paid = {name: f"sum(if({IS_DEBIT} AND category = '{name}', cents, NULL))" for name in BILL_CATEGORIES}
+    paid = {
+        name: AMOUNT.each(f"if({IS_DEBIT} AND category = '{name}', {{}}, NULL)").total.dollars
+        for name in BILL_CATEGORIES
+    }
     before = f"""OVER (PARTITION BY user_id ORDER BY year(txn_month) * 12 + month(txn_month)
                        RANGE BETWEEN {habit_months} PRECEDING AND 1 PRECEDING)"""
     usual = {
         f"usual_{name}": f"if(count_if({name} > 0) {before} = {habit_months}, avg({name}) {before}, NULL)"
         for name in paid
     }
-    bills = ", ".join(f"'{name}', {name}, {exact.dollars(f'usual_{name}')}" for name in paid)
+    bills = ", ".join(f"'{name}', {name}, usual_{name}" for name in paid)
     return (
         derive(score_transactions(transactions, users, **paid).where(HAS_MONTH), **usual)
         .selectExpr("*", f"stack({len(paid)}, {bills}) AS (category, paid, usual_amount)")
@@ -135,10 +146,11 @@ def velocity_peaks(velocity: DataFrame, scores: DataFrame) -> DataFrame:
 
 def stress_period_spend_lift(transactions: DataFrame, users: DataFrame, periods: DataFrame) -> DataFrame:
     """The mean purchase inside and outside noted stress periods, per cohort and category."""
-    purchases = _dated_debits(tag_stress_periods(transactions, periods)).where("cents IS NOT NULL")
+    purchases = _dated_debits(tag_stress_periods(transactions, periods)).where(HAS_AMOUNT)
     sides = {"inside": "in_period", "outside": "NOT in_period"}
     counts = {side: f"sum(if({rule}, txn_count, 0))" for side, rule in sides.items()}
-    means = {side: f"try_divide(sum(if({rule}, cents, 0)), 100 * {counts[side]})" for side, rule in sides.items()}
+    spend = {side: AMOUNT.each(f"if({rule}, {{}}, 0)").total.dollars for side, rule in sides.items()}
+    means = {side: f"try_divide({spend[side]}, {counts[side]})" for side in sides}
     compared = (
         attach_users(_totals(purchases, "user_id", "category", "in_period"), users, "cohort")
         .groupBy("cohort", "category")

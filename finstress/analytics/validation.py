@@ -42,7 +42,7 @@ def _try_weightings(scores: DataFrame, weightings: DataFrame) -> DataFrame:
 def score_threshold_curve(labelled: DataFrame) -> DataFrame:
     """The confusion matrix, precision and recall of flagging scores from each cut-off of 0% to 100%."""
     # A score is tallied at the highest cut-off that flags it; -1 stands for none. That leaves 102 rows.
-    highest_cutoff = f"int(greatest(-1, least(100, floor({SCORE_POINTS} / 100))))"
+    highest_cutoff = f"int(floor(greatest(-1, least(100, {SCORE_POINTS} / 100))))"
     cutoffs = labelled.sparkSession.range(101, numPartitions=1).selectExpr("int(id) AS threshold_pct")
     tallies = (
         labelled.select(*named(threshold_pct=highest_cutoff), "is_stressed")

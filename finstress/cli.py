@@ -14,7 +14,7 @@ from finstress import rules
 from finstress.functions.sql_helpers import register_sql_helpers
 from finstress.operators import quality, worklists
 from finstress.plans import backfill, incremental, layers, loading, refresh, training, upserts
-from finstress.plans.dashboard import write_extracts
+from finstress.plans.dashboard import PANELS, Dashboard, write_extracts
 from finstress.plans.models import Models
 from finstress.plans.runs import RunInProgress, RunOptions, RunStopped
 from finstress.queries import dashboard, estimates, feeds, jobs, models, streams, studies
@@ -122,9 +122,33 @@ def _candidates(spark: SparkSession, options: Namespace) -> None:
     listed.show(options.count, truncate=False)
 
 
+def _panel(spark: SparkSession, options: Namespace) -> None:
+    """Serve one dashboard panel; the source is a refreshed warehouse."""
+    panels = Dashboard(Warehouse(spark, options.source), options.cohort, options.bands, options.cohorts, options.count)
+    _deliver(getattr(panels, options.name)(), options.output, options.name)
+
+
+def _store_sources(spark: SparkSession, options: Namespace) -> None:
+    """Copy the transactions and users into a warehouse, which can then be the source of daily, layers and query."""
+    upserts.store_sources(spark, options.source, options.output)
+
+
 def _upsert(spark: SparkSession, options: Namespace) -> None:
-    """Merge a feed into a stored copy of its table."""
-    upserts.upsert(spark, options.source, options.output, _FED_TABLES[options.table])
+    """Merge one feed, or else both, into a warehouse's own transactions and users."""
+    tables = [table for name, table in _FED_TABLES.items() if options.table in (name, None)]
+    upserts.store_sources(spark, options.source, options.output)
+    upserts.merge_feeds(spark, options.source, options.output, tables)
+
+
+def _user_history(spark: SparkSession, options: Namespace) -> None:
+    """Add the user feed to the stored history of cohorts, states and declared incomes."""
+    upserts.record_user_history(spark, options.source, options.output)
+
+
+def _expired(spark: SparkSession, options: Namespace) -> None:
+    """List the directories of a warehouse that its newest versions no longer need."""
+    for directory in Warehouse(spark, options.source).expired(options.keep_versions):
+        print(directory)
 
 
 def _follow_feeds(spark: SparkSession, options: Namespace) -> None:
@@ -161,9 +185,12 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run SQL over a warehouse's stored tables, or over the seven models of a source folder."""
-    warehouse = Warehouse(spark, options.source)
-    (warehouse if warehouse.tables else Models.read(spark, options.source)).register_views()
+    """Run SQL over a built target's layers, a warehouse's stored tables, or the seven models of a source folder."""
+    if options.target:
+        layers.open_layers(spark, options.source, options.target)
+    else:
+        warehouse = Warehouse(spark, options.source)
+        (warehouse if warehouse.tables else Models.read(spark, options.source)).register_views()
     register_sql_helpers(spark)
     _deliver(spark.sql(options.statement), options.output, "result")
 
@@ -211,12 +238,18 @@ def _parser() -> ArgumentParser:
     add("export-users", _export_users)
     add("extracts", _extracts)
 
-    candidates = add("candidates", _candidates, output="none")
-    candidates.add_argument("--bands", nargs="*", choices=rules.BANDS, default=list(rules.AT_RISK_BANDS))
-    candidates.add_argument("--cohorts", nargs="*")
-    candidates.add_argument("--count", type=int, default=worklists.LIST_LENGTH)
-
-    add("upsert", _upsert).add_argument("table", choices=_FED_TABLES)
+    panel = add("panel", _panel, output="optional")
+    panel.add_argument("name", choices=PANELS)
+    panel.add_argument("--cohort", help="the cohort of chosen_trend and radar; by default the first")
+    for lister in (add("candidates", _candidates, output="none"), panel):
+        lister.add_argument("--bands", nargs="*", choices=rules.BANDS, default=list(rules.AT_RISK_BANDS))
+        lister.add_argument("--cohorts", nargs="*")
+        lister.add_argument("--count", type=int, default=worklists.LIST_LENGTH)
+
+    add("store-sources", _store_sources)
+    add("upsert", _upsert).add_argument("table", nargs="?", choices=_FED_TABLES)
+    add("user-history", _user_history)
+    add("expired", _expired, output="none").add_argument("--keep-versions", type=int, required=True)
     add("follow-feeds", _follow_feeds)
 
     months = add("backfill", _backfill)
@@ -236,5 +269,7 @@ def _parser() -> ArgumentParser:
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:28} {function.__doc__}" for name, function in _QUERIES.items())
 
-    add("sql", _sql, output="optional").add_argument("statement")
+    sql = add("sql", _sql, output="optional")
+    sql.add_argument("statement")
+    sql.add_argument("--target", choices=layers.TARGETS, help="the source is the output folder of layers")
     return parser

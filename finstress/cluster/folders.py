@@ -32,11 +32,6 @@ class Location:
         system, path = self._open()
         return system.exists(path)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        system, path = self._open()
-        return system.getContentSummary(path).getLength()
-
     def modified_at(self) -> float:
         """Seconds since the epoch."""
         system, path = self._open()
@@ -113,6 +108,13 @@ class Location:
 
     def last_number(self) -> int:
         """The highest number among this folder's numbered entries, or 0."""
-        system, pattern = (self / "[0-9]*")._open()
-        entries = system.globStatus(pattern)
+        entries = self._matching("[0-9]*")
         return int(entries[len(entries) - 1].getPath().getName()) if entries else 0
+
+    def children(self, pattern: str = "*") -> list[str]:
+        """The names of this folder's entries that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._matching(pattern) or ()]
+
+    def _matching(self, pattern: str) -> Any:
+        system, path = (self / pattern)._open()
+        return system.globStatus(path)

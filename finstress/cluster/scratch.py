@@ -49,15 +49,33 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._folder = Location(spark, scratch_folder(spark, purpose))
+        self._kept: list[tuple[DataFrame, Location]] = []
+        self._catalogued: list[str] = []
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
+        for name in self._catalogued:
+            self._folder.spark.sql(f"DROP TABLE {name}")
         self._folder.remove()
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Write a frame and read it back."""
-        path = (self._folder / uuid.uuid4().hex).path
-        frame.write.parquet(path)
-        return self._folder.spark.read.schema(frame.schema).parquet(path)
+        place = self._folder / uuid.uuid4().hex
+        frame.write.parquet(place.path)
+        kept = self._folder.spark.read.schema(frame.schema).parquet(place.path)
+        self._kept.append((kept, place))
+        return kept
+
+    def discard(self, kept: DataFrame) -> None:
+        """Remove the files of a frame that ``keep`` returned and that nothing reads any more."""
+        next(place for frame, place in self._kept if frame is kept).remove()
+
+    def keep_bucketed(self, frame: DataFrame, buckets: int, *keys: str) -> DataFrame:
+        """As ``keep``, in buckets by the keys, so that joins on them never shuffle this side again."""
+        name = f"finstress_{uuid.uuid4().hex}"
+        writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+        writer.saveAsTable(name, "parquet", path=(self._folder / name).qualified())
+        self._catalogued.append(name)
+        return self._folder.spark.table(name)

@@ -1,77 +1,62 @@
-"""Exact arithmetic for money and rounded figures.
+"""Rounding by exact value, with no size at which anything overflows.
 
-Sums of doubles depend on row order, and about one score in twenty lies exactly on a rounding half. So money
-is counted in whole cents and four-decimal figures in whole basis points (ten-thousandths), and a value only
-becomes a double on output. Results are then the same on any cluster and under any partitioning.
+Sums of fractions in doubles depend on row order, and about one score in twenty lies exactly on a rounding half. So
+four-decimal figures are counted in whole basis points (ten-thousandths). These whole numbers are kept in doubles,
+which add them exactly up to 2^53 and beyond that lose only digits that the double result could not show either.
 
 Every function takes and returns SQL expression text. All rounding is half away from zero.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 BASIS = 10_000
 
-# No payment is this large, and one such row must not overflow a total and stop a run.
-MAX_AMOUNT = 10**15
-
-
-def amount_in_cents(amount: str) -> str:
-    """A raw amount to the nearest cent. NaN and anything beyond ``MAX_AMOUNT`` count as missing."""
-    return f"if(abs({amount}) <= {MAX_AMOUNT}D, bigint({amount} * 100 + signum({amount}) / 2), NULL)"
-
-
-def cents(total: str) -> str:
-    """A total that was summed in cents, back from dollars."""
-    return f"bigint(rint({total} * 100))"
-
-
-def dollars(whole_cents: str) -> str:
-    """Whole cents as dollars."""
-    return f"(({whole_cents}) / 100D)"
-
 
 def to_basis(figure: str) -> str:
     """A figure that was rounded to four decimals, as whole basis points."""
-    return f"bigint(rint({figure} * {BASIS}))"
+    return f"rint({figure} * {BASIS})"
 
 
 def from_basis(points: str) -> str:
-    """Whole basis points as a four-decimal figure."""
-    return f"(({points}) / {BASIS}D)"
+    """Whole basis points as a four-decimal figure; never minus zero."""
+    return f"(({points}) / {BASIS}D + 0D)"
 
 
-def wide(integer: str) -> str:
-    """An integer with room for 38 digits. Slower than a bigint, so kept off the common path."""
-    return f"CAST({integer} AS DECIMAL(38, 0))"
+def wide(whole: str) -> str:
+    """A whole number as a decimal, or null beyond 38 digits. Slow, so only used to settle a doubtful rounding."""
+    return f"try_cast({whole} AS DECIMAL(38, 0))"
 
 
-def quotient(numerator: str, denominator: str, scale: str = "1L") -> str:
-    """The whole number nearest to ``scale`` times the quotient of two integers.
+def product(*factors: str) -> str:
+    """The exact product of whole numbers, or null beyond 38 digits."""
+    return reduce(lambda left, right: f"try_multiply({left}, {right})", map(wide, factors))
 
-    Null for a null operand or a zero divisor. The scale must be positive; a wide one widens the arithmetic.
-    """
-    top, bottom = f"({numerator})", f"({denominator})"
-    half_away = f"if({top} < 0, -1, 1) * abs({bottom})"
-    return f"((2 * {scale} * {top} + {half_away}) div if({bottom} = 0, NULL, 2L * {bottom}))"
+
+def rarely(formula: str) -> str:
+    """A long formula that few rows reach. Inside a lambda it is interpreted, and does not bloat the compiled code."""
+    return f"transform(array(0), unused -> {formula})[0]"
 
 
-def ratio(numerator: str, denominator: str) -> str:
-    """The quotient of two sums of cents, to four decimals. Only very large accounts pay for wide arithmetic."""
-    narrow, widened = (quotient(numerator, denominator, scale) for scale in (f"{BASIS}L", f"{BASIS}BD"))
-    return from_basis(f"if(abs({numerator}) >= {10**14}, {widened}, {narrow})")
+def quotient(numerator: str, denominator: str, scale: int = 1) -> str:
+    """The whole number nearest to ``scale`` times the quotient of two whole numbers; null for a zero divisor.
+
+    A division of doubles is correctly rounded, so a half stays a half, and one unit in the last place moves it
+    away from zero. No other quotient comes that close to a half while the scaled numerator is below 2^50.
+    """
+    return f"rint(try_divide({scale}D * ({numerator}), {denominator}) * {1 + 2**-52!r}D)"
 
 
 def share(part: str, whole: str) -> str:
     """One count as a share of another, to four decimals."""
-    return from_basis(quotient(part, whole, f"{BASIS}L"))
+    return from_basis(quotient(part, whole, BASIS))
 
 
 def percentage(part: str, whole: str) -> str:
     """One count as a percentage of another, to two decimals."""
-    return f"({quotient(part, whole, f'{BASIS}L')} / 100D)"
+    return f"({quotient(part, whole, BASIS)} / 100D)"
 
 
 def mean(total_points: str, count: str) -> str:
@@ -89,19 +74,19 @@ def unrounded_average(figure: str) -> str:
     return f"try_divide(sum({to_basis(figure)}), count({figure}) * {BASIS})"
 
 
-def nearest_root(estimate: str, numerator: Sequence[str], denominator: Sequence[str]) -> str:
-    """The whole number nearest to the square root of a fraction, each side given as its integer factors.
+def nearest(estimate: str, reaches_half: Callable[[str], str]) -> str:
+    """The whole number nearest to a value that is not negative, given as a double ``estimate``.
 
-    ``estimate`` is that root as a double. It settles the rounding unless it lies next to a half; there the
-    squares of both sides are compared as integers.
+    The estimate settles the rounding unless it lies next to a half. There ``reaches_half`` gets twice that half, an
+    odd number, and tells by whole numbers whether the value reaches it. If those have too many digits, a value that
+    a double cannot tell from the half counts as the half.
     """
-    below = f"floor({estimate})"
-    past_half = f"{estimate} - {below} - 0.5D"
-    odd = f"2 * {below} + 1"
-    reaches_half = f"{_product(f'4L * ({numerator[0]})', *numerator[1:])} >= {_product(odd, odd, *denominator)}"
-    return f"({below} + int(coalesce(if(abs({past_half}) < 1e-6, {reaches_half}, NULL), {past_half} >= 0)))"
+    half = f"(rint({estimate} - 0.5D) + 0.5D)"
+    reaches = f"coalesce({rarely(reaches_half(f'2 * {half}'))}, {estimate} * (1 + 1e-15) >= {half})"
+    is_doubtful = f"abs({estimate} - {half}) < 1e-13 * {half}"
+    return f"if({is_doubtful}, {half} + if({reaches}, 0.5D, -0.5D), rint({estimate}))"
 
 
-def _product(*factors: str) -> str:
-    """Null where the product has more than 38 digits."""
-    return reduce(lambda left, right: f"try_multiply({left}, {right})", map(wide, factors))
+def nearest_root(estimate: str, numerator: Sequence[str], denominator: Sequence[str]) -> str:
+    """``nearest`` for the square root of a fraction, each side given as its whole factors."""
+    return nearest(estimate, lambda odd: f"{product('4', *numerator)} >= {product(odd, odd, *denominator)}")

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from finstress import rules
 from finstress.functions import exact
 from finstress.functions.formulas import one_of
+from finstress.functions.money import Money
 
 # A saturated component is worth this many steps. Six of the components are always a whole number of steps.
 FULL_STEPS = 60_000
@@ -22,9 +23,8 @@ _UNCAPPED_STEPS = {
     "impulse_spend": f"15 * {exact.to_basis('weekend_spend_share')}",
 }
 
-# The seventh saturates at 20% of spend. That share is never rounded, so it is carried as a fraction.
+# The seventh saturates at 20% of spend. That share is never rounded, so it can fall between two steps.
 EXPOSURE = "high_risk_exposure"
-_RISKY, _SPEND = exact.cents("high_risk_spend"), exact.cents("abs(monthly_spend)")
 
 
 def steps(component: str) -> str:
@@ -36,14 +36,15 @@ def steps(component: str) -> str:
 # ``least`` skips nulls, so missing data must become 0 before the cap or it would score as saturated.
 EXACT_COMPONENTS = {
     **{steps(name): f"least({FULL_STEPS}, coalesce({formula}, 0))" for name, formula in _UNCAPPED_STEPS.items()},
-    "_exposure_top": f"least({_SPEND}, coalesce(5 * {_RISKY} * bigint(signum(monthly_spend)), 0))",
-    "_exposure_bottom": f"greatest({_SPEND}, 1)",
+    "_exposure": "least(1, coalesce(5 * try_divide(high_risk_spend, monthly_spend), 0)) + 0D",
+    **Money.of("high_risk_spend").columns("_risky"),
+    **Money.of("monthly_spend").columns("_spend"),
 }
 
 
 def component_value(component: str) -> str:
     """A component as a double of at most 1. Reads ``EXACT_COMPONENTS``."""
-    return "_exposure_top / _exposure_bottom" if component == EXPOSURE else f"{steps(component)} / {FULL_STEPS}"
+    return "_exposure" if component == EXPOSURE else f"{steps(component)} / {FULL_STEPS}"
 
 
 def weighted_points(weights: Mapping[str, int | str]) -> str:
@@ -52,7 +53,7 @@ def weighted_points(weights: Mapping[str, int | str]) -> str:
     A weight is an integer or an integer expression; components that are not listed are left out.
     """
     half_steps = [
-        _exposure_half_steps(weight) if name == EXPOSURE else f"2L * {weight} * {steps(name)}"
+        _exposure_half_steps(weight) if name == EXPOSURE else f"2D * {weight} * {steps(name)}"
         for name, weight in weights.items()
     ]
     return exact.quotient(" + ".join(half_steps), str(2 * 100 * FULL_STEPS // exact.BASIS))
@@ -61,15 +62,19 @@ def weighted_points(weights: Mapping[str, int | str]) -> str:
 def _exposure_half_steps(weight: int | str) -> str:
     """Weighted exposure with any fraction of a step counted as half a step.
 
-    Rounding halves only fall on whole steps, so this keeps the sum on the same side of every one of them.
+    Rounding halves only fall on whole steps, so this keeps the sum on the same side of every one of them. Next to a
+    whole step, the cents tell on which side of it the exposure lies.
     """
-
-    def halves(top: str) -> str:
-        scaled = f"({top} * {weight} * {FULL_STEPS})"
-        return f"2 * ({scaled} div _exposure_bottom) + bigint(signum({scaled} % _exposure_bottom))"
-
-    fits_bigint = f"abs(double(_exposure_top) * {weight}) < 1e14"
-    return f"if({fits_bigint}, {halves('_exposure_top')}, {halves(exact.wide('_exposure_top'))})"
+    estimate = f"_exposure * {weight} * {FULL_STEPS}"
+    whole, risky, spend = f"rint({estimate})", Money.named("_risky"), Money.named("_spend")
+    is_plain = f"_exposure = 0 OR try_divide({risky.dollars}, {spend.dollars}) > 0.21"
+    capped = f"least({exact.product(risky.exact_cents, f'5 * signum({spend.dollars})')}, abs({spend.exact_cents}))"
+    sides = exact.product(capped, f"{FULL_STEPS}L * {weight}"), exact.product(f"abs({spend.exact_cents})", whole)
+    by_cents = exact.rarely(f"signum(try_subtract({sides[0]}, {sides[1]}))")
+    side = f"""CASE WHEN {is_plain} THEN 0
+                    WHEN abs({estimate} - {whole}) > 1e-13 * abs({whole}) THEN signum({estimate} - {whole})
+                    ELSE coalesce({by_cents}, 0) END"""
+    return f"2 * {whole} + {side}"
 
 
 def stress_band(score: str) -> str:

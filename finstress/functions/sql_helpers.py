@@ -26,16 +26,23 @@ def composite_stress_score(*components: str) -> str:
 def safe_ratio(numerator: str, denominator: str, decimals: int | str = 4) -> str:
     """A rounded quotient, halves away from zero; null for a null operand or a zero divisor.
 
-    Operands are read as the decimals they print as, so 1.005 is a half at two places although its double is
-    not. Those with too many digits for that are divided as doubles.
+    Operands of any size are read as the decimals they print as, so 1.005 is a half at two places although its
+    double is not.
     """
-    sides = f"double({numerator})", f"double({denominator})"
-    top, bottom = (f"try_cast({side} AS DECIMAL(26, 10))" for side in sides)
-    scale = f"pow(10, {decimals})"
-    estimate = f"try_divide({sides[0]}, {sides[1]}) * {scale}"
-    fits = f"{top} = {sides[0]} AND {bottom} = {sides[1]} AND {decimals} BETWEEN 0 AND 10 AND abs({estimate}) < 1e18"
-    nearest = exact.quotient(*(exact.wide(f"{side} * {10**10}BD") for side in (top, bottom)), exact.wide(scale))
-    return f"(if({fits}, {nearest}, round({estimate})) / {scale})"
+    plain, scale = f"try_divide(double({numerator}), double({denominator}))", f"pow(10, {decimals})"
+    (top, top_power), (bottom, bottom_power) = map(_digits_and_power, (numerator, denominator))
+    shift = f"'2' || repeat('0', {top_power} - {bottom_power} + {decimals} + 1)"
+    units = exact.nearest(
+        f"abs({plain}) * {scale}", lambda odd: f"{exact.product(top, shift)} >= {exact.product(bottom, odd, '10')}"
+    )
+    # Beyond 2^53 units a double has no digit left to round.
+    return f"if(abs({plain}) * {scale} >= {2**53}D, {plain}, signum({plain}) * {units} / {scale} + 0D)"
+
+
+def _digits_and_power(number: str) -> tuple[str, str]:
+    """The seventeen leading digits of a number's magnitude as text, and the power of ten of the first."""
+    printed = f"format_string('%.16e', abs(double({number})))"
+    return f"replace(left({printed}, 18), '.')", f"try_cast(substr({printed}, 20) AS INT)"
 
 
 def register_sql_helpers(spark: SparkSession) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from finstress.cluster.skew import look_up
 from finstress.functions.formulas import derive, named
-from finstress.operators.staging import IS_DEBIT, annotate, attach_users
+from finstress.operators.staging import AMOUNT, IS_DEBIT, annotate, attach_users
 
 UNUSUAL_DEVIATIONS = 3.0
 
@@ -24,8 +24,8 @@ _LEAST_DEVIATION = 0.1
 
 def _purchases(transactions: DataFrame) -> DataFrame:
     """Debits with a positive amount. Wrapping the category lets the null category take part in joins."""
-    debits = annotate(transactions.where(IS_DEBIT)).where("cents > 0")
-    return derive(debits, size="ln(cents / 100)", category_key="struct(category)")
+    debits = annotate(transactions.where(IS_DEBIT)).where(f"{AMOUNT.dollars} > 0")
+    return derive(debits, size=f"ln({AMOUNT.dollars})", category_key="struct(category)")
 
 
 def learn_habits(transactions: DataFrame, users: DataFrame) -> DataFrame:

@@ -8,9 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from finstress.functions import exact
 from finstress.functions.formulas import derive, named
-from finstress.operators.staging import IS_CREDIT, IS_DEBIT, IS_HIGH_RISK, IS_PAYDAY_LOAN, annotate, attach_users
+from finstress.functions.money import Money
+from finstress.operators.staging import (
+    AMOUNT,
+    HAS_AMOUNT,
+    IS_CREDIT,
+    IS_DEBIT,
+    IS_HIGH_RISK,
+    IS_PAYDAY_LOAN,
+    annotate,
+    attach_users,
+)
 
 USER_MONTH = ("user_id", "txn_month")
 
@@ -26,12 +35,17 @@ _MONEY = {
     "atm_spend": "category = 'atm_cash'",
 }
 _COUNTS = {"income_events": IS_CREDIT, "payday_loan_count": IS_PAYDAY_LOAN, "txn_count": "true"}
+EXACT_PARTS = tuple(column for name in _MONEY for column in Money.named(name))
 
 # What one transaction adds to its month. Amounts are counted too, so that a total whose last amount is taken
 # back can become null again. Spark prunes those counts wherever totals are not stored.
 _TERMS = {
-    **{f"{name}_cents": f"if({rule}, cents, NULL)" for name, rule in _MONEY.items()},
-    **{f"{name}_amounts": f"if({rule} AND cents IS NOT NULL, 1, 0)" for name, rule in _MONEY.items()},
+    **{
+        column: term
+        for name, rule in _MONEY.items()
+        for column, term in AMOUNT.each(f"if({rule}, {{}}, NULL)").columns(name).items()
+    },
+    **{f"{name}_amounts": f"if({rule} AND {HAS_AMOUNT}, 1, 0)" for name, rule in _MONEY.items()},
     **{name: f"if({rule}, 1, 0)" for name, rule in _COUNTS.items()},
 }
 
@@ -49,8 +63,13 @@ CASHFLOW_COLUMNS = (
 )
 
 
-def monthly_cashflow(transactions: DataFrame, users: DataFrame, **extra_aggregates: str) -> DataFrame:
-    """One row per known user and month with transactions; undated ones form a month of their own, null.
+def monthly_cashflow(transactions: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per known user and month with transactions; undated ones form a month of their own, null."""
+    return exact_cashflow(transactions, users).drop(*EXACT_PARTS)
+
+
+def exact_cashflow(transactions: DataFrame, users: DataFrame, **extra_aggregates: str) -> DataFrame:
+    """Monthly cash flow with the ``EXACT_PARTS`` of its totals, for scoring.
 
     Extra aggregates over the annotated transactions ride along in the same scan and through scoring.
     """
@@ -58,7 +77,7 @@ def monthly_cashflow(transactions: DataFrame, users: DataFrame, **extra_aggregat
 
 
 def monthly_totals(transactions: DataFrame, **extra_aggregates: str) -> DataFrame:
-    """Integer totals per user id and month, known user or not. Works on a stream as well."""
+    """Exact totals per user id and month, known user or not. Works on a stream as well."""
     sums = {name: f"sum({term})" for name, term in _TERMS.items()}
     owned = annotate(transactions).where("user_id IS NOT NULL")
     return owned.groupBy(*USER_MONTH).agg(*named(**sums, **extra_aggregates))
@@ -68,7 +87,7 @@ def adjust_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> Da
     """Monthly totals after some transactions are added and others taken back. Emptied months disappear."""
     reversals = derive(monthly_totals(removed), **{name: f"-{name}" for name in _TERMS})
     sums = {name: f"sum({name})" for name in _TERMS}
-    sums |= {f"{name}_cents": f"if(sum({name}_amounts) > 0, sum({name}_cents), NULL)" for name in _MONEY}
+    sums |= {part: f"if(sum({name}_amounts) > 0, sum({part}), NULL)" for name in _MONEY for part in Money.named(name)}
     return (
         totals.unionByName(monthly_totals(added))
         .unionByName(reversals)
@@ -79,6 +98,6 @@ def adjust_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> Da
 
 
 def cashflow_from_totals(totals: DataFrame, users: DataFrame, *extra_columns: str) -> DataFrame:
-    """Monthly totals of known users, in dollars."""
-    money = {name: exact.dollars(f"{name}_cents") for name in _MONEY}
-    return attach_users(derive(totals, **money), users, "cohort", "state").select(*CASHFLOW_COLUMNS, *extra_columns)
+    """Monthly totals of known users, in dollars and as ``EXACT_PARTS``."""
+    in_dollars = derive(totals, **{name: Money.named(name).dollars for name in _MONEY})
+    return attach_users(in_dollars, users, "cohort", "state").select(*CASHFLOW_COLUMNS, *extra_columns, *EXACT_PARTS)

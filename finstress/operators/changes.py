@@ -8,18 +8,18 @@ from finstress.functions import scoring
 from finstress.functions.formulas import derive, named
 from finstress.operators.cashflow import USER_MONTH
 
+_WAS_AT_RISK, _IS_AT_RISK = (f"coalesce({scoring.at_risk(band)}, false)" for band in ("old_band", "new_band"))
+_ALERT_TYPE = f"""CASE WHEN {_IS_AT_RISK} AND NOT {_WAS_AT_RISK} THEN 'entered'
+                       WHEN {_WAS_AT_RISK} AND NOT {_IS_AT_RISK} THEN 'cleared'
+                       WHEN old_band = 'HIGH' AND new_band = 'CRITICAL' THEN 'escalated' END"""
+_ALERT_COLUMNS = ("alert_type", "old_band", "new_band", "old_score", "new_score")
+
 
 def restatements(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
     """Dated user-months whose rounded score was ``added``, ``removed`` or ``changed``."""
-    old, new = (
-        scores.where("txn_month IS NOT NULL").select(
-            *USER_MONTH, *named(**{f"{side}_score": "behavioral_stress_score", f"{side}_band": "stress_band"})
-        )
-        for side, scores in (("old", old_scores), ("new", new_scores))
-    )
     change_type = "CASE WHEN old_score IS NULL THEN 'added' WHEN new_score IS NULL THEN 'removed' ELSE 'changed' END"
     return (
-        old.join(new, list(USER_MONTH), "full")
+        _side_by_side(old_scores, new_scores)
         .where("old_score IS DISTINCT FROM new_score")
         .select(*USER_MONTH, *named(change_type=change_type), "old_score", "new_score", "old_band", "new_band")
     )
@@ -31,12 +31,23 @@ def band_changes(old_profiles: DataFrame, new_profiles: DataFrame) -> DataFrame:
     new = new_profiles.select(
         "user_id", *named(new_band="current_stress_band", new_score="current_stress_score"), "intervention_priority"
     )
-    was_at_risk, is_at_risk = (f"coalesce({scoring.at_risk(band)}, false)" for band in ("old_band", "new_band"))
-    alert_type = f"""CASE WHEN {is_at_risk} AND NOT {was_at_risk} THEN 'entered'
-                          WHEN {was_at_risk} AND NOT {is_at_risk} THEN 'cleared'
-                          WHEN old_band = 'HIGH' AND new_band = 'CRITICAL' THEN 'escalated' END"""
-    return (
-        derive(old.join(new, "user_id", "full"), alert_type=alert_type)
-        .where("alert_type IS NOT NULL")
-        .select("user_id", "alert_type", "old_band", "new_band", "old_score", "new_score", "intervention_priority")
+    return _alerts(old.join(new, "user_id", "full")).select("user_id", *_ALERT_COLUMNS, "intervention_priority")
+
+
+def band_crossings(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
+    """As ``band_changes`` for each dated user-month on its own; a month that has no score yet is not at risk."""
+    return _alerts(_side_by_side(old_scores, new_scores)).select(*USER_MONTH, *_ALERT_COLUMNS)
+
+
+def _alerts(compared: DataFrame) -> DataFrame:
+    return derive(compared, alert_type=_ALERT_TYPE).where("alert_type IS NOT NULL")
+
+
+def _side_by_side(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
+    old, new = (
+        scores.where("txn_month IS NOT NULL").select(
+            *USER_MONTH, *named(**{f"{side}_score": "behavioral_stress_score", f"{side}_band": "stress_band"})
+        )
+        for side, scores in (("old", old_scores), ("new", new_scores))
     )
+    return old.join(new, list(USER_MONTH), "full")

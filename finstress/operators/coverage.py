@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finstress.cluster.scratch import checkpoint
-from finstress.functions import exact
+from finstress.cluster.scratch import Scratch, checkpoint
+from finstress.cluster.skew import look_up
 from finstress.functions.formulas import derive, months_apart, named
-from finstress.operators.staging import IS_CREDIT, IS_DATED, IS_DEBIT, annotate
+from finstress.functions.money import Money
+from finstress.operators.staging import AMOUNT, HAS_AMOUNT, IS_CREDIT, IS_DATED, IS_DEBIT, annotate
 
 _OUTCOME_IF_STAGED = f"""
     CASE WHEN NOT coalesce({IS_CREDIT} OR {IS_DEBIT}, false) THEN 'unknown_type'
-         WHEN cents IS NULL THEN 'no_amount'
+         WHEN NOT {HAS_AMOUNT} THEN 'no_amount'
          WHEN {IS_CREDIT} THEN 'income'
          ELSE 'spend' END"""
 
@@ -22,27 +23,29 @@ def staging_reconciliation(transactions: DataFrame, users: DataFrame) -> DataFra
     per_user = (
         derive(annotate(transactions), outcome=_OUTCOME_IF_STAGED)
         .groupBy("user_id", "txn_month", "outcome")
-        .agg(*named(txn_count="count(*)", cents="sum(cents)"))
+        .agg(*named(txn_count="count(*)", **AMOUNT.total.columns("amount")))
         .join(users.select("user_id", *named(is_known="true")), "user_id", "left")
     )
     outcome = "CASE WHEN user_id IS NULL THEN 'no_user_id' WHEN is_known THEN outcome ELSE 'unknown_user' END"
     return (
         derive(per_user, outcome=outcome)
         .groupBy("txn_month", "outcome")
-        .agg(*named(txn_count="sum(txn_count)", total_amount=exact.dollars("sum(cents)")))
+        .agg(*named(txn_count="sum(txn_count)", total_amount=AMOUNT.total.dollars))
     )
 
 
 def double_charges(transactions: DataFrame) -> DataFrame:
     """Sets of dated transactions that are equal in all but their id, and what the extra copies add up to.
 
-    Scoring counts every copy, so one payday loan that was charged twice saturates that component.
+    Scoring counts every copy, so one payday loan that was charged twice saturates that component. Only hashes are
+    counted over the whole table; the few rows whose hash repeats are then compared in full.
     """
     content = [name for name in transactions.columns if name != "transaction_id"]
-    # A minimum of text makes Spark aggregate by sorting; with a hash in front, the sort rarely compares whole rows.
-    alike = transactions.where(IS_DATED).groupBy(F.xxhash64(*content), *content)
-    sets = alike.agg(*named(first_id="min(transaction_id)", copies="count(*)"))
-    excess = exact.dollars(f"{exact.amount_in_cents('amount')} * (copies - 1)")
+    hashed = transactions.where(IS_DATED).withColumn("_hash", F.xxhash64(*content))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    suspects = look_up(hashed, Scratch(transactions.sparkSession, "double-charges").keep(repeated), ["_hash"])
+    sets = suspects.groupBy("_hash", *content).agg(*named(first_id="min(transaction_id)", copies="count(*)"))
+    excess = Money.of("amount").each("{} * (copies - 1)").dollars
     return sets.where("copies > 1").select("first_id", *content, "copies", *named(excess_amount=excess))
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finstress.cluster.membership import without_keys
 from finstress.cluster.ranking import top_rows_per_group
-from finstress.functions.formulas import derive
+from finstress.functions.formulas import derive, named, project
 
 # A later posting wins; the message number settles a tie. Rows from the stored history have neither.
 VERSION_COLUMNS = ("posted_at", "message_id")
@@ -50,5 +51,55 @@ def replaced(revised: DataFrame) -> DataFrame:
 
 def apply_feed(history: DataFrame, messages: DataFrame, key: str) -> DataFrame:
     """A table as it stands after a whole feed, without storing anything."""
-    untouched = without_keys(history, keys_of(messages, key))
+    untouched = history.join(keys_of(messages, key), key, "left_anti")
     return untouched.unionByName(latest_versions(messages, key).select(*history.columns))
+
+
+def versions_by_time(versions: DataFrame, key: str) -> DataFrame:
+    """One version per key and posting time: that of the last message."""
+    keyed = versions.where(F.col(key).isNotNull())
+    return top_rows_per_group(keyed, [key, "posted_at"], [F.desc("message_id")], 1, "_place").drop("_place")
+
+
+def periods_of_validity(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The versions that change a tracked column, numbered per key, with ``valid_from`` and the exclusive ``valid_to``.
+
+    A stored row has no posting time and comes first. So that a flooded key is not sorted in one task, its versions
+    are compared hour by hour, and only one summary per hour goes through a window over the whole key.
+    """
+    hour = [key, "_hour"]
+    rows = derive(
+        versions,
+        _hour="struct(date(posted_at) AS day, hour(posted_at) AS hour)",
+        _values=f"struct({', '.join(tracked)})",
+    )
+    in_hour = f"PARTITION BY {key}, _hour ORDER BY posted_at"
+    by_hour = f"PARTITION BY {key} ORDER BY _hour"
+    rows = derive(rows, _before=f"lag(_values) OVER ({in_hour})")
+    hours = rows.groupBy(*hour).agg(
+        *named(
+            _first="min(struct(posted_at, _values))",
+            _last="max(struct(posted_at, _values))",
+            _changes="count_if(_before <> _values)",
+            _first_change="min(if(_before <> _values, posted_at, NULL))",
+        )
+    )
+    hours = derive(hours, _opens=f"NOT lag(_last._values) OVER ({by_hour}) <=> _first._values")
+    hours = derive(
+        hours, _changes="_changes + int(_opens)", _first_change="if(_opens, _first.posted_at, _first_change)"
+    )
+    hours = project(
+        hours,
+        *hour,
+        "_opens",
+        _earlier=f"sum(_changes) OVER ({by_hour}) - _changes",
+        _next=f"min(_first_change) OVER ({by_hour} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+    )
+    return project(
+        rows.join(hours, hour).where("coalesce(_before <> _values, _opens)"),
+        key,
+        version_number=f"int(_earlier + row_number() OVER ({in_hour}))",
+        **{name: name for name in tracked},
+        valid_from="posted_at",
+        valid_to=f"coalesce(lead(posted_at) OVER ({in_hour}), _next)",
+    )

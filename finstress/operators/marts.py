@@ -27,7 +27,7 @@ _FROM_LATEST_MONTH = (
 # All that the three marts read of the scores.
 SCORE_INPUTS = ("user_id", *COHORT_MONTH, "state", "behavioral_stress_score", "stress_band", *_FROM_LATEST_MONTH)
 
-# Integer summaries of a set of score rows. They add up, so sets can be merged or taken apart without the rows.
+# Whole-number summaries of a set of score rows. They add up, so sets can be merged or taken apart without the rows.
 _TALLIES = {
     "user_months": "count(*)",
     "ratio_points": f"sum({exact.to_basis('spend_to_income_ratio')})",
@@ -37,7 +37,9 @@ _TALLIES = {
     "payday_months": "count_if(payday_loan_count > 0)",
     "payday_loans": "sum(payday_loan_count)",
 }
-_HISTOGRAM_KEY = (*COHORT_MONTH, "points", "stress_band")
+# A vast ratio would swallow the others in a tally and could not be taken out again, so it is tallied on its own.
+_OUTLIERS = {f"vast_{name}": f"if(abs({name}) >= 1e8, {name}, NULL)" for name in ("spend_to_income_ratio", "income_cv")}
+_HISTOGRAM_KEY = (*COHORT_MONTH, "points", "stress_band", *_OUTLIERS)
 
 
 def score_histogram(scores: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def score_histogram(scores: DataFrame) -> DataFrame:
     Scores have four decimals, so a cohort-month of a billion users shrinks to about ten thousand rows before
     the shuffle, and its percentiles can still be read off exactly.
     """
-    return derive(scores, points=SCORE_POINTS).groupBy(*_HISTOGRAM_KEY).agg(*named(**_TALLIES))
+    return derive(scores, points=SCORE_POINTS, **_OUTLIERS).groupBy(*_HISTOGRAM_KEY).agg(*named(**_TALLIES))
 
 
 def adjust_histogram(histogram: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
@@ -69,16 +71,21 @@ def cohort_health(scores: DataFrame) -> DataFrame:
 def cohort_health_from_histogram(histogram: DataFrame) -> DataFrame:
     """Cohort health without going back to the score rows."""
     from_lowest = "PARTITION BY cohort, txn_month ORDER BY points ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    whole_cell = f"OVER ({from_lowest} UNBOUNDED FOLLOWING)"
     placed = derive(
         histogram,
         _through=f"sum(user_months) OVER ({from_lowest} CURRENT ROW)",
-        _size=f"sum(user_months) OVER ({from_lowest} UNBOUNDED FOLLOWING)",
+        _size=f"sum(user_months) {whole_cell}",
+        _sum=f"sum(points * user_months) {whole_cell}",
+        _reach=f"1 + max(abs(points)) {whole_cell}",
     )
+    square = exact.product("points", "points", "user_months")
     cells = placed.groupBy(*COHORT_MONTH).agg(
         *named(
             active_users="sum(user_months)",
             _total="sum(points * user_months)",
-            _squares=f"sum({exact.wide('points')} * points * user_months)",
+            _squares=f"if(count({square}) = count(*), try_sum({square}), NULL)",
+            _scatter="max(_reach) * sqrt(sum(user_months * pow((points - _sum / _size) / _reach, 2)))",
             stress_p50=_percentile(50),
             stress_p90=_percentile(90),
             **{name: _months_in(f"stress_band = '{band}'") for band, name in BAND_COUNTS.items()},
@@ -91,21 +98,20 @@ def cohort_health_from_histogram(histogram: DataFrame) -> DataFrame:
     by_month = "OVER (PARTITION BY cohort ORDER BY txn_month NULLS LAST)"
     cells = derive(
         cells,
-        _spread=f"_squares * active_users - {exact.wide('_total')} * _total",
+        _deviation="try_divide(_scatter, sqrt(active_users - 1))",
         _months=f"least(3, row_number() {by_month})",
-        **{f"_total_{back}": exact.wide(f"lag(_total, {back}, 0) {by_month}") for back in (1, 2)},
-        **{f"_users_{back}": exact.wide(f"lag(active_users, {back}, 1) {by_month}") for back in (1, 2)},
-    )
-    deviation = exact.nearest_root(
-        "sqrt(try_divide(double(_spread), double(active_users) * (active_users - 1)))",
-        numerator=["_spread"],
-        denominator=["active_users", "active_users - 1"],
-    )
-    # The unrounded means of three months, brought to one denominator.
-    rolling_mean = exact.mean(
-        "_users_1 * _users_2 * _total + (_total_1 * _users_2 + _total_2 * _users_1) * active_users",
-        "_users_1 * _users_2 * active_users * _months",
+        **{f"_total_{back}": f"lag(_total, {back}, 0) {by_month}" for back in range(3)},
+        **{f"_users_{back}": f"lag(active_users, {back}, 1) {by_month}" for back in range(3)},
     )
+    spread = f"try_subtract({exact.product('_squares', 'active_users')}, {exact.product('_total', '_total')})"
+    deviation = exact.nearest_root("_deviation", [spread], ["active_users", "active_users - 1"])
+    # The unrounded means of three months, and their sum brought to one denominator.
+    sizes = ["_users_0", "_users_1", "_users_2"]
+    terms = [exact.product(f"_total_{back}", sizes[back - 1], sizes[back - 2]) for back in range(3)]
+    top = exact.product("2", "abs(try_add(try_add({}, {}), {}))".format(*terms))
+    cells = derive(cells, _rolling="(_total_0 / _users_0 + _total_1 / _users_1 + _total_2 / _users_2) / _months")
+    rolling_points = exact.nearest("abs(_rolling)", lambda odd: f"{top} >= {exact.product(odd, '_months', *sizes)}")
+    rolling_mean = exact.from_basis(f"signum(_rolling) * {rolling_points}")
     return cells.select(
         *COHORT_MONTH,
         "active_users",

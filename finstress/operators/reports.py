@@ -12,7 +12,7 @@ from finstress.operators.marts import BAND_COUNTS, COHORT_MONTH
 from finstress.operators.staging import attach_users
 
 # Components that the radar chart shows but the stacked signal chart leaves out.
-_NOT_STACKED = ("spend_pressure", "income_shock")
+NOT_STACKED = ("spend_pressure", "income_shock")
 
 
 def ordered_report(report: DataFrame, *keys: str) -> DataFrame:
@@ -38,24 +38,24 @@ def cohort_trend(scores: DataFrame) -> DataFrame:
 
 def cohort_components(scores: DataFrame) -> DataFrame:
     """The mean of each unweighted component per cohort, to three decimals."""
-    means = {name: f"{_mean_in_thousandths(name)} / 1000D" for name in rules.COMPONENTS}
+    means = {name: f"{_mean_in_thousandths(name)} / 1000D + 0D" for name in rules.COMPONENTS}
     return ordered_report(derive(scores, **scoring.EXACT_COMPONENTS).groupBy("cohort").agg(*named(**means)), "cohort")
 
 
 def _mean_in_thousandths(component: str) -> str:
     if component != scoring.EXPOSURE:
         return exact.quotient(f"sum({scoring.steps(component)})", f"count(*) * {scoring.FULL_STEPS // 1000}")
-    # Exposures share no denominator, so they are summed to 15 decimals. Moving the mean one such unit away
-    # from zero outweighs what was lost, and a mean that is exactly on a half cannot fall short of it.
-    total = f"sum(CAST(score_{component} AS DECIMAL(38, 15)))"
-    units = exact.wide(f"{total} * {10**15}BD")
-    return exact.quotient(f"{units} + bigint(signum({total})) * count(*)", f"count(*) * {10**12}BD")
+    # Exposures share no denominator, so their fractions are summed as decimals, which no row order changes. What
+    # is left of their error as doubles is too small to take a mean that is exactly on a half away from it.
+    whole = f"rint(score_{component})"
+    mean = f"((sum({whole}) + double(sum(CAST(score_{component} - {whole} AS DECIMAL(20, 19))))) / count(*))"
+    return f"signum({mean}) * {exact.nearest(f'abs({mean}) * 1000', lambda odd: 'true')}"
 
 
 def component_breakdown(components: DataFrame) -> DataFrame:
     """Cohort component means in long form, for the radar and stacked charts."""
     long_form = components.unpivot("cohort", list(rules.COMPONENTS), "component", "component_value")
-    return derive(long_form, in_stacked_chart=f"NOT {one_of('component', _NOT_STACKED)}")
+    return derive(long_form, in_stacked_chart=f"NOT {one_of('component', NOT_STACKED)}")
 
 
 def cohort_latest(health: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from finstress import rules
 from finstress.functions import exact, scoring
 from finstress.functions.formulas import derive, project
-from finstress.operators.cashflow import monthly_cashflow
+from finstress.operators.cashflow import exact_cashflow
 from finstress.operators.signals import BY_MONTH, income_signals
 
 SCORE_POINTS = exact.to_basis("behavioral_stress_score")
@@ -55,7 +55,7 @@ def score_cashflow(cashflow: DataFrame) -> DataFrame:
 
 def score_transactions(transactions: DataFrame, users: DataFrame, **extra_aggregates: str) -> DataFrame:
     """Scores straight from the two source tables, with any extra monthly aggregates beside them."""
-    return score_cashflow(monthly_cashflow(transactions, users, **extra_aggregates))
+    return score_cashflow(exact_cashflow(transactions, users, **extra_aggregates))
 
 
 def latest_user_month(scores: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -10,77 +11,94 @@ from pyspark.sql import DataFrame
 from finstress import rules
 from finstress.functions import exact
 from finstress.functions.formulas import derive, project
+from finstress.functions.money import Money, ratio
 
 # A user has at most one row per calendar month, so these windows stay small whatever the account's size.
 BY_MONTH = "PARTITION BY user_id ORDER BY txn_month NULLS LAST"
 SO_FAR = f"OVER ({BY_MONTH} ROWS UNBOUNDED PRECEDING)"
 
+_TOTALS = ("monthly_income", "monthly_spend", "high_risk_spend", "weekend_spend", "atm_spend")
+_RATIOS = {
+    "spend_to_income_ratio": ("monthly_spend", "monthly_income"),
+    "weekend_spend_share": ("weekend_spend", "monthly_spend"),
+    "atm_cash_ratio": ("atm_spend", "monthly_spend"),
+}
+
 
 def income_signals(cashflow: DataFrame) -> DataFrame:
-    """Add the signals to monthly cash flow. Frames span three active months; missing months are jumped."""
-    # Cents of this month (0) and of the months before it.
-    income = [f"_income_{back}" for back in range(4)]
-    spend = [f"_spend_{back}" for back in range(3)]
-    recent, previous = income[:3], income[1:]
-
-    rows = derive(cashflow, _income_0=exact.cents("monthly_income"), _spend_0=exact.cents("monthly_spend"))
-    # The ratios come before the window, so that no generated method outgrows what the JVM will compile.
-    rows = derive(
-        rows,
-        _spend_ratio=exact.ratio("_spend_0", "_income_0"),
-        _weekend_share=exact.ratio(exact.cents("weekend_spend"), "_spend_0"),
-        _atm_share=exact.ratio(exact.cents("atm_spend"), "_spend_0"),
-    )
-    rows = derive(rows, **_looking_back(income), **_looking_back(spend))
-    rows = derive(rows, _total=_total(recent), _months=_present(recent), _deviation=_deviation(recent))
-    rows = derive(rows, _cv_estimate=f"try_divide(_deviation * _months * {exact.BASIS}, abs(_total))")
+    """Add the signals to monthly cash flow. Frames span three active months; missing months are jumped.
+
+    Where the cash flow still has the exact parts of its totals, the signals are computed from those.
+    """
+    parts = {column: formula for name in _TOTALS for column, formula in Money.of(name).columns(name).items()}
+    rows = derive(cashflow, **{column: formula for column, formula in parts.items() if column not in cashflow.columns})
+    rows = derive(rows, **{f"_{name}": f"try_divide({top}, {bottom})" for name, (top, bottom) in _RATIOS.items()})
+    rows = derive(rows, **{f"_{name}": ratio(*map(Money.named, sides), f"_{name}") for name, sides in _RATIOS.items()})
+
+    # Totals of this month (0) and of the months before it.
+    income, earlier_income = _looking_back("monthly_income", 3)
+    spend, earlier_spend = _looking_back("monthly_spend", 2)
+    recent, previous, total = income[:3], income[1:], Money.named("_total")
+    rows = derive(rows, **earlier_income, **earlier_spend)
+    rows = derive(rows, **_total(recent).columns("_total"), _months=_present(recent), _deviation=_deviation(recent))
+    rows = derive(rows, _cv_estimate=f"try_divide(_deviation, abs({total.dollars})) * _months * {exact.BASIS}")
     cv_points = exact.nearest_root(
         "_cv_estimate",
         numerator=[f"_months * {exact.BASIS**2}", _exact_spread(recent)],
-        denominator=["(_months - 1) * _total", "_total"],
+        denominator=["_months - 1", total.exact_cents, total.exact_cents],
     )
     return project(
         rows,
-        *cashflow.columns,
-        income_stddev_3m=exact.dollars("_deviation"),
-        income_avg_3m="try_divide(_total, 100 * _months)",
-        spend_stddev_3m=exact.dollars(_deviation(spend)),
-        income_mom_delta=exact.dollars("_income_0 - _income_1"),
-        spend_mom_delta=exact.dollars("_spend_0 - _spend_1"),
-        income_2m_ago=exact.dollars("_income_2"),
-        spend_to_income_ratio="_spend_ratio",
-        income_cv=exact.from_basis(f"if(_total < 0, -1, 1) * {cv_points}"),
+        *(name for name in cashflow.columns if name not in parts),
+        income_stddev_3m="_deviation",
+        income_avg_3m=f"try_divide({total.dollars}, _months)",
+        spend_stddev_3m=_deviation(spend),
+        income_mom_delta=income[0].minus(income[1]).dollars,
+        spend_mom_delta=spend[0].minus(spend[1]).dollars,
+        income_2m_ago=income[2].dollars,
+        spend_to_income_ratio="_spend_to_income_ratio",
+        income_cv=exact.from_basis(f"signum({total.dollars}) * {cv_points}"),
         income_drop_flag=f"if({_dropped(recent)}, 1, 0)",
         consecutive_low_income=f"if({_dropped(recent)} AND {_dropped(previous)}, 1, 0)",
-        weekend_spend_share="_weekend_share",
-        atm_cash_ratio="_atm_share",
+        weekend_spend_share="_weekend_spend_share",
+        atm_cash_ratio="_atm_cash_ratio",
     )
 
 
-def _looking_back(names: Sequence[str]) -> dict[str, str]:
-    return {name: f"lag({names[0]}, {back}) OVER ({BY_MONTH})" for back, name in enumerate(names) if back}
+def _looking_back(name: str, months: int) -> tuple[list[Money], dict[str, str]]:
+    """A total now and in each earlier month, and the window formulas that provide the earlier ones."""
+    totals, formulas = [Money.named(name)], {}
+    for back in range(1, months + 1):
+        totals.append(Money.named(f"_{name}_{back}"))
+        formulas |= totals[0].each(f"lag({{}}, {back}) OVER ({BY_MONTH})").columns(f"_{name}_{back}")
+    return totals, formulas
+
+
+def _total(values: Sequence[Money]) -> Money:
+    return reduce(Money.plus, (value.each("coalesce({}, 0)") for value in values))
 
 
-def _total(values: Sequence[str]) -> str:
-    return "(" + " + ".join(f"coalesce({value}, 0)" for value in values) + ")"
+def _present(values: Sequence[Money]) -> str:
+    return "(" + " + ".join(f"int({value.cents} IS NOT NULL)" for value in values) + ")"
 
 
-def _present(values: Sequence[str]) -> str:
-    return "(" + " + ".join(f"int({value} IS NOT NULL)" for value in values) + ")"
+def _gaps(values: Sequence[Money]) -> list[Money]:
+    return [a.minus(b).each("coalesce({}, 0)") for a, b in combinations(values, 2)]
 
 
-def _deviation(values: Sequence[str]) -> str:
+def _deviation(values: Sequence[Money]) -> str:
     """Sample standard deviation from the differences between values, which is exactly 0 for equal ones."""
-    spread = " + ".join(f"coalesce(pow({a} - {b}, 2), 0)" for a, b in combinations(values, 2))
-    return f"sqrt(try_divide({spread}, {_present(values)} * ({_present(values)} - 1)))"
+    length = reduce(lambda left, right: f"hypot({left}, {right})", (gap.dollars for gap in _gaps(values)))
+    return f"try_divide({length}, sqrt({_present(values)} * ({_present(values)} - 1)))"
 
 
-def _exact_spread(values: Sequence[str]) -> str:
-    gaps = [exact.wide(f"coalesce({a} - {b}, 0)") for a, b in combinations(values, 2)]
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+def _exact_spread(values: Sequence[Money]) -> str:
+    squares = (exact.product(gap.exact_cents, gap.exact_cents) for gap in _gaps(values))
+    return reduce(lambda left, right: f"try_add({left}, {right})", squares)
 
 
-def _dropped(incomes: Sequence[str]) -> str:
+def _dropped(incomes: Sequence[Money]) -> str:
     """Whether the first income is below the set share of the mean of all of them, itself included."""
     share = rules.INCOME_DROP_SHARE
-    return f"{incomes[0]} * {_present(incomes)} * {share.denominator} < {_total(incomes)} * {share.numerator}"
+    own = incomes[0].each(f"{{}} * {_present(incomes)} * {share.denominator}")
+    return f"{own.minus(_total(incomes).each(f'{{}} * {share.numerator}')).dollars} < 0"

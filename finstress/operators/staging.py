@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from finstress import rules
 from finstress.cluster.skew import look_up
-from finstress.functions import exact
 from finstress.functions.formulas import derive, one_of
+from finstress.functions.money import Money
 
 IS_CREDIT = "transaction_type = 'credit'"
 IS_DEBIT = "transaction_type = 'debit'"
@@ -17,6 +17,10 @@ IS_HIGH_RISK = "is_high_risk = 1"
 IS_PAYDAY_LOAN = "category = 'payday_loan'"
 IS_DATED = "transaction_date IS NOT NULL"
 
+# The exact amount of an annotated transaction.
+AMOUNT = Money.named("amount")
+HAS_AMOUNT = f"{AMOUNT.cents} IS NOT NULL"
+
 STAGED_COLUMNS = (
     "transaction_id",
     "user_id",
@@ -41,7 +45,7 @@ USER_ATTRIBUTES = ("cohort", "state", "age", "declared_income")
 
 
 def annotate(transactions: DataFrame) -> DataFrame:
-    """Add what can be told from a transaction alone: calendar keys, flags and the amount in cents.
+    """Add what can be told from a transaction alone: calendar keys, flags and its exact ``AMOUNT``.
 
     Weeks start on Monday, and weekdays run from 0 for Sunday to 6 for Saturday.
     """
@@ -52,7 +56,7 @@ def annotate(transactions: DataFrame) -> DataFrame:
         day_of_week="dayofweek(transaction_date) - 1L",
         is_income=f"if({IS_CREDIT}, 1, 0)",
         is_high_risk=f"if({one_of('category', rules.HIGH_RISK_CATEGORIES)}, 1, 0)",
-        cents=exact.amount_in_cents("amount"),
+        **Money.of("amount").columns("amount"),
     )
 
 

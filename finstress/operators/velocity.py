@@ -7,17 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from finstress.cluster.skew import BLOCK_ROWS, look_up
-from finstress.functions import exact
 from finstress.functions.formulas import derive, named, project
+from finstress.functions.money import Money
 from finstress.operators.history_blocks import IN_BLOCK_ORDER, split_histories
-from finstress.operators.staging import IS_CREDIT, IS_DATED, IS_DEBIT, annotate, attach_users
+from finstress.operators.staging import AMOUNT, IS_CREDIT, IS_DATED, IS_DEBIT, annotate, attach_users
 from finstress.rules import LONG_FRAME, SHORT_FRAME
 
-# What one transaction adds to each trailing total, in cents.
+# What one transaction adds to each trailing total.
 VELOCITY_TERMS = {
-    "debit": f"if({IS_DEBIT}, cents, 0)",
-    "credit": f"if({IS_CREDIT}, cents, 0)",
-    "risky": "is_high_risk * cents",
+    **AMOUNT.each(f"if({IS_DEBIT}, {{}}, 0)").columns("debit"),
+    **AMOUNT.each(f"if({IS_CREDIT}, {{}}, 0)").columns("credit"),
+    **AMOUNT.each("is_high_risk * {}").columns("risky"),
 }
 VELOCITY_MEASURES = (
     "rolling_7d_spend",
@@ -44,18 +44,24 @@ def spend_velocity(transactions: DataFrame, users: DataFrame, block_rows: int =
 def with_row_frames(rows: DataFrame, ordering: str) -> DataFrame:
     """Add the six measures to rows that carry ``VELOCITY_TERMS``, given a window's partition and order.
 
-    Spark adds up a sliding frame anew for every row, so each total is the difference of two running sums instead.
+    Spark adds up a sliding frame anew for every row, so the cents of a total are the difference of two running sums
+    instead. Its bulk does slide, because a vast amount would blur a running sum for good.
     """
     so_far = f"OVER ({ordering} ROWS UNBOUNDED PRECEDING)"
-    sums = {f"_sum_{term}": f"sum(coalesce({term}, 0)) {so_far}" for term in VELOCITY_TERMS}
-    counts = {f"_count_{term}": f"count({term}) {so_far}" for term in VELOCITY_TERMS}
+    terms = [Money.named(term).cents for term in ("debit", "credit", "risky")]
+    sums = {f"_sum_{term}": f"sum(coalesce({term}, 0)) {so_far}" for term in terms}
+    counts = {f"_count_{term}": f"count({term}) {so_far}" for term in terms}
 
-    def total(term: str, length: int, skip: int = 0) -> str:
+    def total(term: str, length: int, skip: int = 0) -> Money:
         def growth(column: str) -> str:
             end = f"lag({column}, {skip}, 0) OVER ({ordering})" if skip else column
             return f"{end} - lag({column}, {skip + length}, 0) OVER ({ordering})"
 
-        return f"if({growth(f'_count_{term}')} > 0, {growth(f'_sum_{term}')}, NULL)"
+        cents, bulk = Money.named(term)
+        return Money(
+            f"if({growth(f'_count_{cents}')} > 0, {growth(f'_sum_{cents}')}, NULL)",
+            f"sum({bulk}) OVER ({ordering} ROWS BETWEEN {skip + length - 1} PRECEDING AND {skip} PRECEDING)",
+        )
 
     summed = derive(rows, **sums, **counts, _place=f"count(*) {so_far}")
     return project(summed, *rows.columns, **_measures(total, count=f"least(_place, {SHORT_FRAME})"))
@@ -67,27 +73,28 @@ def spend_velocity_days(transactions: DataFrame, users: DataFrame) -> DataFrame:
     The windows run over one row per user and day, so their size is bounded by the calendar.
     """
 
-    def total(term: str, length: int, skip: int = 0) -> str:
+    def total(term: str, length: int, skip: int = 0) -> Money:
         span = f"RANGE BETWEEN {skip + length - 1} PRECEDING AND {skip} PRECEDING"
-        return f"coalesce(sum({term}) OVER (PARTITION BY user_id ORDER BY day {span}), 0)"
+        return Money.named(term).each(f"coalesce(sum({{}}) OVER (PARTITION BY user_id ORDER BY day {span}), 0)")
 
     user_day = ["user_id", "transaction_date"]
     dated = transactions.where(IS_DATED)
     totals = {name: f"sum({term})" for name, term in VELOCITY_TERMS.items()}
     days = attach_users(annotate(dated).groupBy(*user_day).agg(*named(**totals, txn_count="count(*)")), users)
-    measures = _measures(total, count=total("txn_count", SHORT_FRAME))
+    last_week = f"PARTITION BY user_id ORDER BY day RANGE {SHORT_FRAME - 1} PRECEDING"
+    measures = _measures(total, count=f"sum(txn_count) OVER ({last_week})")
     trailing = project(derive(days, day="unix_date(transaction_date)"), *user_day, **measures)
     return look_up(dated, trailing, user_day).select("transaction_id", *user_day, *measures)
 
 
-def _measures(total: Callable[..., str], count: str) -> dict[str, str]:
+def _measures(total: Callable[..., Money], count: str) -> dict[str, str]:
     """The six formulas, given how to total a term over a frame of some length that ends ``skip`` steps back."""
     formulas = (
-        exact.dollars(total("debit", SHORT_FRAME)),
-        exact.dollars(total("debit", LONG_FRAME)),
-        exact.dollars(total("credit", LONG_FRAME)),
+        total("debit", SHORT_FRAME).dollars,
+        total("debit", LONG_FRAME).dollars,
+        total("credit", LONG_FRAME).dollars,
         count,
-        exact.dollars(total("risky", LONG_FRAME)),
-        exact.dollars(f"{total('debit', SHORT_FRAME)} - {total('debit', SHORT_FRAME, skip=SHORT_FRAME)}"),
+        total("risky", LONG_FRAME).dollars,
+        total("debit", SHORT_FRAME).minus(total("debit", SHORT_FRAME, skip=SHORT_FRAME)).dollars,
     )
     return dict(zip(VELOCITY_MEASURES, formulas))

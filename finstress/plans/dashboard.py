@@ -1,15 +1,17 @@
-"""The six data sets behind the dashboard."""
+"""The data sets and panels of the dashboard, all served from the stored marts and scores of one refresh."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from finstress import rules
 from finstress.cluster.concurrency import side_by_side
-from finstress.operators import reports
-from finstress.operators.worklists import rank_by_priority
+from finstress.operators import reports, worklists
 from finstress.plans.runs import exclusive
 from finstress.sources.tables import count_rows
 from finstress.sources.warehouse import Warehouse
@@ -18,15 +20,21 @@ from finstress.sources.warehouse import Warehouse
 _DATASETS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "kpi_summary": ("kpi_summary", lambda kpis: kpis),
     "cohort_health": ("cohort_health", lambda health: reports.ordered_report(health, "txn_month", "cohort")),
-    "rank_by_priority": ("user_risk_profile", rank_by_priority),
+    "rank_by_priority": ("user_risk_profile", worklists.rank_by_priority),
     "platform_timeline": ("cohort_health", reports.platform_timeline),
     "cohort_trend": ("stress_scores", reports.cohort_trend),
     "cohort_components": ("stress_scores", reports.cohort_components),
 }
 
+PANELS = (
+    *("kpi", "timeline", "trend", "latest", "signals", "candidates", "persistence"),
+    *("chosen_trend", "radar", "cohorts"),
+)
+_LABELS = {"cohort": "string", "txn_month": "date", "user_id": "string", "state": "string", "band": "string"}
+
 
 def write_extracts(marts: Warehouse, output: str) -> DataFrame:
-    """Derive all six from one published state of the marts, publish them together, and return their sizes.
+    """Derive the six data sets from one published state of the marts, publish them together, and return their sizes.
 
     The extracts go to a warehouse of their own; its files, taken by name, hold the rows in delivery order.
     """
@@ -40,3 +48,67 @@ def write_extracts(marts: Warehouse, output: str) -> DataFrame:
         delivered = side_by_side(marts.spark, *(partial(deliver, name) for name in _DATASETS))
         extracts.publish(marts_version=marts.version)
     return count_rows(dict(zip(_DATASETS, delivered)))
+
+
+@dataclass(frozen=True)
+class Dashboard:
+    """One method for each of the ``PANELS``. None of them reads a source table or writes anything.
+
+    ``cohort`` is the one whose trend and radar are shown, by default the first in code point order. The list of
+    candidates is filtered by ``bands`` and ``listed_cohorts``, and has ``count`` rows at most.
+    """
+
+    marts: Warehouse
+    cohort: str | None = None
+    bands: Sequence[str] = rules.AT_RISK_BANDS
+    listed_cohorts: Sequence[str | None] | None = None
+    count: int = worklists.LIST_LENGTH
+
+    def kpi(self) -> DataFrame:
+        return self.marts.table("kpi_summary")
+
+    def timeline(self) -> DataFrame:
+        return reports.platform_timeline(self.marts.table("cohort_health"))
+
+    def trend(self) -> DataFrame:
+        return reports.cohort_trend(self.marts.table("stress_scores"))
+
+    def latest(self) -> DataFrame:
+        newest = reports.cohort_latest(self.marts.table("cohort_health"))
+        return newest.select("cohort", "txn_month", "pct_at_risk", "pct_using_payday_loans")
+
+    def signals(self) -> DataFrame:
+        return reports.cohort_components(self.marts.table("stress_scores")).drop(*reports.NOT_STACKED)
+
+    def candidates(self) -> DataFrame:
+        profiles = self.marts.table("user_risk_profile")
+        return worklists.intervention_candidates(profiles, self.bands, self.listed_cohorts, self.count)
+
+    def persistence(self) -> DataFrame:
+        return reports.cohort_persistence(self.marts.table("user_risk_profile"))
+
+    def chosen_trend(self) -> DataFrame:
+        return reports.cohort_trend(self._chosen_scores())
+
+    def radar(self) -> DataFrame:
+        return reports.cohort_components(self._chosen_scores())
+
+    def cohorts(self) -> DataFrame:
+        return self.marts.table("cohort_health").select("cohort").distinct()
+
+    def all_panels(self) -> DataFrame:
+        """Every number on the dashboard as one row: its panel, its labels, the ``measure`` and its value."""
+        return reduce(DataFrame.union, (_long_form(name, getattr(self, name)()) for name in PANELS))
+
+    def _chosen_scores(self) -> DataFrame:
+        chosen = self.cohorts().agg(F.min("cohort")).first()[0] if self.cohort is None else self.cohort
+        return self.marts.table("stress_scores").where(F.col("cohort") == F.lit(chosen))
+
+
+def _long_form(panel: str, rows: DataFrame) -> DataFrame:
+    labels = (name if name in rows.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in _LABELS.items())
+    values = [f"'{name}', double({name})" for name in rows.columns if name not in _LABELS]
+    stacked = ", ".join(values) or "string(NULL), double(NULL)"
+    return rows.selectExpr(
+        f"'{panel}' AS panel", *labels, f"stack({len(values) or 1}, {stacked}) AS (measure, measure_value)"
+    )

@@ -1,23 +1,24 @@
 """Keeping stored scores and marts in step with the feeds, rescoring only the users that they touch.
 
-The warehouse keeps integer monthly totals per user. A correction takes its old version out of them and puts
+The warehouse keeps exact monthly totals per user. A correction takes its old version out of them and puts
 the new one in, so even a pooled account that every delivery touches is rescored from one row per month and
-never from its transactions. The cohort and KPI marts are adjusted the same way through the score histogram.
+not from its transactions. The cohort and KPI marts are adjusted the same way through the score histogram.
+Transactions are partitioned by their id and all other tables by user, so a delivery reads only what it names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finstress.cluster.concurrency import side_by_side
-from finstress.cluster.membership import having_keys
-from finstress.cluster.scratch import Scratch
+from finstress.cluster.scratch import Scratch, checkpoint
+from finstress.functions.money import VAST_AMOUNT
 from finstress.operators import changes, feeds, marts
-from finstress.operators.cashflow import SCORED_COLUMNS, adjust_totals, cashflow_from_totals, monthly_totals
+from finstress.operators.cashflow import SCORED_COLUMNS, USER_MONTH, adjust_totals, cashflow_from_totals, monthly_totals
 from finstress.operators.scores import score_cashflow
 from finstress.operators.staging import attach_users
 from finstress.plans.runs import open_run
@@ -30,11 +31,19 @@ SCORES = "stress_scores"
 PROFILES = "user_risk_profile"
 HISTOGRAM = "score_histogram"
 ALERTS = "band_change_alerts"
+MONTH_ALERTS = "month_band_alerts"
+# The profiles as they stood when alerts were last raised, and the month alerts that have not been withdrawn.
+_ALERTED_PROFILES = "alerted_profiles"
+_OPEN_ALERTS = "open_month_alerts"
+
+# A guess that only sizes the partitions of the tables that are kept by user.
+_MONTHS_PER_USER = 12
 
 # The sets of tables that a warehouse can be asked to keep current.
 KEEP_SCORES = (SCORES,)
 KEEP_PROFILES = (PROFILES,)
 KEEP_ALERTS = (PROFILES, ALERTS)
+KEEP_MONTH_ALERTS = (SCORES, MONTH_ALERTS)
 KEEP_MARTS = (SCORES, PROFILES, HISTOGRAM)
 KEEP_ALL = (*KEEP_MARTS, ALERTS)
 
@@ -51,87 +60,125 @@ def follow_feeds(spark: SparkSession, source: str, output: str, keep: Collection
 
 
 def start_following(warehouse: Warehouse, source: str, keep: Collection[str]) -> None:
-    """Publish the starting state of whichever of these tables the warehouse does not keep yet.
+    """Publish a starting state, unless the warehouse keeps these tables already and no other job has written to them.
 
-    The history is linked, not copied. If its files change, the stored totals no longer describe it, and this
-    raises instead of building on them.
+    After an upsert or a refresh the kept tables are rebuilt from the warehouse's own source tables, and what has
+    changed meanwhile is alerted once. If the source folder holds another history than at first, this raises.
     """
-    history = fingerprint(warehouse.spark, source, TRANSACTIONS.name, USERS.name)
-    if TOTALS not in warehouse.tables:
-        warehouse.tables.clear()
-        warehouse.notes.update(keeps=[], history=history)
-        TRANSACTIONS.link(warehouse, source)
-        USERS.link(warehouse, source)
-        warehouse.replace(TOTALS, monthly_totals(TRANSACTIONS.read(warehouse)))
-    elif history != warehouse.notes["history"]:
+    spark = warehouse.spark
+    history = fingerprint(spark, source, TRANSACTIONS.name, USERS.name)
+    if history != warehouse.notes.get("history", history):
         raise ValueError(f"{warehouse.folder.path} was built on another history than {source} holds; start a new one")
-    missing = [name for name in keep if name not in warehouse.notes["keeps"]]
-    if not missing:
+    keeps = sorted({*warehouse.notes.get("keeps", ()), *keep})
+    if keeps == warehouse.notes.get("keeps") and _stamps(warehouse, keeps) == warehouse.notes["followed"]:
         return
-    scores = _score(warehouse.table(TOTALS), USERS.read(warehouse))
-    if SCORES in missing:
-        scores = warehouse.replace(SCORES, scores)
-    if PROFILES in missing:
-        warehouse.replace(PROFILES, marts.user_risk_profile(scores))
-    if HISTOGRAM in missing:
+
+    side_by_side(spark, *(partial(table.store_copy, warehouse, source) for table in (TRANSACTIONS, USERS)))
+    users = USERS.read(warehouse)
+    store = partial(warehouse.replace_by_key, key="user_id", expected_rows=_MONTHS_PER_USER * users.count())
+    scores = _score(store(TOTALS, monthly_totals(TRANSACTIONS.read(warehouse))), users)
+    if SCORES in keeps:
+        scores = store(SCORES, scores)
+    if PROFILES in keeps:
+        store(PROFILES, marts.user_risk_profile(scores))
+    if HISTOGRAM in keeps:
         _store_summaries(warehouse, marts.score_histogram(scores))
-    warehouse.publish(keeps=warehouse.notes["keeps"] + missing)
+    if _ALERTED_PROFILES in warehouse.tables:
+        _log(warehouse, ALERTS, changes.band_changes(warehouse.table(_ALERTED_PROFILES), warehouse.table(PROFILES)))
+    _mark_followed(warehouse, keeps)
+    warehouse.publish(history=history)
 
 
 def apply_messages(
     warehouse: Warehouse, scratch: Scratch, transaction_messages: DataFrame, user_messages: DataFrame | None = None
 ) -> None:
     """Bring every kept table up to date with some messages. The caller publishes, so all change or none does."""
+    spark, keeps = warehouse.spark, warehouse.notes["keeps"]
     merges = [partial(TRANSACTIONS.merge, warehouse, transaction_messages, scratch, SCORED_COLUMNS)]
     if user_messages is not None:
         merges.append(partial(USERS.merge, warehouse, user_messages, scratch, ["user_id"]))
-    revised = side_by_side(warehouse.spark, *merges)
+    revised = side_by_side(spark, *merges)
     touched = scratch.keep(reduce(DataFrame.union, (rows.select("user_id") for rows in revised)).dropna().distinct())
 
-    def stored(name: str) -> DataFrame:
-        return warehouse.table(name, only=touched)
-
-    def swap(name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Replace the touched users' rows in a table; returns those rows before and after."""
-        return stored(name), warehouse.patch(name, ["user_id"], rows, scope=touched)
-
-    _, totals = swap(TOTALS, adjust_totals(stored(TOTALS), feeds.added(revised[0]), feeds.replaced(revised[0])))
-    scores = _score(totals, stored(USERS.name))
-    keeps = warehouse.notes["keeps"]
+    names = [USERS.name, TOTALS, *(name for name in (SCORES, PROFILES) if name in keeps)]
+    old = dict(zip(names, side_by_side(spark, *(partial(warehouse.table, name, touched) for name in names))))
+    new = {TOTALS: scratch.keep(_adjusted(old[TOTALS], revised[0], partial(TRANSACTIONS.read, warehouse)))}
+    scores = _score(new[TOTALS], old[USERS.name])
     if SCORES in keeps:
-        old_scores, scores = swap(SCORES, scores)
+        scores = new[SCORES] = scratch.keep(scores)
     if PROFILES in keeps:
-        old_profiles, profiles = swap(PROFILES, marts.user_risk_profile(scores))
-    if HISTOGRAM in keeps:
-        _store_summaries(warehouse, marts.adjust_histogram(warehouse.table(HISTOGRAM), scores, old_scores))
-    if ALERTS in keeps:
-        log_alerts(warehouse, changes.band_changes(old_profiles, profiles))
+        new[PROFILES] = scratch.keep(marts.user_risk_profile(scores))
 
-
-def log_alerts(warehouse: Warehouse, alerts: DataFrame) -> None:
-    """Append band changes to the alert log, marked with the warehouse ``version`` that will publish them."""
-    warehouse.append(ALERTS, alerts.withColumn("version", F.lit(warehouse.version + 1).cast("bigint")))
+    writes = [partial(warehouse.update, name, ["user_id"], rows, touched) for name, rows in new.items()]
+    if ALERTS in keeps:
+        writes.append(partial(_log, warehouse, ALERTS, changes.band_changes(old[PROFILES], new[PROFILES])))
+    if MONTH_ALERTS in keeps:
+        writes.append(partial(_log_crossings, warehouse, scratch, changes.band_crossings(old[SCORES], scores)))
+    side_by_side(spark, *writes)
+    if HISTOGRAM in keeps:
+        _store_summaries(warehouse, marts.adjust_histogram(warehouse.table(HISTOGRAM), scores, old[SCORES]))
+    _mark_followed(warehouse, keeps)
 
 
 def preview_restatements(history: DataFrame, users: DataFrame, messages: DataFrame) -> DataFrame:
     """The scores, up to the history's last month, that these transaction messages would change."""
-    scratch = Scratch(history.sparkSession, "restatements")
-    rivals = having_keys(history, feeds.keys_of(messages, TRANSACTIONS.key))
-    revised, totals = side_by_side(
-        history.sparkSession,
-        partial(scratch.keep, feeds.revisions(rivals, messages, TRANSACTIONS.key).select("is_new", *SCORED_COLUMNS)),
-        partial(scratch.keep, monthly_totals(history)),
-    )
-    before = having_keys(totals, feeds.keys_of(revised, "user_id"))
-    after = adjust_totals(before, feeds.added(revised), feeds.replaced(revised))
-    last_published = attach_users(totals, users).agg(F.max("txn_month")).scalar()
-    return changes.restatements(_score(before, users), _score(after, users)).where(F.col("txn_month") <= last_published)
+    key = TRANSACTIONS.key
+    with Scratch(history.sparkSession, "restatements") as scratch:
+        rivals = history.join(feeds.keys_of(messages, key), key, "left_semi")
+        revised, totals = side_by_side(
+            history.sparkSession,
+            partial(scratch.keep, feeds.revisions(rivals, messages, key).select("is_new", *SCORED_COLUMNS)),
+            partial(scratch.keep, monthly_totals(history)),
+        )
+        before = totals.join(feeds.keys_of(revised, "user_id"), "user_id", "left_semi")
+        after = _adjusted(before, revised, partial(feeds.apply_feed, history, messages, key))
+        last_published = attach_users(totals, users).agg(F.max("txn_month")).scalar()
+        restated = changes.restatements(_score(before, users), _score(after, users))
+        return checkpoint(restated.where(F.col("txn_month") <= last_published))
+
+
+def _adjusted(totals: DataFrame, revised: DataFrame, merged_transactions: Callable[[], DataFrame]) -> DataFrame:
+    """Totals after some revisions. The rare owner of a vast amount that is taken back is totalled afresh."""
+    adjusted = adjust_totals(totals, feeds.added(revised), feeds.replaced(revised))
+    is_vast = f"abs(amount) >= {VAST_AMOUNT} AND abs(amount) < double('inf')"
+    blurred = feeds.keys_of(feeds.replaced(revised).where(is_vast), "user_id")
+    if blurred.isEmpty():
+        return adjusted
+    afresh = monthly_totals(merged_transactions()).join(blurred, "user_id", "left_semi")
+    return adjusted.join(blurred, "user_id", "left_anti").unionByName(afresh)
 
 
 def _score(totals: DataFrame, users: DataFrame) -> DataFrame:
     return score_cashflow(cashflow_from_totals(totals, users))
 
 
+def _stamps(warehouse: Warehouse, keeps: Collection[str]) -> dict[str, str | None]:
+    return {name: warehouse.stamp(name) for name in (TRANSACTIONS.name, USERS.name, TOTALS, *keeps)}
+
+
+def _mark_followed(warehouse: Warehouse, keeps: list[str]) -> None:
+    if ALERTS in keeps:
+        warehouse.tables[_ALERTED_PROFILES] = warehouse.tables[PROFILES]
+    warehouse.notes.update(keeps=keeps, followed=_stamps(warehouse, keeps))
+
+
+def _log(warehouse: Warehouse, name: str, alerts: DataFrame) -> None:
+    """Append alerts to a log, marked with the warehouse ``version`` that will publish them."""
+    warehouse.append(name, alerts.withColumn("version", F.lit(warehouse.version + 1).cast("bigint")))
+
+
+def _log_crossings(warehouse: Warehouse, scratch: Scratch, crossings: DataFrame) -> None:
+    """Log every rise, and a fall only where it withdraws an alert."""
+    crossings = scratch.keep(crossings)
+    raised, cleared = crossings.where("alert_type <> 'cleared'"), crossings.where("alert_type = 'cleared'")
+    alerts = raised
+    if _OPEN_ALERTS in warehouse.tables:
+        were_open = warehouse.table(_OPEN_ALERTS, only=cleared.select(*USER_MONTH))
+        alerts = raised.unionByName(cleared.join(were_open, list(USER_MONTH), "left_semi"))
+    _log(warehouse, MONTH_ALERTS, alerts)
+    warehouse.update(_OPEN_ALERTS, USER_MONTH, raised.select(*USER_MONTH), scope=crossings)
+
+
 def _store_summaries(warehouse: Warehouse, histogram: DataFrame) -> None:
     histogram = warehouse.replace(HISTOGRAM, histogram)
     profiles = warehouse.table(PROFILES)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from finstress.cluster.concurrency import side_by_side
+from finstress.cluster.folders import Location
 from finstress.cluster.scratch import Scratch
+from finstress.functions.formulas import project
+from finstress.functions.scoring import at_risk
 from finstress.operators.marts import MARTS, PROFILE_COMPONENTS, SCORE_INPUTS
 from finstress.plans.models import Models
 from finstress.plans.runs import exclusive
@@ -17,6 +20,7 @@ TARGETS = ("dev", "prod")
 
 _VIEW_LAYERS = {"stage_transactions": "staging", "income_signals": "intermediate", "stress_scores": "intermediate"}
 _STORED_MODELS = ("cohort_health", "user_risk_profile")
+LAYERS = {**_VIEW_LAYERS, **dict.fromkeys(_STORED_MODELS, "marts")}
 
 # Columns that the published shapes leave out.
 _DIAGNOSTICS = ("income_events", "spend_stddev_3m", "income_2m_ago")
@@ -25,6 +29,11 @@ _UNPUBLISHED = {
     "stress_scores": _DIAGNOSTICS,
     "user_risk_profile": ("rolling_3m_avg_stress", *PROFILE_COMPONENTS),
 }
+_AT_RISK_ROWS = {
+    "stress_scores": f"count_if({at_risk('stress_band')})",
+    "cohort_health": "coalesce(sum(critical_count + high_count), 0)",
+    "user_risk_profile": f"count_if({at_risk('current_stress_band')})",
+}
 
 
 def published_shape(model: str, rows: DataFrame) -> DataFrame:
@@ -35,22 +44,54 @@ def published_shape(model: str, rows: DataFrame) -> DataFrame:
 def build_layers(spark: SparkSession, source: str, output: str, target: str = "dev") -> Warehouse:
     """Build one target, and return the warehouse with its two mart tables, ``<output>/<target>/marts``.
 
-    Every model can then be queried as ``<target>_<layer>_<model>``; only the marts have stored rows. A failed
-    model raises before anything that depends on it is published.
+    Every model can then be queried as in ``open_layers``; only the marts have stored rows. A failed model raises
+    before anything that depends on it is published.
     """
-    if target not in TARGETS:
-        raise ValueError(f"the target must be one of {', '.join(TARGETS)}, not {target!r}")
-    models = Models.read(spark, source)
-    for model, layer in _VIEW_LAYERS.items():
-        published_shape(model, getattr(models, model)).createOrReplaceTempView(f"{target}_{layer}_{model}")
-
-    folder = f"{output}/{target}/marts"
+    folder = _marts_folder(output, target)
     with exclusive(spark, folder), Scratch(spark, "layers") as scratch:
         warehouse = Warehouse(spark, folder)
-        scores = scratch.keep(models.stress_scores.select(*SCORE_INPUTS))
+        scores = scratch.keep(Models.read(spark, source).stress_scores.select(*SCORE_INPUTS))
         tables = {model: published_shape(model, MARTS[model](scores)) for model in _STORED_MODELS}
         side_by_side(spark, *(partial(warehouse.replace, model, rows) for model, rows in tables.items()))
-        warehouse.publish()
-    for model in _STORED_MODELS:
-        warehouse.table(model).createOrReplaceTempView(f"{target}_marts_{model}")
+        warehouse.publish(source=Location(spark, source).qualified())
+    return open_layers(spark, output, target)
+
+
+def open_layers(spark: SparkSession, output: str, target: str = "dev") -> Warehouse:
+    """Make each model of a built target available to ``spark.sql`` as ``<target>_<layer>_<model>``, in any session.
+
+    The marts are as they were built. The other layers are views of the build's source as it stands now.
+    """
+    warehouse = Warehouse(spark, _marts_folder(output, target))
+    if "source" not in warehouse.notes:
+        raise LookupError(f"the target {target} has not been built in {output}")
+    models = Models.read(spark, warehouse.notes["source"])
+    for model, layer in LAYERS.items():
+        rows = published_shape(model, getattr(models, model)) if model in _VIEW_LAYERS else warehouse.table(model)
+        rows.createOrReplaceTempView(f"{target}_{layer}_{model}")
     return warehouse
+
+
+def describe_layers(spark: SparkSession, output: str, target: str = "dev") -> DataFrame:
+    """For each model of a built target as read by name: its size, its newest month and its count of at-risk rows."""
+    open_layers(spark, output, target)
+
+    def describe(model: str, layer: str) -> DataFrame:
+        rows = spark.table(f"{target}_{layer}_{model}")
+        return project(
+            rows,
+            layer=f"'{layer}'",
+            model=f"'{model}'",
+            column_count=str(len(rows.columns)),
+            row_count="count(*)",
+            newest_month="max(latest_month)" if "latest_month" in rows.columns else "max(txn_month)",
+            at_risk=_AT_RISK_ROWS.get(model, "bigint(NULL)"),
+        )
+
+    return reduce(DataFrame.union, (describe(model, layer) for model, layer in LAYERS.items()))
+
+
+def _marts_folder(output: str, target: str) -> str:
+    if target not in TARGETS:
+        raise ValueError(f"the target must be one of {', '.join(TARGETS)}, not {target!r}")
+    return f"{output}/{target}/marts"

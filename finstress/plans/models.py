@@ -46,7 +46,7 @@ class Models:
 
     @cached_property
     def income_signals(self) -> DataFrame:
-        return signals.income_signals(self.monthly_cashflow)
+        return signals.income_signals(cashflow.exact_cashflow(self.transactions, self.users))
 
     @cached_property
     def stress_scores(self) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -17,12 +17,14 @@ from finstress.operators.reports import ordered_report
 from finstress.operators.worklists import top_risk_users
 from finstress.plans.models import Models
 from finstress.plans.runs import Run, RunOptions, open_run
+from finstress.plans.upserts import TRANSACTIONS, USERS
 from finstress.sources.exports import export_json
 from finstress.sources.schemas import schema_of
 from finstress.sources.tables import count_rows, fingerprint, report_frame
 from finstress.sources.warehouse import Warehouse
 
 _REPORT_SCHEMA = schema_of(step=StringType(), item=StringType(), observed=LongType(), status=StringType())
+_MART_SIZES = {"cohort_health_rows": LongType(), "user_risk_profile_rows": LongType()}
 _REPORT_ITEMS = {
     "validate": ("raw_transactions", "raw_users"),
     "store": tuple(MARTS),
@@ -35,7 +37,7 @@ Findings = Mapping[str, tuple[int, bool]]
 
 
 def store_marts(run: Run, warehouse: Warehouse, models: Models) -> None:
-    """Store the scores and the three marts, and publish them together in place of all earlier tables.
+    """Store the scores and the three marts, and publish them together. Other tables of the warehouse stay.
 
     Transactions are scanned once, for the scores; the marts read only the score columns that they need.
     """
@@ -46,7 +48,6 @@ def store_marts(run: Run, warehouse: Warehouse, models: Models) -> None:
         return warehouse.tables[name]
 
     # A step's result is where its table lies, so a resumed run can publish what an earlier attempt wrote.
-    warehouse.tables.clear()
     warehouse.tables["stress_scores"] = run.step("store-stress_scores", partial(store, "stress_scores"))
     warehouse.tables.update(zip(MARTS, run.steps({f"store-{name}": partial(store, name) for name in MARTS})))
     run.step("publish", warehouse.publish)
@@ -64,8 +65,32 @@ def refresh_marts(spark: SparkSession, source: str, output: str, options: RunOpt
 
 def refresh_summary(warehouse: Warehouse) -> DataFrame:
     """One row: the size of each stored mart, and the stored KPIs."""
-    sizes = [warehouse.table(name).agg(F.count("*")).scalar().alias(f"{name}_rows") for name in MARTS]
-    return warehouse.table("kpi_summary").select(*sizes, "*")
+    return warehouse.table("kpi_summary").select(*(_size(warehouse, name).alias(f"{name}_rows") for name in MARTS), "*")
+
+
+def day_summary(warehouse: Warehouse, report: DataFrame) -> DataFrame:
+    """One row about a warehouse with its own sources after a daily run: how the run ended, sizes and KPIs.
+
+    ``status`` is ``ok`` or the step that failed. After a failed gate no marts were stored, so their columns are null.
+    """
+    status = next((line.step for line in report.collect() if line.status == "failed"), "ok")
+    quarantines = [table.quarantine for table in (TRANSACTIONS, USERS) if table.quarantine in warehouse.tables]
+    if status == "validate":
+        kpis = Models.read(warehouse.spark, warehouse.folder.path).kpi_summary.schema
+        marts = report_frame(warehouse.spark, [{}], schema_of(**_MART_SIZES, **{f.name: f.dataType for f in kpis}))
+    else:
+        marts = refresh_summary(warehouse).drop("kpi_summary_rows")
+    return marts.select(
+        F.lit(status).alias("status"),
+        _size(warehouse, TRANSACTIONS.name).alias("transaction_rows"),
+        _size(warehouse, USERS.name).alias("user_rows"),
+        sum((_size(warehouse, name) for name in quarantines), F.lit(0).cast("bigint")).alias("quarantined_messages"),
+        "*",
+    )
+
+
+def _size(warehouse: Warehouse, table: str) -> Column:
+    return warehouse.table(table).agg(F.count("*")).scalar()
 
 
 def export_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -91,6 +116,7 @@ def daily_refresh(
 
     Every item of a step is judged; if one fails, all later steps are skipped. The whole history is rescored,
     so late rows count. A run that was cut short carries on where it stopped, unless its input has changed.
+    ``source`` may be a warehouse with its own source tables, ``output`` itself included.
     """
     identity = {"job": "daily", "input": fingerprint(spark, source, *_REPORT_ITEMS["validate"]), **asdict(minimums)}
     found: dict[str, Findings] = {}

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from finstress.analytics import sketches
-from finstress.cluster.scratch import checkpoint
+from finstress.cluster.scratch import Scratch, checkpoint
 from finstress.learning import cohorts, next_month, segments, stress_periods, unusual_spending
 from finstress.learning.linear import LogisticModel
 from finstress.plans.models import Models
@@ -66,7 +66,7 @@ def _apply(
 ) -> DataFrame:
     """Predict with the newest model in the folder, after adding a freshly trained one if asked to."""
     if retrain:
-        features = checkpoint(features)
+        features = Scratch(features.sparkSession, "features").keep(features)
         train(features).save(features.sparkSession, folder)
     return predict(LogisticModel.load(features.sparkSession, folder), features)
 

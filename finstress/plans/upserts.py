@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,10 @@ from finstress.sources.schemas import SOURCE_SCHEMAS
 from finstress.sources.tables import read_source, source_path
 from finstress.sources.warehouse import Warehouse
 
+USER_HISTORY = "user_attribute_history"
+_USER_VERSIONS = "user_versions"
+_TRACKED = ("cohort", "state", "avg_monthly_income")
+
 
 @dataclass(frozen=True)
 class FedTable:
@@ -34,14 +39,10 @@ class FedTable:
         return spark.read.schema(SOURCE_SCHEMAS[self.feed]).parquet(source_path(source, self.name))
 
     def store_copy(self, warehouse: Warehouse, source: str) -> None:
-        """Publish a copy of the source table, unless the warehouse has the table already."""
+        """Copy the source table into a warehouse that lacks it, partitioned by its key. The caller publishes."""
         if self.name not in warehouse.tables:
-            warehouse.replace(self.name, self.history(warehouse.spark, source))
-            warehouse.publish()
-
-    def link(self, warehouse: Warehouse, source: str) -> None:
-        """Use the source table where it lies, so that the warehouse holds only the changes to it."""
-        warehouse.link(self.name, source_path(source, self.name), SOURCE_SCHEMAS[self.feed])
+            history = self.history(warehouse.spark, source)
+            warehouse.replace_by_key(self.name, history, self.key, history.count())
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The merged table in its own nine columns."""
@@ -53,7 +54,7 @@ class FedTable:
         """Merge messages, quarantine those without a key, and return the changes as in ``feeds.revisions``.
 
         Replaced rows come back with ``old_columns``. If none are asked for, only rows from earlier messages are
-        looked up, since no other can be newer, and Parquet statistics then skip the history.
+        looked up, since no other can be newer.
         """
         rivals = warehouse.table(self.name, only=feeds.keys_of(messages, self.key))
         rivals = rivals.select(*dict.fromkeys([self.key, *feeds.VERSION_COLUMNS, *old_columns]))
@@ -62,11 +63,11 @@ class FedTable:
 
         def store() -> DataFrame:
             revised = scratch.keep(feeds.revisions(rivals, messages, self.key))
-            warehouse.patch(self.name, [self.key], feeds.added(revised))
+            warehouse.update(self.name, [self.key], feeds.added(revised))
             return revised
 
         def set_aside() -> None:
-            warehouse.patch(self.quarantine, ["message_id"], messages.where(f"{self.key} IS NULL").distinct())
+            warehouse.update(self.quarantine, ["message_id"], messages.where(f"{self.key} IS NULL").distinct())
 
         return side_by_side(warehouse.spark, store, set_aside)[0]
 
@@ -75,11 +76,52 @@ TRANSACTIONS = FedTable("raw_transactions", "transaction_feed", "transaction_id"
 USERS = FedTable("raw_users", "user_feed", "user_id")
 
 
-def upsert(spark: SparkSession, source: str, output: str, table: FedTable) -> DataFrame:
-    """Merge the source folder's feed into a stored copy of its table, and return the merged table."""
+def store_sources(spark: SparkSession, source: str, output: str) -> Warehouse:
+    """Give a warehouse its own copies of the transactions and users, so that jobs can use it as their source."""
+    with exclusive(spark, output):
+        warehouse = Warehouse(spark, output)
+        side_by_side(spark, *(partial(table.store_copy, warehouse, source) for table in (TRANSACTIONS, USERS)))
+        warehouse.publish()
+    return warehouse
+
+
+def merge_feeds(
+    spark: SparkSession, source: str, output: str, tables: Sequence[FedTable] = (TRANSACTIONS, USERS)
+) -> Warehouse:
+    """Merge the source folder's feeds into stored copies of their tables, and publish them together."""
     with exclusive(spark, output), Scratch(spark, "upsert") as scratch:
         warehouse = Warehouse(spark, output)
-        table.store_copy(warehouse, source)
-        table.merge(warehouse, read_source(spark, source, table.feed), scratch)
+
+        def merge(table: FedTable) -> None:
+            table.store_copy(warehouse, source)
+            table.merge(warehouse, read_source(spark, source, table.feed), scratch)
+
+        side_by_side(spark, *(partial(merge, table) for table in tables))
+        warehouse.publish()
+    return warehouse
+
+
+def upsert(spark: SparkSession, source: str, output: str, table: FedTable) -> DataFrame:
+    """Merge one feed, and return the merged table."""
+    return table.read(merge_feeds(spark, source, output, [table]))
+
+
+def record_user_history(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Add the user feed to the stored history of each user's cohort, state and declared income, and return that.
+
+    Every version is kept beside the history, also one that changed nothing, as a late message can come before it.
+    """
+    columns = ["user_id", *_TRACKED, *feeds.VERSION_COLUMNS]
+    with exclusive(spark, output), Scratch(spark, "user-history") as scratch:
+        warehouse = Warehouse(spark, output)
+        messages = read_source(spark, source, USERS.feed).select(*columns)
+        if _USER_VERSIONS in warehouse.tables:
+            earlier = warehouse.table(_USER_VERSIONS, only=feeds.keys_of(messages, USERS.key))
+        else:
+            earlier = USERS.history(spark, source).select(*columns)
+        versions = scratch.keep(feeds.versions_by_time(earlier.unionByName(messages), USERS.key))
+        history = scratch.keep(feeds.periods_of_validity(versions, USERS.key, _TRACKED))
+        updates = {_USER_VERSIONS: versions, USER_HISTORY: history}
+        side_by_side(spark, *(partial(warehouse.update, name, [USERS.key], rows) for name, rows in updates.items()))
         warehouse.publish()
-    return table.read(warehouse)
+    return warehouse.table(USER_HISTORY)

@@ -1,6 +1,6 @@
 SELECT transaction_id AS first_id, * EXCLUDE (transaction_id),
        count(*) OVER alike AS copies,
-       CASE WHEN abs(amount) <= 1e15 THEN round(amount * 100) * (copies - 1) / 100 END AS excess_amount
+       CASE WHEN isfinite(amount) THEN round(amount * 100) * (copies - 1) / 100 END AS excess_amount
 FROM raw_transactions
 WHERE transaction_date IS NOT NULL
 WINDOW alike AS (

@@ -7,7 +7,7 @@ SELECT transaction_id, user_id, transaction_date, txn_month, category, amount, t
        sum(debit) OVER last_30 / 100 AS rolling_30d_spend,
        sum(credit) OVER last_30 / 100 AS rolling_30d_income,
        count(*) OVER last_7 AS rolling_7d_txn_count,
-       sum(is_high_risk * cents) OVER last_30 / 100 AS rolling_30d_high_risk_spend,
+       sum(risky_cents) OVER last_30 / 100 AS rolling_30d_high_risk_spend,
        (sum(debit) OVER last_7 - sum(debit) OVER earlier_7) / 100 AS spend_acceleration_7d
 FROM terms
 WINDOW history AS (PARTITION BY user_id ORDER BY transaction_date NULLS LAST, transaction_id),

@@ -13,11 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide skew from the settings above.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Streaming state has no watermark and grows with the book, so it must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The same scoring stages recur in many jobs and in every micro-batch; these let them be compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -33,3 +28,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Under ``spark-submit``, leave ``master`` to the launcher."""
     builder = SparkSession.builder.appName("finstress").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def fresh_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application with the same SQL settings, but none of its views or functions."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

@@ -12,6 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from finstress.sources.schemas import SOURCE_SCHEMAS
+from finstress.sources.warehouse import Warehouse
+
+HISTORY = ("raw_transactions", "raw_users")
 
 
 def source_path(source: str, table: str) -> str:
@@ -25,8 +28,11 @@ def read_source(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    """The stored transactions and users."""
-    return read_source(spark, source, "raw_transactions"), read_source(spark, source, "raw_users")
+    """The transactions and users of a source folder, or of a warehouse that holds them with their feeds merged in."""
+    warehouse = Warehouse(spark, source)
+    if warehouse.tables.keys().isdisjoint(HISTORY):
+        return tuple(read_source(spark, source, name) for name in HISTORY)
+    return tuple(warehouse.table(name).select(*SOURCE_SCHEMAS[name].names) for name in HISTORY)
 
 
 def write_source(rows: DataFrame, source: str, table: str) -> DataFrame:
@@ -38,6 +44,9 @@ def write_source(rows: DataFrame, source: str, table: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, source: str, *tables: str) -> str:
     """A value that changes when a file of these tables is added, removed or rewritten. No content is read."""
+    stamps = list(map(Warehouse(spark, source).stamp, tables))
+    if all(stamps):
+        return " ".join(stamps)
     files = spark.read.load([source_path(source, table) for table in tables], "binaryFile", recursiveFileLookup=True)
     count, digest = files.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
     return f"{count}-{digest}"

@@ -1,30 +1,28 @@
 """A folder of Parquet tables that are published together.
 
-Overwriting Parquet in place leaves readers without a table while a job runs, and for good if it fails. So each
-table alternates between two directories: a job writes the idle ones and then publishes one small manifest that
-names them. Readers see all of a job's tables or none, a failed job changes nothing, and a published state
-stays readable while the next one is being built. One job writes to a warehouse at a time.
+Overwriting Parquet in place leaves readers without a table while a job runs, and for good if it fails. So every
+write goes to a new directory, and a job ends by publishing one small manifest that names its tables' directories.
+Readers see all of a job's tables or none, a failed job changes nothing, and a published version never changes.
+One job writes to a warehouse at a time.
+
+A table that is updated by key is partitioned by a hash of that key. An update reads and writes only the partitions
+that its keys fall into, and the table is always read in one plain scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import uuid
+from collections.abc import Collection, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from finstress.cluster.folders import Location
-from finstress.cluster.membership import having_keys, without_keys
-from finstress.sources.schemas import schema_of
-
-# Changed rows are folded into their table once rewriting them has cost as many bytes as the table holds, and at
-# least this many.
-FOLD_BYTES = 64 * 1024 * 1024
 
-# A changed row says whether it only marks its key as removed, and whether it came with the latest patch.
-_CHANGE_FLAGS = schema_of(_removed=BooleanType(), _latest=BooleanType())
+_BUCKET = "key_bucket"
 
 
 class Warehouse:
@@ -36,12 +34,11 @@ class Warehouse:
         self._manifests = self.folder / "manifests"
         self.version = self._manifests.last_number() if version is None else version
         manifest = self._manifests.numbered(self.version).read_json() if self.version else {}
-        self._published: dict[str, dict] = manifest.get("tables", {})
-        self.tables = dict(self._published)
+        self.tables: dict[str, dict] = manifest.get("tables", {})
         self.notes: dict[str, Any] = manifest.get("notes", {})
 
     def previous(self) -> Warehouse:
-        """The state before this one, for reading. It lasts until another job starts writing."""
+        """The state before this one, for reading."""
         return Warehouse(self.spark, self.folder.path, max(self.version - 1, 0))
 
     def publish(self, **notes: Any) -> None:
@@ -49,24 +46,18 @@ class Warehouse:
         self.notes.update(notes)
         self._manifests.numbered(self.version + 1).write_json({"tables": self.tables, "notes": self.notes})
         self.version += 1
-        self._published = dict(self.tables)
+
+    def stamp(self, name: str) -> str | None:
+        """A value that changes whenever the table is written; None if there is no such table."""
+        return self.tables.get(name, {}).get("stamp")
 
     def table(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """Read a table, or just its rows that match a row of ``only`` in that frame's columns."""
         if name not in self.tables:
             raise LookupError(f"{self.folder.path} has no table {name}")
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else having_keys(rows, only)
-
-        entry = self.tables[name]
-        stored = wanted(self.spark.read.schema(self._schema(name)).parquet(self._rows_location(name).path))
-        if "parts" in entry:
-            return stored.where(f"part < {entry['parts']}").drop("part")
-        if "changes" in entry:
-            changes = wanted(self._changes(name))
-            return without_keys(stored, changes.select(*entry["key"])).union(_present(changes))
-        return stored
+        if only is None:
+            return self._read(name, self.tables[name]["parts"])
+        return _match(self._read(name, self._parts_with(name, only)), only, "left_semi")
 
     def register_views(self) -> None:
         """Make each table available to ``spark.sql`` under its name."""
@@ -75,66 +66,93 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table whole, and return it as read back."""
-        directory = self._write_idle(name, "rows", rows)
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "rows": directory}
+        self._write(name, rows, {})
         return self.table(name)
 
-    def link(self, name: str, path: str, schema: StructType) -> None:
-        """Start a table from Parquet data that lies elsewhere and will not change, instead of copying it."""
-        self.tables[name] = {"schema": schema.jsonValue(), "link": Location(self.spark, path).qualified()}
-
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a log. A part that a failed job left behind is never read, and the next append replaces it."""
-        part = self.tables.get(name, {}).get("parts", 0)
-        rows.write.parquet((self.folder / name / "log" / f"part={part}").path, mode="overwrite")
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "rows": "log", "parts": part + 1}
+        """Add rows to a log."""
+        self._write(name, rows, self.tables.get(name, {}).get("parts", {}))
+
+    def replace_by_key(self, name: str, rows: DataFrame, key: str, expected_rows: int) -> DataFrame:
+        """Store a table whole, laid out for updates by a key that has few rows each; return it as read back.
+
+        The number of partitions and their size both grow with the root of the table's size.
+        """
+        self._write(name, rows, {}, key=key, buckets=1 + math.isqrt(expected_rows) // 16)
+        return self.table(name)
 
-    def patch(self, name: str, key: Sequence[str], rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
-        """Replace the stored rows of some keys, and return the new rows as read back.
+    def update(self, name: str, key: Sequence[str], rows: DataFrame, scope: DataFrame | None = None) -> None:
+        """Replace the stored rows of some keys. The first key column partitions the table; ``rows`` is read repeatedly.
 
         The keys are those of ``rows``, or the larger set ``scope``, whose keys without new rows are removed.
-        Changed rows are kept beside the table and only they are rewritten, until they are worth folding in.
-        A table takes one patch between two publications.
         """
         if name not in self.tables:
-            return self.replace(name, rows)
+            self.replace_by_key(name, rows, key[0], rows.count())
+            return
+        entry, keys = self.tables[name], (rows if scope is None else scope).select(*key)
+        touched = self._parts_with(name, keys)
+        if not touched:
+            return
+        before = self._read(name, touched)
+        after = _match(before, keys, "left_anti").unionByName(rows)
+        untouched = {part: path for part, path in entry["parts"].items() if part not in touched}
+        if untouched:
+            self._write(name, after, untouched, key=entry["key"], buckets=entry["buckets"])
+        else:
+            # Everything is rewritten anyway, so the partitions can follow the table's growth.
+            self.replace_by_key(name, after, key[0], before.count() + rows.count())
+
+    def expired(self, keep_versions: int) -> list[str]:
+        """The directories that none of the newest versions needs. Removing them is left to whoever owns the storage."""
+        if keep_versions < 1:
+            raise ValueError("the newest version must be kept")
+        kept = range(max(self.version - keep_versions, 0) + 1, self.version + 1)
+        entries = [entry for n in kept for entry in Warehouse(self.spark, self.folder.path, n).tables.values()]
+        needed = {path for entry in entries for path in entry["parts"].values()}
+        expired = []
+        for table in self.folder.children():
+            for write in (self.folder / table).children("v[0-9]*-*"):
+                # A write for the next version belongs to a job that may still be running.
+                if int(write[1:].partition("-")[0]) <= self.version:
+                    paths = self._partitions(f"{table}/{write}").values() or [f"{table}/{write}"]
+                    expired += [(self.folder / path).path for path in paths if path not in needed]
+        return expired
+
+    def _write(self, name: str, rows: DataFrame, kept_parts: dict[str, str], **layout: Any) -> None:
+        directory = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        path = (self.folder / directory).path
+        if layout:
+            placed = rows.withColumn(_BUCKET, _bucket_of(**layout)).repartition(layout["buckets"], _BUCKET)
+            placed.write.parquet(path, partitionBy=_BUCKET)
+            parts = self._partitions(directory)
+        else:
+            rows.write.parquet(path)
+            parts = {str(len(kept_parts)): directory}
+        self.tables[name] = dict(layout, schema=rows.schema.jsonValue(), stamp=directory, parts=kept_parts | parts)
+
+    def _partitions(self, directory: str) -> dict[str, str]:
+        names = (self.folder / directory).children(f"{_BUCKET}=*")
+        return {name.partition("=")[2]: f"{directory}/{name}" for name in names}
+
+    def _parts_with(self, name: str, keys: DataFrame) -> set[str]:
+        """The parts in which rows with these keys belong."""
         entry = self.tables[name]
-        changes = rows.select(*self._schema(name).names, F.lit(False).alias("_removed"))
-        keys = rows.select(*key)
-        if scope is not None:
-            keys = scope.select(*key)
-            changes = changes.unionByName(keys.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
-        changes = changes.withColumn("_latest", F.lit(True))
-        if "changes" in entry:
-            changes = changes.union(without_keys(self._changes(name), keys).withColumn("_latest", F.lit(False)))
-        directory = self._write_idle(name, "changes", changes)
-        spent = entry.get("patch_bytes", 0) + (self.folder / name / directory).size()
-        self.tables[name] = {**entry, "key": list(key), "changes": directory, "patch_bytes": spent}
-        written = _present(self._changes(name).where("_latest"))
-        if spent > FOLD_BYTES and spent > self._rows_location(name).size():
-            self.fold(name)
-        return written
-
-    def fold(self, name: str) -> None:
-        """Rewrite a table with its changed rows in place."""
-        self.replace(name, self.table(name))
-
-    def _write_idle(self, name: str, kind: str, rows: DataFrame) -> str:
-        directory = f"{kind}-b" if self._published.get(name, {}).get(kind) == f"{kind}-a" else f"{kind}-a"
-        rows.write.parquet((self.folder / name / directory).path, mode="overwrite")
-        return directory
-
-    def _rows_location(self, name: str) -> Location:
+        if entry.get("key") not in keys.columns:
+            return set(entry["parts"])
+        buckets = keys.select(_bucket_of(entry["key"], entry["buckets"])).distinct()
+        return {str(bucket) for (bucket,) in buckets.collect()}
+
+    def _read(self, name: str, parts: Collection[str]) -> DataFrame:
         entry = self.tables[name]
-        return Location(self.spark, entry["link"]) if "link" in entry else self.folder / name / entry["rows"]
+        paths = [(self.folder / path).path for part, path in entry["parts"].items() if part in parts]
+        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
 
-    def _changes(self, name: str) -> DataFrame:
-        schema = StructType([*self._schema(name), *_CHANGE_FLAGS])
-        return self.spark.read.schema(schema).parquet((self.folder / name / self.tables[name]["changes"]).path)
 
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self.tables[name]["schema"])
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
-def _present(changes: DataFrame) -> DataFrame:
-    return changes.where("NOT _removed").drop(*_CHANGE_FLAGS.names)
+def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which null is a value like any other."""
+    same_key = " AND ".join(f"{name} <=> _listed_{name}" for name in keys.columns)
+    return rows.join(keys.toDF(*(f"_listed_{name}" for name in keys.columns)), F.expr(same_key), how)

@@ -42,6 +42,6 @@ STREAMING_JOBS = {
     "staging": StreamingJob(messages.start_staging, (TRANSACTIONS.feed,), messages.STAGED),
     "feed-quality": StreamingJob(messages.start_feed_quality, (TRANSACTIONS.feed,), messages.FEED_QUALITY),
     "upserts": StreamingJob(messages.start_upserts, (TRANSACTIONS.feed,), TRANSACTIONS.name),
-    "band-alerts": StreamingJob(messages.start_band_alerts, (TRANSACTIONS.feed,), incremental.ALERTS),
+    "band-alerts": StreamingJob(messages.start_band_alerts, (TRANSACTIONS.feed,), incremental.MONTH_ALERTS),
     "risk-profiles": StreamingJob(messages.start_risk_profiles, (TRANSACTIONS.feed, USERS.feed), incremental.PROFILES),
 }

@@ -16,10 +16,14 @@ from finstress.sources.tables import read_source
 # A backlog is worked off in batches of at most this much input.
 BATCH_BYTES = 64 * 1024**3
 
+# By default Spark skips files that are a week older than the newest, as a held-back delivery may well be.
+_ANY_FILE_AGE = "36500000d"
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The files that arrive under ``<inbox>/<table>``, as a stream with that table's declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    reader = reader.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge=_ANY_FILE_AGE)
     return reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
 
 

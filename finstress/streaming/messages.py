@@ -1,6 +1,6 @@
 """Live jobs over the change feeds, whose messages repeat, arrive out of order and correct each other.
 
-A repeat can come at any time, so message numbers are remembered without a watermark.
+A repeat can come at any time, so the numbers of all messages are remembered, in a table of the warehouse.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from finstress import rules
 from finstress.cluster.scratch import Scratch
 from finstress.cluster.skew import look_up
 from finstress.functions.formulas import derive, named, one_of
-from finstress.operators.changes import band_changes
 from finstress.operators.staging import stage_transactions
 from finstress.plans import incremental
 from finstress.plans.upserts import TRANSACTIONS
@@ -26,6 +25,10 @@ from finstress.streaming.sink import WarehouseSink
 STAGED = "staged_messages"
 UNSTAGED = "quarantined_messages"
 FEED_QUALITY = "feed_quality"
+_SEEN = "seen_messages"
+
+# Messages are numbered on arrival. Filed in pages of consecutive numbers, a batch touches few partitions.
+_PAGE_BITS = 16
 
 # What is counted about each distinct message; one message can have several faults.
 _MESSAGE_FAULTS = {
@@ -43,12 +46,12 @@ def start_staging(feed: DataFrame, source: str, sink: WarehouseSink) -> Streamin
     reason = "CASE WHEN transaction_id IS NULL THEN 'missing_key' WHEN is_known IS NULL THEN 'unknown_user' END"
 
     def write(warehouse: Warehouse, batch: DataFrame, scratch: Scratch) -> None:
-        messages = scratch.keep(batch)
+        messages = _first_deliveries(warehouse, batch, scratch)
         warehouse.append(STAGED, stage_transactions(messages, users, "message_id").where("transaction_id IS NOT NULL"))
         judged = look_up(messages, _known_users(users), ["user_id"], "left", "message_id")
         warehouse.append(UNSTAGED, judged.select(*messages.columns, *named(reason=reason)).where("reason IS NOT NULL"))
 
-    return sink.start(_first_deliveries(feed), write)
+    return sink.start(feed, write)
 
 
 def start_feed_quality(feed: DataFrame, source: str, sink: WarehouseSink) -> StreamingQuery:
@@ -58,26 +61,28 @@ def start_feed_quality(feed: DataFrame, source: str, sink: WarehouseSink) -> Str
     """
     users = _known_users(read_source(feed.sparkSession, source, "raw_users"))
     user_day = ["user_id", "posted_date"]
-    deliveries = derive(feed, posted_date="date(posted_at)")
-    messages = deliveries.select("message_id", *user_day, *named(messages="true", **_MESSAGE_FAULTS))
-    messages = _first_deliveries(messages).drop("message_id")
-    events = deliveries.select(*user_day, *named(deliveries="true")).unionByName(messages, allowMissingColumns=True)
-    counts = {name: f"count_if({name})" for name in events.columns if name not in user_day}
-
-    def write(warehouse: Warehouse, batch: DataFrame, _: Scratch) -> None:
-        rows = batch.groupBy(*user_day).agg(*named(**counts)).join(users, "user_id", "left")
+    judged = derive(feed, posted_date="date(posted_at)").select("message_id", *user_day, *named(**_MESSAGE_FAULTS))
+    counts = {name: f"count_if({name})" for name in ("deliveries", "messages", *_MESSAGE_FAULTS)}
+
+    def write(warehouse: Warehouse, batch: DataFrame, scratch: Scratch) -> None:
+        messages = derive(_first_deliveries(warehouse, batch, scratch), messages="true")
+        events = batch.select(*user_day, *named(deliveries="true")).unionByName(messages, allowMissingColumns=True)
+        rows = events.groupBy(*user_day).agg(*named(**counts)).join(users, "user_id", "left")
         rows = derive(rows, unknown_user="if(is_known, 0, messages)")
         if FEED_QUALITY in warehouse.tables:
             rows = rows.unionByName(warehouse.table(FEED_QUALITY), allowMissingColumns=True)
         totals = {name: f"sum({name})" for name in _REPORT_COUNTS}
         warehouse.replace(FEED_QUALITY, rows.groupBy("posted_date").agg(*named(**totals)))
 
-    return sink.start(events, write)
+    return sink.start(judged, write)
 
 
 def start_upserts(feed: DataFrame, source: str, sink: WarehouseSink) -> StreamingQuery:
     """Keep a stored copy of the source folder's transactions current from the feed."""
-    TRANSACTIONS.store_copy(Warehouse(feed.sparkSession, sink.folder), source)
+    warehouse = Warehouse(feed.sparkSession, sink.folder)
+    if TRANSACTIONS.name not in warehouse.tables:
+        TRANSACTIONS.store_copy(warehouse, source)
+        warehouse.publish()
     return sink.start(feed, TRANSACTIONS.merge)
 
 
@@ -107,22 +112,24 @@ def start_risk_profiles(
 def start_band_alerts(feed: DataFrame, source: str, sink: WarehouseSink) -> StreamingQuery:
     """Log an alert in the batch that lifts a user's month-to-date score to HIGH or CRITICAL or lowers it again.
 
-    The log, ``incremental.ALERTS``, opens with those who are at risk in the stored history. So each user's
-    entries go ``entered``, perhaps ``escalated``, then ``cleared``, and an alert is open until it is cleared.
+    The log, ``incremental.MONTH_ALERTS``, is by user and month and holds only crossings that messages cause, so the
+    stored history and dormant users raise nothing, while a late row can still raise one for its own month. A month
+    has ``entered`` or ``escalated``, and that alert is open until the month is ``cleared``.
     """
-    warehouse = Warehouse(feed.sparkSession, sink.folder)
-    incremental.start_following(warehouse, source, incremental.KEEP_ALERTS)
-    if incremental.ALERTS not in warehouse.tables:
-        profiles = warehouse.table(incremental.PROFILES)
-        incremental.log_alerts(warehouse, band_changes(profiles.where("false"), profiles))
-        warehouse.publish()
+    incremental.start_following(Warehouse(feed.sparkSession, sink.folder), source, incremental.KEEP_MONTH_ALERTS)
     return sink.start(feed, lambda current, batch, scratch: incremental.apply_messages(current, scratch, batch))
 
 
-def _first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each message once. Repeats are first dropped per input split, so a flood of one message never meets in a task."""
-    thinned = feed.withColumn("_split", F.spark_partition_id()).dropDuplicates(["message_id", "_split"])
-    return thinned.drop("_split").dropDuplicates(["message_id"])
+def _first_deliveries(warehouse: Warehouse, batch: DataFrame, scratch: Scratch) -> DataFrame:
+    """The batch's messages that were never seen before, once each. Every task thins repeats before the shuffle."""
+    key = ["page", "message_id"]
+    paged = derive(batch, page=f"shiftright(message_id, {_PAGE_BITS})")
+    fresh = paged.distinct()
+    if _SEEN in warehouse.tables:
+        fresh = fresh.join(warehouse.table(_SEEN, only=paged.select("page").distinct()), key, "left_anti")
+    fresh = scratch.keep(fresh)
+    warehouse.update(_SEEN, key, fresh.select(*key))
+    return fresh.select(*batch.columns)
 
 
 def _known_users(users: DataFrame) -> DataFrame:

@@ -13,6 +13,14 @@ from finstress.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[Warehouse, DataFrame, Scratch], object]
 
+# State has no watermark and grows with the book, so it must not live on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class WarehouseSink:
@@ -41,4 +49,12 @@ class WarehouseSink:
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        # A stream copies the session's settings when it starts. What the caller has chosen is left alone.
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from finstress.cluster.concurrency import side_by_side
 from finstress.cluster.ranking import top_rows_per_group
 from finstress.cluster.scratch import Scratch
-from finstress.functions import exact
 from finstress.functions.formulas import derive, named
-from finstress.operators.cashflow import USER_MONTH, cashflow_from_totals, monthly_totals
-from finstress.operators.staging import IS_DATED, IS_DEBIT, IS_PAYDAY_LOAN, annotate, attach_users
+from finstress.functions.money import Money
+from finstress.operators.cashflow import EXACT_PARTS, USER_MONTH, cashflow_from_totals, monthly_totals
+from finstress.operators.staging import AMOUNT, IS_DATED, IS_DEBIT, IS_PAYDAY_LOAN, annotate, attach_users
 from finstress.operators.velocity import VELOCITY_MEASURES, VELOCITY_TERMS, with_row_frames
 from finstress.rules import LONG_FRAME, SHORT_FRAME
 from finstress.sources.tables import read_source
@@ -40,7 +40,8 @@ def start_monthly_cashflow(transactions: DataFrame, source: str, sink: Warehouse
     users = read_source(transactions.sparkSession, source, "raw_users")
 
     def write(warehouse: Warehouse, changed_totals: DataFrame, scratch: Scratch) -> None:
-        warehouse.patch(CASHFLOW, USER_MONTH, cashflow_from_totals(scratch.keep(changed_totals), users))
+        changed = scratch.keep(cashflow_from_totals(scratch.keep(changed_totals), users).drop(*EXACT_PARTS))
+        warehouse.update(CASHFLOW, USER_MONTH, changed)
 
     return sink.start(monthly_totals(transactions), write, "update")
 
@@ -68,23 +69,24 @@ def start_cohort_spend(transactions: DataFrame, source: str, sink: WarehouseSink
     """
     users = read_source(transactions.sparkSession, source, "raw_users")
     span = ["cohort", "last_day"]
-    sums = {name: f"sum({name})" for name in ("txn_count", "spend_cents", "high_risk_cents")}
-    debits = annotate(transactions.where(f"{IS_DATED} AND {IS_DEBIT}")).select(
-        "user_id",
-        "transaction_date",
-        *named(txn_count="1", spend_cents="coalesce(cents, 0)", high_risk_cents="coalesce(is_high_risk * cents, 0)"),
-    )
-
-    def write(warehouse: Warehouse, batch: DataFrame, scratch: Scratch) -> None:
+    terms = {
+        "txn_count": "1",
+        **AMOUNT.each("coalesce({}, 0)").columns("spend"),
+        **AMOUNT.each("coalesce(is_high_risk * {}, 0)").columns("high_risk_spend"),
+    }
+    sums = {name: f"sum({name})" for name in terms}
+    debits = annotate(transactions.where(f"{IS_DATED} AND {IS_DEBIT}"))
+    debits = debits.select("user_id", "transaction_date", *named(**terms))
+
+    def write(warehouse: Warehouse, batch: DataFrame, _: Scratch) -> None:
         per_user = batch.groupBy("user_id", "transaction_date").agg(*named(**sums))
         per_day = attach_users(per_user, users, "cohort").groupBy("cohort", "transaction_date").agg(*named(**sums))
         additions = derive(per_day, ahead=f"explode(sequence(0, {SHORT_FRAME - 1}))")
-        spans = derive(additions, last_day="date_add(transaction_date, ahead)", is_addition="true")
+        spans = derive(additions, last_day="date_add(transaction_date, ahead)")
         if COHORT_SPEND in warehouse.tables:
             spans = spans.unionByName(warehouse.table(COHORT_SPEND), allowMissingColumns=True)
-        changed = spans.groupBy(*span).agg(*named(**sums, changed="bool_or(is_addition)")).where("changed")
-        changed = derive(changed, spend=exact.dollars("spend_cents"), high_risk_spend=exact.dollars("high_risk_cents"))
-        warehouse.patch(COHORT_SPEND, span, scratch.keep(changed.drop("changed")))
+        in_dollars = {name: Money.named(name).dollars for name in ("spend", "high_risk_spend")}
+        warehouse.replace(COHORT_SPEND, derive(spans.groupBy(*span).agg(*named(**sums)), **in_dollars))
 
     return sink.start(debits, write)
 
@@ -113,8 +115,8 @@ def start_spend_velocity(transactions: DataFrame, source: str, sink: WarehouseSi
         current = recent.where("place = 1").select(*identity, "txn_count", *VELOCITY_MEASURES)
         side_by_side(
             warehouse.spark,
-            partial(warehouse.patch, _RECENT, ["user_id"], recent.select(*batch.columns)),
-            partial(warehouse.patch, VELOCITY, ["user_id"], current),
+            partial(warehouse.update, _RECENT, ["user_id"], recent.select(*batch.columns)),
+            partial(warehouse.update, VELOCITY, ["user_id"], current),
         )
 
     return sink.start(terms, write)

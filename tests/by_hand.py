@@ -32,6 +32,10 @@ def rounded(value: Fraction | None, decimals: int = 4) -> Fraction | None:
     return Fraction(whole if value > 0 else -whole, 10**decimals)
 
 
+def _root(square: Fraction) -> Fraction:
+    return Fraction(math.isqrt(math.floor(square * 10**40)), 10**20)
+
+
 def _rounded_root(square: Fraction) -> Fraction:
     return Fraction((math.isqrt(math.floor(4 * square * 10**8)) + 1) // 2, 10**4)
 
@@ -65,7 +69,7 @@ def cashflow(transactions: Rows, users: Rows) -> Rows:
     ]
 
     def total(rows: Rows) -> Fraction | None:
-        amounts = [rounded(Fraction(amount), 2) for amount in _known(rows, "amount") if abs(amount) <= 1e15]
+        amounts = [rounded(Fraction(amount), 2) for amount in _known(rows, "amount") if math.isfinite(amount)]
         return sum(amounts) if amounts else None
 
     months = []
@@ -109,9 +113,9 @@ def _signals(row: dict, history: Rows) -> dict:
     if len(incomes) > 1 and usual:
         variation = _rounded_root(variance(incomes) / usual**2) * (1 if usual > 0 else -1)
     return {
-        "income_stddev_3m": math.sqrt(variance(incomes)) if len(incomes) > 1 else None,
+        "income_stddev_3m": _root(variance(incomes)) if len(incomes) > 1 else None,
         "income_avg_3m": usual,
-        "spend_stddev_3m": math.sqrt(variance(spends)) if len(spends) > 1 else None,
+        "spend_stddev_3m": _root(variance(spends)) if len(spends) > 1 else None,
         "income_mom_delta": _minus(income, before.get("monthly_income")),
         "spend_mom_delta": _minus(spend, before.get("monthly_spend")),
         "income_2m_ago": history[-2]["monthly_income"] if len(history) > 1 else None,

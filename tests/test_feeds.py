@@ -3,26 +3,27 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameReader
 
+from finstress.cluster.scratch import Scratch
+from finstress.operators.quality import Minimums
 from finstress.plans import incremental
 from finstress.plans.backfill import backfill_months
-from finstress.plans.upserts import TRANSACTIONS, USERS, upsert
+from finstress.plans.refresh import daily_refresh, refresh_marts
+from finstress.plans.upserts import TRANSACTIONS, USERS, merge_feeds, record_user_history, upsert
+from finstress.sources.tables import read_source
 from finstress.sources.warehouse import Warehouse
 from tests.odd_book import odd_tables
-from tests.support import assert_same_rows, data_files, message, sql_rows, txn, user, write_tables
+from tests.support import assert_same_rows, data_files, message, sql_rows, table_rows, txn, user, write_tables
 
 
-@pytest.mark.parametrize("folding", [False, True])
-def test_a_feed_merges_in_any_pieces_and_order(spark, odd_book, tmp_path, output, folding):
+def test_a_feed_merges_in_any_pieces_and_order(spark, odd_book, tmp_path, output):
     tables = odd_tables()
     newest_first = sorted(tables["transaction_feed"], key=lambda row: row["posted_at"], reverse=True)
     for piece in (newest_first[:250], newest_first[150:]):
         source = write_tables(tmp_path / "source", raw_transactions=tables["raw_transactions"], transaction_feed=piece)
         upsert(spark, source, output, TRANSACTIONS)
-        warehouse = Warehouse(spark, output)
-        if folding:
-            warehouse.fold(TRANSACTIONS.name)
-            warehouse.publish()
+    warehouse = Warehouse(spark, output)
     assert_same_rows(TRANSACTIONS.read(warehouse), sql_rows(odd_book, "merged_transactions"))
     keyless = sorted({row["message_id"] for row in newest_first if row["transaction_id"] is None})
     quarantined = warehouse.table(TRANSACTIONS.quarantine).collect()
@@ -38,7 +39,15 @@ def test_all_kept_tables_follow_the_feeds_and_a_repeat_changes_nothing(spark, od
         assert_same_rows(warehouse.table(incremental.ALERTS).drop("version"), sql_rows(odd_book, "band_change_alerts"))
 
 
-def test_only_touched_users_are_rescored(spark, tmp_path, output):
+def test_only_touched_users_are_rescored(spark, tmp_path, output, monkeypatch):
+    rescored, update = set(), Warehouse.update
+
+    def noting_scope(warehouse, name, key, rows, scope=None):
+        if name == incremental.PROFILES:
+            rescored.update(row.user_id for row in scope.collect() + rows.collect())
+        update(warehouse, name, key, rows, scope)
+
+    monkeypatch.setattr(Warehouse, "update", noting_scope)
     source = write_tables(
         tmp_path / "source",
         raw_users=[user(name) for name in ("former owner", "new owner", "bystander")],
@@ -53,14 +62,69 @@ def test_only_touched_users_are_rescored(spark, tmp_path, output):
 
     assert owners(warehouse.previous().table(incremental.PROFILES)) == {"former owner", "bystander"}
     assert owners(warehouse.table(incremental.PROFILES)) == {"new owner", "bystander", "latecomer"}
-    rewritten = spark.read.parquet(f"{output}/{incremental.PROFILES}/changes-a")
-    assert owners(rewritten) == {"former owner", "new owner", "latecomer"}
+    assert rescored == {"former owner", "new owner", "latecomer"}
 
     write_tables(tmp_path / "source", raw_transactions=[])
     with pytest.raises(ValueError, match="another history"):
         incremental.follow_feeds(spark, source, output, incremental.KEEP_PROFILES)
 
 
+def test_upserts_daily_runs_and_following_share_one_warehouse(spark, odd_book, output):
+    def follow():
+        warehouse = incremental.follow_feeds(spark, odd_book, output, incremental.KEEP_ALL)
+        assert_same_rows(warehouse.table("cohort_health"), sql_rows(odd_book, "merged_cohort_health"))
+        assert_same_rows(warehouse.table(incremental.ALERTS).drop("version"), sql_rows(odd_book, "band_change_alerts"))
+        return set(warehouse.tables)
+
+    incremental.start_following(Warehouse(spark, output), odd_book, incremental.KEEP_ALL)
+    merge_feeds(spark, odd_book, output)
+    daily_refresh(spark, output, output, Minimums(1, 1, 1))
+    assert_same_rows(Warehouse(spark, output).table("kpi_summary"), sql_rows(odd_book, "merged_kpi_summary"))
+    tables = follow()
+    assert TRANSACTIONS.quarantine in tables and set(refresh_marts(spark, odd_book, output).tables) == tables
+    follow()
+
+
+def test_a_small_delivery_reads_a_small_share_of_the_book(spark, medium_book, tmp_path, output, monkeypatch):
+    warehouse = Warehouse(spark, output)
+    incremental.start_following(warehouse, medium_book, incremental.KEEP_SCORES)
+    stored, opened, read = data_files(output), set(), DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.update(paths) or read(reader, *paths))
+
+    correction = {**table_rows(medium_book, "raw_transactions")[0], "amount": 1.0}
+    feed = write_tables(tmp_path / "feed", transaction_feed=[message(1, "2025-01-01", correction)])
+    with Scratch(spark, "test") as scratch:
+        incremental.apply_messages(warehouse, scratch, read_source(spark, feed, "transaction_feed"))
+    assert len(stored) > 30 and sum(path.rpartition("/")[0] in opened for path in stored) == 4
+    assert not any(path.startswith(medium_book) for path in opened)
+
+
+def test_a_vast_amount_leaves_no_trace_once_it_is_corrected(spark, tmp_path, output):
+    history = [txn(str(amount), "u", "2024-01-05", amount=amount) for amount in (1e300, 1e200, 5e7)]
+    feed = [message(number, "2025-01-01", {**row, "amount": 1.0}) for number, row in enumerate(history[:2])]
+    history.append(txn("pay", "u", "2024-01-01", amount=1.0, kind="credit"))
+    source = write_tables(tmp_path / "source", raw_transactions=history, raw_users=[user("u")], transaction_feed=feed)
+    kpis = incremental.follow_feeds(spark, source, output).table("kpi_summary")
+    assert kpis.first().avg_spend_to_income == 50_000_002
+
+
+def test_user_history_is_the_same_in_any_pieces_and_order(spark, tmp_path, output):
+    postings = [("09:00", "TX"), ("09:10", "CA"), ("09:20", "CA"), ("09:30", "TX"), ("12:00", "TX"), ("15:00", "WA")]
+    feed = [message(n, f"2025-01-01T{at}", user("u", state=state)) for n, (at, state) in enumerate(postings)]
+    feed += [message(9, "2025-01-01T15:00", user("u", state=None)), message(10, "2025-01-02", user(None))]
+    for piece in (feed[3:], feed[:4]):
+        source = write_tables(tmp_path / "source", raw_users=[user("u"), user("other")], user_feed=piece)
+        history = record_user_history(spark, source, output)
+    times = ("date_format(valid_from, 'HH:mm')", "date_format(valid_to, 'HH:mm')")
+    assert sorted(map(tuple, history.selectExpr("user_id", "version_number", "state", *times).collect())) == [
+        ("other", 1, "TX", None, None),
+        ("u", 1, "TX", None, "09:10"),
+        ("u", 2, "CA", "09:10", "09:30"),
+        ("u", 3, "TX", "09:30", "15:00"),
+        ("u", 4, None, "15:00", None),
+    ]
+
+
 def test_backfill_rewrites_its_months_alone(spark, tmp_path, output):
     days = {"jan": "2024-01-05", "feb": "2024-02-05", "mar": "2024-03-05", "apr": "2024-04-05", "undated": None}
     history = [txn(name, "u", on, amount=1000, kind="credit") for name, on in days.items()]

@@ -103,6 +103,21 @@ def test_trillion_dollar_months_stay_exact(models_of):
     assert_exact(models_of(transactions, users), transactions, users)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_no_amount_is_too_large(models_of, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
+    debits = {"sum": [2e15, 5], "vast": [1e300], "undone": [1e300, 19.99, -1e300], "over": [1e13], "under": [-1e20]}
+    transactions = [txn(f"{owner}{x}", owner, "2024-01-02", amount=x) for owner in debits for x in debits[owner]]
+    transactions += [txn(owner, owner, "2024-01-01", "transfer_in", 0.01, "credit") for owner in debits]
+    book = models_of(transactions)
+    scored = by("user_id", book.stress_scores)
+    assert [scored[owner]["monthly_spend"] for owner in debits] == [2000000000000005, 1e300, 19.99, 1e13, -1e20]
+    assert (scored["over"]["spend_to_income_ratio"], scored["over"]["score_spend_pressure"]) == (1e15, 1)
+    assert scored["under"]["behavioral_stress_score"] == pytest.approx(-1e22 / 6)
+    assert_exact(book, transactions, [user(owner) for owner in debits])
+    assert book.kpi_summary.first().avg_spend_to_income == pytest.approx(2e301)
+
+
 def test_income_variation_on_and_beside_a_half(models_of):
     # Incomes of m - d, m, m + d vary by exactly d / m, here 0.00005. One cent less spread falls short of that.
     incomes = {

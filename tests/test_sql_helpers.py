@@ -41,6 +41,11 @@ def test_safe_ratio(spark):
         "0.3, 0.2, 0": 2.0,
         "1e15, 3e14": 3.3333,
         "1e30, 3e29": 3.3333,
+        "2.01e16, 2e16, 2": 1.01,
+        "-2.01e300, 2e300, 2": -1.01,
+        "2.01e-200, 2e-200, 2": 1.01,
+        "2.0099999999999996e16, 2e16, 2": 1.0,
+        "1e300, 0.01": 1e302,
         "1e-12, 3e-12": 0.3333,
         "250, 2, -1": 130.0,
     }

@@ -1,12 +1,16 @@
 """What streaming jobs publish after each batch, and that a crash at any point neither loses nor doubles rows."""
 
+import os
+import time
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from finstress import rules
+from finstress.operators.cashflow import USER_MONTH
 from finstress.queries import streams
 from finstress.sources.schemas import SOURCE_SCHEMAS
 from finstress.sources.warehouse import Warehouse
@@ -23,11 +27,13 @@ def deliver(spark, tmp_path, output, settings):
     settings({"spark.sql.shuffle.partitions": "2"})
     numbers = count()
 
-    def run(name, source, rows):
+    def run(name, source, rows, days_old=0):
         job = STREAMING_JOBS[name]
         folder = tmp_path / "inbox" / job.streams[0]
         folder.mkdir(parents=True, exist_ok=True)
-        write_rows(folder / f"{next(numbers)}.parquet", SOURCE_SCHEMAS[job.streams[0]], rows)
+        file = folder / f"{next(numbers)}.parquet"
+        write_rows(file, SOURCE_SCHEMAS[job.streams[0]], rows)
+        os.utime(file, (time.time() - days_old * 86_400,) * 2)
         job.start(spark, str(folder.parent), source, WarehouseSink(output)).awaitTermination()
         return Warehouse(spark, output).table(job.result)
 
@@ -61,6 +67,28 @@ def test_crashes_before_and_after_publishing(odd_book, deliver, job, definition)
     assert_same_rows(deliver(job, odd_book, rows[2::3]).select(*expected[0]), expected)
 
 
+@pytest.mark.parametrize(("job", "column"), [("monthly-cashflow", "monthly_spend"), ("staging", "amount")])
+def test_a_file_that_was_held_back_for_weeks_still_counts(worked_book, deliver, job, column):
+    for number, days_old in enumerate((0, 30, 6), start=1):
+        row = message(number, "2025-01-01", txn(f"t{number}", "u1", "2025-01-01", amount=10.0**number))
+        result = deliver(job, worked_book, [row], days_old)
+    assert result.groupBy().sum(column).first()[0] == 1110
+
+
+def test_state_is_kept_off_the_heap_in_any_session(spark, worked_book, deliver, output):
+    deliver("monthly-cashflow", worked_book, [txn("t", "u1", "2025-01-01")])
+    assert "RocksDB" in Path(output, "checkpoint", "offsets", "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_each_message_number_is_remembered_once(spark, worked_book, deliver, output):
+    for numbers in ([1, 2, 2], [2, 3, 1]):
+        report = deliver("feed-quality", worked_book, [message(n, "2025-01-01", txn("t", "u1", None)) for n in numbers])
+    assert (report.first().deliveries, report.first().messages) == (6, 3)
+    assert Warehouse(spark, output).table("seen_messages").count() == 3
+    assert not Path(output, "checkpoint", "state").exists()
+
+
 def test_a_payday_alert_comes_with_the_second_loan(worked_book, deliver):
     days = ["2024-05-30", "2024-06-01", "2024-05-02", "2024-05-03"]
     loans = [txn(f"loan{number}", "u1", on, "payday_loan") for number, on in enumerate(days)]
@@ -76,27 +104,42 @@ def test_staging_quarantines_each_unusable_message_once(spark, worked_book, deli
     assert [row.reason for row in quarantined] == ["missing_key", "unknown_user", "unknown_user"]
 
 
-def test_a_live_alert_is_raised_and_withdrawn(worked_book, deliver):
-    def alerts_after(first_number, records):
-        feed = [message(number, "2025-01-05", record) for number, record in enumerate(records, first_number)]
-        log = deliver("band-alerts", worked_book, feed).orderBy("version")
-        return [(row.user_id, row.alert_type) for row in log.collect()]
+def test_live_alerts_follow_each_month_on_its_own(worked_book, deliver):
+    numbers, logged = count(), []
+
+    def alerts_from(*records):
+        log = deliver("band-alerts", worked_book, [message(next(numbers), "2025-02-05", row) for row in records])
+        new = [row for row in log.collect() if row not in logged]
+        logged.extend(new)
+        return [(row.user_id, f"{row.txn_month:%Y-%m}", row.alert_type) for row in new]
+
+    def pay(month, amount):
+        return txn(f"pay {month}", "u4", f"{month}-02", "transfer_in", amount, "credit")
+
+    def loans(month):
+        return [txn(f"loan {month} {n}", "u4", f"{month}-04", "payday_loan", 300) for n in range(2)]
 
-    borrowing = [txn(f"loan{n}", "u4", "2025-01-04", "payday_loan", 300) for n in range(2)]
-    small_pay, real_pay = (txn("pay", "u4", "2025-01-02", "transfer_in", amount, "credit") for amount in (90, 9000))
-    assert alerts_after(1, [small_pay, *borrowing]) == [("u1", "entered"), ("u4", "entered")]
-    assert alerts_after(4, [real_pay]) == [("u1", "entered"), ("u4", "entered"), ("u4", "cleared")]
+    # The stored history ends with u1 in CRITICAL, which is no news.
+    assert alerts_from(pay("2025-01", 90), *loans("2025-01")) == [("u4", "2025-01", "entered")]
+    assert alerts_from(pay("2025-02", 90)) == []
+    assert alerts_from(pay("2025-01", 9000)) == [("u4", "2025-01", "cleared")]
+    # Late rows open an old month, whose small income also makes January's look irregular.
+    late = alerts_from(pay("2024-06", 90), *loans("2024-06"))
+    assert sorted(late) == [("u4", "2024-06", "entered"), ("u4", "2025-01", "entered")]
 
 
-def test_open_alerts_are_the_users_at_risk(spark, odd_book):
+def test_open_alerts_are_the_months_that_the_feed_put_at_risk(spark, odd_book):
     log = sorted(rows_of(streams.stream_live_band_alerts(spark, odd_book)), key=lambda row: row["version"])
     still_open = set()
-    for (user_id,), alerts in grouped(log, "user_id").items():
-        crossings = [alert["alert_type"] for alert in alerts if alert["alert_type"] != "escalated"]
-        assert crossings == (["entered", "cleared"] * len(crossings))[: len(crossings)]
-        if crossings[-1] == "entered":
-            still_open.add(user_id)
-    months = sorted(sql_rows(odd_book, "corrected_stress_scores"), key=lambda row: str(row["txn_month"] or ""))
-    current_bands = {row["user_id"]: row["stress_band"] for row in months}
-    at_risk = {user_id for user_id, band in current_bands.items() if band in rules.AT_RISK_BANDS}
-    assert at_risk and still_open == at_risk
+    for month, alerts in grouped(log, "user_id", "txn_month").items():
+        for alert in alerts:
+            if alert["alert_type"] == "cleared":
+                still_open.remove(month)
+            else:
+                assert alert["alert_type"] == "escalated" or month not in still_open
+                still_open.add(month)
+    before, after = (
+        grouped([row for row in scores if row["txn_month"] and row["stress_band"] in rules.AT_RISK_BANDS], *USER_MONTH)
+        for scores in (sql_rows(odd_book, "stress_scores"), sql_rows(odd_book, "corrected_stress_scores"))
+    )
+    assert set() < after.keys() - before.keys() <= still_open < after.keys()

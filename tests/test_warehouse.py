@@ -1,4 +1,4 @@
-"""Publishing, patching and appending, and where intermediate results go."""
+"""Publishing, updating and appending, and where intermediate results go."""
 
 from pathlib import Path
 from unittest.mock import Mock
@@ -7,7 +7,6 @@ from urllib.parse import urlparse
 import pytest
 
 from finstress.cluster.scratch import Scratch, checkpoint_folder
-from finstress.sources import warehouse as warehouse_module
 from finstress.sources.warehouse import Warehouse
 from tests.support import data_files
 
@@ -39,28 +38,54 @@ def test_a_version_is_published_once(spark, output):
         other.publish()
 
 
-@pytest.mark.parametrize("folding", [False, True])
-def test_patches(spark, output, pairs, monkeypatch, folding):
-    if folding:
-        monkeypatch.setattr(warehouse_module, "FOLD_BYTES", 0)
+def test_a_published_version_never_changes(spark, output, pairs):
+    writer = Warehouse(spark, output)
+    writer.replace("t", pairs("(1, 'first')"))
+    writer.publish()
+    opened_early = Warehouse(spark, output).table("t")
+    for value in ("second", "third"):
+        writer.update("t", ["key"], pairs(f"(1, '{value}')"))
+        writer.publish()
+    writer.replace("t", pairs("(1, 'unpublished')"))
+    assert opened_early.first().value == "first" and stored(Warehouse(spark, output, 1)) == ["first"]
+
+
+@pytest.mark.parametrize("expected_rows", [5, 10**6])
+def test_updates(spark, output, pairs, expected_rows):
     warehouse = Warehouse(spark, output)
-    warehouse.replace("t", pairs("(1, 'a'), (1, 'b'), (2, 'c'), (3, 'd'), (NULL, 'e')"))
+    warehouse.replace_by_key("t", pairs("(1, 'a'), (1, 'b'), (2, 'c'), (3, 'd'), (NULL, 'e')"), "key", expected_rows)
     warehouse.publish()
     original = data_files(output)
 
-    warehouse.patch("t", ["key"], pairs("(1, 'f')"), scope=pairs("(1, ''), (2, '')"))
+    warehouse.update("t", ["key"], pairs("(1, 'f')"), scope=pairs("(1, ''), (2, '')"))
     warehouse.publish()
     assert stored(warehouse) == ["d", "e", "f"]
-    warehouse.patch("t", ["key"], pairs("(2, 'g'), (NULL, 'h'), (4, 'i')"))
+    warehouse.update("t", ["key"], pairs("(2, 'g'), (NULL, 'h'), (4, 'i')"))
     warehouse.publish()
     assert stored(Warehouse(spark, output)) == ["d", "f", "g", "h", "i"]
     assert stored(warehouse.previous()) == ["d", "e", "f"]
     assert original.items() <= data_files(output).items()
-    directories = {Path(path).parent.name for path in warehouse.table("t").inputFiles()}
-    assert directories == ({"rows-b"} if folding else {"rows-a", "changes-b"})
 
 
-def test_an_unpublished_append_is_replaced(spark, output, pairs):
+def test_an_update_touches_only_its_partition_and_the_table_is_one_scan(spark, output, pairs):
+    warehouse = Warehouse(spark, output)
+    warehouse.update("t", ["key"], pairs("(0, 'small at first')"))
+    warehouse.update("t", ["key"], spark.range(40_000).selectExpr("int(id) AS key", "'old' AS value"))
+    for key in (1, 2, 3):
+        before = set(warehouse.table("t").inputFiles())
+        warehouse.update("t", ["key"], pairs(f"({key}, 'new')"))
+        warehouse.publish()
+        assert len(before) == 13 and len(set(warehouse.table("t").inputFiles()) - before) == 1
+    assert len(warehouse.table("t", only=pairs("(7, '')").select("key")).inputFiles()) == 1
+    plan = warehouse.table("t")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+    in_use = {str(Path(urlparse(file).path).parent) for file in warehouse.table("t").inputFiles()}
+    assert set(warehouse.expired(keep_versions=1)) == {str(Path(file).parent) for file in data_files(output)} - in_use
+    assert [len(warehouse.expired(keep_versions)) for keep_versions in (1, 2, 9)] == [4, 3, 2]
+
+
+def test_an_unpublished_append_never_shows(spark, output, pairs):
     for value, is_published in (("a", True), ("lost", False), ("b", True), ("lost too", False)):
         writer = Warehouse(spark, output)
         writer.append("t", pairs(f"(1, '{value}')"))
