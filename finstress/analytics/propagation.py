@@ -8,9 +8,13 @@ factor of 5.8 per pass over the links, against 2 for plain iteration.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Observation
 
-from finstress.cluster.scratch import Scratch
+from finstress.cluster.concurrency import side_by_side
+from finstress.cluster.scratch import Scratch, checkpoint
+from finstress.cluster.skew import BLOCK_ROWS, look_up, shuffle_partitions
 from finstress.functions.formulas import derive, named
 from finstress.operators.staging import IS_DEBIT
 
@@ -26,44 +30,71 @@ _PROGRESS = {
 }
 
 
-def propagate_stress(transactions: DataFrame, profiles: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+class _Links(NamedTuple):
+    """The links laid out for sending values from one side to the other: in buckets by ``sender`` and ``salt``."""
+
+    rows: DataFrame
+    sender: str
+    receiver: str
+    block_rows: int
+
+    @classmethod
+    def lay_out(cls, links: DataFrame, sender: str, receiver: str, block_rows: int, scratch: Scratch) -> _Links:
+        """A sender gets one salt for every ``block_rows`` of its links."""
+        counts = links.groupBy(sender).agg(*named(link_count="count(*)"))
+        counted = look_up(links, counts, [sender], row_id=f"xxhash64({sender}, {receiver})", block_rows=block_rows)
+        salted = derive(counted, salt=f"pmod(xxhash64({receiver}), 1 + link_count div {block_rows})").drop("link_count")
+        rows = scratch.keep_bucketed(salted, shuffle_partitions(links.sparkSession), sender, "salt")
+        return cls(rows, sender, receiver, block_rows)
+
+    def mean_of(self, senders: DataFrame, value: str) -> DataFrame:
+        """Each receiver's ``link_count`` and the ``mean`` of its senders' values. Only the senders are shuffled."""
+        every_salt = f"explode(sequence(0, link_count div {self.block_rows})) AS salt"
+        copies = senders.selectExpr(self.sender, value, every_salt)
+        sent = self.rows.join(copies, [self.sender, "salt"])
+        return sent.groupBy(self.receiver).agg(*named(link_count="count(*)", mean=f"avg({value})"))
+
+
+def propagate_stress(
+    transactions: DataFrame, profiles: DataFrame, tolerance: float = 1e-9, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The stress level of every user and merchant with a debit between them, to within ``tolerance``.
 
-    A pass is two joins, each followed by a partial aggregate. Both sides of every join are written tables, so
-    the lineage stays short, and Spark can broadcast a small side or else split a node with very many links.
+    The links are stored once for each direction. A pass is two joins that leave them in place, each followed by a
+    partial aggregate, and its result is written, so that the lineage stays short.
     """
-    scratch = Scratch(transactions.sparkSession, "propagation")
-    paid = transactions.where(f"{IS_DEBIT} AND merchant_name IS NOT NULL").select("user_id", "merchant_name").distinct()
-    own_stress = scratch.keep(profiles.select("user_id", *named(level="lifetime_avg_stress")))
-    links = scratch.keep(paid.join(own_stress, "user_id", "left_semi"))
-
-    def with_merchant_mean(users: DataFrame, value: str) -> DataFrame:
-        merchants = scratch.keep(_mean_over_links(links, users, value, "user_id", "merchant_name"))
-        means = _mean_over_links(links, merchants, "mean", "merchant_name", "user_id")
-        return users.drop("link_count").join(means, "user_id")
-
-    users = scratch.keep(derive(with_merchant_mean(own_stress, "level"), residual="(mean - level) / 2").drop("mean"))
-    users = derive(users, direction="residual")
-    for _ in range(_MAX_PASSES):
-        observed = Observation()
-        users = derive(with_merchant_mean(users, "direction"), image="direction - mean / 2").drop("mean")
-        users = scratch.keep(users.observe(observed, *named(**_PROGRESS)))
-        progress = observed.get
-        if progress.get("curvature"):
-            step = progress["residual_norm"] / progress["curvature"]
-            carry = max(step * progress["image_norm"] / progress["curvature"] - 1, 0.0)
-            users = derive(users, level=f"level + {step!r}D * direction", residual=f"residual - {step!r}D * image")
-            users = derive(users, direction=f"residual + {carry!r}D * direction")
-        if (progress.get("error") or 0) <= tolerance:
-            merchants = _mean_over_links(links, users, "level", "user_id", "merchant_name")
-            merchant_nodes = _nodes(merchants, "merchant", "merchant_name", "mean")
-            return _nodes(users, "user", "user_id", "level").union(merchant_nodes)
-    raise ArithmeticError(f"stress levels did not settle to within {tolerance}")
+    spark = transactions.sparkSession
+    with Scratch(spark, "propagation") as scratch:
+        paid = transactions.where(f"{IS_DEBIT} AND merchant_name IS NOT NULL").select("user_id", "merchant_name")
+        own_stress = scratch.keep(profiles.select("user_id", *named(level="lifetime_avg_stress")))
+        links = scratch.keep(paid.distinct().join(own_stress, "user_id").drop("level"))
+        outward, inward = side_by_side(
+            spark,
+            lambda: _Links.lay_out(links, "user_id", "merchant_name", block_rows, scratch),
+            lambda: _Links.lay_out(links, "merchant_name", "user_id", block_rows, scratch),
+        )
 
+        def with_merchant_mean(users: DataFrame, value: str) -> DataFrame:
+            return users.drop("link_count").join(inward.mean_of(outward.mean_of(users, value), "mean"), "user_id")
 
-def _mean_over_links(links: DataFrame, nodes: DataFrame, value: str, sender: str, receiver: str) -> DataFrame:
-    sent = links.join(nodes.select(sender, value), sender)
-    return sent.groupBy(receiver).agg(*named(link_count="count(*)", mean=f"avg({value})"))
+        linked = own_stress.join(links.groupBy("user_id").agg(*named(link_count="count(*)")), "user_id")
+        stored = scratch.keep(derive(with_merchant_mean(linked, "level"), residual="(mean - level) / 2").drop("mean"))
+        users = derive(stored, direction="residual")
+        for _ in range(_MAX_PASSES):
+            observed, outdated = Observation(), stored
+            users = derive(with_merchant_mean(users, "direction"), image="direction - mean / 2").drop("mean")
+            users = stored = scratch.keep(users.observe(observed, *named(**_PROGRESS)))
+            scratch.discard(outdated)
+            progress = observed.get
+            if progress.get("curvature"):
+                step = progress["residual_norm"] / progress["curvature"]
+                carry = max(step * progress["image_norm"] / progress["curvature"] - 1, 0.0)
+                users = derive(users, level=f"level + {step!r}D * direction", residual=f"residual - {step!r}D * image")
+                users = derive(users, direction=f"residual + {carry!r}D * direction")
+            if (progress.get("error") or 0) <= tolerance:
+                merchants = _nodes(outward.mean_of(users, "level"), "merchant", "merchant_name", "mean")
+                return checkpoint(_nodes(users, "user", "user_id", "level").union(merchants))
+    raise ArithmeticError(f"stress levels did not settle to within {tolerance}")
 
 
 def _nodes(levels: DataFrame, node_type: str, key: str, level: str) -> DataFrame:

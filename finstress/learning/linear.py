@@ -16,6 +16,8 @@ from finstress.functions.formulas import derive
 
 Label = bool | str
 
+MAX_ITERATIONS = 1000
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -69,7 +71,9 @@ def fit_logistic(
             F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}}),
             array_to_vector(F.array(*features)).alias("features"),
         )
-        fitted = LogisticRegression(regParam=penalty, tol=1e-5).fit(vectors)
+        fitted = LogisticRegression(regParam=penalty, tol=1e-5, maxIter=MAX_ITERATIONS).fit(vectors)
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            raise ArithmeticError(f"the fit of {label} did not settle in {MAX_ITERATIONS} iterations")
         intercepts = fitted.interceptVector.toArray().tolist()
         coefficients = fitted.coefficientMatrix.toArray().tolist()
         if len(classes) == 2:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from finstress.functions.formulas import derive, named
 from finstress.rules import COHORTS, COMPONENTS
 
+MAX_ITERATIONS = 1000
+
 _MEANS = {name: f"avg({name})" for name in COMPONENTS}
 
 
@@ -25,7 +27,10 @@ def assign_segments(points: DataFrame, segments: int = len(COHORTS), seed: int =
     if points.isEmpty():
         return derive(points, segment="0")
     vectors = points.select(array_to_vector(F.array(*COMPONENTS)).alias("features"))
-    centres = KMeans(k=segments, seed=seed, initSteps=3, maxIter=100, tol=1e-3).fit(vectors).clusterCenters()
+    fitted = KMeans(k=segments, seed=seed, initSteps=3, maxIter=MAX_ITERATIONS, tol=1e-3).fit(vectors)
+    if fitted.summary.numIter >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the segments did not settle in {MAX_ITERATIONS} iterations")
+    centres = fitted.clusterCenters()
     distances = ", ".join(_squared_distance([f"{value!r}D" for value in centre.tolist()]) for centre in centres)
     placed = derive(points, _distances=f"array({distances})")
     return derive(placed, segment="int(array_position(_distances, array_min(_distances)) - 1)").drop("_distances")

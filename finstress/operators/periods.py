@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from finstress.cluster.skew import look_up
-from finstress.functions.formulas import derive, named, project
+from finstress.functions.formulas import derive, named
 
 # Days are numbered from 1970 and grouped into pages of 64, so that one bigint holds a flag for each day.
 _PAGE_BITS = 6
@@ -47,26 +46,16 @@ def tag_stress_periods(transactions: DataFrame, periods: DataFrame) -> DataFrame
     """
     rows = derive(transactions, _page=f"shiftright(unix_date(transaction_date), {_PAGE_BITS})")
     flagged = f"coalesce(getbit(_covered, unix_date(transaction_date) & {_LAST_SLOT}) = 1, false)"
-    pages = _covered_pages(_clip(_usable(periods), transactions))
+    pages = _covered_pages(merge_stress_periods(periods), rows)
     return look_up(rows, pages, ["user_id", "_page"], "left").select(*transactions.columns, *named(in_period=flagged))
 
 
-def _clip(periods: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Cut periods down to the days with transactions, so that one left open until 9999 makes only a few pages."""
-    span = transactions.agg(F.expr("struct(min(transaction_date) AS first, max(transaction_date) AS last)")).scalar()
-    return project(
-        periods.withColumn("span", span),
-        "user_id",
-        first_day="unix_date(greatest(start_date, span.first))",
-        last_day="unix_date(least(end_date, span.last))",
-    )
-
-
-def _covered_pages(periods: DataFrame) -> DataFrame:
-    pages = derive(
-        periods.where("first_day <= last_day"),
-        _page=f"explode(sequence(shiftright(first_day, {_PAGE_BITS}), shiftright(last_day, {_PAGE_BITS})))",
-    )
+def _covered_pages(spells: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Day flags for the pages on which the owner has transactions, so a spell left open until 9999 costs nothing."""
+    used = transactions.groupBy("user_id").agg(*named(_pages="collect_set(_page)"))
+    spells = derive(spells.join(used, "user_id"), first_day="unix_date(start_date)", last_day="unix_date(end_date)")
+    is_covered = f"page BETWEEN shiftright(first_day, {_PAGE_BITS}) AND shiftright(last_day, {_PAGE_BITS})"
+    pages = derive(spells, _page=f"explode(filter(_pages, page -> {is_covered}))")
     page_start = f"shiftleft(_page, {_PAGE_BITS})"
     from_first = f"shiftleft(-1L, greatest(first_day - {page_start}, 0))"
     up_to_last = f"shiftrightunsigned(-1L, greatest({page_start} + {_LAST_SLOT} - last_day, 0))"

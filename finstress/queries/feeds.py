@@ -21,6 +21,11 @@ def upsert_users(spark: SparkSession, source: str) -> DataFrame:
     return upserts.upsert(spark, source, scratch_folder(spark, "upsert"), upserts.USERS)
 
 
+def user_attribute_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every version of each user's cohort, state and declared income, with its period of validity."""
+    return upserts.record_user_history(spark, source, scratch_folder(spark, "user-history"))
+
+
 def incremental_stress_scores(spark: SparkSession, source: str) -> DataFrame:
     """Stored scores after both feeds, with only the touched users rescored."""
     warehouse = incremental.follow_feeds(spark, source, scratch_folder(spark, "scores"), incremental.KEEP_SCORES)

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finstress.cluster.concurrency import side_by_side
 from finstress.cluster.scratch import scratch_folder
 from finstress.operators.worklists import top_risk_users
-from finstress.plans import dashboard, layers, loading, refresh
+from finstress.plans import dashboard, layers, loading, refresh, upserts
 from finstress.plans.models import Models
 from finstress.plans.runs import RunOptions, RunStopped
+from finstress.session import fresh_session
 from finstress.sources.exports import export_csv
-from finstress.sources.tables import read_source
+from finstress.sources.tables import read_source, report_frame
 from finstress.sources.warehouse import Warehouse
 
 
@@ -36,6 +38,17 @@ def daily_refresh_restart(spark: SparkSession, source: str) -> DataFrame:
     return warehouse.table("user_risk_profile")
 
 
+def daily_refresh_from_feeds(spark: SparkSession, source: str) -> DataFrame:
+    """Two days of one warehouse: a daily run on its stored sources, and another after both feeds are merged in."""
+    output, days = scratch_folder(spark, "days"), []
+    for run_number, prepare in enumerate((upserts.store_sources, upserts.merge_feeds), start=1):
+        prepare(spark, source, output)
+        report = refresh.daily_refresh(spark, output, output)
+        summary = refresh.day_summary(Warehouse(spark, output), report)
+        days.append(summary.select(F.lit(run_number).alias("run_number"), "*"))
+    return reduce(DataFrame.union, days)
+
+
 def refresh_marts(spark: SparkSession, source: str) -> DataFrame:
     """Rebuild the three marts, and report their sizes with the platform KPIs."""
     return refresh.refresh_summary(_fresh_marts(spark, source))
@@ -46,6 +59,21 @@ def layered_model_build(spark: SparkSession, source: str) -> DataFrame:
     return layers.build_layers(spark, source, scratch_folder(spark, "layers")).table("user_risk_profile")
 
 
+def reopen_model_layers(spark: SparkSession, source: str) -> DataFrame:
+    """A built target's models as a later session sees them, before and after the feeds reach its stored sources."""
+    sources, output, lines = scratch_folder(spark, "sources"), scratch_folder(spark, "layers"), []
+    upserts.store_sources(spark, source, sources)
+    phases = {
+        "built": partial(layers.build_layers, spark, sources, output),
+        "fed": partial(upserts.merge_feeds, spark, source, sources),
+    }
+    for phase, begin in phases.items():
+        begin()
+        seen = layers.describe_layers(fresh_session(spark), output).select(F.lit(phase).alias("phase"), "*")
+        lines += seen.toArrow().to_pylist()
+    return report_frame(spark, lines, seen.schema)
+
+
 def export_marts_json(spark: SparkSession, source: str) -> DataFrame:
     """Write the three JSON exports, and return that of the most urgent users as read back, with their places."""
     exported = refresh.export_marts(_fresh_marts(spark, source))["user_risk"]
@@ -57,6 +85,11 @@ def dashboard_extracts(spark: SparkSession, source: str) -> DataFrame:
     return dashboard.write_extracts(_fresh_marts(spark, source), scratch_folder(spark, "extracts"))
 
 
+def dashboard_panels(spark: SparkSession, source: str) -> DataFrame:
+    """Every number on every dashboard panel, served from the stored marts and scores of one refresh."""
+    return dashboard.Dashboard(_fresh_marts(spark, source)).all_panels()
+
+
 def export_users_csv(spark: SparkSession, source: str) -> DataFrame:
     """Export the users as CSV, and return the export as read back."""
     return export_csv(read_source(spark, source, "raw_users"), scratch_folder(spark, "export"), "users")

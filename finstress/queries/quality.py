@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finstress.cluster.scratch import Scratch
+from finstress.cluster.scratch import Scratch, checkpoint
 from finstress.operators import coverage, marts, quality
 from finstress.plans.models import Models
 from finstress.sources.tables import read_history, read_source
@@ -27,8 +27,9 @@ def feed_tests(spark: SparkSession, source: str) -> DataFrame:
 
 def output_quality_checks(spark: SparkSession, source: str) -> DataFrame:
     """Whether the marts are fit to publish: scores present and in range, and all cohorts covered."""
-    scores = Scratch(spark, "checks").keep(Models.read(spark, source).stress_scores.select(*marts.SCORE_INPUTS))
-    return quality.output_quality_checks(marts.user_risk_profile(scores), marts.cohort_health(scores))
+    with Scratch(spark, "checks") as scratch:
+        scores = scratch.keep(Models.read(spark, source).stress_scores.select(*marts.SCORE_INPUTS))
+        return checkpoint(quality.output_quality_checks(marts.user_risk_profile(scores), marts.cohort_health(scores)))
 
 
 def quality_report(spark: SparkSession, source: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finstress.analytics import bands, histories, propagation, spending, validation
+from finstress.analytics import backtest, bands, histories, propagation, spending, validation
 from finstress.operators import periods
 from finstress.operators.scores import labelled_scores
 from finstress.plans.models import Models
@@ -16,6 +16,11 @@ def profile_history(spark: SparkSession, source: str) -> DataFrame:
     return histories.profile_history(Models.read(spark, source).stress_scores)
 
 
+def intervention_backtest(spark: SparkSession, source: str) -> DataFrame:
+    """The exported intervention list at every month's end: its turnover, and whether it finds next month's stress."""
+    return backtest.intervention_backtest(*read_history(spark, source))
+
+
 def stress_episodes(spark: SparkSession, source: str) -> DataFrame:
     """Each stretch of months that a user spent in HIGH or CRITICAL stress, and whether it ended."""
     return histories.stress_episodes(Models.read(spark, source).stress_scores)
@@ -26,7 +31,7 @@ def smoothed_stress(spark: SparkSession, source: str) -> DataFrame:
     return histories.smoothed_stress(Models.read(spark, source).stress_scores)
 
 
-def largest_contributions(spark: SparkSession, source: str) -> DataFrame:
+def score_drivers(spark: SparkSession, source: str) -> DataFrame:
     """The three components that add most to each at-risk user's current score."""
     return histories.largest_contributions(Models.read(spark, source).stress_scores)
 

@@ -34,3 +34,22 @@ def test_the_daily_run_fails_once_and_lists_every_failure(spark, worked_book, ou
 def test_a_query_result_can_be_written(spark, worked_book, output):
     assert main(["query", "kpi_summary", "--source", worked_book, "--output", output]) == 0
     assert table_rows(output, "kpi_summary") == sql_rows(worked_book, "kpi_summary")
+
+
+def test_queries_go_by_their_published_names(spark, worked_book, capsys):
+    assert main(["query", "score_drivers", "--source", worked_book]) == 0
+    assert "spend_pressure" in capsys.readouterr().out
+
+
+def test_sql_reopens_a_built_target_and_panels_come_from_a_warehouse(spark, worked_book, tmp_path, output):
+    layers, results = str(tmp_path / "layers"), str(tmp_path / "results")
+    assert main(["store-sources", "--source", worked_book, "--output", output]) == 0
+    assert main(["layers", "--source", output, "--output", layers, "--target", "prod"]) == 0
+    assert spark.catalog.dropTempView("prod_intermediate_stress_scores")
+    question = "SELECT count(*) AS months FROM prod_intermediate_stress_scores"
+    assert main(["sql", question, "--source", layers, "--target", "prod", "--output", results]) == 0
+    assert table_rows(results, "result") == [{"months": 9}]
+
+    assert main(["refresh", "--source", output, "--output", output]) == 0
+    assert main(["panel", "radar", "--cohort", "gig_worker", "--source", output, "--output", results]) == 0
+    assert [row["spend_pressure"] for row in table_rows(results, "radar")] == [0.333]

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from finstress import rules
-from finstress.learning import cohorts, next_month, score_fit, stress_periods
+from finstress.learning import cohorts, linear, next_month, score_fit, segments, stress_periods
 from finstress.learning.linear import LogisticModel, fit_logistic
 from finstress.plans import training
 from finstress.plans.models import Models
@@ -227,3 +227,18 @@ def test_unusual_spending_goes_by_each_users_own_habits(spark, tmp_path):
     assert {"splurge", "no category"} <= flagged and not flagged & {"same amount", "first"}
     assert len(flagged) < 0.01 * len(judged)
     assert judged["splurge"]["usual_amount"] == pytest.approx(20, rel=0.25)
+
+
+@pytest.mark.parametrize(
+    ("module", "query"), [(linear, estimates.cohort_classifier), (segments, estimates.behavior_segments)]
+)
+def test_a_fit_that_has_not_settled_raises(spark, small_book, monkeypatch, module, query):
+    monkeypatch.setattr(module, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        query(spark, small_book)
+
+
+def test_the_stress_period_fit_sees_a_bounded_sample(spark, small_book):
+    models = Models.read(spark, small_book)
+    features = stress_periods.transaction_features(models.transactions, models.users)
+    assert sum(stress_periods.train(features, sample_rows=1000).class_rows) == pytest.approx(1000, rel=0.1)

@@ -7,11 +7,12 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from finstress.cluster import membership
+from finstress.analytics import propagation
+from finstress.cluster.scratch import Scratch
 from finstress.cluster.skew import look_up
 from finstress.plans.models import MODEL_NAMES, Models
-from finstress.queries import dashboard, feeds, jobs, models, streams, studies
-from tests.support import assert_same_rows, sql_rows
+from finstress.queries import dashboard, feeds, jobs, models, quality, streams, studies
+from tests.support import assert_same_rows, day, sql_rows, txn, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -45,7 +46,7 @@ def test_scoring_reads_five_columns_and_takes_a_user_filter_to_the_scan(spark, s
         studies.profile_history,
         studies.stress_episodes,
         studies.smoothed_stress,
-        studies.largest_contributions,
+        studies.score_drivers,
         studies.income_shock_recovery,
         studies.calendar_filled_scores,
     ],
@@ -75,14 +76,45 @@ def test_a_lookup_spreads_crowded_keys_evenly(spark, settings, how):
     assert max(sizes) < 2 * sum(sizes) / 16
 
 
-@pytest.mark.parametrize("bitmap_bits", [membership.BITMAP_BITS, 512])
-def test_listed_keys_are_found_exactly_even_if_bits_collide(spark, settings, monkeypatch, bitmap_bits):
-    settings(NO_BROADCAST)
-    monkeypatch.setattr(membership, "BITMAP_BITS", bitmap_bits)
-    rows = spark.range(20_000).selectExpr("id", "string(id div 2) AS owner", "nullif(id % 2, 0) AS month")
-    keys = rows.where("id % 77 = 0").drop("id")
-    assert_same_rows(membership.having_keys(rows, keys), rows.where("id % 77 = 0"))
-    assert_same_rows(membership.without_keys(rows, keys), rows.where("id % 77 <> 0"))
+def nodes_run(frame):
+    """The operators that computing a frame ran, each as its description and its metrics."""
+    frame.collect()
+    waiting = [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+        yield node.simpleString(100), node.metrics()
+
+
+def test_an_open_period_makes_no_page_without_transactions(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    transactions = [txn(f"t{n}", f"u{n}", "2024-01-05") for n in range(20)] + [txn("stray", "u0", "9999-12-31")]
+    periods = [{"user_id": f"u{n}", "start_date": day("2024-01-01"), "end_date": day("9999-12-31")} for n in range(20)]
+    source = write_tables(tmp_path, raw_transactions=transactions, stress_periods=periods * 3)
+    tagged = studies.tag_stress_periods(spark, source)
+    pages = [metrics.apply("numOutputRows").value() for name, metrics in nodes_run(tagged) if "Generate" in name]
+    assert pages == [21] and tagged.where("in_period").count() == 21
+
+
+def test_double_charges_groups_only_rows_whose_hash_repeats(spark, small_book, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    found = quality.double_charges(spark, small_book)
+    shuffles = [metrics for name, metrics in nodes_run(found) if name.startswith("Exchange")]
+    assert [metrics.apply("shuffleRecordsWritten").value() for metrics in shuffles] == [found.count()]
+
+
+def test_propagation_leaves_its_links_in_place_and_splits_a_heavy_merchant(spark, settings):
+    settings({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    links = spark.range(8000).selectExpr("string(id) AS user_id", "'m' AS merchant")
+    with Scratch(spark, "test") as scratch:
+        inward = propagation._Links.lay_out(links, "merchant", "user_id", 100, scratch)
+        merchants = scratch.keep(spark.sql("SELECT 'm' AS merchant, 8000L AS link_count, 0.5D AS level"))
+        means = inward.mean_of(merchants, "level")
+        shuffles = [metrics for name, metrics in nodes_run(means) if name.startswith("Exchange") and "salt" in name]
+        assert [metrics.apply("shuffleRecordsWritten").value() for metrics in shuffles] == [81]
+        assert means.where("mean = 0.5").count() == 8000
+        assert max(row["count"] for row in inward.rows.groupBy(F.input_file_name()).count().collect()) < 2000
+    assert not spark.catalog.listTables(pattern="finstress_*")
 
 
 @pytest.mark.parametrize(
@@ -92,6 +124,7 @@ def test_listed_keys_are_found_exactly_even_if_bits_collide(spark, settings, mon
         (models.spend_velocity, "spend_velocity"),
         (models.spend_velocity_days, "spend_velocity_days"),
         (studies.tag_stress_periods, "tag_stress_periods"),
+        (quality.double_charges, "double_charges"),
         (jobs.load_rejects, "load_rejects"),
         (feeds.incremental_stress_scores, "merged_stress_scores"),
         (feeds.backfill_score_months, "backfilled_scores"),

@@ -32,12 +32,14 @@ NAMED_LIKE_THEIR_SQL = [
     quality.double_charges,
     quality.unscored_users,
     jobs.load_rejects,
+    jobs.dashboard_panels,
+    feeds.user_attribute_history,
     feeds.band_change_alerts,
     feeds.score_restatements,
     studies.profile_history,
     studies.stress_episodes,
     studies.smoothed_stress,
-    studies.largest_contributions,
+    studies.intervention_backtest,
     studies.income_shock_recovery,
     studies.declared_income_gap,
     studies.calendar_filled_scores,
@@ -63,6 +65,9 @@ DEFINITIONS = {
     models.sql_model_access: "users_by_priority_band",
     jobs.daily_refresh: "daily_report",
     jobs.daily_refresh_restart: "gated_user_risk_profile",
+    jobs.daily_refresh_from_feeds: "two_daily_runs",
+    jobs.reopen_model_layers: "reopened_layers",
+    studies.score_drivers: "largest_contributions",
     jobs.refresh_marts: "refresh_summary",
     jobs.layered_model_build: "published_user_risk_profile",
     jobs.export_marts_json: "user_risk_export",
@@ -97,6 +102,9 @@ WITH_ROWS_EVEN_IF_EMPTY = [
     models.kpi_summary,
     quality.quality_report,
     jobs.daily_refresh,
+    jobs.daily_refresh_from_feeds,
+    jobs.reopen_model_layers,
+    jobs.dashboard_panels,
     studies.score_threshold_curve,
     studies.component_correlations,
 ]
