@@ -83,7 +83,7 @@ def score_calibration(labelled: DataFrame) -> DataFrame:
     The regression sees one weighted point per distinct score, about ten thousand at any size of book.
     """
     tallies = checkpoint(
-        labelled.groupBy(*named(score_bp=SCORE_POINTS)).agg(
+        labelled.groupBy(*named(score_bp=f"floor({SCORE_POINTS})")).agg(
             *named(user_months="count(*)", stressed_months="count_if(is_stressed)")
         )
     )

@@ -50,13 +50,20 @@ def settings(spark):
 
 
 @pytest.fixture(scope="session")
-def small_book() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def test_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_book() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_book(test_data) -> str:
+    return f"{test_data}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_book(test_data) -> str:
+    return f"{test_data}/sf0.01"
 
 
 @pytest.fixture(scope="session")
