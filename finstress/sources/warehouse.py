@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from finstress.cluster.folders import Location
 
 _BUCKET = "key_bucket"
+_BATCH = "log_batch"
 
 
 class Warehouse:
@@ -70,8 +71,11 @@ class Warehouse:
         return self.table(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a log."""
-        self._write(name, rows, self.tables.get(name, {}).get("parts", {}))
+        """Add rows to a log. A batch that was never published is never read, and the next one takes its place."""
+        length, log = self.tables.get(name, {}).get("length", 0), f"{name}/log"
+        batch = f"{log}/{_BATCH}={length}"
+        rows.write.parquet((self.folder / batch).path, mode="overwrite")
+        self.tables[name] = dict(schema=rows.schema.jsonValue(), stamp=batch, parts={"all": log}, length=length + 1)
 
     def replace_by_key(self, name: str, rows: DataFrame, key: str, expected_rows: int) -> DataFrame:
         """Store a table whole, laid out for updates by a key that has few rows each; return it as read back.
@@ -127,7 +131,7 @@ class Warehouse:
             parts = self._partitions(directory)
         else:
             rows.write.parquet(path)
-            parts = {str(len(kept_parts)): directory}
+            parts = {"all": directory}
         self.tables[name] = dict(layout, schema=rows.schema.jsonValue(), stamp=directory, parts=kept_parts | parts)
 
     def _partitions(self, directory: str) -> dict[str, str]:
@@ -145,7 +149,8 @@ class Warehouse:
     def _read(self, name: str, parts: Collection[str]) -> DataFrame:
         entry = self.tables[name]
         paths = [(self.folder / path).path for part, path in entry["parts"].items() if part in parts]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+        rows = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+        return rows.where(F.col(_BATCH) < entry["length"]).drop(_BATCH) if "length" in entry else rows
 
 
 def _bucket_of(key: str, buckets: int) -> Column:
