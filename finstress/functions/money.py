@@ -13,8 +13,13 @@ from finstress.functions import exact
 
 _BULK_UNIT = 2**25
 
-# Amounts from this size on may swallow the bulk of others in a total, so they cannot be subtracted from it again.
-VAST_AMOUNT = 1e18
+
+def is_vast(amount: str) -> str:
+    """Whether a finite amount may swallow the bulk of others in a total, and so cannot be subtracted from it again.
+
+    Parquet's statistics can answer this without reading the rows.
+    """
+    return f"({amount} >= 1e18 AND {amount} < double('inf') OR {amount} <= -1e18 AND {amount} > double('-inf'))"
 
 
 class Money(NamedTuple):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from finstress.cluster.skew import BLOCK_ROWS, look_up
 from finstress.functions.formulas import derive, named, project
-from finstress.functions.money import Money
+from finstress.functions.money import Money, is_vast
 from finstress.operators.history_blocks import IN_BLOCK_ORDER, split_histories
 from finstress.operators.staging import AMOUNT, IS_CREDIT, IS_DATED, IS_DEBIT, annotate, attach_users
 from finstress.rules import LONG_FRAME, SHORT_FRAME
@@ -37,20 +37,20 @@ def spend_velocity(transactions: DataFrame, users: DataFrame, block_rows: int =
     """
     identity, facts = ("transaction_id", "user_id", "transaction_date"), ("category", "amount", "transaction_type")
     blocks = split_histories(transactions.select(*identity, *facts), users, LONG_FRAME - 1, block_rows)
-    measured = with_row_frames(derive(annotate(blocks), **VELOCITY_TERMS), IN_BLOCK_ORDER)
+    any_vast = transactions.where(is_vast("amount")).count() > 0
+    measured = with_row_frames(derive(annotate(blocks), **VELOCITY_TERMS), IN_BLOCK_ORDER, any_vast)
     return measured.where("NOT is_lead_in").select(*identity, "txn_month", *facts, "is_high_risk", *VELOCITY_MEASURES)
 
 
-def with_row_frames(rows: DataFrame, ordering: str) -> DataFrame:
+def with_row_frames(rows: DataFrame, ordering: str, any_vast: bool = True) -> DataFrame:
     """Add the six measures to rows that carry ``VELOCITY_TERMS``, given a window's partition and order.
 
-    Spark adds up a sliding frame anew for every row, so the cents of a total are the difference of two running sums
-    instead. Its bulk does slide, because a vast amount would blur a running sum for good.
+    Spark adds up a sliding frame anew for every row, so each total is the difference of two running sums instead.
+    A vast amount would blur the running sum of the bulk for good; unless those are ruled out, that part does slide.
     """
     so_far = f"OVER ({ordering} ROWS UNBOUNDED PRECEDING)"
-    terms = [Money.named(term).cents for term in ("debit", "credit", "risky")]
-    sums = {f"_sum_{term}": f"sum(coalesce({term}, 0)) {so_far}" for term in terms}
-    counts = {f"_count_{term}": f"count({term}) {so_far}" for term in terms}
+    sums = {f"_sum_{part}": f"sum(coalesce({part}, 0)) {so_far}" for part in VELOCITY_TERMS}
+    counts = {f"_count_{part}": f"count({part}) {so_far}" for part in VELOCITY_TERMS}
 
     def total(term: str, length: int, skip: int = 0) -> Money:
         def growth(column: str) -> str:
@@ -58,9 +58,10 @@ def with_row_frames(rows: DataFrame, ordering: str) -> DataFrame:
             return f"{end} - lag({column}, {skip + length}, 0) OVER ({ordering})"
 
         cents, bulk = Money.named(term)
+        sliding = f"sum({bulk}) OVER ({ordering} ROWS BETWEEN {skip + length - 1} PRECEDING AND {skip} PRECEDING)"
         return Money(
             f"if({growth(f'_count_{cents}')} > 0, {growth(f'_sum_{cents}')}, NULL)",
-            f"sum({bulk}) OVER ({ordering} ROWS BETWEEN {skip + length - 1} PRECEDING AND {skip} PRECEDING)",
+            sliding if any_vast else growth(f"_sum_{bulk}"),
         )
 
     summed = derive(rows, **sums, **counts, _place=f"count(*) {so_far}")

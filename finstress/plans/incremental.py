@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from finstress.cluster.concurrency import side_by_side
 from finstress.cluster.scratch import Scratch, checkpoint
-from finstress.functions.money import VAST_AMOUNT
+from finstress.functions.money import is_vast
 from finstress.operators import changes, feeds, marts
 from finstress.operators.cashflow import SCORED_COLUMNS, USER_MONTH, adjust_totals, cashflow_from_totals, monthly_totals
 from finstress.operators.scores import score_cashflow
@@ -140,8 +140,7 @@ def preview_restatements(history: DataFrame, users: DataFrame, messages: DataFra
 def _adjusted(totals: DataFrame, revised: DataFrame, merged_transactions: Callable[[], DataFrame]) -> DataFrame:
     """Totals after some revisions. The rare owner of a vast amount that is taken back is totalled afresh."""
     adjusted = adjust_totals(totals, feeds.added(revised), feeds.replaced(revised))
-    is_vast = f"abs(amount) >= {VAST_AMOUNT} AND abs(amount) < double('inf')"
-    blurred = feeds.keys_of(feeds.replaced(revised).where(is_vast), "user_id")
+    blurred = feeds.keys_of(feeds.replaced(revised).where(is_vast("amount")), "user_id")
     if blurred.isEmpty():
         return adjusted
     afresh = monthly_totals(merged_transactions()).join(blurred, "user_id", "left_semi")

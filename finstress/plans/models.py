@@ -21,7 +21,7 @@ MODEL_NAMES = (
 
 
 class Models:
-    """Lazy DataFrames over one pair of source tables. Nothing runs until one of them is used."""
+    """Lazy DataFrames over one pair of source tables. No rows are processed until one of them is used."""
 
     def __init__(self, transactions: DataFrame, users: DataFrame):
         self.transactions = transactions

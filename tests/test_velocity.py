@@ -31,6 +31,13 @@ def test_a_total_is_null_only_while_all_its_amounts_are(models_of):
     assert column(book.spend_velocity, "spend_acceleration_7d") == [*[None] * 10, -3]
 
 
+@pytest.mark.parametrize("large", [2e15, 1e300])
+def test_a_large_amount_leaves_no_trace_after_its_frame(models_of, large):
+    amounts = [large, *[5e7 + 0.25] * 8]
+    book = models_of([txn(f"t{number}", "u1", None, amount=amount) for number, amount in enumerate(amounts)])
+    assert column(book.spend_velocity, "rolling_7d_spend")[-3:] == [large + 300_000_001.5, *[350_000_001.75] * 2]
+
+
 @pytest.mark.parametrize("block_rows", [1, 700])
 def test_blocks_change_no_result(spark, medium_book, block_rows):
     in_blocks = spend_velocity(*read_history(spark, medium_book), block_rows=block_rows)
