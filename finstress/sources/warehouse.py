@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from finstress.cluster.folders import Location
+from finstress.cluster.skew import shuffle_partitions
 
 _BUCKET = "key_bucket"
 _BATCH = "log_batch"
@@ -126,7 +127,8 @@ class Warehouse:
         directory = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         path = (self.folder / directory).path
         if layout:
-            placed = rows.withColumn(_BUCKET, _bucket_of(**layout)).repartition(layout["buckets"], _BUCKET)
+            tasks = min(layout["buckets"], shuffle_partitions(self.spark))
+            placed = rows.withColumn(_BUCKET, _bucket_of(**layout)).repartitionById(tasks, _BUCKET)
             placed.write.parquet(path, partitionBy=_BUCKET)
             parts = self._partitions(directory)
         else:
@@ -154,7 +156,7 @@ class Warehouse:
 
 
 def _bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
