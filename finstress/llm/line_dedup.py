@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from finstress.cluster.scratch import Scratch
 from finstress.cluster.skew import crowded_keys
-from finstress.llm.spreading import MIN_BLOCK_ROWS
+from finstress.llm.spreading import MIN_BLOCK_ROWS, broadcast_if_few
 from finstress.llm.words import WHITE_SPACE
 
 # Two 64-bit hashes, so that different lines do not collide even among trillions.
@@ -59,7 +59,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     columns pass through, but for those named like the two counts, which are replaced.
     """
     rows = docs.selectExpr("struct(doc_id, xxhash64(text) AS text_hash) AS id", "struct(*) AS row")
-    joined = rows.join(bitmaps.select(F.struct(*_DOCUMENT).alias("id"), "keep"), "id", "left")
+    decisions = broadcast_if_few(bitmaps.select(F.struct(*_DOCUMENT).alias("id"), "keep"), "1 + size(keep)")
+    joined = rows.join(decisions, "id", "left")
     kept_lines = """if(keep IS NULL, lines, flatten(transform(
         transform(sequence(0, int((size(lines) - 1) div 64)), word -> coalesce(try_element_at(keep, word), -1L)),
         (mask, word) -> filter(slice(lines, 64 * word + 1, 64), (line, bit) -> getbit(mask, bit) = 1))))"""

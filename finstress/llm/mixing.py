@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from finstress.cluster.ranking import number_rows
 from finstress.cluster.scratch import Scratch
 from finstress.cluster.skew import shuffle_partitions
-from finstress.llm.spreading import salted_join, total_before
+from finstress.llm.spreading import broadcast_if_few, salted_join, total_before
 from finstress.llm.words import word_count
 
 # Points find their source through an equi-join on pages of this many points.
@@ -47,16 +47,19 @@ class Mixture:
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` uncut, once for each epoch in which the mix takes at least half of their words."""
-        copies = (
+        copies = Scratch(docs.sparkSession, "copies").keep(
             self.spans.groupBy("row", "begin", "epoch", "size")
             .agg(F.sum("length").alias("taken"))
             .where("2 * taken >= size")
             .groupBy("row")
             .count()
         )
-        contents = docs.select(_row_key(self.seed), F.struct("*").alias("content")).dropDuplicates(["row"])
-        repeated = contents.join(copies, "row").select("content", F.explode(F.sequence(F.lit(1), "count")))
-        return repeated.select("content.*")
+        contents = docs.select(_row_key(self.seed), F.struct("*").alias("content"))
+        contents = contents.join(broadcast_if_few(copies), "row")
+        if not self.documents.groupBy("row").count().where("count > 1").isEmpty():
+            # Equal rows share one count of copies.
+            contents = contents.dropDuplicates(["row"])
+        return contents.select("content", F.explode(F.sequence(F.lit(1), "count"))).select("content.*")
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -38,10 +38,14 @@ _TEXT_KEY = ["doc_id", "text_hash"]
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, for each group of ``find_near_duplicates``. Rows with a null id all stay."""
-    kept = _group(docs, similarity, BLOCK_SHINGLES).where("doc_id = component_id")
+    groups = _group(docs, similarity, BLOCK_SHINGLES)
     rows = docs.selectExpr(*_IDENTITY, "struct(*) AS row")
-    chosen = rows.join(kept, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    return chosen.select("row.*").union(docs.where("doc_id IS NULL"))
+    set_aside = groups.where("doc_id <> component_id OR n_rows > 1").select("doc_id")
+    kept = rows.join(broadcast_if_few(set_aside), "doc_id", "left_anti")
+    repeated = groups.where("doc_id = component_id AND n_rows > 1").select(*_TEXT_KEY)
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(broadcast_if_few(repeated), _TEXT_KEY, "left_semi").dropDuplicates(_TEXT_KEY))
+    return kept.select("row.*")
 
 
 def find_near_duplicates(
@@ -79,7 +83,7 @@ def _group(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Data
         groups = work.keep(groups.selectExpr("fingerprint", "coalesce(component, doc_id) AS first"))
         placed = salted_join(sketches.drop("halves"), groups, "fingerprint", ["doc_id"], "left")
         return Scratch(spark, "near-duplicates").keep(
-            placed.selectExpr("doc_id", "text_hash", "size", "coalesce(first, doc_id) AS component_id")
+            placed.selectExpr("doc_id", "text_hash", "size", "n_rows", "coalesce(first, doc_id) AS component_id")
         )
 
 
@@ -89,8 +93,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         texts.select("doc_id", "text_hash", sketch.alias("sketch"))
         .groupBy("doc_id")
-        .agg(F.min(F.struct("text_hash", "sketch")).alias("chosen"))
-        .select("doc_id", "chosen.text_hash", "chosen.sketch.*")
+        .agg(F.min(F.struct("text_hash", "sketch")).alias("chosen"), F.count("*").alias("n_rows"))
+        .select("doc_id", "n_rows", "chosen.text_hash", "chosen.sketch.*")
     )
 
 
