@@ -20,7 +20,7 @@ from finstress.cluster.ranking import number_rows
 from finstress.cluster.scratch import Scratch
 from finstress.llm.ragged import matrix_rows
 from finstress.llm.vectors import QUERY_BLOCK_ROWS, as_matrix, best_per_query, finite_vectors, search_shards
-from finstress.llm.workers import ship_library
+from finstress.llm.workers import prepare_workers
 
 # Weights are whole numbers kept in doubles, which hold the floor of any double exactly.
 _INDEX_SCHEMA = "shard int, scale int, block_docs int, ids array<bigint>, forward array<double>, maxima array<double>"
@@ -37,7 +37,7 @@ def build_block_index(
     repeated id counts once. Shorter vectors are filled up with zeros. Other columns are ignored.
     """
     spark = vectors.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finstress.llm.cross_parsing import Windows, count_phrases, normalised, suffix_automaton
-from finstress.llm.workers import map_texts, ship_library
+from finstress.llm.workers import map_texts, prepare_workers
 
 UNDETERMINED = "und"
 
@@ -49,7 +49,7 @@ def fit_language_model(labelled: DataFrame, sample_documents: int = 200, sample_
     letter teach nothing; with none left the model knows no language.
     """
     spark = labelled.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     rows = labelled.select(
         F.col("lang").cast("string"), _readable_text().alias("text"), F.xxhash64("doc_id").alias("draw")
     ).where("lang IS NOT NULL AND text IS NOT NULL")

@@ -14,7 +14,7 @@ from finstress.cluster.skew import shuffle_partitions
 from finstress.llm import small_world
 from finstress.llm.ragged import bounds_of, list_array, ranges
 from finstress.llm.vectors import QUERY_BLOCK_ROWS, as_matrix, best_per_query, finite_vectors, search_shards
-from finstress.llm.workers import ship_library
+from finstress.llm.workers import prepare_workers
 
 _INDEX_SCHEMA = (
     "shard int, links int, vectors array<double>, ids array<bigint>, id_bounds array<bigint>, layers array<array<int>>"
@@ -35,7 +35,7 @@ def build_graph_index(vectors: DataFrame, links: int = 24, shard_rows: int = 16_
     if links < 2:
         raise ValueError("a node needs at least 2 links")
     spark = vectors.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     n_shards = max(-(-vectors.count() // shard_rows), min_shards)
 
     def build(shard: pa.Table) -> pa.Table:

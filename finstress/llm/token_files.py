@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from finstress.llm import direct_codes
 from finstress.llm.ragged import binary_array, bounds_of
 from finstress.llm.tokenizing import TOKEN_ID, encoder_for, share_tokenizer
-from finstress.llm.workers import SLICE_BYTES, ship_library, text_slices
+from finstress.llm.workers import SLICE_BYTES, prepare_workers, text_slices
 
 FORMAT = "direct-codes-1"
 _HEADER_BYTES = 256
@@ -63,7 +63,7 @@ def write_token_files(
     id in the order of their texts. An empty table gives an empty corpus. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = share_tokenizer(spark, tokenizer)
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +99,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored document: ``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids`` (little-endian 32-bit)."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +125,7 @@ def tokens_at(spark: SparkSession, folder: str, positions: Sequence[int]) -> Dat
 
     Only the files that hold them are read, and nothing else in those files is decoded.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     wanted = np.unique(np.asarray(positions, np.int64))
     listed = F.lit(wanted.tolist()).cast("array<bigint>")
     holds_one = F.exists(listed, lambda at: (at >= F.col("start")) & (at < F.col("start") + F.col("n_tokens")))

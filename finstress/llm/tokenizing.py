@@ -7,7 +7,7 @@ through the tokenizer when it is new, and its ids are copied from a cache after
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 from string import ascii_letters
 from urllib.parse import urlparse
@@ -51,22 +51,22 @@ class Encoder:
     A tokenizer whose tokens reach across the end of a word, as a probe text shows, gets whole texts.
     """
 
-    def __init__(self, definition: str, cache_bits: int = 21):
+    def __init__(self, definition: str, cache_bits: int = 20):
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._plain, self._separating = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        self._definition, self._separating, self._cache = definition, _load(definition), _ChunkCache(cache_bits)
+        as_a_whole = _ids(self._separating, _PROBE.encode())
         self._separating.add_tokens([AddedToken(_SEPARATOR.decode(), normalized=False)])
-        for tokenizer in (self._plain, self._separating):
-            tokenizer.encode_special_tokens = True
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
         self._separator_id = self._separating.token_to_id(_SEPARATOR.decode())
-        self._cache = _ChunkCache(cache_bits)
         self.cuts_words = True
         in_chunks, _ = self.encode(pa.array([_PROBE]), end_id=0)
-        self.cuts_words = np.array_equal(in_chunks[:-1], _ids(self._plain, _PROBE.encode()))
+        self.cuts_words = np.array_equal(in_chunks[:-1], as_a_whole)
         self._cache.clear()
 
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        return _load(self._definition)
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their bounds. The texts must not be null."""
         data, text_bounds = bytes_of(texts)
@@ -109,7 +109,7 @@ class _ChunkCache:
     """
 
     _KEY_BYTES = 24
-    _IDS_PER_SLOT = 4
+    _IDS_PER_SLOT = 6
     _MULTIPLIERS = np.random.default_rng(0).integers(2**63, size=_KEY_BYTES // 8, dtype=np.uint64) * 2 + 1
 
     def __init__(self, bits: int):
@@ -154,6 +154,14 @@ class _ChunkCache:
         return (keys.view(np.uint64) @ self._MULTIPLIERS) >> np.uint64(64 - self._bits)
 
 
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
     (encoding,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
     return np.array(encoding.ids, TOKEN_ID)

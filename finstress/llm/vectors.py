@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from finstress.cluster.scratch import Scratch
 from finstress.cluster.skew import shuffle_partitions
-from finstress.llm.workers import ship_library
+from finstress.llm.workers import prepare_workers
 
 # A task holds one shard and about this many queries.
 QUERY_BLOCK_ROWS = 16_384
@@ -60,7 +60,7 @@ def search_shards(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = index.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     queries = Scratch(spark, "queries").keep(queries)
     n_blocks, n_shards = max(-(-queries.count() // block_rows), 1), (index.agg(F.max("shard")).first()[0] or 0) + 1
 

@@ -21,11 +21,16 @@ from finstress.llm.ragged import bounds_of
 # Vectorised steps need some tens of bytes of working memory for each byte of text.
 SLICE_BYTES = 2 << 20
 
+# By default a batch may hold ten thousand whole texts, of which the JVM and the worker each keep several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _supplied_contexts = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable in Python workers, once per application, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the Arrow batches, unless the session has chosen their size, and make the library importable in workers."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied_contexts:
         return
@@ -57,7 +62,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column with one value of ``compute`` for each text. Null counts as the empty text."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, slice_bytes)])
