@@ -118,7 +118,7 @@ def _dropped_lines(lines: DataFrame, min_documents: int, keep_first: bool, work:
     documents_in_run = F.count_if(~F.col("previous").eqNullSafe(document)).over(whole_run)
     walked = in_order.withColumn("previous", F.lag(document).over(run)).select(
         *_PLACE,
-        F.coalesce(F.col("crowd_first") == place, F.col("previous").isNull()).alias("is_first"),
+        (F.coalesce("crowd_first", F.first(place).over(whole_run)) == place).alias("is_first"),
         F.coalesce("crowd_documents", documents_in_run).alias("found_in"),
     )
     repeated = walked.where(F.col("found_in") >= min_documents)
