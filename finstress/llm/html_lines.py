@@ -19,13 +19,15 @@ _NEVER_TEXT = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_STANDING = {"main": 1, "article": 2}
 _ENDED_BY_SIBLING = {"dd": ("dd", "dt"), "dt": ("dd", "dt"), "li": ("li",), "td": ("td", "th"), "th": ("td", "th")}
 
 # Words with which class names, ids and roles commonly mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies copyright disclaimer foot footer header login masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo recommended related replies reply responses share side sidebar signup
+    social sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
 # A class name that begins with one of these describes a state or a topic, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = frozenset("category has no tag with".split())
@@ -34,14 +36,17 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Line(NamedTuple):
-    """A block's text, the tags since the line before, and where it stands. Regions are numbered in page order."""
+    """A block's text, the tags since the line before, and where it stands. Regions are numbered in page order.
+
+    ``standing`` is 2 within an article element, else 1 within the page's main element, else 0.
+    """
 
     text: str
     link_chars: int
     tags: int
     block: str
     region: int
-    in_article: bool
+    standing: int
     is_furniture: bool
 
 
@@ -52,7 +57,7 @@ class _Element(NamedTuple):
     block: str = "body"
     region: int = 0
     inner_region: int = 0
-    article: str = ""
+    standing: int = 0
     furniture: str = ""
     is_link: bool = False
     is_hidden: bool = False
@@ -107,7 +112,7 @@ class _LineReader(HTMLParser):
             return
         if text := " ".join("".join(self._parts).split()):
             at = self._open[-1]
-            line = Line(text, self._link_chars, self._tags, at.block, at.region, bool(at.article), bool(at.furniture))
+            line = Line(text, self._link_chars, self._tags, at.block, at.region, at.standing, bool(at.furniture))
             self.lines.append(line)
             self._tags = 0
         self._parts, self._link_chars = [], 0
@@ -120,6 +125,15 @@ class _LineReader(HTMLParser):
             self._close("p")
         if self._open[-1].block in _ENDED_BY_SIBLING.get(tag, ()):
             self._close(self._open[-1].block)
+        if tag == "h1":
+            self._clear_wrappers()
+
+    def _clear_wrappers(self) -> None:
+        """What holds the main heading only wraps the content, though it be a form or named after its sidebar."""
+        place = len(self._open) - 1
+        while self._open[place].furniture in ("form", "named"):
+            self._open[place] = self._open[place]._replace(furniture="")
+            place -= 1
 
     def _close(self, tag: str) -> None:
         while True:
@@ -131,7 +145,7 @@ class _LineReader(HTMLParser):
                 return
 
     def _child(self, parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element:
-        _, block, region, inner_region, article, furniture, is_link, is_hidden = parent
+        _, block, region, inner_region, standing, furniture, is_link, is_hidden = parent
         is_marked = tag not in ("body", "html", "main") and any(
             _names_furniture(attrs[name]) for name in ("class", "id", "role") if attrs.get(name)
         )
@@ -139,23 +153,23 @@ class _LineReader(HTMLParser):
         if tag not in _BLOCKS:
             is_hidden = is_hidden or (is_marked and not self._open_tags["pre"] and not self._open_tags["code"])
             is_link = is_link or (tag == "a" and "href" in attrs)
-            return _Element(tag, block, region, inner_region, article, furniture, is_link, is_hidden)
+            return _Element(tag, block, region, inner_region, standing, furniture, is_link, is_hidden)
 
-        kind = "main" if attrs.get("role") == "main" else tag
-        # Some sites wrap the whole page in a form, or in a layout element that is named after its sidebar.
-        if kind == "main" or (kind == "article" and furniture == "form"):
+        own_standing = _STANDING.get(tag) or _STANDING.get(attrs.get("role"), 0)
+        if own_standing and (furniture == "form" or tag == "main"):
             furniture = ""
-        if is_marked and tag not in HEADINGS:
-            furniture = "marked"
-        elif tag in _FURNITURE and not (tag == "header" and article):
+        if tag in _FURNITURE and not (tag == "header" and standing):
             furniture = tag
+        elif is_marked and tag not in HEADINGS:
+            furniture = furniture or "named"
         region = inner_region
-        if tag in _CONTAINERS and (not article or (kind == "article" and article == "main")):
+        # An article is one region whatever its inner structure, and so are the sections of the main element.
+        if standing < 2 and (own_standing or tag in _CONTAINERS) and not (standing and tag == "section"):
             self._regions += 1
             inner_region = self._regions
-            if kind in ("article", "main"):
-                article, region = kind, inner_region
-        return _Element(tag, tag, region, inner_region, article, furniture, is_link, is_hidden)
+            if own_standing:
+                standing, region = own_standing, inner_region
+        return _Element(tag, tag, region, inner_region, standing, furniture, is_link, is_hidden)
 
 
 @lru_cache(maxsize=4096)

@@ -25,6 +25,8 @@ _KERNEL = np.exp(-0.5 * (np.arange(-_RADIUS, _RADIUS + 1) / _SIGMA_LINES) ** 2)
 _MIN_REGION_SHARE = 0.3
 # A line with more of its text in links is a menu entry, unless it is a paragraph or heading.
 _MAX_LINK_SHARE = 0.8
+# A title may stand this many lines before the content, beyond a byline or the like.
+_TITLE_REACH = 3
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -45,16 +47,16 @@ def main_text(html: str) -> str:
     """The main content of one page."""
     lines = page_lines(html)
     eligible = np.array([not line.is_furniture and not _is_menu_entry(line) for line in lines], bool)
-    in_article = eligible & np.array([line.in_article for line in lines], bool)
-    if in_article.any():
-        eligible = in_article
     if not eligible.any():
         return ""
+    standings = np.array([line.standing for line in lines])
+    eligible &= standings == standings[eligible].max()
     ratios = eligible * [max(len(line.text) - line.link_chars, 1) / max(line.tags, 1) for line in lines]
     # On a logarithmic scale one very long paragraph does not make all others look sparse.
     smoothed = gaussian_smooth(np.log1p(ratios))
     dense = eligible & (smoothed >= min(cluster_threshold(smoothed), smoothed[eligible].max()))
-    return "\n".join(lines[place].text for place in np.flatnonzero(eligible & _in_content(lines, dense)))
+    chosen = np.flatnonzero(eligible & _in_content(lines, dense)).tolist()
+    return "\n".join(lines[place].text for place in _title_before(lines, chosen) + chosen)
 
 
 def gaussian_smooth(values: np.ndarray) -> np.ndarray:
@@ -85,7 +87,15 @@ def _in_content(lines: list[Line], dense: np.ndarray) -> np.ndarray:
         last[line.region] = place
     enough = _MIN_REGION_SHARE * max(weights.values())
     regions = {region for region, weight in weights.items() if weight >= enough}
-    chosen = np.array([line.region in regions and (line.in_article or line.block in PROSE) for line in lines])
+    chosen = np.array([line.region in regions and (line.standing > 0 or line.block in PROSE) for line in lines])
     for region in regions:
         chosen[first[region] : last[region] + 1] = True
     return chosen
+
+
+def _title_before(lines: list[Line], chosen: list[int]) -> list[int]:
+    """The main heading just before the content, if the content has none of its own."""
+    if any(lines[place].block == "h1" for place in chosen):
+        return []
+    before = range(max(chosen[0] - _TITLE_REACH, 0), chosen[0])
+    return [place for place in before if lines[place].block == "h1" and not lines[place].is_furniture][-1:]
