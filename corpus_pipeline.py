@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences in five stages.
 
 Every stage takes the session, the documents that the stage before it kept, and the source folder. All but the last
-return the columns of ``documents``. Run it with ``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
+return the columns that they were given, extra ones included, and an empty table stays empty through all of them.
+Run it with ``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
 """
 
 from __future__ import annotations
@@ -20,13 +21,19 @@ from finstress.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the trusted ones against all, rejects."""
+    """Drop the documents that a classifier, trained on the trusted ones against all, rejects.
+
+    A null or blank text is rejected, a score right on the threshold passes, and repeated rows are judged alike.
+    """
     model = quality.fit_quality_model(trusted_documents(docs, read_table(spark, sf_dir, "labels")), docs)
     return quality.keep_good_documents(docs, model)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a line that ten or more documents share only where it first occurs. A document left blank by that goes."""
+    """Keep a line that ten or more documents share only where it first occurs. A document left blank by that goes.
+
+    ``n_chars`` is counted anew. Null and blank texts stay as they are, and repeated rows count as one document.
+    """
     others = docs.drop("text").columns
     rows = docs.select("doc_id", "text", F.struct(*(f"`{name}`" for name in others)).alias("others"))
     cleaned = line_dedup.drop_repeated_lines(rows, min_documents=10, keep_first=True)
@@ -36,17 +43,26 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents that share 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of each group of documents that share 80% of their five-word shingles, keep the one with the smallest id.
+
+    Texts without words and rows without an id are copies of nothing and stay. Of rows that share an id, one stays.
+    """
     return near_duplicates.drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 1, 2 and 3 in turn: whole documents are left out, or repeated up to three times."""
+    """Weigh the sources 1, 2 and 3 in turn: whole documents are left out, or repeated up to three times.
+
+    Null is a source like any other. A text without words adds nothing to the mix and goes.
+    """
     return mixing.mix_sources(docs, mixing.cycling_weights(docs, (1, 2, 3)), max_epochs=3).whole_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and seat its pieces, with their ids, in sequences of at most 4096 tokens."""
+    """Tokenize every row and seat its pieces, with their ids, in sequences of at most 4096 tokens.
+
+    A null or empty text is just the end id, and every copy of a repeated row gets its own seats.
+    """
     packed = packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=1, capacity=4096)
     return packed.selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"

@@ -42,7 +42,7 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, sample_documents: int = 200, sample_bytes: int = 100_000) -> LanguageModel:
-    """Build one suffix automaton per ``lang``, each in its own task, from a sample of its ``text``.
+    """Build one suffix automaton per ``lang``, on the executors, from a sample of its ``text``.
 
     At most ``sample_documents`` are drawn per language by a hash of ``doc_id``. They join the sample shortest first,
     so that no single one crowds the others out, until it has ``sample_bytes``. Rows without a language or without a

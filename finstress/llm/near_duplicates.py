@@ -1,7 +1,7 @@
 """Grouping exact and near copies by MinHash with tensored banding. Every link is confirmed on the full sets.
 
 1. Documents with equal shingle sets collapse into one.
-2. Pairs of half keys form the table keys. Each bucket elects a leader, and all buckets with the same leader make
+2. Pairs of half keys form the table keys. Each bucket elects a leader, and all buckets under the same leader make
    one *circle*, so any two candidates meet in a circle and a text travels once per circle, not once per table.
 3. Circles are cut into blocks of bounded size, each with a copy of the leader, and every block is compared exactly.
    That settles small circles, and in large ones it joins most members to the leader.
