@@ -121,8 +121,9 @@ def source_schedule(sources: DataFrame) -> DataFrame:
         "id AS step", f"{reversed_bits} AS point", f"point div {_PAGE_POINTS} AS page"
     )
     stretches = sources.where("blocks > 0").selectExpr("origin", "first_point", "first_point + blocks AS end_point")
+    # Spark would size the pages by the few sources that they come from and broadcast them, but they grow with the mix.
     return (
-        points.join(_with_pages(stretches), "page")
+        points.join(_with_pages(stretches).hint("shuffle_hash"), "page")
         .where("point >= first_point AND point < end_point")
         .selectExpr(
             f"{_earlier_points_below(f'{total}L', bits)} AS slot",
