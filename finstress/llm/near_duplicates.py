@@ -31,7 +31,6 @@ from finstress.llm.workers import map_texts
 # A block holds about this many shingles. Each document counts for some more, which bounds their number too.
 BLOCK_SHINGLES = 250_000
 _WEIGHT = "size + 100"
-_SKETCH_SLICE_BYTES = 1 << 20
 _IDENTITY = ("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash")
 _TEXT_KEY = ["doc_id", "text_hash"]
 
@@ -89,7 +88,7 @@ def _group(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Data
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     compute = partial(minhash.sketch, similarity=similarity)
-    sketch = map_texts(texts.sparkSession, F.col("text"), compute, minhash.SKETCH_TYPE, _SKETCH_SLICE_BYTES)
+    sketch = map_texts(texts.sparkSession, F.col("text"), compute, minhash.SKETCH_TYPE)
     return (
         texts.select("doc_id", "text_hash", sketch.alias("sketch"))
         .groupBy("doc_id")

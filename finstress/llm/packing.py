@@ -15,7 +15,7 @@ from finstress.cluster.scratch import Scratch
 from finstress.llm.packing_plan import Pattern, plan_sequences
 from finstress.llm.ragged import binary_array, bounds_of, list_array, ranges
 from finstress.llm.spreading import total_before
-from finstress.llm.tokenizing import TOKEN_ID, encoder_for, share_tokenizer
+from finstress.llm.tokenizing import TOKEN_ID, encode_texts, share_tokenizer
 from finstress.llm.workers import map_texts
 
 _SEAT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
@@ -38,7 +38,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 409
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids, bounds = encoder_for(definition.value).encode(texts, end_id)
+        ids, bounds = encode_texts(definition.value, texts, end_id)
         counts = -(-np.diff(bounds) // capacity)
         starts = np.repeat(bounds[:-1], counts) + capacity * ranges(0, counts)
         return list_array(binary_array(ids, np.append(starts, len(ids))), bounds_of(counts))

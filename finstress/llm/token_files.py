@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from finstress.llm import direct_codes
 from finstress.llm.ragged import binary_array, bounds_of
-from finstress.llm.tokenizing import TOKEN_ID, encoder_for, share_tokenizer
-from finstress.llm.workers import SLICE_BYTES, prepare_workers, text_slices
+from finstress.llm.tokenizing import TOKEN_ID, encode_texts, share_tokenizer
+from finstress.llm.workers import SLICE_BYTES, prepare_workers, release_memory, text_slices
 
 FORMAT = "direct-codes-1"
 _HEADER_BYTES = 256
@@ -67,12 +67,13 @@ def write_token_files(
     definition = share_tokenizer(spark, tokenizer)
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = encoder_for(definition.value), _PartWriter(TaskContext.get().partitionId())
+        writer = _PartWriter(TaskContext.get().partitionId())
         for batch in batches:
             for rows in text_slices(batch["text"], min(SLICE_BYTES, file_tokens)):
-                writer.add(batch["doc_id"][rows], *encoder.encode(batch["text"][rows], end_id))
+                writer.add(batch["doc_id"][rows], *encode_texts(definition.value, batch["text"][rows], end_id))
                 if writer.pending_tokens >= file_tokens:
                     yield writer.close_file()
+            release_memory()
         if writer.pending_tokens:
             yield writer.close_file()
 

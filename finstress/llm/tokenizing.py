@@ -7,6 +7,7 @@ through the tokenizer when it is new, and its ids are copied from a cache after
 from __future__ import annotations
 
 import os
+import threading
 from functools import cached_property, lru_cache
 from pathlib import Path
 from string import ascii_letters
@@ -21,10 +22,14 @@ from tokenizers import AddedToken, Tokenizer
 
 from finstress.cluster.folders import Location
 from finstress.llm.ragged import binary_array, bounds_of, bytes_of, ranges
+from finstress.llm.workers import release_memory
 
 # Ids travel between operators as binary values of this type.
 TOKEN_ID = np.dtype("<u4")
 
+IDLE_SECONDS = 3
+_idle_timers: list[threading.Timer] = []
+
 _CHUNKS_PER_CALL = 128
 _SEPARATOR = b"\x01"
 _PROBE = "It's  a Test,\n\n of 1234 café  \tchunks!? ΟΔΟΣ 　 <|endoftext|> e.g. and:\nodd\r\nends. "
@@ -38,12 +43,28 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(content.decode())
 
 
+def encode_texts(definition: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """``Encoder.encode`` by the worker's encoder, which keeps its cache from task to task and is dropped when idle."""
+    while _idle_timers:
+        _idle_timers.pop().cancel()
+    encoded = _encoder_for(definition).encode(texts, end_id)
+    timer = threading.Timer(IDLE_SECONDS, _drop_encoder)
+    timer.daemon = True
+    timer.start()
+    _idle_timers.append(timer)
+    return encoded
+
+
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """The worker's encoder, which keeps its cache from task to task."""
+def _encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _drop_encoder() -> None:
+    _encoder_for.cache_clear()
+    release_memory()
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 

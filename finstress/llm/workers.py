@@ -19,7 +19,7 @@ from finstress.cluster.scratch import scratch_folder
 from finstress.llm.ragged import bounds_of
 
 # Vectorised steps need some tens of bytes of working memory for each byte of text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # By default a batch may hold ten thousand whole texts, of which the JVM and the worker each keep several copies.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
@@ -47,6 +47,12 @@ def prepare_workers(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its tasks, and would else stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive row ranges with about ``slice_bytes`` of text each. A text is never split."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
@@ -65,7 +71,9 @@ def map_texts(
     prepare_workers(spark)
 
     def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, slice_bytes)])
+        results = pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, slice_bytes)])
+        release_memory()
+        return results
 
     # The flag keeps Spark from evaluating the function again for every filter or field that refers to it.
     return F.arrow_udf(by_slices, result_type).asNondeterministic()(F.coalesce(text.cast("string"), F.lit("")))
