@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finstress.cluster.scratch import Scratch
-from finstress.cluster.skew import shuffle_partitions
 from finstress.llm import small_world
 from finstress.llm.ragged import bounds_of, list_array, ranges
-from finstress.llm.vectors import QUERY_BLOCK_ROWS, as_matrix, best_per_query, finite_vectors, search_shards
+from finstress.llm.vectors import QUERY_BLOCK_ROWS, as_matrix, best_per_query, dealt_out, finite_vectors, search_shards
 from finstress.llm.workers import prepare_workers
 
 _INDEX_SCHEMA = (
@@ -53,13 +52,8 @@ def build_graph_index(vectors: DataFrame, links: int = 24, shard_rows: int = 16_
         row = {name: list_array(values, np.array([0, len(values)])) for name, values in lists.items()}
         return pa.table({"shard": shard["shard"][:1], "links": pa.array([links], pa.int32()), **row})
 
-    return Scratch(spark, "graph-index").keep(
-        finite_vectors(vectors, _NOT_ZERO)
-        .withColumn("shard", F.expr(f"int(pmod(xxhash64(vec_id), {n_shards}))"))
-        .repartition(shuffle_partitions(spark), "shard")
-        .groupBy("shard")
-        .applyInArrow(build, _INDEX_SCHEMA)
-    )
+    rows = finite_vectors(vectors, _NOT_ZERO).withColumn("shard", F.expr(f"int(pmod(xxhash64(vec_id), {n_shards}))"))
+    return Scratch(spark, "graph-index").keep(dealt_out(rows, "shard", n_shards).applyInArrow(build, _INDEX_SCHEMA))
 
 
 def nearest_neighbours(

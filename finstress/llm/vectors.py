@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from finstress.cluster.scratch import Scratch
@@ -50,6 +50,14 @@ def best_per_query(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k:
     return order[ranks < k], ranks[ranks < k]
 
 
+def dealt_out(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a column that numbers ``count`` groups from 0, and deal those to the tasks in turn.
+
+    The groups have few bytes but much to compute, so Spark should neither merge their tasks nor let hashes collide.
+    """
+    return rows.repartitionById(min(count, shuffle_partitions(rows.sparkSession)), number).groupBy(number)
+
+
 def search_shards(
     index: DataFrame, queries: DataFrame, k: int, search: ShardSearch, score_type: str, block_rows: int
 ) -> DataFrame:
@@ -62,7 +70,8 @@ def search_shards(
     spark = index.sparkSession
     prepare_workers(spark)
     queries = Scratch(spark, "queries").keep(queries)
-    n_blocks, n_shards = max(-(-queries.count() // block_rows), 1), (index.agg(F.max("shard")).first()[0] or 0) + 1
+    n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    n_blocks = min(queries.count() // block_rows + 1, (2**31 - 1) // n_shards)
 
     def answer(shards: pa.Table, asked: pa.Table) -> pa.Table:
         hits = [np.zeros(0, kind) for kind in (np.int64, np.int64, float if score_type == "double" else np.int64)]
@@ -72,10 +81,9 @@ def search_shards(
             hits = [np.concatenate(pair) for pair in zip(hits, found)]
         return pa.table(hits, ["query_id", "vec_id", "score"])
 
-    # A stated number of partitions keeps Spark from merging tasks that have few bytes but much to compute.
-    def cells(rows: DataFrame, shard: str, block: str):
+    def cells(rows: DataFrame, shard: str, block: str) -> GroupedData:
         placed = rows.withColumns({"shard": F.expr(shard), "block": F.expr(block)})
-        return placed.repartition(shuffle_partitions(spark), "shard", "block").groupBy("shard", "block")
+        return dealt_out(placed.withColumn("cell", F.expr(f"shard * {n_blocks} + block")), "cell", n_shards * n_blocks)
 
     every_shard, every_block = (f"explode(sequence(0, {count - 1}))" for count in (n_shards, n_blocks))
     hits = (
