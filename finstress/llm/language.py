@@ -17,7 +17,7 @@ UNDETERMINED = "und"
 # All samples together are this long at most, which bounds the broadcast model at 36 bytes for each of these.
 MODEL_BYTES = 4 << 20
 MAX_LANGUAGES = 1024
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)

@@ -75,7 +75,8 @@ class Encoder:
     def __init__(self, definition: str, cache_bits: int = 20):
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._definition, self._separating, self._cache = definition, _load(definition), _ChunkCache(cache_bits)
+        self._definition, self._separating = definition, _load(definition)
+        self._cache = _ChunkCache(cache_bits, np.min_scalar_type(max(self._separating.get_vocab().values())))
         as_a_whole = _ids(self._separating, _PROBE.encode())
         self._separating.add_tokens([AddedToken(_SEPARATOR.decode(), normalized=False)])
         self._separator_id = self._separating.token_to_id(_SEPARATOR.decode())
@@ -102,7 +103,7 @@ class Encoder:
         starts[missing] = self._cache.add(keys[missing], new_ids, counts[missing])
 
         sequence = chunks.indices.to_numpy()
-        ids = self._cache.ids[ranges(starts[sequence], counts[sequence])]
+        ids = self._cache.ids[ranges(starts[sequence], counts[sequence])].astype(TOKEN_ID)
         bounds = bounds_of(counts[sequence])[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
@@ -133,14 +134,14 @@ class _ChunkCache:
     _IDS_PER_SLOT = 6
     _MULTIPLIERS = np.random.default_rng(0).integers(2**63, size=_KEY_BYTES // 8, dtype=np.uint64) * 2 + 1
 
-    def __init__(self, bits: int):
-        self._bits = bits
+    def __init__(self, bits: int, id_type: np.dtype):
+        self._bits, self._id_type = bits, id_type
         self.clear()
 
     def clear(self) -> None:
         # A row holds the key, and then the start and the count of its ids in one word.
         self._table = np.zeros((1 << self._bits, self._KEY_BYTES // 8 + 1), np.uint64)
-        self.ids, self._used = np.zeros(self._IDS_PER_SLOT << self._bits, TOKEN_ID), 0
+        self.ids, self._used = np.zeros(self._IDS_PER_SLOT << self._bits, self._id_type), 0
 
     def keys_of(self, chunks: pa.Array) -> np.ndarray:
         data, bounds = bytes_of(chunks)

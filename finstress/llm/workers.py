@@ -22,7 +22,7 @@ from finstress.llm.ragged import bounds_of
 SLICE_BYTES = 1 << 20
 
 # By default a batch may hold ten thousand whole texts, of which the JVM and the worker each keep several copies.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 
 _supplied_contexts = weakref.WeakSet()
 
@@ -50,6 +50,8 @@ def prepare_workers(spark: SparkSession) -> None:
 def release_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its tasks, and would else stay at its largest size."""
     pa.default_memory_pool().release_unused()
+    # Sharing the allocator of NumPy and Python, Arrow keeps no reserve of its own.
+    pa.set_memory_pool(pa.system_memory_pool())
     pa.system_memory_pool().release_unused()
 
 
