@@ -14,11 +14,13 @@ from finstress.functions import exact
 _BULK_UNIT = 2**25
 
 
-def is_vast(amount: str) -> str:
-    """Whether a finite amount may swallow the bulk of others in a total, and so cannot be subtracted from it again.
+def has_bulk(amount: str) -> str:
+    """Whether an amount may be more than its cents. Parquet's statistics can answer this without reading the rows."""
+    return f"({amount} > {_BULK_UNIT // 2} OR {amount} < {-_BULK_UNIT // 2})"
+
 
-    Parquet's statistics can answer this without reading the rows.
-    """
+def is_vast(amount: str) -> str:
+    """Whether a finite amount may swallow the bulk of others in a total, and so cannot be taken out again."""
     return f"({amount} >= 1e18 AND {amount} < double('inf') OR {amount} <= -1e18 AND {amount} > double('-inf'))"
 
 

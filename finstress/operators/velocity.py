@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from finstress.cluster.skew import BLOCK_ROWS, look_up
 from finstress.functions.formulas import derive, named, project
-from finstress.functions.money import Money, is_vast
+from finstress.functions.money import Money, has_bulk, is_vast
 from finstress.operators.history_blocks import IN_BLOCK_ORDER, split_histories
 from finstress.operators.staging import AMOUNT, IS_CREDIT, IS_DATED, IS_DEBIT, annotate, attach_users
 from finstress.rules import LONG_FRAME, SHORT_FRAME
@@ -37,16 +37,18 @@ def spend_velocity(transactions: DataFrame, users: DataFrame, block_rows: int =
     """
     identity, facts = ("transaction_id", "user_id", "transaction_date"), ("category", "amount", "transaction_type")
     blocks = split_histories(transactions.select(*identity, *facts), users, LONG_FRAME - 1, block_rows)
-    any_vast = transactions.where(is_vast("amount")).count() > 0
-    measured = with_row_frames(derive(annotate(blocks), **VELOCITY_TERMS), IN_BLOCK_ORDER, any_vast)
+    large = transactions.where(has_bulk("amount"))
+    any_bulk, any_vast = large.selectExpr("count(*) > 0", f"count_if({is_vast('amount')}) > 0").first()
+    measured = with_row_frames(derive(annotate(blocks), **VELOCITY_TERMS), IN_BLOCK_ORDER, any_bulk, any_vast)
     return measured.where("NOT is_lead_in").select(*identity, "txn_month", *facts, "is_high_risk", *VELOCITY_MEASURES)
 
 
-def with_row_frames(rows: DataFrame, ordering: str, any_vast: bool = True) -> DataFrame:
+def with_row_frames(rows: DataFrame, ordering: str, any_bulk: bool = True, any_vast: bool = True) -> DataFrame:
     """Add the six measures to rows that carry ``VELOCITY_TERMS``, given a window's partition and order.
 
     Spark adds up a sliding frame anew for every row, so each total is the difference of two running sums instead.
     A vast amount would blur the running sum of the bulk for good; unless those are ruled out, that part does slide.
+    Ruling out vast amounts, or bulk altogether, only saves work.
     """
     so_far = f"OVER ({ordering} ROWS UNBOUNDED PRECEDING)"
     sums = {f"_sum_{part}": f"sum(coalesce({part}, 0)) {so_far}" for part in VELOCITY_TERMS}
@@ -61,7 +63,7 @@ def with_row_frames(rows: DataFrame, ordering: str, any_vast: bool = True) -> Da
         sliding = f"sum({bulk}) OVER ({ordering} ROWS BETWEEN {skip + length - 1} PRECEDING AND {skip} PRECEDING)"
         return Money(
             f"if({growth(f'_count_{cents}')} > 0, {growth(f'_sum_{cents}')}, NULL)",
-            sliding if any_vast else growth(f"_sum_{bulk}"),
+            sliding if any_vast else growth(f"_sum_{bulk}") if any_bulk else "0D",
         )
 
     summed = derive(rows, **sums, **counts, _place=f"count(*) {so_far}")
