@@ -69,13 +69,14 @@ def write_token_files(
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = _PartWriter(TaskContext.get().partitionId())
         for batch in batches:
-            for rows in text_slices(batch["text"], min(SLICE_BYTES, file_tokens)):
-                writer.add(batch["doc_id"][rows], *encode_texts(definition.value, batch["text"][rows], end_id))
+            for rows in text_slices(batch["text"], min(2 * SLICE_BYTES, file_tokens)):
+                tokens, bounds = encode_texts(definition.value, batch["text"][rows], end_id, cache_bits=21)
+                writer.add(batch["doc_id"][rows], tokens, bounds)
                 if writer.pending_tokens >= file_tokens:
                     yield writer.close_file()
-            release_memory()
         if writer.pending_tokens:
             yield writer.close_file()
+        release_memory()
 
     (
         docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")

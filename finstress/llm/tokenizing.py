@@ -43,11 +43,11 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(content.decode())
 
 
-def encode_texts(definition: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(definition: str, texts: pa.Array, end_id: int, cache_bits: int = 20) -> tuple[np.ndarray, np.ndarray]:
     """``Encoder.encode`` by the worker's encoder, which keeps its cache from task to task and is dropped when idle."""
     while _idle_timers:
         _idle_timers.pop().cancel()
-    encoded = _encoder_for(definition).encode(texts, end_id)
+    encoded = _encoder_for(definition, cache_bits).encode(texts, end_id)
     timer = threading.Timer(IDLE_SECONDS, _drop_encoder)
     timer.daemon = True
     timer.start()
@@ -56,8 +56,8 @@ def encode_texts(definition: str, texts: pa.Array, end_id: int) -> tuple[np.ndar
 
 
 @lru_cache(maxsize=1)
-def _encoder_for(definition: str) -> Encoder:
-    return Encoder(definition)
+def _encoder_for(definition: str, cache_bits: int) -> Encoder:
+    return Encoder(definition, cache_bits)
 
 
 def _drop_encoder() -> None:
