@@ -84,6 +84,11 @@ def sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
     )
 
 
+def overlaps(shingles: np.ndarray, bounds: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many shingles each set has in common with one ``other`` sorted set."""
+    return sums(np.searchsorted(other, shingles, "right") - np.searchsorted(other, shingles), bounds)
+
+
 def connect(shingles: np.ndarray, bounds: np.ndarray, joined: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Label the components among some sets by exact comparison. Those flagged ``joined`` are known to be in one.
 

@@ -5,14 +5,16 @@
    one *circle*, so any two candidates meet in a circle and a text travels once per circle, not once per table.
 3. Circles are cut into blocks of bounded size, each with a copy of the leader, and every block is compared exactly.
    That settles small circles, and in large ones it joins most members to the leader.
-4. Members of a large circle that are still apart, and that share enough shingles to have a partner at all, are
-   compared with the circle's other blocks, two blocks per task. Nothing is capped and no pairs are listed.
-5. The links that span each block's groups are merged into connected components.
+4. In a large circle, each member's overlap with the leader bounds what it can share with any other. Only members
+   that this exact bound cannot rule out are compared across blocks, two blocks per task. Those that are apart from
+   the leader but may link with one another, such as a second crowd, get a leader of their own and repeat step 3.
+5. The links that span each block's groups are merged into connected components. Nothing is capped on the way, and
+   no pairs are listed.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ BLOCK_SHINGLES = 250_000
 _WEIGHT = "size + 100"
 _IDENTITY = ("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash")
 _TEXT_KEY = ["doc_id", "text_hash"]
+_COMPARED = "leader bigint, doc_id bigint, size bigint, root bigint, joined boolean, with_leader bigint"
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -137,24 +140,42 @@ def _confirmed_links(
     circles: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int, work: Scratch
 ) -> DataFrame:
     """``doc_id`` and ``root``: enough links to connect all members of a circle that are connected within it."""
-    sizes = circles.groupBy("leader").agg(F.expr(f"ceil(sum({_WEIGHT}) / {block_shingles}) AS blocks"))
+    compared = []
+    while True:
+        sizes = circles.groupBy("leader").agg(F.expr(f"ceil(sum({_WEIGHT}) / {block_shingles}) AS blocks"))
+        within = work.keep(_compare(_led_blocks(circles, sizes), texts, similarity))
+        compared.append(within)
+        large = work.keep(_per_circle(within, sizes.where("blocks > 1")))
+        if large.where("NOT joined").isEmpty():
+            break
+        members = work.keep(_unsettled(work.keep(_with_enough_shared(large, texts, similarity)), similarity))
+        heirs = work.keep(_heirs(members.where("may_pair"), block_shingles))
+        members = _per_circle(members, heirs, "left")
+        compared.append(_compare(_block_pairs(members, block_shingles), texts, similarity))
+        if heirs.isEmpty():
+            break
+        handed_on = members.where("may_pair AND heir IS NOT NULL").selectExpr("heir AS leader", "doc_id", "size")
+        circles = work.keep(handed_on.distinct())
+    return reduce(DataFrame.union, compared).select("doc_id", "root")
+
+
+def _per_circle(members: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    return salted_join(members, facts, "leader", ["doc_id", "leader"], how)
+
+
+def _led_blocks(circles: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Deal each circle's members to its blocks, with a copy of the leader in every one."""
     own_block = "if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
-    blocks = salted_join(circles, sizes, "leader", ["doc_id", "leader"]).selectExpr(
+    return _per_circle(circles, sizes).selectExpr(
         "leader", "doc_id", "doc_id = leader AS joined", f"explode({own_block}) AS tile"
     )
-    within = work.keep(_compare(blocks, texts, similarity))
-    large = salted_join(within, sizes.where("blocks > 1"), "leader", ["doc_id", "leader"])
-    large = work.keep(large.select("leader", "doc_id", "size", "joined").distinct())
-    if large.where("NOT joined").isEmpty():
-        return within.select("doc_id", "root")
-    tiles = _block_pairs(work.keep(_with_enough_shared(large, texts, similarity)), block_shingles)
-    return within.union(_compare(tiles, texts, similarity)).select("doc_id", "root")
 
 
 def _with_enough_shared(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out members with so many shingles of their own that no other member can be similar enough.
+    """Add ``shareable``, the shingles that another member has too, and leave out members with too few for any link.
 
     This is exact, and it empties in linear time the circles that only a common passage has brought together.
+    Leaders go as well, since every member has met its leader.
     """
 
     def shingles(some: pa.Array) -> pa.Array:
@@ -172,27 +193,82 @@ def _with_enough_shared(members: DataFrame, texts: DataFrame, similarity: Simila
         .groupBy("doc_id")
         .agg(F.count("*").alias("unshared"))
     )
-    shareable = F.col("size") - F.coalesce("unshared", F.lit(0))
-    return members.join(unshared, "doc_id", "left").where(similarity.links(shareable, F.col("size"), shareable))
+    return (
+        members.where("doc_id <> leader")
+        .join(unshared, "doc_id", "left")
+        .withColumn("shareable", F.expr("size - coalesce(unshared, 0)"))
+        .where(similarity.links(F.col("shareable"), F.col("size"), F.col("shareable")))
+    )
 
 
-def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Send members to tiles of two blocks. Blocks of members joined to the leader need not meet one another."""
-    counts = members.groupBy("leader").agg(
-        F.expr(f"ceil(sum(if(joined, 0, {_WEIGHT})) / {block_shingles}) AS apart_blocks"),
-        F.expr(f"ceil(sum(if(joined, {_WEIGHT}, 0)) / {block_shingles}) AS joined_blocks"),
+def _unsettled(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may have a link which no block has shown.
+
+    ``may_bridge`` marks both ends of possible links between a member apart from the leader and one joined to it, and
+    ``may_pair`` those between two members apart. Two members have in common at most what the first shares with the
+    leader plus what the second can share outside it. Put into the threshold, that splits into one term for each, the
+    ``inner`` and the ``outer``, whose sum must not be negative; so a circle's best terms decide for all its members.
+    """
+    percent = similarity.percent
+    terms = members.selectExpr(
+        "*",
+        f"{100 + percent} * with_leader - {percent} * size AS inner_term",
+        f"{100 + percent} * (shareable - with_leader) - {percent} * size AS outer_term",
+    )
+    best = terms.groupBy("leader").agg(
+        F.expr("max(inner_term) FILTER (WHERE NOT joined) AS inner_apart"),
+        F.expr("max(outer_term) FILTER (WHERE NOT joined) AS outer_apart"),
+        F.expr("max(outer_term) FILTER (WHERE joined) AS outer_joined"),
+    )
+    marked = _per_circle(terms, best).selectExpr(
+        *("leader", "blocks", "doc_id", "size", "root", "joined"),
+        "coalesce(if(joined, inner_apart + outer_term, inner_term + outer_joined) >= 0, false) AS may_bridge",
+        "NOT joined AND least(inner_apart + outer_term, inner_term + outer_apart) >= 0 AS may_pair",
+    )
+    return marked.where("may_bridge OR may_pair")
+
+
+def _heirs(apart: DataFrame, block_shingles: int) -> DataFrame:
+    """Per ``leader``, the ``heir`` who will lead its members apart: one of the largest group that a block has shown.
+
+    A circle has none if those members fill only two blocks, or more than seven eighths of what the circle filled. So
+    circles shrink geometrically from pass to pass, and what no leader can gather is left to the pairs of blocks.
+    """
+    groups = apart.groupBy("leader", "blocks", "root").agg(
+        F.expr(f"sum({_WEIGHT}) AS weight"), F.expr("struct(count(*) AS members, min(doc_id) AS doc_id) AS claim")
     )
-    block = "if(joined, apart_blocks + pmod(xxhash64(doc_id), joined_blocks), pmod(xxhash64(doc_id), apart_blocks))"
     return (
-        salted_join(members, counts.where("apart_blocks > 0"), "leader", ["doc_id", "leader"])
-        .withColumn("block", F.expr(block))
-        .withColumn("other", F.expr("explode(sequence(0, apart_blocks + if(joined, 0, joined_blocks) - 1))"))
-        .selectExpr("leader", "doc_id", "joined", "greatest(block, other) * apart_blocks + least(block, other) AS tile")
+        groups.groupBy("leader", "blocks")
+        .agg(F.expr(f"ceil(sum(weight) / {block_shingles}) AS blocks_left"), F.max("claim")["doc_id"].alias("heir"))
+        .where("blocks_left > 2 AND 8 * blocks_left <= 7 * blocks")
+        .select("leader", "heir")
     )
 
 
+def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Send members to a grid of tiles: a row for each block of members apart, a column for each of their partners."""
+    sides = members.selectExpr(
+        *("leader", "doc_id", "size", "joined"),
+        "may_pair AND heir IS NULL OR may_bridge AND NOT joined AS in_row",
+        "may_pair AND heir IS NULL OR may_bridge AND joined AS in_column",
+    )
+    grids = sides.groupBy("leader").agg(
+        F.expr(f"ceil(sum(if(in_row, {_WEIGHT}, 0)) / {block_shingles}) AS height"),
+        F.expr(f"ceil(sum(if(in_column, {_WEIGHT}, 0)) / {block_shingles}) AS width"),
+    )
+    row = "transform(sequence(0, width - 1), across -> pmod(xxhash64(doc_id), height) * width + across)"
+    column = "transform(sequence(0, height - 1), down -> down * width + pmod(xxhash64(doc_id), width))"
+    tiles = f"array_union(if(in_row, {row}, array()), if(in_column, {column}, array()))"
+    placed = _per_circle(sides, grids.where("height > 0 AND width > 0"))
+    return placed.selectExpr("leader", "doc_id", "joined", f"explode({tiles}) AS tile")
+
+
 def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For every member of every tile: the smallest id it is connected to there, and whether that joins the leader."""
+    """Compare the members of every tile on their full sets.
+
+    Each gets ``root``, the smallest id it is connected to there, whether that has ``joined`` it to the leader, and
+    ``with_leader``, the shingles it has in common with the leader if that is in the tile.
+    """
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         ids, joined = tile["doc_id"].to_numpy(), tile["joined"].to_numpy()
@@ -201,6 +277,8 @@ def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         roots = ids.copy()
         np.minimum.at(roots, labels, ids)
         found = {"size": np.diff(bounds), "root": roots[labels], "joined": np.isin(labels, labels[joined])}
+        leading = shingles[np.repeat(ids == tile["leader"].to_numpy(), found["size"])]
+        found["with_leader"] = minhash.overlaps(shingles, bounds, leading)
         return pa.table({"leader": tile["leader"], "doc_id": ids, **found})
 
     # A stated number of partitions keeps Spark from merging tasks that have few bytes but much to compute.
@@ -208,5 +286,5 @@ def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         tiles.join(texts, "doc_id")
         .repartition(shuffle_partitions(tiles.sparkSession), "leader", "tile")
         .groupBy("leader", "tile")
-        .applyInArrow(compare_tile, "leader bigint, doc_id bigint, size bigint, root bigint, joined boolean")
+        .applyInArrow(compare_tile, _COMPARED)
     )

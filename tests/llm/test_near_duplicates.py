@@ -32,7 +32,7 @@ def by_all_pairs(rows, similarity):
     links = [
         (one, other)
         for (one, a), (other, b) in combinations(sets.items(), 2)
-        if a and 100 * len(a & b) >= similarity.percent * len(a | b)
+        if a and 100 * (common := len(a & b)) >= similarity.percent * (len(a) + len(b) - common)
     ]
     return [(n, len(sets[n]), first, n == first) for n, first in smallest_reachable(sets, links).items()]
 
@@ -86,20 +86,54 @@ def test_half_keys_agree_as_often_as_theory_says():
     assert 2 * (1 - 0.8**4) ** similarity.halves_per_side <= similarity.miss_rate
 
 
-def test_crowds_of_close_copies_or_of_one_passage_need_no_block_pairs(spark, monkeypatch):
-    draw, tiled, block_pairs = random.Random(5), [], near_duplicates._block_pairs
+@pytest.fixture
+def tiled(monkeypatch):
+    """How many copies of members each pass sent to pairs of blocks."""
+    counts, block_pairs = [], near_duplicates._block_pairs
 
     def counting(*arguments):
-        tiled.append(block_pairs(*arguments).count())
+        counts.append(block_pairs(*arguments).count())
         return block_pairs(*arguments)
 
     monkeypatch.setattr(near_duplicates, "_block_pairs", counting)
+    return counts
+
+
+def test_crowds_of_close_copies_or_of_one_passage_need_no_block_pairs(spark, tiled):
+    draw = random.Random(5)
     texts = [edited(draw, prose(1, 200), 1) for _ in range(500)]
     texts += [f"{prose(2, 80)} {prose(n, 30)}" for n in range(10, 510)]
     found = find_near_duplicates(documents(spark, enumerate(texts)), block_shingles=5000)
     assert found.where("kept").count() == 501 and sum(tiled) < 100
 
 
+def filled_in(draw, text, fields):
+    """A form with some words replaced by values that no other document has."""
+    words = text.split()
+    for place in draw.sample(range(len(words)), fields):
+        words[place] = f"w{draw.random()}"
+    return " ".join(words)
+
+
+def test_related_crowds_and_a_frayed_one_take_linear_work(spark, tiled):
+    draw = random.Random(7)
+    texts = [filled_in(draw, f"{prose(1, 165)} {prose(2 + n % 2, 35)}", 1) for n in range(600)]
+    texts += [filled_in(draw, prose(5, 200), n % 8) for n in range(400)]
+    rows = list(enumerate(texts))
+    found = find_near_duplicates(documents(spark, rows), block_shingles=5000)
+    assert bag(found) == bag(by_all_pairs(rows, Similarity()))
+    assert sum(tiled) < len(rows)
+
+
+def test_a_single_link_between_two_crowds_is_found(spark):
+    draw, words = random.Random(8), [f"w{n}" for n in range(260)]
+    texts = [filled_in(draw, " ".join(words[start : start + 200]), 1) for start in (0, 45) for _ in range(150)]
+    # Each of these is close to one crowd only, and just close enough to the other of the two.
+    texts += [" ".join(words[start : start + 200]) for start in (12, 33)]
+    found = find_near_duplicates(documents(spark, enumerate(texts)), block_shingles=3000)
+    assert bag(found, "component_id") == {(0,): len(texts)}
+
+
 def test_odd_rows(odd_docs):
     rows = {n: text for n, text, *_ in ODD_ROWS if n is not None}
     assert bag(find_near_duplicates(odd_docs)) == bag(by_all_pairs(rows.items(), Similarity()))
