@@ -8,16 +8,22 @@ Run it with ``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import partial
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finstress.cluster.folders import Location
 from finstress.cluster.scratch import scratch_folder
 from finstress.llm import line_dedup, mixing, near_duplicates, packing, quality
 from finstress.llm.minhash import Similarity
 from finstress.llm.tables import read_table, tokenizer_path, trusted_documents
 from finstress.llm.words import WHITE_SPACE
+from finstress.plans.runs import RunOptions, open_run
 from finstress.session import build_session
+from finstress.sources.tables import fingerprint
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,19 +84,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, each written below ``output``, or a scratch folder, and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, options: RunOptions = RunOptions()) -> DataFrame:
+    """Apply the stages to ``documents``, each written below ``output``, or a scratch folder, and read again.
+
+    Each finished stage is recorded with its folder and its number of rows. A run that was cut short carries on after
+    its last finished stage when it is started again on the same input and output.
+    """
     output = output or scratch_folder(spark, "corpus")
+    identity = {"stages": [name for name, _ in STAGES], "input": fingerprint(spark, sf_dir, "documents", "labels")}
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+    with open_run(spark, output, identity, options) as journal:
+        for name, stage in STAGES:
+            record = journal.step(name, partial(_store, partial(stage, spark, docs, sf_dir), output, name))
+            docs = spark.read.parquet(f"{output}/{record['folder']}")
     return docs
 
 
+def _store(compute: Callable[[], DataFrame], output: str, name: str) -> dict[str, str | int]:
+    """Write a stage under its name, or beside what earlier attempts left there; nothing is overwritten."""
+    rows = compute()
+    spark, names = rows.sparkSession, chain([name], (f"{name}-{attempt}" for attempt in count(2)))
+    folder = next(free for free in names if not (Location(spark, output) / free).exists())
+    rows.write.parquet(f"{output}/{folder}")
+    return {"folder": folder, "rows": spark.read.parquet(f"{output}/{folder}").count()}
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder that receives one table per stage")
+    parser.add_argument("output", help="folder that receives one table per stage; an unfinished run there is resumed")
     arguments = parser.parse_args()
     run(build_session(), arguments.source, arguments.output)

@@ -1,9 +1,13 @@
 """The five stages together, each judged by what the one before it kept."""
 
+import json
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from finstress.llm.tables import CORPUS_SCHEMAS
+from finstress.plans.runs import RunOptions
 from tests.llm.corpus import ODD_ROWS, bag, documents, frame, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -37,6 +41,29 @@ def test_every_stage_takes_effect(spark, tmp_path, output):
     assert max(row["offset"] + row["length"] for row in rows_of(packed)) <= 4096
 
 
+def test_a_broken_run_carries_on_after_its_last_finished_stage(spark, tmp_path, output, monkeypatch):
+    source, started = source_with(spark, tmp_path / "source", documents(spark, [(1, "a"), (2, "b")]), []), []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id = 2")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        if started.count("second") == 1:
+            Path(output, "second").mkdir()
+            raise OSError("made-up failure halfway through a write")
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, source, output, RunOptions(retries=0))
+    assert bag(corpus_pipeline.run(spark, source, output), "doc_id") == bag([(2,)])
+    assert started == ["first", "second", "second"]
+    (record,) = Path(output).glob("runs/*/second.json")
+    assert json.loads(record.read_text()) == {"folder": "second-2", "rows": 1}
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_every_stage_takes_odd_tables(spark, tmp_path, rows):
     docs = with_clashing_columns(documents(spark, rows))
