@@ -35,7 +35,7 @@ BLOCK_SHINGLES = 250_000
 _WEIGHT = "size + 100"
 _IDENTITY = ("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash")
 _TEXT_KEY = ["doc_id", "text_hash"]
-_COMPARED = "leader bigint, doc_id bigint, size bigint, root bigint, joined boolean, with_leader bigint"
+_COMPARED = "leader bigint, blocks bigint, doc_id bigint, size bigint, root bigint, joined boolean, with_leader bigint"
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -142,10 +142,9 @@ def _confirmed_links(
     """``doc_id`` and ``root``: enough links to connect all members of a circle that are connected within it."""
     compared = []
     while True:
-        sizes = circles.groupBy("leader").agg(F.expr(f"ceil(sum({_WEIGHT}) / {block_shingles}) AS blocks"))
-        within = work.keep(_compare(_led_blocks(circles, sizes), texts, similarity))
+        within = work.keep(_compare(_led_blocks(circles, block_shingles), texts, similarity))
         compared.append(within)
-        large = work.keep(_per_circle(within, sizes.where("blocks > 1")))
+        large = within.where("blocks > 1")
         if large.where("NOT joined").isEmpty():
             break
         members = work.keep(_unsettled(work.keep(_with_enough_shared(large, texts, similarity)), similarity))
@@ -163,11 +162,12 @@ def _per_circle(members: DataFrame, facts: DataFrame, how: str = "inner") -> Dat
     return salted_join(members, facts, "leader", ["doc_id", "leader"], how)
 
 
-def _led_blocks(circles: DataFrame, sizes: DataFrame) -> DataFrame:
+def _led_blocks(circles: DataFrame, block_shingles: int) -> DataFrame:
     """Deal each circle's members to its blocks, with a copy of the leader in every one."""
+    sizes = circles.groupBy("leader").agg(F.expr(f"ceil(sum({_WEIGHT}) / {block_shingles}) AS blocks"))
     own_block = "if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
     return _per_circle(circles, sizes).selectExpr(
-        "leader", "doc_id", "doc_id = leader AS joined", f"explode({own_block}) AS tile"
+        "leader", "blocks", "doc_id", "doc_id = leader AS joined", f"explode({own_block}) AS tile"
     )
 
 
@@ -260,7 +260,7 @@ def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
     column = "transform(sequence(0, height - 1), down -> down * width + pmod(xxhash64(doc_id), width))"
     tiles = f"array_union(if(in_row, {row}, array()), if(in_column, {column}, array()))"
     placed = _per_circle(sides, grids.where("height > 0 AND width > 0"))
-    return placed.selectExpr("leader", "doc_id", "joined", f"explode({tiles}) AS tile")
+    return placed.selectExpr("leader", "height * width AS blocks", "doc_id", "joined", f"explode({tiles}) AS tile")
 
 
 def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -279,7 +279,7 @@ def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         found = {"size": np.diff(bounds), "root": roots[labels], "joined": np.isin(labels, labels[joined])}
         leading = shingles[np.repeat(ids == tile["leader"].to_numpy(), found["size"])]
         found["with_leader"] = minhash.overlaps(shingles, bounds, leading)
-        return pa.table({"leader": tile["leader"], "doc_id": ids, **found})
+        return pa.table({"leader": tile["leader"], "blocks": tile["blocks"], "doc_id": ids, **found})
 
     # A stated number of partitions keeps Spark from merging tasks that have few bytes but much to compute.
     return (
