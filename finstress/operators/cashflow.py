@@ -6,6 +6,8 @@ an account that holds a third of all rows still sends just one row per month fro
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from finstress.functions.formulas import derive, named
@@ -83,18 +85,19 @@ def monthly_totals(transactions: DataFrame, **extra_aggregates: str) -> DataFram
     return owned.groupBy(*USER_MONTH).agg(*named(**sums, **extra_aggregates))
 
 
-def adjust_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """Monthly totals after some transactions are added and others taken back. Emptied months disappear."""
+def adjust_totals(
+    totals: DataFrame, added: DataFrame, removed: DataFrame, place: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Monthly totals after some transactions are added and others taken back. Emptied months disappear.
+
+    If ``place`` partitions the monthly differences as the totals are, the totals are not shuffled.
+    """
     reversals = derive(monthly_totals(removed), **{name: f"-{name}" for name in _TERMS})
     sums = {name: f"sum({name})" for name in _TERMS}
     sums |= {part: f"if(sum({name}_amounts) > 0, sum({part}), NULL)" for name in _MONEY for part in Money.named(name)}
-    return (
-        totals.unionByName(monthly_totals(added))
-        .unionByName(reversals)
-        .groupBy(*USER_MONTH)
-        .agg(*named(**sums))
-        .where("txn_count > 0")
-    )
+    differences = monthly_totals(added).unionByName(reversals)
+    both = totals.unionByName(place(differences) if place else differences)
+    return both.groupBy(*USER_MONTH).agg(*named(**sums)).where("txn_count > 0")
 
 
 def cashflow_from_totals(totals: DataFrame, users: DataFrame, *extra_columns: str) -> DataFrame:

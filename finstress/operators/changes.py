@@ -36,7 +36,11 @@ def band_changes(old_profiles: DataFrame, new_profiles: DataFrame) -> DataFrame:
 
 def band_crossings(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
     """As ``band_changes`` for each dated user-month on its own; a month that has no score yet is not at risk."""
-    return _alerts(_side_by_side(old_scores, new_scores)).select(*USER_MONTH, *_ALERT_COLUMNS)
+    # Unlike a join on user and month, grouping needs no shuffle where both sides lie by user already.
+    old, new = _sides(old_scores, new_scores)
+    values = {name: f"max({name})" for name in ("old_score", "old_band", "new_score", "new_band")}
+    compared = old.unionByName(new, allowMissingColumns=True).groupBy(*USER_MONTH).agg(*named(**values))
+    return _alerts(compared).select(*USER_MONTH, *_ALERT_COLUMNS)
 
 
 def _alerts(compared: DataFrame) -> DataFrame:
@@ -44,10 +48,14 @@ def _alerts(compared: DataFrame) -> DataFrame:
 
 
 def _side_by_side(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
-    old, new = (
+    old, new = _sides(old_scores, new_scores)
+    return old.join(new, list(USER_MONTH), "full")
+
+
+def _sides(old_scores: DataFrame, new_scores: DataFrame) -> list[DataFrame]:
+    return [
         scores.where("txn_month IS NOT NULL").select(
             *USER_MONTH, *named(**{f"{side}_score": "behavioral_stress_score", f"{side}_band": "stress_band"})
         )
         for side, scores in (("old", old_scores), ("new", new_scores))
-    )
-    return old.join(new, list(USER_MONTH), "full")
+    ]

@@ -3,7 +3,7 @@
 The warehouse keeps exact monthly totals per user. A correction takes its old version out of them and puts
 the new one in, so even a pooled account that every delivery touches is rescored from one row per month and
 not from its transactions. The cohort and KPI marts are adjusted the same way through the score histogram.
-Transactions are partitioned by their id and all other tables by user, so a delivery reads only what it names.
+Transactions are filed by their id and all other tables by user, so a delivery reads only what it names.
 """
 
 from __future__ import annotations
@@ -102,19 +102,22 @@ def apply_messages(
 
     names = [USERS.name, TOTALS, *(name for name in (SCORES, PROFILES) if name in keeps)]
     old = dict(zip(names, side_by_side(spark, *(partial(warehouse.table, name, touched) for name in names))))
-    new = {TOTALS: scratch.keep(_adjusted(old[TOTALS], revised[0], partial(TRANSACTIONS.read, warehouse)))}
-    scores = _score(new[TOTALS], old[USERS.name])
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        """Read back from the table, the rows lie by user already, so the next step needs no shuffle."""
+        warehouse.update(name, ["user_id"], rows, touched)
+        return warehouse.table(name, touched)
+
+    merged, place = partial(TRANSACTIONS.read, warehouse), partial(warehouse.alongside, TOTALS)
+    scores = _score(store(TOTALS, _adjusted(old[TOTALS], revised[0], merged, place)), old[USERS.name])
     if SCORES in keeps:
-        scores = new[SCORES] = scratch.keep(scores)
+        scores = store(SCORES, scores)
     if PROFILES in keeps:
-        new[PROFILES] = scratch.keep(marts.user_risk_profile(scores))
-
-    writes = [partial(warehouse.update, name, ["user_id"], rows, touched) for name, rows in new.items()]
+        warehouse.update(PROFILES, ["user_id"], marts.user_risk_profile(scores), touched)
     if ALERTS in keeps:
-        writes.append(partial(_log, warehouse, ALERTS, changes.band_changes(old[PROFILES], new[PROFILES])))
+        _log(warehouse, ALERTS, changes.band_changes(old[PROFILES], warehouse.table(PROFILES, touched)))
     if MONTH_ALERTS in keeps:
-        writes.append(partial(_log_crossings, warehouse, scratch, changes.band_crossings(old[SCORES], scores)))
-    side_by_side(spark, *writes)
+        _log_crossings(warehouse, scratch, changes.band_crossings(old[SCORES], scores))
     if HISTOGRAM in keeps:
         _store_summaries(warehouse, marts.adjust_histogram(warehouse.table(HISTOGRAM), scores, old[SCORES]))
     _mark_followed(warehouse, keeps)
@@ -137,9 +140,14 @@ def preview_restatements(history: DataFrame, users: DataFrame, messages: DataFra
         return checkpoint(restated.where(F.col("txn_month") <= last_published))
 
 
-def _adjusted(totals: DataFrame, revised: DataFrame, merged_transactions: Callable[[], DataFrame]) -> DataFrame:
+def _adjusted(
+    totals: DataFrame,
+    revised: DataFrame,
+    merged_transactions: Callable[[], DataFrame],
+    place: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Totals after some revisions. The rare owner of a vast amount that is taken back is totalled afresh."""
-    adjusted = adjust_totals(totals, feeds.added(revised), feeds.replaced(revised))
+    adjusted = adjust_totals(totals, feeds.added(revised), feeds.replaced(revised), place)
     blurred = feeds.keys_of(feeds.replaced(revised).where(is_vast("amount")), "user_id")
     if blurred.isEmpty():
         return adjusted

@@ -12,9 +12,10 @@ from finstress.cluster.concurrency import side_by_side
 from finstress.cluster.scratch import Scratch
 from finstress.operators import feeds
 from finstress.plans.runs import exclusive
+from finstress.session import fresh_session
 from finstress.sources.schemas import SOURCE_SCHEMAS
 from finstress.sources.tables import read_source, source_path
-from finstress.sources.warehouse import Warehouse
+from finstress.sources.warehouse import BASE_RANGES, Warehouse
 
 USER_HISTORY = "user_attribute_history"
 _USER_VERSIONS = "user_versions"
@@ -23,11 +24,15 @@ _TRACKED = ("cohort", "state", "avg_monthly_income")
 
 @dataclass(frozen=True)
 class FedTable:
-    """A source table and the feed that changes it. Stored rows remember which message they came from."""
+    """A source table and the feed that changes it. Stored rows remember which message they came from.
+
+    A ledger is far larger than what its feed changes, so its copy becomes a base that no merge rewrites.
+    """
 
     name: str
     feed: str
     key: str
+    is_ledger: bool = False
 
     @property
     def quarantine(self) -> str:
@@ -40,7 +45,14 @@ class FedTable:
 
     def store_copy(self, warehouse: Warehouse, source: str) -> None:
         """Copy the source table into a warehouse that lacks it, partitioned by its key. The caller publishes."""
-        if self.name not in warehouse.tables:
+        if self.name in warehouse.tables:
+            return
+        if self.is_ledger:
+            # With a file open for every range, a task need not sort its rows before it writes them.
+            session = fresh_session(warehouse.spark)
+            session.conf.set("spark.sql.maxConcurrentOutputFileWriters", BASE_RANGES + 1)
+            warehouse.replace_as_base(self.name, self.history(session, source), self.key)
+        else:
             history = self.history(warehouse.spark, source)
             warehouse.replace_by_key(self.name, history, self.key, history.count())
 
@@ -56,7 +68,8 @@ class FedTable:
         Replaced rows come back with ``old_columns``. If none are asked for, only rows from earlier messages are
         looked up, since no other can be newer.
         """
-        rivals = warehouse.table(self.name, only=feeds.keys_of(messages, self.key))
+        stored = warehouse.table if old_columns else warehouse.beyond_base
+        rivals = stored(self.name, only=scratch.keep(feeds.keys_of(messages, self.key)))
         rivals = rivals.select(*dict.fromkeys([self.key, *feeds.VERSION_COLUMNS, *old_columns]))
         if not old_columns:
             rivals = rivals.where("message_id IS NOT NULL")
@@ -72,7 +85,7 @@ class FedTable:
         return side_by_side(warehouse.spark, store, set_aside)[0]
 
 
-TRANSACTIONS = FedTable("raw_transactions", "transaction_feed", "transaction_id")
+TRANSACTIONS = FedTable("raw_transactions", "transaction_feed", "transaction_id", is_ledger=True)
 USERS = FedTable("raw_users", "user_feed", "user_id")
 
 

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from finstress.cluster.scratch import Scratch, checkpoint_folder
+from finstress.cluster.sieve import sift
 from finstress.sources.warehouse import Warehouse
 from tests.support import data_files
 
@@ -85,6 +86,38 @@ def test_an_update_touches_only_its_partition_and_the_table_is_one_scan(spark, o
     assert [len(warehouse.expired(keep_versions)) for keep_versions in (1, 2, 9)] == [4, 3, 2]
 
 
+def test_updates_hide_rows_of_a_base_without_rewriting_it(spark, output, pairs):
+    warehouse = Warehouse(spark, output)
+    warehouse.replace_as_base("t", spark.range(2000).selectExpr("int(nullif(id, 0)) AS key", "'old' AS value"), "key")
+    warehouse.publish()
+    base = {str(Path(file).parent) for file in data_files(output)}
+    for rows in ("(1, 'a'), (5000, 'b')", "(1, 'c'), (NULL, 'd')"):
+        warehouse.update("t", ["key"], pairs(rows))
+        warehouse.publish()
+    assert stored(Warehouse(spark, output)) == ["b", "c", "d", *["old"] * 1998]
+    assert stored(warehouse.previous()) == ["a", "b", *["old"] * 1999]
+    named = warehouse.table("t", only=pairs("(1, ''), (1500, ''), (NULL, ''), (-1, '')").select("key"))
+    assert sorted(row.value for row in named.collect()) == ["c", "d", "old"]
+    assert len(base) == 3 and base.isdisjoint(warehouse.expired(keep_versions=1))
+    with pytest.raises(ValueError, match="has a base"):
+        warehouse.update("t", ["key"], pairs("(1, 'e')"), scope=pairs("(1, ''), (2, '')"))
+
+
+def test_a_table_of_an_earlier_layout_is_laid_out_anew(spark, output, pairs):
+    warehouse = Warehouse(spark, output)
+    warehouse.replace_by_key("t", pairs("(1, 'a'), (2, 'b'), (3, 'c')"), "key", 5000)
+    warehouse.tables["t"]["key"] = warehouse.tables["t"].pop("hashed")
+    warehouse.update("t", ["key"], pairs("(1, 'd')"))
+    assert stored(warehouse) == ["b", "c", "d"] and warehouse.tables["t"]["hashed"] == "key"
+
+
+@pytest.mark.parametrize(("max_words", "most"), [(1, 20_000), (1000, 2_500)])
+def test_the_sieve_loses_no_match_however_full_it_is(spark, max_words, most):
+    suspects, others = sift(spark.range(20_000), spark.range(0, 20_000, 20), max_words)
+    assert suspects.where("id % 20 = 0").count() == 1000 and suspects.count() <= most
+    assert suspects.count() + others.count() == 20_000
+
+
 def test_an_unpublished_append_never_shows(spark, output, pairs):
     for value, is_published in (("a", True), ("lost", False), ("b", True), ("lost too", False)):
         writer = Warehouse(spark, output)
