@@ -73,6 +73,7 @@ def recorded(spark, tmp_path, settings):
     ("query", "definition"),
     [
         (streams.stream_live_band_alerts, None),
+        (streams.stream_risk_profiles, "merged_user_risk_profile"),
     ],
 )
 def test_a_feed_neither_shuffles_nor_rewrites_the_ledger(spark, ledger, recorded, query, definition):
