@@ -77,6 +77,7 @@ def recorded(spark, tmp_path, settings):
         (streams.stream_upsert_transactions, "merged_transactions"),
         (feeds.incremental_stress_scores, "merged_stress_scores"),
         (feeds.incremental_marts, "merged_cohort_health"),
+        (feeds.band_change_alerts, "band_change_alerts"),
     ],
 )
 def test_a_feed_neither_shuffles_nor_rewrites_the_ledger(spark, ledger, recorded, query, definition):
