@@ -78,6 +78,7 @@ def recorded(spark, tmp_path, settings):
         (feeds.incremental_stress_scores, "merged_stress_scores"),
         (feeds.incremental_marts, "merged_cohort_health"),
         (feeds.band_change_alerts, "band_change_alerts"),
+        (jobs.reopen_model_layers, "reopened_layers"),
     ],
 )
 def test_a_feed_neither_shuffles_nor_rewrites_the_ledger(spark, ledger, recorded, query, definition):
