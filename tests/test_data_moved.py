@@ -79,6 +79,7 @@ def recorded(spark, tmp_path, settings):
         (feeds.incremental_marts, "merged_cohort_health"),
         (feeds.band_change_alerts, "band_change_alerts"),
         (jobs.reopen_model_layers, "reopened_layers"),
+        (jobs.daily_refresh_from_feeds, "two_daily_runs"),
     ],
 )
 def test_a_feed_neither_shuffles_nor_rewrites_the_ledger(spark, ledger, recorded, query, definition):
