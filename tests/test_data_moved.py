@@ -80,6 +80,7 @@ def recorded(spark, tmp_path, settings):
         (feeds.band_change_alerts, "band_change_alerts"),
         (jobs.reopen_model_layers, "reopened_layers"),
         (jobs.daily_refresh_from_feeds, "two_daily_runs"),
+        (feeds.upsert_transactions, "merged_transactions"),
     ],
 )
 def test_a_feed_neither_shuffles_nor_rewrites_the_ledger(spark, ledger, recorded, query, definition):
