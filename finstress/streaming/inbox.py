@@ -37,17 +37,12 @@ def replay(
     """
     folder = Location(spark, scratch_folder(spark, "replay"))
     waiting, inbox = folder / "waiting", folder / "inbox"
-    for table in tables:
-        rows = read_source(spark, source, table)
-        rows = rows.withColumn("delivery", _delivery_of(rows, deliveries))
-        rows.write.parquet((waiting / table).path, partitionBy="delivery")
     for delivery in range(deliveries):
         for table in tables:
-            files, arrived = waiting / table / f"delivery={delivery}", inbox / table / str(delivery)
-            if files.exists():
-                files.move_to(arrived)
-            else:
-                read_source(spark, source, table).where("false").write.parquet(arrived.path)
+            # One write partitioned by delivery would make every task sort all its rows; a filter holds none.
+            rows, files = read_source(spark, source, table), waiting / table / str(delivery)
+            rows.where(_delivery_of(rows, deliveries) == delivery).write.parquet(files.path)
+            files.move_to(inbox / table / str(delivery))
         start(inbox.path).awaitTermination()
     folder.remove()
 

@@ -90,3 +90,16 @@ def test_a_feed_neither_shuffles_nor_rewrites_the_ledger(spark, ledger, recorded
     assert LEDGER_ROWS <= sum(task.written for task in tasks) < 2 * LEDGER_ROWS
     if definition:
         assert_same_rows(rows, sql_rows(ledger, definition))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_cohort_spend_7d,
+    ],
+)
+def test_deliveries_are_written_without_holding_rows(spark, ledger, recorded, query):
+    with recorded() as tasks:
+        query(spark, ledger)
+    deliveries = [task for task in tasks if task.written > LEDGER_ROWS / 4]
+    assert sum(task.written for task in deliveries) == LEDGER_ROWS and not any(task.memory for task in deliveries)
