@@ -97,6 +97,7 @@ def test_a_feed_neither_shuffles_nor_rewrites_the_ledger(spark, ledger, recorded
     [
         streams.stream_cohort_spend_7d,
         streams.stream_payday_alerts,
+        streams.stream_monthly_cashflow,
     ],
 )
 def test_deliveries_are_written_without_holding_rows(spark, ledger, recorded, query):
