@@ -6,13 +6,10 @@ reduces a batch before it meets the user table, which keeps a pooled account fro
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from finstress.cluster.concurrency import side_by_side
 from finstress.cluster.ranking import top_rows_per_group
 from finstress.cluster.scratch import Scratch
 from finstress.functions.formulas import derive, named
@@ -102,21 +99,25 @@ def start_spend_velocity(transactions: DataFrame, source: str, sink: WarehouseSi
     identity = ["user_id", "transaction_id", "transaction_date"]
     terms = annotate(transactions.where(IS_DATED)).select(*identity, *named(**VELOCITY_TERMS))
 
+    def newest(rows: DataFrame, count: int) -> DataFrame:
+        return top_rows_per_group(rows, ["user_id"], newest_first, count, "place").drop("place")
+
     def write(warehouse: Warehouse, batch: DataFrame, scratch: Scratch) -> None:
         counts = scratch.keep(attach_users(batch.groupBy("user_id").agg(*named(txn_count="count(*)")), users))
-        touched, candidates = counts.select("user_id"), batch
+        touched = counts.select("user_id")
+        arrived = newest(batch, LONG_FRAME).join(touched, "user_id")
         if VELOCITY in warehouse.tables:
             earlier = warehouse.table(VELOCITY, only=touched).select(*counts.columns)
             counts = counts.union(earlier).groupBy("user_id").agg(*named(txn_count="sum(txn_count)"))
-            candidates = batch.unionByName(warehouse.table(_RECENT, only=touched))
-
-        recent = top_rows_per_group(candidates, ["user_id"], newest_first, LONG_FRAME, "place").join(counts, "user_id")
-        recent = scratch.keep(with_row_frames(recent, "PARTITION BY user_id ORDER BY transaction_date, transaction_id"))
-        current = recent.where("place = 1").select(*identity, "txn_count", *VELOCITY_MEASURES)
-        side_by_side(
-            warehouse.spark,
-            partial(warehouse.update, _RECENT, ["user_id"], recent.select(*batch.columns)),
-            partial(warehouse.update, VELOCITY, ["user_id"], current),
-        )
+            candidates = warehouse.table(_RECENT, only=touched).unionByName(warehouse.alongside(_RECENT, arrived))
+            warehouse.update(_RECENT, ["user_id"], newest(candidates, LONG_FRAME), touched)
+        else:
+            warehouse.replace_by_key(_RECENT, arrived, "user_id", LONG_FRAME * touched.count())
+
+        in_order = "PARTITION BY user_id ORDER BY transaction_date, transaction_id"
+        last = newest(with_row_frames(warehouse.table(_RECENT, only=touched), in_order), 1)
+        current = last.join(warehouse.alongside(_RECENT, counts), "user_id")
+        current = scratch.keep(current.select(*identity, "txn_count", *VELOCITY_MEASURES))
+        warehouse.update(VELOCITY, ["user_id"], current)
 
     return sink.start(terms, write)

@@ -105,3 +105,10 @@ def test_deliveries_are_written_without_holding_rows(spark, ledger, recorded, qu
         query(spark, ledger)
     deliveries = [task for task in tasks if task.written > LEDGER_ROWS / 4]
     assert sum(task.written for task in deliveries) == LEDGER_ROWS and not any(task.memory for task in deliveries)
+
+
+def test_live_velocity_leaves_the_stored_transactions_in_place(spark, ledger, recorded):
+    with recorded() as tasks:
+        rows = rows_of(streams.stream_spend_velocity(spark, ledger))
+    assert sum(task.shuffled for task in tasks) < 3 * LEDGER_ROWS
+    assert_same_rows(rows, sql_rows(ledger, "current_velocity"))
