@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finstress.cluster.skew import BLOCK_ROWS, SAMPLES_PER_BLOCK, block_sample, max_blocks
+from finstress.cluster.skew import BLOCK_ROWS, SAMPLES_PER_BLOCK, block_sample, max_blocks, partitions_for
 from finstress.functions.formulas import derive, named, project
 
 _POSITION = f"struct(coalesce(unix_date(transaction_date), {2**31}) AS day, transaction_id AS id)"
@@ -33,10 +33,11 @@ def split_histories(transactions: DataFrame, users: DataFrame, lead_in: int, blo
     rows = project(rows, *transactions.columns, "block", is_lead_in="block > _home")
 
     # Joining on the block too keeps a large account spread out and lets the window reuse the join's shuffle.
-    # Asking for that shuffle here keeps the columns that the caller derives out of it.
+    # Asking for that shuffle here keeps the columns that the caller derives out of it, and bounds what a task sorts.
     every_block = "explode(sequence(0, coalesce(array_size(_marks), 0) div 2))"
     known_blocks = project(users.join(marks, "user_id", "left"), "user_id", block=every_block)
-    return rows.join(known_blocks, ["user_id", "block"], "left_semi").repartition("user_id", "block")
+    block, tasks = ["user_id", "block"], partitions_for(transactions)
+    return rows.repartition(tasks, *block).join(known_blocks.repartition(tasks, *block).distinct(), block)
 
 
 def _cut_marks(transactions: DataFrame, lead_in: int, block_rows: int) -> DataFrame:

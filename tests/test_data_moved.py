@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pytest
+from pyspark.sql import functions as F
 
 from finstress.queries import feeds, jobs, models, streams, studies
 from tests.support import assert_same_rows, message, rows_of, sql_rows, txn, user, write_tables
@@ -112,3 +113,9 @@ def test_live_velocity_leaves_the_stored_transactions_in_place(spark, ledger, re
         rows = rows_of(streams.stream_spend_velocity(spark, ledger))
     assert sum(task.shuffled for task in tasks) < 3 * LEDGER_ROWS
     assert_same_rows(rows, sql_rows(ledger, "current_velocity"))
+
+
+def test_velocity_takes_more_tasks_as_the_book_grows(spark, ledger, monkeypatch):
+    monkeypatch.setattr("finstress.cluster.skew.TASK_ROWS", 3_000)
+    sizes = models.spend_velocity(spark, ledger).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in sizes) == LEDGER_ROWS and max(row["count"] for row in sizes) < 6_000
