@@ -71,6 +71,7 @@ def stress_onset_profile(scores: DataFrame, spells: DataFrame, reach: int = 3) -
     """The mean score per cohort from ``reach`` months before the start of a noted spell to as many after.
 
     Onsets of one user and month are counted instead of repeated, so a score meets at most one row per offset.
+    Spark's size estimate overlooks the rows that the offsets add, so it is told not to broadcast them.
     """
     onsets = spells.groupBy("user_id", F.trunc("start_date", "month").alias("onset_month")).agg(
         *named(onsets="count(*)")
@@ -78,6 +79,7 @@ def stress_onset_profile(scores: DataFrame, spells: DataFrame, reach: int = 3) -
     around = derive(onsets, month_offset=f"explode(sequence({-reach}, {reach}))")
     return (
         derive(around, txn_month="add_months(onset_month, month_offset)")
+        .hint("merge")
         .join(scores, list(USER_MONTH))
         .groupBy("cohort", "month_offset")
         .agg(

@@ -119,3 +119,9 @@ def test_velocity_takes_more_tasks_as_the_book_grows(spark, ledger, monkeypatch)
     monkeypatch.setattr("finstress.cluster.skew.TASK_ROWS", 3_000)
     sizes = models.spend_velocity(spark, ledger).groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in sizes) == LEDGER_ROWS and max(row["count"] for row in sizes) < 6_000
+
+
+def test_the_months_around_onsets_are_never_broadcast(spark, small_book):
+    plan = studies.stress_onset_profile(spark, small_book)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "txn_month" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
