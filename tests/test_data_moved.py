@@ -7,7 +7,9 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import functions as F
 
+from finstress.learning.stress_periods import transaction_features
 from finstress.queries import feeds, jobs, models, streams, studies
+from finstress.sources.tables import read_history
 from tests.support import assert_same_rows, message, rows_of, sql_rows, txn, user, write_tables
 
 LEDGER_ROWS, OWNERS = 60_000, 1_100
@@ -125,3 +127,14 @@ def test_the_months_around_onsets_are_never_broadcast(spark, small_book):
     plan = studies.stress_onset_profile(spark, small_book)._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "txn_month" in line]
     assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
+def test_features_shuffle_each_transaction_once(spark, ledger, recorded):
+    with recorded() as tasks:
+        transaction_features(*read_history(spark, ledger)).write.save(format="noop", mode="append")
+    assert LEDGER_ROWS <= sum(task.shuffled for task in tasks) < 1.1 * LEDGER_ROWS
+
+
+def test_features_are_the_same_from_daily_totals(spark, mixed_book):
+    history = read_history(spark, mixed_book)
+    assert_same_rows(transaction_features(*history, block_rows=1), transaction_features(*history))
