@@ -138,3 +138,9 @@ def test_features_shuffle_each_transaction_once(spark, ledger, recorded):
 def test_features_are_the_same_from_daily_totals(spark, mixed_book):
     history = read_history(spark, mixed_book)
     assert_same_rows(transaction_features(*history, block_rows=1), transaction_features(*history))
+
+
+def test_staging_shuffles_each_transaction_once(spark, ledger, recorded):
+    with recorded() as tasks:
+        models.stage_transactions(spark, ledger).write.save(format="noop", mode="append")
+    assert LEDGER_ROWS <= sum(task.shuffled for task in tasks) < 1.1 * LEDGER_ROWS
