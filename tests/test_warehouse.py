@@ -103,6 +103,17 @@ def test_updates_hide_rows_of_a_base_without_rewriting_it(spark, output, pairs):
         warehouse.update("t", ["key"], pairs("(1, 'e')"), scope=pairs("(1, ''), (2, '')"))
 
 
+def test_keys_outside_a_base_are_not_looked_for_in_it(spark, output, pairs):
+    warehouse = Warehouse(spark, output)
+    warehouse.replace_as_base("t", pairs("(10, 'least'), (20, 'greatest')"), "key")
+    assert not warehouse.table("t", only=pairs("(9, ''), (21, '')").select("key")).inputFiles()
+    ends = pairs("(10, ''), (20, '')").select("key")
+    assert warehouse.table("t", only=ends).count() == 2
+    # A base of an earlier layout does not know its span.
+    del warehouse.tables["t"]["base"]["span"]
+    assert warehouse.table("t", only=ends).count() == 2
+
+
 def test_a_table_of_an_earlier_layout_is_laid_out_anew(spark, output, pairs):
     warehouse = Warehouse(spark, output)
     warehouse.replace_by_key("t", pairs("(1, 'a'), (2, 'b'), (3, 'c')"), "key", 5000)
@@ -118,6 +129,11 @@ def test_the_sieve_loses_no_match_however_full_it_is(spark, max_words, most):
     assert suspects.count() + others.count() == 20_000
 
 
+def test_a_sieve_with_room_to_spare_lets_hardly_any_other_row_through(spark):
+    suspects, _ = sift(spark.range(20_000), spark.range(0, 20_000, 20))
+    assert 1000 <= suspects.count() < 1010
+
+
 def test_an_unpublished_append_never_shows(spark, output, pairs):
     for value, is_published in (("a", True), ("lost", False), ("b", True), ("lost too", False)):
         writer = Warehouse(spark, output)
