@@ -69,13 +69,16 @@ class FedTable:
         looked up, since no other can be newer.
         """
         stored = warehouse.table if old_columns else warehouse.beyond_base
-        rivals = stored(self.name, only=scratch.keep(feeds.keys_of(messages, self.key)))
+        keys = scratch.keep(feeds.keys_of(messages, self.key))
+        rivals = stored(self.name, only=keys)
         rivals = rivals.select(*dict.fromkeys([self.key, *feeds.VERSION_COLUMNS, *old_columns]))
         if not old_columns:
             rivals = rivals.where("message_id IS NOT NULL")
 
         def store() -> DataFrame:
-            revised = scratch.keep(feeds.revisions(rivals, messages, self.key))
+            buckets = warehouse.buckets_after(self.name, self.key, keys.count())
+            revised = feeds.revisions(rivals, messages, self.key, buckets)
+            revised = scratch.keep_bucketed(revised, buckets, self.key)
             warehouse.update(self.name, [self.key], feeds.added(revised))
             return revised
 

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import functions as F
 
+from finstress.cluster.scratch import Scratch
 from finstress.learning.stress_periods import transaction_features
 from finstress.queries import feeds, jobs, models, streams, studies
 from finstress.sources.tables import read_history
+from finstress.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, message, rows_of, sql_rows, txn, user, write_tables
 
 LEDGER_ROWS, OWNERS = 60_000, 1_100
@@ -144,3 +146,15 @@ def test_staging_shuffles_each_transaction_once(spark, ledger, recorded):
     with recorded() as tasks:
         models.stage_transactions(spark, ledger).write.save(format="noop", mode="append")
     assert LEDGER_ROWS <= sum(task.shuffled for task in tasks) < 1.1 * LEDGER_ROWS
+
+
+def test_rows_that_lie_in_the_buckets_of_a_table_are_merged_in_place(spark, output, recorded):
+    warehouse = Warehouse(spark, output)
+    warehouse.replace_by_key("t", spark.range(20_000).selectExpr("id", "'old' AS value"), "id", 20_000)
+    with Scratch(spark, "test") as scratch:
+        rows = spark.range(15_000, 25_000).selectExpr("id", "'new' AS value")
+        rows = scratch.keep_bucketed(rows, warehouse.tables["t"]["buckets"], "id")
+        with recorded() as tasks:
+            warehouse.update("t", ["id"], rows)
+    assert sum(task.shuffled for task in tasks) < 100
+    assert dict(warehouse.table("t").groupBy("value").count().collect()) == {"old": 15_000, "new": 10_000}
