@@ -25,19 +25,28 @@ def keys_of(messages: DataFrame, key: str) -> DataFrame:
     return messages.select(key).dropna().distinct()
 
 
-def revisions(rivals: DataFrame, messages: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+def messages_per_key(messages: DataFrame, key: str) -> DataFrame:
+    """As ``keys_of``, with the ``count`` of each key's messages."""
+    return messages.select(key).dropna().groupBy(key).count()
+
+
+def revisions(
+    rivals: DataFrame, messages: DataFrame, key: str, buckets: int | None = None, may_be_flooded: bool = True
+) -> DataFrame:
     """What the messages really change: rows to store (``is_new``) and the stored rows that they replace.
 
     ``rivals`` are the stored rows under the messages' keys, with their version and any columns of interest.
     Repeats and versions older than the stored one yield nothing, so a feed can be applied in any pieces, in
     any order and more than once. Given a table's number of ``buckets``, the result is partitioned like that table.
+    Unless a key may be flooded, the messages need no shuffle of their own to thin them out first.
     """
-    winners = derive(latest_versions(messages, key), is_new="true")
-    both = winners.unionByName(derive(rivals, is_new="false"), allowMissingColumns=True)
+    candidates = latest_versions(messages, key) if may_be_flooded else messages.where(F.col(key).isNotNull())
+    both = derive(candidates, is_new="true").unionByName(derive(rivals, is_new="false"), allowMissingColumns=True)
     if buckets:
         both = both.repartition(buckets, key)
     newest_first = ", ".join(f"{name} DESC NULLS LAST" for name in VERSION_COLUMNS)
-    message_wins = f"first(is_new) OVER (PARTITION BY {key} ORDER BY {newest_first}, is_new ROWS UNBOUNDED PRECEDING)"
+    so_far = f"OVER (PARTITION BY {key} ORDER BY {newest_first}, is_new ROWS UNBOUNDED PRECEDING)"
+    message_wins = f"if(is_new, row_number() {so_far} = 1, first(is_new) {so_far})"
     return derive(both, _applies=message_wins).where("_applies").drop("_applies")
 
 

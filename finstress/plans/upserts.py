@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finstress.cluster.concurrency import side_by_side
 from finstress.cluster.scratch import Scratch
+from finstress.cluster.skew import BLOCK_ROWS
 from finstress.operators import feeds
 from finstress.plans.runs import exclusive
 from finstress.session import fresh_session
@@ -69,15 +70,16 @@ class FedTable:
         looked up, since no other can be newer.
         """
         stored = warehouse.table if old_columns else warehouse.beyond_base
-        keys = scratch.keep(feeds.keys_of(messages, self.key))
-        rivals = stored(self.name, only=keys)
+        keys = scratch.keep(feeds.messages_per_key(messages, self.key))
+        rivals = stored(self.name, only=keys.select(self.key))
         rivals = rivals.select(*dict.fromkeys([self.key, *feeds.VERSION_COLUMNS, *old_columns]))
         if not old_columns:
             rivals = rivals.where("message_id IS NOT NULL")
 
         def store() -> DataFrame:
-            buckets = warehouse.buckets_after(self.name, self.key, keys.count())
-            revised = feeds.revisions(rivals, messages, self.key, buckets)
+            key_count, flooded = keys.selectExpr("count(*)", f"count_if(count > {BLOCK_ROWS})").first()
+            buckets = warehouse.buckets_after(self.name, self.key, key_count)
+            revised = feeds.revisions(rivals, messages, self.key, buckets, may_be_flooded=flooded > 0)
             revised = scratch.keep_bucketed(revised, buckets, self.key)
             warehouse.update(self.name, [self.key], feeds.added(revised))
             return revised

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from finstress.cluster.scratch import Scratch
 from finstress.learning.stress_periods import transaction_features
+from finstress.plans.upserts import FedTable
 from finstress.queries import feeds, jobs, models, streams, studies
 from finstress.sources.tables import read_history
 from finstress.sources.warehouse import Warehouse
@@ -158,3 +159,15 @@ def test_rows_that_lie_in_the_buckets_of_a_table_are_merged_in_place(spark, outp
             warehouse.update("t", ["id"], rows)
     assert sum(task.shuffled for task in tasks) < 100
     assert dict(warehouse.table("t").groupBy("value").count().collect()) == {"old": 15_000, "new": 10_000}
+
+
+@pytest.mark.parametrize(("keys", "most"), [(30_000, 91_000), (1, 100)])
+def test_messages_are_shuffled_once_and_a_flood_is_thinned_first(spark, output, recorded, keys, most):
+    warehouse, table = Warehouse(spark, output), FedTable("t", "feed", "key")
+    messages = spark.range(0, 30_000, 1, 4).selectExpr(f"id % {keys} AS key", "id AS posted_at", "id AS message_id")
+    warehouse.replace_by_key("t", spark.sql("SELECT 0L AS key, -1L AS posted_at, -1L AS message_id"), "key", 1)
+    with Scratch(spark, "test") as scratch, recorded() as tasks:
+        table.merge(warehouse, messages, scratch)
+    # Each key is also shuffled to be counted, and to be looked up.
+    assert sum(task.shuffled for task in tasks) < most
+    assert warehouse.table("t").selectExpr("count(*)", "max(message_id)").first() == (keys, 29_999)
