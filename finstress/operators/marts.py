@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from finstress import rules
 from finstress.functions import exact, scoring
-from finstress.functions.formulas import derive, named
+from finstress.functions.formulas import derive, named, project
 from finstress.operators.scores import IS_AT_RISK, SCORE_POINTS
 
 COHORT_MONTH = ("cohort", "txn_month")
@@ -40,23 +40,31 @@ _TALLIES = {
 # A vast ratio would swallow the others in a tally and could not be taken out again, so it is tallied on its own.
 _OUTLIERS = {f"vast_{name}": f"if(abs({name}) >= 1e8, {name}, NULL)" for name in ("spend_to_income_ratio", "income_cv")}
 _HISTOGRAM_KEY = (*COHORT_MONTH, "points", "stress_band", *_OUTLIERS)
+_TALLIED = ("behavioral_stress_score", "stress_band", "spend_to_income_ratio", "income_cv", "payday_loan_count")
 
 
-def score_histogram(scores: DataFrame) -> DataFrame:
-    """Tallies per cohort, month and distinct score.
+def score_histogram(scores: DataFrame, *apart: str) -> DataFrame:
+    """Tallies per cohort, month and distinct score, and per value of any columns that are to be kept apart.
 
     Scores have four decimals, so a cohort-month of a billion users shrinks to about ten thousand rows before
     the shuffle, and its percentiles can still be read off exactly.
     """
-    return derive(scores, points=SCORE_POINTS, **_OUTLIERS).groupBy(*_HISTOGRAM_KEY).agg(*named(**_TALLIES))
+    return derive(scores, points=SCORE_POINTS, **_OUTLIERS).groupBy(*_HISTOGRAM_KEY, *apart).agg(*named(**_TALLIES))
 
 
 def adjust_histogram(histogram: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """A histogram after some score rows are added and others taken back."""
-    reversals = derive(score_histogram(removed), **{name: f"-{name}" for name in _TALLIES})
+    """A histogram after some score rows are added and others taken back.
+
+    Most months of a rescored user are on both sides. They cancel out first, without a shuffle where both lie by user.
+    """
+    # Spark keeps track of a table's buckets in a union only if their column has a new name.
+    columns = (*COHORT_MONTH, *_TALLIED)
+    new = project(added, *columns, _user="user_id", _times="1")
+    old = project(removed, *columns, _user="user_id", _times="-1")
+    changed = new.unionByName(old).groupBy("_user", *columns).agg(*named(_times="sum(_times)")).where("_times <> 0")
+    differences = derive(score_histogram(changed, "_times"), **{name: f"_times * {name}" for name in _TALLIES})
     return (
-        histogram.unionByName(score_histogram(added))
-        .unionByName(reversals)
+        histogram.unionByName(differences.drop("_times"))
         .groupBy(*_HISTOGRAM_KEY)
         .agg(*named(**{name: f"sum({name})" for name in _TALLIES}))
         .where("user_months > 0")

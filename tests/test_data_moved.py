@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from finstress.cluster.scratch import Scratch
 from finstress.learning.stress_periods import transaction_features
+from finstress.operators.marts import adjust_histogram, score_histogram
 from finstress.plans.upserts import FedTable
 from finstress.queries import feeds, jobs, models, streams, studies
 from finstress.sources.tables import read_history
@@ -171,3 +172,25 @@ def test_messages_are_shuffled_once_and_a_flood_is_thinned_first(spark, output,
     # Each key is also shuffled to be counted, and to be looked up.
     assert sum(task.shuffled for task in tasks) < most
     assert warehouse.table("t").selectExpr("count(*)", "max(message_id)").first() == (keys, 29_999)
+
+
+def test_unchanged_scores_are_not_shuffled_into_the_histogram(spark, recorded):
+    def scores(first_cohort):
+        return spark.range(2000).selectExpr(
+            "string(id) AS user_id",
+            f"if(id = 0, '{first_cohort}', 'other') AS cohort",
+            "date'2024-01-01' AS txn_month",
+            "id / 10000 AS behavioral_stress_score",
+            "'LOW' AS stress_band",
+            "0.5D AS spend_to_income_ratio",
+            "double(NULL) AS income_cv",
+            "id % 2 AS payday_loan_count",
+        )
+
+    with Scratch(spark, "test") as scratch:
+        old, new = (scratch.keep_bucketed(scores(cohort), 8, "user_id") for cohort in ("old", "new"))
+        histogram = scratch.keep(score_histogram(old))
+        with recorded() as tasks:
+            adjusted = scratch.keep(adjust_histogram(histogram, new, old))
+        assert sum(task.shuffled for task in tasks) < 2010
+        assert_same_rows(adjusted.orderBy("points"), score_histogram(new).orderBy("points"), ordered=True)
