@@ -24,7 +24,7 @@ from finstress.operators.staging import attach_users
 from finstress.plans.runs import open_run
 from finstress.plans.upserts import TRANSACTIONS, USERS
 from finstress.sources.tables import fingerprint, read_source
-from finstress.sources.warehouse import Warehouse
+from finstress.sources.warehouse import CODEC, Warehouse
 
 TOTALS = "monthly_totals"
 SCORES = "stress_scores"
@@ -50,7 +50,7 @@ KEEP_ALL = (*KEEP_MARTS, ALERTS)
 
 def follow_feeds(spark: SparkSession, source: str, output: str, keep: Collection[str] = KEEP_MARTS) -> Warehouse:
     """Apply both feeds of the source folder to a warehouse, first building it from the history if need be."""
-    with open_run(spark, output, identity=None), Scratch(spark, "feeds") as scratch:
+    with open_run(spark, output, identity=None), Scratch(spark, "feeds", CODEC) as scratch:
         warehouse = Warehouse(spark, output)
         start_following(warehouse, source, keep)
         messages = (read_source(spark, source, table.feed) for table in (TRANSACTIONS, USERS))

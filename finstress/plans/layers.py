@@ -14,7 +14,7 @@ from finstress.functions.scoring import at_risk
 from finstress.operators.marts import MARTS, PROFILE_COMPONENTS, SCORE_INPUTS
 from finstress.plans.models import Models
 from finstress.plans.runs import exclusive
-from finstress.sources.warehouse import Warehouse
+from finstress.sources.warehouse import CODEC, Warehouse
 
 TARGETS = ("dev", "prod")
 
@@ -48,7 +48,7 @@ def build_layers(spark: SparkSession, source: str, output: str, target: str = "d
     before anything that depends on it is published.
     """
     folder = _marts_folder(output, target)
-    with exclusive(spark, folder), Scratch(spark, "layers") as scratch:
+    with exclusive(spark, folder), Scratch(spark, "layers", CODEC) as scratch:
         warehouse = Warehouse(spark, folder)
         scores = scratch.keep(Models.read(spark, source).stress_scores.select(*SCORE_INPUTS))
         tables = {model: published_shape(model, MARTS[model](scores)) for model in _STORED_MODELS}

@@ -16,7 +16,7 @@ from finstress.plans.runs import exclusive
 from finstress.session import fresh_session
 from finstress.sources.schemas import SOURCE_SCHEMAS
 from finstress.sources.tables import read_source, source_path
-from finstress.sources.warehouse import BASE_RANGES, Warehouse
+from finstress.sources.warehouse import BASE_RANGES, CODEC, Warehouse
 
 USER_HISTORY = "user_attribute_history"
 _USER_VERSIONS = "user_versions"
@@ -107,7 +107,7 @@ def merge_feeds(
     spark: SparkSession, source: str, output: str, tables: Sequence[FedTable] = (TRANSACTIONS, USERS)
 ) -> Warehouse:
     """Merge the source folder's feeds into stored copies of their tables, and publish them together."""
-    with exclusive(spark, output), Scratch(spark, "upsert") as scratch:
+    with exclusive(spark, output), Scratch(spark, "upsert", CODEC) as scratch:
         warehouse = Warehouse(spark, output)
 
         def merge(table: FedTable) -> None:

@@ -150,6 +150,13 @@ def test_scratch_tables_lie_in_the_shared_folder_until_the_job_ends(spark):
     assert not path.exists()
 
 
+@pytest.mark.parametrize(("codec", "ending"), [("zstd", ".zstd.parquet"), (None, ".snappy.parquet")])
+def test_scratch_tables_are_compressed_as_the_job_asks(spark, codec, ending):
+    with Scratch(spark, "test", codec) as scratch:
+        for kept in (scratch.keep(spark.range(9)), scratch.keep_bucketed(spark.range(9), 2, "id")):
+            assert kept.count() == 9 and all(file.endswith(ending) for file in kept.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
