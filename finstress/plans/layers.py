@@ -65,7 +65,7 @@ def open_layers(spark: SparkSession, output: str, target: str = "dev") -> Wareho
     warehouse = Warehouse(spark, _marts_folder(output, target))
     if "source" not in warehouse.notes:
         raise LookupError(f"the target {target} has not been built in {output}")
-    models = Models.read(spark, warehouse.notes["source"])
+    models = Models.read(spark, warehouse.notes["source"], on_demand=True)
     for model, layer in LAYERS.items():
         rows = published_shape(model, getattr(models, model)) if model in _VIEW_LAYERS else warehouse.table(model)
         rows.createOrReplaceTempView(f"{target}_{layer}_{model}")

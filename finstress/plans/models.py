@@ -21,20 +21,24 @@ MODEL_NAMES = (
 
 
 class Models:
-    """Lazy DataFrames over one pair of source tables. No rows are processed until one of them is used."""
+    """Lazy DataFrames over one pair of source tables. No rows are processed until one of them is used.
 
-    def __init__(self, transactions: DataFrame, users: DataFrame):
+    ``on_demand`` is for models that are queried for a few columns at a time; see ``staging.stage_transactions``.
+    """
+
+    def __init__(self, transactions: DataFrame, users: DataFrame, on_demand: bool = False):
         self.transactions = transactions
         self.users = users
+        self.on_demand = on_demand
 
     @classmethod
-    def read(cls, spark: SparkSession, source: str) -> Models:
+    def read(cls, spark: SparkSession, source: str, on_demand: bool = False) -> Models:
         """The models over the stored history of a source folder."""
-        return cls(*read_history(spark, source))
+        return cls(*read_history(spark, source), on_demand)
 
     @cached_property
     def stage_transactions(self) -> DataFrame:
-        return staging.stage_transactions(self.transactions, self.users)
+        return staging.stage_transactions(self.transactions, self.users, on_demand=self.on_demand)
 
     @cached_property
     def spend_velocity(self) -> DataFrame:

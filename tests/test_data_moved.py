@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finstress.cluster.scratch import Scratch
+from finstress.cluster.skew import look_up
 from finstress.learning.stress_periods import transaction_features
 from finstress.operators.marts import adjust_histogram, score_histogram
 from finstress.plans.upserts import FedTable
@@ -194,3 +195,15 @@ def test_unchanged_scores_are_not_shuffled_into_the_histogram(spark, recorded):
             adjusted = scratch.keep(adjust_histogram(histogram, new, old))
         assert sum(task.shuffled for task in tasks) < 2010
         assert_same_rows(adjusted.orderBy("points"), score_histogram(new).orderBy("points"), ordered=True)
+
+
+def test_a_lookup_on_demand_leaves_the_rows_in_place_until_the_table_is_read(spark, recorded):
+    rows = spark.range(0, 40_000, 1, 2).selectExpr("id", "if(id % 3 = 0, 7, nullif(id % 101, 0)) AS key")
+    # One key of the table is null, the key 1 comes twice, and the key 100 is missing.
+    table = spark.range(101).selectExpr("if(id = 100, 1, nullif(id, 0)) AS key", "id AS value")
+    joined = look_up(rows, table, ["key"], row_id="id", block_rows=5000, on_demand=True)
+    expected = rows.join(table, "key")
+    with recorded() as tasks:
+        total = joined.agg(F.sum("id")).first()
+    assert total == expected.agg(F.sum("id")).first() and sum(task.shuffled for task in tasks) < 4000
+    assert_same_rows(joined, expected)
