@@ -102,5 +102,7 @@ def adjust_totals(
 
 def cashflow_from_totals(totals: DataFrame, users: DataFrame, *extra_columns: str) -> DataFrame:
     """Monthly totals of known users, in dollars and as ``EXACT_PARTS``."""
-    in_dollars = derive(totals, **{name: Money.named(name).dollars for name in _MONEY})
-    return attach_users(in_dollars, users, "cohort", "state").select(*CASHFLOW_COLUMNS, *extra_columns, *EXACT_PARTS)
+    # Dollars come after the join, so that its shuffle carries each total once.
+    known = attach_users(totals, users, "cohort", "state")
+    in_dollars = derive(known, **{name: Money.named(name).dollars for name in _MONEY})
+    return in_dollars.select(*CASHFLOW_COLUMNS, *extra_columns, *EXACT_PARTS)

@@ -58,6 +58,13 @@ def test_work_per_user_adds_no_shuffle(spark, small_book, settings, query):
     assert sorted(shuffles) == ["hashpartitioning(user_id, 8)"] * 2 + ["hashpartitioning(user_id, txn_month, 8)"]
 
 
+def test_scoring_shuffles_each_total_in_one_form(spark, small_book, settings):
+    settings(NO_BROADCAST)
+    plan = plan_of(Models.read(spark, small_book).stress_scores, "formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))
+    assert "monthly_spend_cents#" in shuffled and "monthly_spend#" not in shuffled
+
+
 def test_velocity_never_gathers_a_whole_account(spark, small_book, settings):
     settings(NO_BROADCAST)
     plan = plan_of(Models.read(spark, small_book).spend_velocity, "formatted")
