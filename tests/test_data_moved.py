@@ -207,3 +207,12 @@ def test_a_lookup_on_demand_leaves_the_rows_in_place_until_the_table_is_read(spa
         total = joined.agg(F.sum("id")).first()
     assert total == expected.agg(F.sum("id")).first() and sum(task.shuffled for task in tasks) < 4000
     assert_same_rows(joined, expected)
+
+
+def test_reading_a_merged_table_shuffles_no_key_from_outside_its_base(spark, output, recorded):
+    warehouse = Warehouse(spark, output)
+    warehouse.replace_as_base("t", spark.range(2000).selectExpr("id", "'old' AS value"), "id")
+    warehouse.update("t", ["id"], spark.range(1990, 5000).selectExpr("id", "'new' AS value"))
+    with recorded() as tasks:
+        counts = dict(warehouse.table("t").groupBy("value").count().collect())
+    assert counts == {"old": 1990, "new": 3010} and sum(task.shuffled for task in tasks) < 100
