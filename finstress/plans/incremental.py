@@ -37,7 +37,7 @@ _ALERTED_PROFILES = "alerted_profiles"
 _OPEN_ALERTS = "open_month_alerts"
 
 # A guess that only sizes the partitions of the tables that are kept by user.
-_MONTHS_PER_USER = 12
+MONTHS_PER_USER = 12
 
 # The sets of tables that a warehouse can be asked to keep current.
 KEEP_SCORES = (SCORES,)
@@ -75,7 +75,7 @@ def start_following(warehouse: Warehouse, source: str, keep: Collection[str]) ->
 
     side_by_side(spark, *(partial(table.store_copy, warehouse, source) for table in (TRANSACTIONS, USERS)))
     users = USERS.read(warehouse)
-    store = partial(warehouse.replace_by_key, key="user_id", expected_rows=_MONTHS_PER_USER * users.count())
+    store = partial(warehouse.replace_by_key, key="user_id", expected_rows=MONTHS_PER_USER * users.count())
     scores = _score(store(TOTALS, monthly_totals(TRANSACTIONS.read(warehouse))), users)
     if SCORES in keeps:
         scores = store(SCORES, scores)

@@ -14,9 +14,10 @@ from finstress.cluster.ranking import top_rows_per_group
 from finstress.cluster.scratch import Scratch
 from finstress.functions.formulas import derive, named
 from finstress.functions.money import Money
-from finstress.operators.cashflow import EXACT_PARTS, USER_MONTH, cashflow_from_totals, monthly_totals
+from finstress.operators.cashflow import CASHFLOW_COLUMNS, EXACT_PARTS, USER_MONTH, cashflow_from_totals, monthly_totals
 from finstress.operators.staging import AMOUNT, IS_DATED, IS_DEBIT, IS_PAYDAY_LOAN, annotate, attach_users
 from finstress.operators.velocity import VELOCITY_MEASURES, VELOCITY_TERMS, with_row_frames
+from finstress.plans.incremental import MONTHS_PER_USER
 from finstress.rules import LONG_FRAME, SHORT_FRAME
 from finstress.sources.tables import read_source
 from finstress.sources.warehouse import Warehouse
@@ -33,12 +34,22 @@ ALERT_LOANS = 2
 
 
 def start_monthly_cashflow(transactions: DataFrame, source: str, sink: WarehouseSink) -> StreamingQuery:
-    """Keep ``CASHFLOW`` equal to the batch model; each batch rewrites the user-months that it changed."""
+    """Keep ``CASHFLOW`` equal to the batch model; each batch rewrites the user-months that it changed.
+
+    The changed totals are dealt into the table's buckets first, and meet the users and the stored rows there.
+    """
     users = read_source(transactions.sparkSession, source, "raw_users")
 
     def write(warehouse: Warehouse, changed_totals: DataFrame, scratch: Scratch) -> None:
-        changed = scratch.keep(cashflow_from_totals(scratch.keep(changed_totals), users).drop(*EXACT_PARTS))
-        warehouse.update(CASHFLOW, USER_MONTH, changed)
+        expected_rows = 0 if CASHFLOW in warehouse.tables else MONTHS_PER_USER * users.count()
+        buckets = warehouse.buckets_after(CASHFLOW, "user_id", expected_rows)
+        needed = [name for name in changed_totals.columns if name in (*CASHFLOW_COLUMNS, *EXACT_PARTS)]
+        totals = scratch.keep_bucketed(changed_totals.select(*needed), buckets, "user_id")
+        changed = cashflow_from_totals(totals, users).drop(*EXACT_PARTS)
+        if CASHFLOW in warehouse.tables:
+            warehouse.update(CASHFLOW, USER_MONTH, scratch.keep_bucketed(changed, buckets, "user_id"))
+        else:
+            warehouse.replace_by_key(CASHFLOW, changed, "user_id", expected_rows)
 
     return sink.start(monthly_totals(transactions), write, "update")
 

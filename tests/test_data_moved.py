@@ -216,3 +216,11 @@ def test_reading_a_merged_table_shuffles_no_key_from_outside_its_base(spark, out
     with recorded() as tasks:
         counts = dict(warehouse.table("t").groupBy("value").count().collect())
     assert counts == {"old": 1990, "new": 3010} and sum(task.shuffled for task in tasks) < 100
+
+
+def test_live_cashflow_meets_the_stored_months_in_their_buckets(spark, ledger, recorded):
+    with recorded() as tasks:
+        rows = rows_of(streams.stream_monthly_cashflow(spark, ledger))
+    # Each of three batches moves a user-month to its state and to its bucket, and each user once.
+    assert sum(task.shuffled for task in tasks) < 1.1 * 3 * (2 * len(rows) + OWNERS)
+    assert_same_rows(rows, sql_rows(ledger, "monthly_cashflow"))
