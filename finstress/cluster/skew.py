reopen_model_layers: look for crowded accounts only on demand

Symptom: Every query on the staging view, even a count, also counted and sampled all transactions to find crowded accounts.
Evidence: On 0.11 GB, describing the freshly built layers scanned the transactions 7 times: 49.9M rows, 20 stages. Two scans only salted the small join for rows that may lack an owner.
Fix: That join now sifts both its sides instead of salting them, so Spark drops both scans unless an owner's attributes are read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3416 -> 2280 s, shuffle 5.15 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 10.55 -> 7.65 GB, longest task 37 -> 20 s, peak JVM execution memory of a task 450 -> 450 MB; at 6 GB of input CPU 19161 -> 13306 s, shuffle 42.57 -> 41.55 GB, spill 0.00 -> 0.00 GB, read 63.95 -> 48.58 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 2863 -> 2721 s, shuffle 4.93 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 10.32 -> 7.63 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 450 -> 450 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finstress.cluster.sieve import sift
-from finstress.functions.formulas import named
+from finstress.functions.formulas import named, project
 
 # A key is cut into blocks of about this many rows.
 BLOCK_ROWS = 25_000
@@ -76,20 +76,26 @@ def look_up(
     spread = salted(rows, f"if(_salts IS NULL, 0, pmod(hash({row_id}), _salts))")
     copies = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     if on_demand and how == "inner":
-        return _join_on_demand(spread, copies, [*keys, "_salt"]).drop("_salt")
+        return _join_on_demand(spread, copies, table, keys).drop("_salt")
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _join_on_demand(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """An inner join in two parts, at the price of listing the rows' distinct keys.
+def _join_on_demand(spread: DataFrame, copies: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join of salted rows in two parts, at the price of counting each key's partners.
 
-    Rows with exactly one partner take a left join on unique keys, which Spark leaves out when nothing is read from
-    it. Only rows that may have no partner or several always take the inner join.
+    Rows with exactly one partner take a left join with the table's salted ``copies``. When nothing is read from it,
+    Spark leaves it out, and with it the scans that look for crowded keys. The other part is always needed, so it uses
+    no salts. Both its sides are sifted instead: rows without a partner drop out before the shuffle, however many.
     """
-    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    single = table.groupBy(*keys).agg(*named(_partners="count(*)")).where("_partners = 1")
-    doubtful, certain = sift(keyed, keyed.select(*keys).distinct().join(single, keys, "left_anti"))
-    return certain.join(table.dropDuplicates(keys), keys, "left").unionByName(doubtful.join(table, keys))
+    keyed = spread.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    sides = project(keyed, *keys, _partners="0").unionByName(project(table, *keys, _partners="1"))
+    unpaired = sides.groupBy(*keys).agg(*named(_partners="sum(_partners)")).where("_partners <> 1").select(*keys)
+    doubtful, certain = sift(keyed, unpaired)
+    # Only after a shuffle does Spark know how few partners are left, and can broadcast them or split a skewed join.
+    partners = sift(table, unpaired)[0].hint("rebalance")
+    candidates, _ = sift(doubtful, partners.select(*keys))
+    paired = certain.join(copies.dropDuplicates([*keys, "_salt"]), [*keys, "_salt"], "left")
+    return paired.unionByName(candidates.join(partners, keys))
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], row_id: str, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How many rows the jobs shuffle, write and hold, read from Spark's event log."""
+"""How many rows the jobs read, shuffle, write and hold, read from Spark's event log."""
 
 import json
 from contextlib import contextmanager
@@ -25,6 +25,8 @@ class Task:
     shuffled: int
     written: int
     memory: int
+    read: int
+    fetched: int
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +74,9 @@ def recorded(spark, tmp_path, settings):
             for metrics in (json.loads(line)["Task Metrics"] for line in lines if '"Task Metrics"' in line):
                 shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                 written = metrics["Output Metrics"]["Records Written"]
-                tasks.append(Task(shuffled, written, metrics["Peak Execution Memory"]))
+                read = metrics["Input Metrics"]["Records Read"]
+                fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                tasks.append(Task(shuffled, written, metrics["Peak Execution Memory"], read, fetched))
 
     return record
 
@@ -209,6 +213,41 @@ def test_a_lookup_on_demand_leaves_the_rows_in_place_until_the_table_is_read(spa
     assert_same_rows(joined, expected)
 
 
+def test_a_lookup_on_demand_draws_no_sample_until_the_table_is_read(spark, ledger, recorded):
+    transactions, users = read_history(spark, ledger)
+    users = users.where("user_id <> 'u7'")
+    with recorded() as tasks:
+        count = look_up(transactions, users, ["user_id"], on_demand=True).count()
+    assert count == transactions.join(users, "user_id").count()
+    assert sum(task.read for task in tasks) < 3.1 * LEDGER_ROWS
+
+
+@pytest.mark.parametrize("partners", [0, 1, 2])
+def test_a_lookup_on_demand_spreads_a_crowded_key(spark, recorded, settings, partners):
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        }
+    )
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 4 = 0, id % 100, -1) AS key")
+    table = spark.range(-partners, 100).selectExpr("greatest(id, -1) AS key", "id AS value")
+    with recorded() as tasks:
+        joined = rows_of(look_up(rows, table, ["key"], row_id="id", block_rows=1000, on_demand=True))
+    assert max(task.fetched for task in tasks) < 15_000
+    assert_same_rows(joined, rows.join(table, "key"))
+
+
+@pytest.mark.parametrize(("row_count", "table_rows"), [(60, 6), (60, 0), (0, 6)])
+def test_a_lookup_on_demand_is_a_plain_join_on_odd_rows(spark, settings, row_count, table_rows):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Ids and keys repeat or are null on both sides.
+    rows = spark.range(row_count).selectExpr("nullif(id % 4, 0) AS id", "nullif(id % 5, 0) AS key")
+    table = spark.range(table_rows).selectExpr("nullif(id % 4, 0) AS key", "id AS value")
+    assert_same_rows(look_up(rows, table, ["key"], row_id="id", block_rows=5, on_demand=True), rows.join(table, "key"))
+
+
 def test_reading_a_merged_table_shuffles_no_key_from_outside_its_base(spark, output, recorded):
     warehouse = Warehouse(spark, output)
     warehouse.replace_as_base("t", spark.range(2000).selectExpr("id", "'old' AS value"), "id")
