@@ -100,18 +100,18 @@ def apply_messages(
     revised = side_by_side(spark, *merges)
     touched = scratch.keep(reduce(DataFrame.union, (rows.select("user_id") for rows in revised)).dropna().distinct())
 
-    names = [USERS.name, TOTALS, *(name for name in (SCORES, PROFILES) if name in keeps)]
+    compared = {SCORES: MONTH_ALERTS in keeps or HISTOGRAM in keeps, PROFILES: ALERTS in keeps}
+    names = [USERS.name, *(name for name, is_needed in compared.items() if is_needed)]
     old = dict(zip(names, side_by_side(spark, *(partial(warehouse.table, name, touched) for name in names))))
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        """Read back from the table, the rows lie by user already, so the next step needs no shuffle."""
-        warehouse.update(name, ["user_id"], rows, touched)
-        return warehouse.table(name, touched)
-
     merged, place = partial(TRANSACTIONS.read, warehouse), partial(warehouse.alongside, TOTALS)
-    scores = _score(store(TOTALS, _adjusted(old[TOTALS], revised[0], merged, place)), old[USERS.name])
+    totals = warehouse.revise(TOTALS, touched, lambda stored: _adjusted(stored, revised[0], merged, place))
+    # The join with the touched users drops everyone else's totals before they are scored.
+    scores = _score(totals, old[USERS.name])
     if SCORES in keeps:
-        scores = store(SCORES, scores)
+        # Read back from the table, the rows lie by user already, so the next step needs no shuffle.
+        warehouse.update(SCORES, ["user_id"], scores, touched)
+        scores = warehouse.table(SCORES, touched)
     if PROFILES in keeps:
         warehouse.update(PROFILES, ["user_id"], marts.user_risk_profile(scores), touched)
     if ALERTS in keeps:

@@ -85,7 +85,8 @@ class FedTable:
             return revised
 
         def set_aside() -> None:
-            warehouse.update(self.quarantine, ["message_id"], messages.where(f"{self.key} IS NULL").distinct())
+            keyless = scratch.keep(messages.where(f"{self.key} IS NULL").distinct())
+            warehouse.update(self.quarantine, ["message_id"], keyless)
 
         return side_by_side(warehouse.spark, store, set_aside)[0]
 

@@ -103,8 +103,9 @@ def start_risk_profiles(
     )
 
     def write(warehouse: Warehouse, batch: DataFrame, scratch: Scratch) -> None:
-        messages = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in both.columns)
-        incremental.apply_messages(warehouse, scratch, *messages)
+        transactions, accounts = (batch.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in both.columns)
+        # Every use of a batch reads the files of both feeds in full, so the smaller feed is taken out once.
+        incremental.apply_messages(warehouse, scratch, transactions, scratch.keep(accounts))
 
     return sink.start(both, write)
 

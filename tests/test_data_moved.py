@@ -11,7 +11,7 @@ from finstress.cluster.scratch import Scratch
 from finstress.cluster.skew import look_up
 from finstress.learning.stress_periods import transaction_features
 from finstress.operators.marts import adjust_histogram, score_histogram
-from finstress.plans.upserts import FedTable
+from finstress.plans.upserts import TRANSACTIONS, FedTable
 from finstress.queries import feeds, jobs, models, streams, studies
 from finstress.sources.tables import read_history
 from finstress.sources.warehouse import Warehouse
@@ -257,6 +257,42 @@ def test_reading_a_merged_table_shuffles_no_key_from_outside_its_base(spark, out
     assert counts == {"old": 1990, "new": 3010} and sum(task.shuffled for task in tasks) < 100
 
 
+def test_a_base_is_planned_in_one_pass_and_cut_evenly(spark, ledger, output, recorded):
+    warehouse = Warehouse(spark, output)
+    with recorded() as tasks:
+        TRANSACTIONS.store_copy(warehouse, ledger)
+    assert sum(task.read for task in tasks) == 2 * LEDGER_ROWS
+    ranges = warehouse.table(TRANSACTIONS.name).groupBy(F.input_file_name()).count().collect()
+    assert len(ranges) == 16 and max(row["count"] for row in ranges) < 1.2 * LEDGER_ROWS / 16
+
+
+def test_a_merge_reads_its_messages_once_each_for_keys_revisions_and_quarantine(spark, output, recorded):
+    warehouse, table = Warehouse(spark, output), FedTable("t", "feed", "key")
+    messages = spark.range(30_000).selectExpr("nullif(id % 100, 0) AS key", "id AS posted_at", "id AS message_id")
+    warehouse.replace_by_key("t", messages.where("false"), "key", 1)
+    with Scratch(spark, "test") as scratch, recorded() as tasks:
+        table.merge(warehouse, messages, scratch)
+    assert sum(task.read for task in tasks) < 3.1 * 30_000
+    assert warehouse.table("t").count() == 99 and warehouse.table(table.quarantine).count() == 300
+
+
+def test_revising_every_bucket_reads_the_rows_once_and_in_place(spark, output, recorded):
+    warehouse, keys = Warehouse(spark, output), spark.range(19_900, 20_100)
+    warehouse.replace_by_key("t", spark.range(20_000).selectExpr("id", "1L AS total"), "id", 20_000)
+    added = warehouse.alongside("t", keys.selectExpr("id", "10L AS total"))
+    with recorded() as tasks:
+        warehouse.revise("t", keys, lambda rows: rows.union(added).groupBy("id").agg(F.sum("total").alias("total")))
+    # Counting the stored rows from the files' footers is recorded as reading them too.
+    assert sum(task.read for task in tasks) < 2.1 * 20_000 and sum(task.shuffled for task in tasks) < 1000
+    assert dict(warehouse.table("t").groupBy("total").count().collect()) == {1: 19_900, 11: 100, 10: 100}
+
+
+def test_live_profiles_read_the_ledger_thrice_to_start_and_at_most_once_per_batch(spark, ledger, recorded):
+    with recorded() as tasks:
+        streams.stream_risk_profiles(spark, ledger)
+    assert sum(task.read for task in tasks) < (3 + 3) * LEDGER_ROWS
+
+
 def test_live_cashflow_meets_the_stored_months_in_their_buckets(spark, ledger, recorded):
     with recorded() as tasks:
         rows = rows_of(streams.stream_monthly_cashflow(spark, ledger))

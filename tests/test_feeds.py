@@ -14,6 +14,7 @@ from finstress.plans.upserts import TRANSACTIONS, USERS, merge_feeds, record_use
 from finstress.sources.tables import read_source
 from finstress.sources.warehouse import Warehouse
 from tests.odd_book import odd_tables
+from tests.odd_book import odd_tables
 from tests.support import assert_same_rows, data_files, message, sql_rows, table_rows, txn, user, write_tables
 
 
@@ -108,6 +109,21 @@ def test_a_vast_amount_leaves_no_trace_once_it_is_corrected(spark, tmp_path, out
     assert kpis.first().avg_spend_to_income == 50_000_002
 
 
+def test_odd_messages_that_reach_every_bucket(spark, tmp_path, output):
+    # Made-up users, enough for bucketed totals; every other one has a message, and one takes back a vast amount.
+    owners, tables = [f"extra{number}" for number in range(1100)], odd_tables()
+    history = [txn(owner, owner, "2024-01-05", amount=1e300 if owner == "extra0" else 5.0) for owner in owners]
+    tables["raw_users"] += map(user, owners)
+    tables["raw_transactions"] += history
+    tables["transaction_feed"] += [
+        message(10**6 + number, "2025-01-01", {**row, "amount": 1.0}) for number, row in enumerate(history[::2])
+    ]
+    source = write_tables(tmp_path / "source", **tables)
+    warehouse = incremental.follow_feeds(spark, source, output, incremental.KEEP_PROFILES)
+    assert warehouse.tables[incremental.TOTALS]["is_bucketed"]
+    assert_same_rows(warehouse.table(incremental.PROFILES), sql_rows(source, "merged_user_risk_profile"))
+
+
 def test_user_history_is_the_same_in_any_pieces_and_order(spark, tmp_path, output):
     postings = [("09:00", "TX"), ("09:10", "CA"), ("09:20", "CA"), ("09:30", "TX"), ("12:00", "TX"), ("15:00", "WA")]
     feed = [message(n, f"2025-01-01T{at}", user("u", state=state)) for n, (at, state) in enumerate(postings)]

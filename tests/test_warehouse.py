@@ -68,6 +68,25 @@ def test_updates(spark, output, pairs, expected_rows):
     assert original.items() <= data_files(output).items()
 
 
+@pytest.mark.parametrize("named", ["(1, ''), (NULL, '')", "(1, ''), (1, ''), (2, ''), (NULL, '')"])
+def test_revising_some_or_all_buckets(spark, output, pairs, named):
+    warehouse = Warehouse(spark, output)
+    warehouse.replace_by_key("t", pairs("(1, 'a'), (1, 'a'), (1, 'b'), (2, 'c'), (NULL, 'b')"), "key", 20_000)
+    warehouse.revise("t", pairs(named).select("key"), lambda rows: rows.where("value <> 'b'"))
+    assert stored(warehouse) == ["a", "a", "c"]
+    stamp = warehouse.stamp("t")
+    warehouse.revise("t", pairs(named).select("key").where("false"), lambda rows: rows)
+    assert warehouse.stamp("t") == stamp
+
+
+@pytest.mark.parametrize(("size", "key"), [(0, "id"), (600, "NULL"), (600, "7"), (600, "nullif(id % 3, 0)")])
+def test_a_base_keeps_rows_with_null_or_repeated_keys(spark, output, size, key):
+    warehouse, rows = Warehouse(spark, output), spark.range(size).selectExpr(f"string({key}) AS key", "id AS value")
+    warehouse.replace_as_base("t", rows, "key")
+    assert stored(warehouse) == list(range(size))
+    assert warehouse.table("t", only=rows.select("key")).count() == size
+
+
 def test_an_update_touches_only_its_partition_and_the_table_is_one_scan(spark, output, pairs):
     warehouse = Warehouse(spark, output)
     warehouse.update("t", ["key"], pairs("(0, 'small at first')"))
