@@ -16,7 +16,9 @@ _POSITION = f"struct(coalesce(unix_date(transaction_date), {2**31}) AS day, tran
 IN_BLOCK_ORDER = "PARTITION BY user_id, block ORDER BY transaction_date NULLS LAST, transaction_id"
 
 
-def split_histories(transactions: DataFrame, users: DataFrame, lead_in: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def split_histories(
+    transactions: DataFrame, users: DataFrame, lead_in: int, block_rows: int = BLOCK_ROWS, row_count: int | None = None
+) -> DataFrame:
     """The transactions of known users with ``block`` and ``is_lead_in``, ready for ``IN_BLOCK_ORDER`` windows.
 
     A long history is cut in transaction order, inside a day if need be. Every block but the first begins with
@@ -36,7 +38,7 @@ def split_histories(transactions: DataFrame, users: DataFrame, lead_in: int, blo
     # Asking for that shuffle here keeps the columns that the caller derives out of it, and bounds what a task sorts.
     every_block = "explode(sequence(0, coalesce(array_size(_marks), 0) div 2))"
     known_blocks = project(users.join(marks, "user_id", "left"), "user_id", block=every_block)
-    block, tasks = ["user_id", "block"], partitions_for(transactions)
+    block, tasks = ["user_id", "block"], partitions_for(transactions, row_count)
     return rows.repartition(tasks, *block).join(known_blocks.repartition(tasks, *block).distinct(), block)
 
 

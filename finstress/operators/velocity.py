@@ -29,14 +29,16 @@ VELOCITY_MEASURES = (
 )
 
 
-def spend_velocity(transactions: DataFrame, users: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def spend_velocity(
+    transactions: DataFrame, users: DataFrame, block_rows: int = BLOCK_ROWS, row_count: int | None = None
+) -> DataFrame:
     """Totals over each user's last 7 and 30 transactions; despite the column names, frames count rows.
 
     Transactions are ordered by date, undated last, then by id. Long histories are processed in blocks of
-    about ``block_rows``.
+    about ``block_rows``. The transactions are counted to size the tasks, unless their ``row_count`` is given.
     """
     identity, facts = ("transaction_id", "user_id", "transaction_date"), ("category", "amount", "transaction_type")
-    blocks = split_histories(transactions.select(*identity, *facts), users, LONG_FRAME - 1, block_rows)
+    blocks = split_histories(transactions.select(*identity, *facts), users, LONG_FRAME - 1, block_rows, row_count)
     large = transactions.where(has_bulk("amount"))
     any_bulk, any_vast = large.selectExpr("count(*) > 0", f"count_if({is_vast('amount')}) > 0").first()
     measured = with_row_frames(derive(annotate(blocks), **VELOCITY_TERMS), IN_BLOCK_ORDER, any_bulk, any_vast)

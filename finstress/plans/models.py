@@ -24,12 +24,16 @@ class Models:
     """Lazy DataFrames over one pair of source tables. No rows are processed until one of them is used.
 
     ``on_demand`` is for models that are queried for a few columns at a time; see ``staging.stage_transactions``.
+    A caller that knows the ``transaction_count`` saves ``spend_velocity`` a scan by giving it.
     """
 
-    def __init__(self, transactions: DataFrame, users: DataFrame, on_demand: bool = False):
+    def __init__(
+        self, transactions: DataFrame, users: DataFrame, on_demand: bool = False, transaction_count: int | None = None
+    ):
         self.transactions = transactions
         self.users = users
         self.on_demand = on_demand
+        self.transaction_count = transaction_count
 
     @classmethod
     def read(cls, spark: SparkSession, source: str, on_demand: bool = False) -> Models:
@@ -42,7 +46,7 @@ class Models:
 
     @cached_property
     def spend_velocity(self) -> DataFrame:
-        return velocity.spend_velocity(self.transactions, self.users)
+        return velocity.spend_velocity(self.transactions, self.users, row_count=self.transaction_count)
 
     @cached_property
     def monthly_cashflow(self) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -16,7 +16,7 @@ from finstress.operators.marts import MARTS
 from finstress.operators.reports import ordered_report
 from finstress.operators.worklists import top_risk_users
 from finstress.plans.models import Models
-from finstress.plans.runs import Run, RunOptions, open_run
+from finstress.plans.runs import Run, RunOptions, last_identity, open_run
 from finstress.plans.upserts import TRANSACTIONS, USERS
 from finstress.sources.exports import export_json
 from finstress.sources.schemas import schema_of
@@ -69,11 +69,13 @@ def refresh_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def day_summary(warehouse: Warehouse, report: DataFrame) -> DataFrame:
-    """One row about a warehouse with its own sources after a daily run: how the run ended, sizes and KPIs.
+    """One row about a warehouse with its own sources after its last daily run: how the run ended, sizes and KPIs.
 
     ``status`` is ``ok`` or the step that failed. After a failed gate no marts were stored, so their columns are null.
     """
-    status = next((line.step for line in report.collect() if line.status == "failed"), "ok")
+    lines = report.collect()
+    status = next((line.step for line in lines if line.status == "failed"), "ok")
+    source_sizes = _source_sizes(warehouse, lines)
     quarantines = [table.quarantine for table in (TRANSACTIONS, USERS) if table.quarantine in warehouse.tables]
     if status == "validate":
         kpis = Models.read(warehouse.spark, warehouse.folder.path).kpi_summary.schema
@@ -82,13 +84,21 @@ def day_summary(warehouse: Warehouse, report: DataFrame) -> DataFrame:
         marts = refresh_summary(warehouse).drop("kpi_summary_rows")
     return marts.select(
         F.lit(status).alias("status"),
-        _size(warehouse, TRANSACTIONS.name).alias("transaction_rows"),
-        _size(warehouse, USERS.name).alias("user_rows"),
+        source_sizes[TRANSACTIONS.name].alias("transaction_rows"),
+        source_sizes[USERS.name].alias("user_rows"),
         sum((_size(warehouse, name) for name in quarantines), F.lit(0).cast("bigint")).alias("quarantined_messages"),
         "*",
     )
 
 
+def _source_sizes(warehouse: Warehouse, report: list[Row]) -> dict[str, Column]:
+    """The sizes of the stored sources. If these are still the files that the gate counted, they are not read again."""
+    sources = _REPORT_ITEMS["validate"]
+    if last_identity(warehouse.folder).get("input") == fingerprint(warehouse.spark, warehouse.folder.path, *sources):
+        return {line.item: F.lit(line.observed).cast("bigint") for line in report if line.step == "validate"}
+    return {name: _size(warehouse, name) for name in sources}
+
+
 def _size(warehouse: Warehouse, table: str) -> Column:
     return warehouse.table(table).agg(F.count("*")).scalar()
 
@@ -132,8 +142,11 @@ def daily_refresh(
 def _daily_steps(run: Run, warehouse: Warehouse, models: Models, minimums: quality.Minimums) -> Iterator[Findings]:
     """Each step runs only when the caller asks for its findings."""
     gate = quality.source_volume_gate(models.transactions, models.users, minimums)
-    yield run.step("validate", lambda: _findings(gate, "table_name"))
+    volumes = run.step("validate", lambda: _findings(gate, "table_name"))
+    yield volumes
 
+    transaction_count, _ = volumes[TRANSACTIONS.name]
+    models = Models(models.transactions, models.users, transaction_count=transaction_count)
     models.register_views()
     store_marts(run, warehouse, models)
     stored = {name: warehouse.table(name) for name in MARTS}

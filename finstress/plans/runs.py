@@ -100,6 +100,13 @@ def open_run(
         (runs.numbered(number) / "finished.json").write_json(True)
 
 
+def last_identity(output: Location) -> Mapping[str, Any]:
+    """The identity of an output folder's newest run; empty if there is none."""
+    runs = output / "runs"
+    started = runs.numbered(runs.last_number()) / "started.json"
+    return (started.exists() and started.read_json()) or {}
+
+
 def _can_resume(journal: Location, identity: Mapping[str, Any]) -> bool:
     started = journal / "started.json"
     return started.exists() and not (journal / "finished.json").exists() and started.read_json() == identity
